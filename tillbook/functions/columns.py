@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,13 @@ def named(**columns: Column | str) -> list[Column]:
 def rows_of(records: Iterable[Mapping[str, Column | str]]) -> Column:
     """A generator that turns each input row into one row per record of like-named expressions."""
     return F.inline(F.array(*[F.struct(*named(**record)) for record in records]))
+
+
+def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
+    """A table of one row that holds the given constant expressions."""
+    return spark.range(0, 1, numPartitions=1).select(*named(**columns))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return one_row(spark, row=F.expr(f"CAST(NULL AS STRUCT<{schema}>)")).select("row.*").limit(0)

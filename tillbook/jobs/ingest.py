@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import top_k
+from tillbook.operators.ranking import first_of_each
 from tillbook.sources import landing
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import write_table
@@ -13,7 +13,7 @@ LINE_TABLE, QUARANTINE_TABLE, VALIDATION_TABLE = "landed_lines", "quarantine", "
 
 def newest_versions(receipts: DataFrame) -> DataFrame:
     """The receipt of each file name's latest version: by arrival, then by receipt number."""
-    return top_k(receipts, 1, [F.desc("received_at"), F.desc("file_id")], ["file_name"]).drop("rank")
+    return first_of_each(receipts, [F.desc("received_at"), F.desc("file_id")], ["file_name"])
 
 
 def validate_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:

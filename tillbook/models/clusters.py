@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import one_row
 from tillbook.operators.rfm import MEASURES
 from tillbook.sources.tables import write_table
 
@@ -43,10 +44,11 @@ class Clusters:
 
     def save(self, spark: SparkSession, output_dir: str) -> None:
         """Store the model as a one-row table, for labelling later customers."""
-        row = spark.range(0, 1, numPartitions=1).select(
-            F.lit(self.means).cast("array<double>").alias("means"),
-            F.lit(self.deviations).cast("array<double>").alias("deviations"),
-            F.lit(self.centres).cast("array<array<double>>").alias("centres"),
+        row = one_row(
+            spark,
+            means=F.lit(self.means).cast("array<double>"),
+            deviations=F.lit(self.deviations).cast("array<double>"),
+            centres=F.lit(self.centres).cast("array<array<double>>"),
         )
         write_table(row, output_dir, MODEL_TABLE)
 

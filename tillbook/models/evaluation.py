@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import one_row
 from tillbook.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,6 @@ class Backtest:
     def report(self, output_dir: str, name: str) -> "Backtest":
         """Log the figures and store them as the one-row table ``<name>_quality``."""
         log.info("%s quality: %s", name, self.quality)
-        figures = [F.lit(value).cast("double").alias(key) for key, value in self.quality.items()]
-        row = self.rows.sparkSession.range(0, 1, numPartitions=1).select(*figures)
-        write_table(row, output_dir, f"{name}_quality")
+        figures = {key: F.lit(value).cast("double") for key, value in self.quality.items()}
+        write_table(one_row(self.rows.sparkSession, **figures), output_dir, f"{name}_quality")
         return self

@@ -6,17 +6,19 @@ per shop-wide line in recent weeks. Counting lines and taking a median keep bulk
 errors out of it. Only the shop's last ``HISTORY_DAYS`` daily counts leave the cluster.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from itertools import starmap
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import named
+from tillbook.functions.columns import named, one_row
 from tillbook.functions.dates import day_of
 from tillbook.functions.measures import total
 from tillbook.models.evaluation import Backtest
 from tillbook.operators.cleaning import having
+from tillbook.operators.joins import constant
 from tillbook.operators.sales import YEAR_OF_WEEKS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import write_table
@@ -29,30 +31,29 @@ HISTORY_DAYS = YEAR_OF_WEEKS + RATE_DAYS
 BUSY_DAY_LINES = 50
 
 
-def expected_lines(history: pd.Series, origin: date) -> list[float]:
-    """The shop's lines on each day after ``origin``, from its counts on days 0, -1, -2 and so on.
+def expected_lines(history: pd.Series, anniversaries: Sequence[int]) -> list[float]:
+    """The shop's lines on days 1, 2 and so on, from its counts on the days up to 0.
 
     The recent level is carried forward along last year's course, if there is a last year, and
-    shaped by the weekday. A date on which the shop was closed last year is taken as closed again.
+    shaped by the weekday. ``anniversaries`` gives each day's date a year earlier; if the shop was
+    closed then on a weekday when it usually is busy, it is taken as closed again.
     """
-    weekday = history.groupby(history.index % 7).mean() / history.mean()
-    weekday = weekday.reindex(range(7)).fillna(1.0)
+    weekday = history.groupby(history.index % 7).mean() / (history.mean() or 1)
+    weekday = weekday.reindex(range(7), fill_value=1.0)
     adjusted = history / weekday[history.index % 7].to_numpy()
     usual = adjusted.rolling(7, center=True, min_periods=1).median()
     level = adjusted.loc[1 - LEVEL_DAYS :].mean()
     level_last_year = adjusted.loc[1 - LEVEL_DAYS - YEAR_OF_WEEKS : -YEAR_OF_WEEKS].mean()
 
-    def expected(ahead: int) -> float:
-        course = 1.0
-        if level_last_year >= BUSY_DAY_LINES:
-            course = usual[ahead - YEAR_OF_WEEKS] / level_last_year
-            day = pd.Timestamp(origin) + pd.offsets.Day(ahead)
-            same_date = ahead - (day - (day - pd.DateOffset(years=1))).days
-            if history.get(same_date) == 0 and usual[same_date] >= BUSY_DAY_LINES:
-                course = 0.0 if weekday[same_date % 7] else course
-        return level * course * weekday[ahead % 7]
+    def expected(day: int, anniversary: int) -> float:
+        if history.get(anniversary) == 0:
+            if usual[anniversary] * weekday[anniversary % 7] >= BUSY_DAY_LINES:
+                return 0.0
+        has_last_year = level_last_year >= BUSY_DAY_LINES
+        course = usual[day - YEAR_OF_WEEKS] / level_last_year if has_last_year else 1.0
+        return level * course * weekday[day % 7]
 
-    return pd.Series(map(expected, range(1, HORIZON_DAYS + 1))).fillna(0.0).tolist()
+    return pd.Series(starmap(expected, enumerate(anniversaries, 1))).fillna(0.0).tolist()
 
 
 def market_days(lines: DataFrame) -> DataFrame:
@@ -64,9 +65,9 @@ def market_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def forecast_after(days: DataFrame, origin: date) -> DataFrame:
+def forecast_after(days: DataFrame, origin: Column) -> DataFrame:
     """A ``forecast`` per country and day after ``origin``, from the days up to it only."""
-    known = days.withColumn("offset", F.datediff("day", F.lit(origin))).where("offset <= 0")
+    known = days.withColumn("offset", F.datediff("day", origin)).where("offset <= 0")
     # Everything older than the history falls on one extra day, which shows that the shop existed.
     offset = F.greatest("offset", F.lit(-HISTORY_DAYS))
     counts = dict(known.groupBy(offset).agg(F.sum("lines")).collect())
@@ -77,7 +78,12 @@ def forecast_after(days: DataFrame, origin: date) -> DataFrame:
     rates = ", ".join(f"nvl(recent[{day}], 0) / {counts[day]}" for day in open_days) or "0D"
     median = "(rates[(size(rates) - 1) DIV 2] + rates[size(rates) DIV 2]) / 2"
     recent = F.when(F.col("offset") > -RATE_DAYS, F.struct("offset", F.expr("double(sales)")))
-    shop_lines = ", ".join(f"{lines!r}D" for lines in expected_lines(history, origin))
+    anniversaries = F.transform(
+        F.expr(f"sequence(1, {HORIZON_DAYS})"),
+        lambda day: F.datediff(F.add_months(F.date_add(origin, day), -12), origin),
+    )
+    (anniversaries,) = one_row(days.sparkSession, days=anniversaries).first()
+    shop_lines = ", ".join(f"{lines!r}D" for lines in expected_lines(history, anniversaries))
     return (
         known.groupBy("country")
         .agg(F.map_from_entries(F.collect_list(recent)).alias("recent"))
@@ -85,7 +91,7 @@ def forecast_after(days: DataFrame, origin: date) -> DataFrame:
         .selectExpr("country", f"{median} AS rate", f"posexplode(array({shop_lines}))")
         .select(
             "country",
-            F.date_add(F.lit(origin), F.col("pos") + 1).alias("day"),
+            F.date_add(origin, F.col("pos") + 1).alias("day"),
             F.expr("rate * col AS forecast"),
         )
     )
@@ -98,12 +104,11 @@ def backtest_forecast(lines: DataFrame, output_dir: str) -> Backtest:
     each market's last week.
     """
     days = market_days(lines)
-    # The fallback dates keep an input without lines, or from the calendar's first weeks, valid.
-    latest = F.greatest(F.max("day"), F.lit(date(2, 1, 1)))
-    last_day, origin = days.agg(latest, F.date_sub(latest, HORIZON_DAYS)).first()
+    last_day = constant(days, F.max("day"))
+    origin = F.date_sub(last_day, HORIZON_DAYS)
     write_table(forecast_after(days, last_day), output_dir, "sales_forecast")
 
-    weeks_ahead = F.ceil(F.datediff("day", F.lit(origin)) / 7).cast("int")
+    weeks_ahead = F.ceil(F.datediff("day", origin) / 7).cast("int")
     last_week = days.selectExpr("country", "day AS like_day", "sales AS repeated")
     tested = materialize(
         forecast_after(days, origin)

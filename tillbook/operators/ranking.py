@@ -77,12 +77,21 @@ def carry_forward(
 
 
 def top_k(
-    rows: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
+    rows: DataFrame,
+    k: int,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    name: str = "rank",
 ) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank``.
+    """The first ``k`` rows of each group, numbered from 1 as ``name``.
 
     In both forms Spark keeps the best ``k`` per task and group before anything is shuffled.
     """
     candidates = rows if by else rows.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return candidates.withColumn("rank", rank).where(f"rank <= {k:d}")
+    return candidates.withColumn(name, rank).where(f"{name} <= {k:d}")
+
+
+def first_of_each(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    """The first row of each group."""
+    return top_k(rows, 1, order, by, name="_place").drop("_place")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook import rules
 from tillbook.functions import labels
-from tillbook.functions.columns import rows_of
+from tillbook.functions.columns import one_row
 from tillbook.functions.dates import add_days
 from tillbook.functions.measures import ratio, total
 from tillbook.operators.joins import lookup_join, with_summary
@@ -231,10 +231,7 @@ def cut_points(
     """
     percentiles = [0, *score_percentiles(bins), 100]
     edges = order_statistics(customers, {name: name for name in measures}, percentiles)
-    grid = (
-        customers.sparkSession.range(0, 1, numPartitions=1)
-        .select(rows_of({"measure": F.lit(name)} for name in measures))
-        .withColumn("percentile", F.explode(F.lit(percentiles)))
-    )
+    grid = one_row(customers.sparkSession, measure=F.explode(F.lit(list(measures))))
+    grid = grid.withColumn("percentile", F.explode(F.lit(percentiles)))
     keys = ["measure", "percentile"]
     return grid.join(edges, keys, "left").select(*keys, "edge")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import rules
-from tillbook.functions.columns import named, rows_of
+from tillbook.functions.columns import named, one_row, rows_of
 from tillbook.functions.dates import add_days, add_hours, day_of
 from tillbook.operators.cleaning import clean_lines, having, is_paid
 from tillbook.operators.joins import constant, constants
@@ -97,8 +97,8 @@ class ChurnAlerts(StreamingJob):
         return self.spark.read.schema(self.SPELLS).parquet(f"{self.folder}/{self._slot(batch_id)}")
 
     def _advance(self, until: Column, batch_id: int) -> None:
-        row = self.spark.range(0, 1, numPartitions=1)
-        self.progress.upsert(row.select(*named(batch_id=F.lit(batch_id), alerted_until=until)), batch_id)
+        row = one_row(self.spark, batch_id=F.lit(batch_id), alerted_until=until)
+        self.progress.upsert(row, batch_id)
 
     def _due(self, spells: DataFrame, since: Column, until: Column) -> DataFrame:
         both = rows_of(

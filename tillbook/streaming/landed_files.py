@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.functions.columns import no_rows
 from tillbook.functions.measures import line_sales, total
 from tillbook.jobs.ingest import newest_versions
 from tillbook.operators.cleaning import is_clean
@@ -77,7 +78,7 @@ class LandingUpsert(StreamingJob):
         """The stored lines, each with its ``file_id``."""
         table = f"{self.folder}/lines"
         if not files.exists(self.spark, table):
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(table)
 
     def result(self) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.columns import no_rows
 from tillbook.operators.joins import constants
-from tillbook.operators.ranking import top_k
+from tillbook.operators.ranking import first_of_each
 from tillbook.sources import files
 from tillbook.sources.tables import replace_partitions
 
@@ -33,10 +34,9 @@ class _BatchTable:
         return StructType.fromDDL(self.schema).names
 
     def _scan(self, *folders: str) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, batch long")
+        schema = f"{self.schema}, batch long"
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _folder(self, batch_id: int) -> str:
@@ -132,7 +132,7 @@ class UpsertTable(_BatchTable):
         if only is not None:
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         if len(folders) > 1:
-            rows = top_k(rows, 1, [F.desc("batch")], self.keys)
+            rows = first_of_each(rows, [F.desc("batch")], self.keys)
         return rows.select(*self.columns)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
@@ -140,5 +140,5 @@ class UpsertTable(_BatchTable):
         if self._is_full(batch_id) and self._live_folders(batch_id):
             earlier = self._scan(*self._live_folders(batch_id))
             versions = earlier.unionByName(self._conform(changed).withColumn("batch", F.lit(batch_id)))
-            changed = top_k(versions, 1, [F.desc("batch")], self.keys)
+            changed = first_of_each(versions, [F.desc("batch")], self.keys)
         self._write(changed, batch_id)
