@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def day_of(time: Column | str) -> Column:
     """The calendar day."""
@@ -58,4 +60,9 @@ def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 on the same zone-less clock."""
-    return elapsed_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return elapsed_seconds(F.expr(_EPOCH), time)
+
+
+def as_utc_clock(instant: Column | str) -> Column:
+    """What a clock in UTC shows at a zoned timestamp, as a zone-less one."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

@@ -14,7 +14,7 @@ from tillbook.schema import PRICE
 
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 
-_WHOLE_NUMBER = r"\A *([+-]?[0-9]+)(?:\.0+)? *\z"
+_WHOLE_NUMBER = r"\A *[+-]?[0-9]+(?:\.0+)? *\z"
 _NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 _DATE = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}(?::[0-9]{2}){1,2}) *\z"
 
@@ -31,7 +31,8 @@ def parse_text(text: Column | str) -> Column:
 
 def parse_whole_number(text: Column | str) -> Column:
     """A quantity or an id. ``9829.0`` is 9829; ``1.5`` and values beyond bigint are null."""
-    return F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("long")
+    text = as_column(text)
+    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("long"))
 
 
 def parse_price(text: Column | str) -> Column:

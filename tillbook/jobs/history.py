@@ -21,7 +21,7 @@ def backfill_monthly_scores(lines: DataFrame, output_dir: str) -> DataFrame:
     complete = {month for month in stored if files.is_complete(spark, f"{table}/month={month}")}
 
     scores = snapshots.monthly_scores(lines, skip_months=complete)
-    replace_partitions(scores, table, "month")
+    replace_partitions(scores.hint("rebalance", "month"), table, "month")
     for month in sorted(files.partition_values(spark, table, "month"))[:-1]:
         files.mark_complete(spark, f"{table}/month={month}")
     return spark.read.schema(scores.schema).parquet(table).select(*scores.columns)

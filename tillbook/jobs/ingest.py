@@ -20,16 +20,18 @@ def validate_landing(spark: SparkSession, landing_dir: str, output_dir: str) ->
     """Write and return one row per file: its verdict, its record counts and whether it was re-sent."""
     outcome = F.col("outcome")
     kinds = (landing.WRONG_WIDTH, landing.UNREADABLE, landing.GOOD)
+    receipts = landing.read_receipts(spark, landing_dir)
     counts = (
-        landing.parse_files(landing.read_files(spark, landing_dir))
+        landing.read_records(receipts, landing_dir)
         .groupBy("file_id")
         .agg(
-            F.max(F.when(~outcome.isin(*kinds), outcome)).alias("verdict"),
+            F.bool_or(outcome == landing.ACCEPTED).alias("accepted"),
             F.count_if(outcome.isin(*kinds)).alias("records"),
             *[F.count_if(outcome == kind).alias(kind) for kind in kinds],
         )
     )
-    receipts = landing.read_receipts(spark, landing_dir)
+    accepted = F.col("accepted")
+    verdict = F.when(accepted, landing.ACCEPTED).when(~accepted, landing.MISSING_COLUMNS)
     newest = newest_versions(receipts).select("file_id", F.lit(True).alias("newest"))
     report = (
         receipts.join(counts, "file_id", "left")
@@ -37,7 +39,7 @@ def validate_landing(spark: SparkSession, landing_dir: str, output_dir: str) ->
         .select(
             "file_id",
             "file_name",
-            F.coalesce("verdict", F.lit(landing.EMPTY)).alias("verdict"),
+            verdict.otherwise(landing.EMPTY).alias("verdict"),
             *[F.zeroifnull(name).alias(name) for name in ("records", *kinds)],
             F.isnull("newest").alias("superseded"),
         )
@@ -51,15 +53,12 @@ def ingest_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> Da
     Bad records and skipped files go to a quarantine table with their ``reason``. Both tables are
     replaced as a whole, so a rerun stores nothing twice.
     """
-    parsed = landing.parse_files(landing.read_files(spark, landing_dir))
+    receipts = landing.read_receipts(spark, landing_dir)
+    parsed = landing.read_records(receipts, landing_dir)
     is_fine = F.col("outcome").isin(landing.GOOD, landing.ACCEPTED)
     records = materialize(parsed.withColumn("record", F.when(~is_fine, F.col("record"))))
 
-    headers = records.where(F.col("outcome").isin(landing.ACCEPTED, landing.MISSING_COLUMNS))
-    empty = landing.read_receipts(spark, landing_dir).join(headers, "file_id", "left_anti")
     rejected = records.where(~is_fine).select("file_id", F.col("outcome").alias("reason"), "record")
-    quarantine = rejected.unionByName(
-        empty.select("file_id", F.lit(landing.EMPTY).alias("reason")), allowMissingColumns=True
-    )
-    write_table(quarantine, output_dir, QUARANTINE_TABLE)
+    empty = receipts.where("size = 0").select("file_id", F.lit(landing.EMPTY).alias("reason"))
+    write_table(rejected.unionByName(empty, allowMissingColumns=True), output_dir, QUARANTINE_TABLE)
     return write_table(landing.good_lines(records), output_dir, LINE_TABLE)

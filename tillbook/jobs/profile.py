@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.profiling import profile_report
 from tillbook.schema import LINE_COLUMNS
-from tillbook.sources.raw_csv import read_raw_csv
+from tillbook.sources.raw_csv import UNREADABLE_FIELDS, read_raw_csv
 from tillbook.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -27,9 +27,9 @@ class Profile:
 
 def run_profile(spark: SparkSession, input_path: str, *, multi_line: bool = True) -> Profile:
     """Report the shape, missing values, statistics, outliers, returns and top spenders."""
-    typed = read_raw_csv(spark, input_path, multi_line).drop("unreadable")
+    typed = read_raw_csv(spark, input_path, multi_line).drop(UNREADABLE_FIELDS)
     first_file = read_raw_csv(spark, unquote(min(typed.inputFiles())), multi_line)
-    first_rows = [row.asDict() for row in first_file.drop("unreadable").head(PREVIEW_ROWS)]
+    first_rows = [row.asDict() for row in first_file.drop(UNREADABLE_FIELDS).head(PREVIEW_ROWS)]
     log.info("columns: %s", typed.columns)
     log.info("first rows:\n%s", "\n".join(map(str, first_rows)))
     raw = materialize(typed.select(*[name for name in typed.columns if name in LINE_COLUMNS]))

@@ -11,7 +11,7 @@ from tillbook.functions.spelling import VALUE_PARSERS
 from tillbook.operators import cleaning, rfm
 from tillbook.schema import DataQualityError
 from tillbook.sources.exports import write_export
-from tillbook.sources.raw_csv import read_raw_csv
+from tillbook.sources.raw_csv import UNREADABLE_FIELDS, read_raw_csv
 from tillbook.sources.scratch import materialize
 
 CUSTOMER_EXPORT, LINE_EXPORT = "scored_customers", "scored_lines"
@@ -57,13 +57,13 @@ def run_scored(
     raw_lines, clean_lines, *failures = raw.agg(
         F.count("*"),
         F.count_if(cleaning.is_clean()),
-        *[F.count_if(F.col("unreadable").contains(column)) for column in VALUE_PARSERS],
+        *[F.count_if(F.col(UNREADABLE_FIELDS).contains(column)) for column in VALUE_PARSERS],
     ).first()
     log.info("read %d lines and kept %d", raw_lines, clean_lines)
     unreadable = {column: count for column, count in zip(VALUE_PARSERS, failures) if count}
     _flag("unreadable values", unreadable, strict)
 
-    lines = cleaning.clean_lines(raw.drop("unreadable"), rules.SCORED)
+    lines = cleaning.clean_lines(raw.drop(UNREADABLE_FIELDS), rules.SCORED)
     scoring = rfm.Scoring(rfm.customer_rfm(lines))
     coinciding = scoring.coinciding_edges()
     _flag("coinciding score edges", coinciding, strict)

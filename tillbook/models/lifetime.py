@@ -33,7 +33,8 @@ _VALUE_LIKELIHOOD = f"""
     {log_gamma("p * visits + q + 1")} - {log_gamma("p * visits")} - {log_gamma("q + 1")}
     - (q + 1) * log1p(sales / g) - p * visits * log1p(g / sales)"""
 
-SERIES_TERMS = 300
+# Terms of a power series in z that leave a remainder of about a billionth.
+_SERIES_TERMS = "int(30 - 21 / ln(z))"
 
 
 def purchase_histories(lines: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ class LifetimeModel:
         # The hypergeometric series of the expected visits, after Euler's transformation, in which
         # form it converges quickly and cannot overflow for frequent buyers.
         ratio = "(a + b - r + j) * (a - 1 + j) / ((a + b + repeats + j) * (j + 1)) * z"
-        series = f"aggregate(sequence({SERIES_TERMS}, 0), 1D, (rest, j) -> 1 + {ratio} * rest)"
+        series = f"aggregate(sequence({_SERIES_TERMS}, 0), 1D, (rest, j) -> 1 + {ratio} * rest)"
         if_alive = f"(a + b + repeats) / (a - 1) * (1 - pow(1 - z, a - 1) * {series})"
         # The formula has a removable gap at a = 1.
         parameters = self.parameters | ({"a": 1.0001} if abs(self.parameters["a"] - 1) < 1e-4 else {})

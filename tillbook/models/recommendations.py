@@ -6,69 +6,97 @@ with a vote, and the most popular ones the customer lacks. Scoring just these gi
 as scoring the whole catalogue, at a cost proportional to what customers have bought.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import rules
+from tillbook.functions.columns import rows_of
 from tillbook.functions.dates import add_days
+from tillbook.functions.measures import total
 from tillbook.models.evaluation import Backtest
 from tillbook.operators.baskets import top_partners
 from tillbook.operators.cleaning import having
-from tillbook.operators.cooccurrence import Baskets
+from tillbook.operators.cooccurrence import Baskets, as_partner
 from tillbook.operators.joins import constant, lookup_join
 from tillbook.operators.ranking import top_k, with_rank
 from tillbook.sources.scratch import materialize
 
 OWNED = ("customer_id", "stock_code")
-# The size of a product's neighbourhood in the model.
-NEIGHBOURS = 8
-# A vote is the partner's confidence, damped as if the product had this many more baskets alone.
+# A product's neighbourhood in the model: at most this many partners, of at least this strength.
+NEIGHBOURS, MIN_STRENGTH = 8, 0.05
+# Strength is the partner's confidence, damped as if the product had this many more baskets alone.
 DAMPING_BASKETS = 10
 # The weight of a vote against a product's share of all buyers.
 VOTE_WEIGHT = 0.3
 
 
 class Recommender:
-    """An item-to-item model learned from the given lines."""
+    """An item-to-item model learned from the given lines.
+
+    Products go by their ``place`` in the chart of distinct buyers. A customer has one row per
+    product, so the catalogue bounds even the largest account.
+    """
 
     def __init__(self, lines: DataFrame, k: int = 10):
         self.k = k
         self.lines = having(lines, "stock_code")
-        self.owned = materialize(self.lines.groupBy(*OWNED).agg(F.count("*").alias("times")))
-        buyers = self.owned.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-        self.chart = materialize(
-            with_rank(buyers, [F.desc("buyers"), "stock_code"], name="place").drop("place_total")
-        )
-        self.popular = materialize(self._most_popular_unowned())
+        bought = materialize(self.lines.groupBy(*OWNED).agg(F.count("*").alias("times")))
+        self.customers = bought.select("customer_id").distinct().count()
+        buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+        chart = with_rank(buyers, [F.desc("buyers"), "stock_code"], name="place")
+        self.chart = materialize(chart.drop("place_total"))
+        placed = lookup_join(bought, self.chart, ["stock_code"])
+        self.owned = placed.select("customer_id", "place", "times")
+        self.popular = materialize(self._first_unowned_places())
 
-    def _most_popular_unowned(self) -> DataFrame:
-        """Someone who owns n products lacks at least ``k`` of the first n + ``k`` in the chart."""
-        places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("count") + self.k))
-        depth = self.owned.groupBy("customer_id").count().select("customer_id", places.alias("place"))
-        offers = lookup_join(depth, self.chart, ["place"]).join(self.owned, list(OWNED), "left_anti")
-        return top_k(offers, self.k, ["place"], ["customer_id"]).select(*OWNED, "rank")
+    def _first_unowned_places(self) -> DataFrame:
+        """The first ``k`` places that lie in the gaps between, and after, a customer's own."""
+        own = Window.partitionBy("customer_id").orderBy("place")
+        neighbours = self.owned.select(
+            "customer_id",
+            "place",
+            F.lag("place", 1, 0).over(own).alias("previous"),
+            F.lead("place").over(own).isNull().alias("is_last"),
+            F.row_number().over(own).alias("number"),
+        )
+        # With n places owned before it, the k-th free place is n + k.
+        gaps = rows_of(
+            [
+                {"after": "previous", "last": F.expr(f"least(place, number + {self.k}) - 1")},
+                {"after": "place", "last": F.expr(f"IF(is_last, number + {self.k}, 0L)")},
+            ]
+        )
+        free = neighbours.select("customer_id", gaps).where("last > after")
+        return free.selectExpr("customer_id", "explode(sequence(after + 1, last)) AS place")
 
     def _votes(self) -> DataFrame:
         strength = F.expr(f"baskets / (baskets / confidence + {DAMPING_BASKETS})")
-        partners = top_partners(Baskets.of(self.lines), NEIGHBOURS)
-        partners = materialize(partners.select("stock_code", "partner", strength.alias("strength")))
-        return lookup_join(self.owned, partners, ["stock_code"]).selectExpr(
-            "customer_id", "partner AS stock_code", "strength * log2(1 + times) AS vote"
+        partners = top_partners(Baskets.of(self.lines), NEIGHBOURS).withColumn("strength", strength)
+        partners = partners.where(F.col("strength") >= MIN_STRENGTH).join(self.chart, "stock_code")
+        partners = lookup_join(partners, as_partner(self.chart), ["partner"])
+        partners = materialize(partners.select("place", "partner_place", "strength"))
+        # Votes are whole millionths, whose sum does not depend on the order of adding.
+        return lookup_join(self.owned, partners, ["place"]).selectExpr(
+            "customer_id", "partner_place AS place", "bigint(1e6 * strength * log2(1 + times)) AS vote"
         )
 
+    def most_popular(self) -> DataFrame:
+        """The baseline: each customer's ``k`` unbought products with the most buyers."""
+        return lookup_join(self.popular, self.chart, ["place"]).select(*OWNED)
+
     def recommend(self) -> DataFrame:
         """For each customer the ``k`` best products they have not bought, with their ``rank``."""
-        customers = self.owned.select("customer_id").distinct().count()
-        offers = (
+        offers = materialize(
             self._votes()
-            .unionByName(self.popular.select(*OWNED, F.lit(0.0).alias("vote")))
-            .groupBy(*OWNED)
-            .agg(F.sum(F.col("vote").cast("decimal(18,9)")).alias("votes"))
-            .join(self.owned, list(OWNED), "left_anti")
+            .unionByName(self.popular, allowMissingColumns=True)
+            .unionByName(self.owned, allowMissingColumns=True)
+            .groupBy("customer_id", "place")
+            .agg(total("vote").alias("votes"), F.count("times").alias("owned"))
+            .where("owned = 0")
         )
-        score = F.col("votes") * VOTE_WEIGHT + F.col("buyers") / max(customers, 1)
-        scored = offers.join(self.chart, "stock_code").withColumn("score", score)
-        best = top_k(scored, self.k, [F.desc("score"), "stock_code"], ["customer_id"])
+        score = F.expr(f"{VOTE_WEIGHT}D * votes / 1e6 + buyers / {max(self.customers, 1)}")
+        scored = lookup_join(offers, self.chart, ["place"]).withColumn("score", score)
+        best = top_k(scored, self.k, [F.desc("score"), "place"], ["customer_id"])
         return best.select(*OWNED, "rank")
 
 
@@ -87,6 +115,6 @@ def backtest_recommendations(lines: DataFrame, output_dir: str, k: int = 10) ->
     )
     quality = {
         "model_hits": rows.where("bought_later").count(),
-        "popularity_hits": model.popular.join(later, list(OWNED), "left_semi").count(),
+        "popularity_hits": model.most_popular().join(later, list(OWNED), "left_semi").count(),
     }
     return Backtest(rows, quality).report(output_dir, "recommendation")

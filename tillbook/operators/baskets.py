@@ -78,7 +78,7 @@ def product_families(
     links = _with_supports(pairs, baskets).where(
         shared * min_overlap.denominator >= either * min_overlap.numerator
     )
-    roots = component_roots(links.select("stock_code", "partner"))
+    roots = component_roots(links.select("stock_code", "partner").distinct())
     members = lookup_join(
         baskets.supports, roots.withColumnRenamed("node", "stock_code"), ["stock_code"], "left"
     ).select("stock_code", F.coalesce("root", "stock_code").alias("family"))

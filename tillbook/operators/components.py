@@ -4,25 +4,50 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of steps grows with the logarithm of a chain's length, and no task ever holds a component.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import named, rows_of
+from tillbook.functions.columns import rows_of
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For a two-column table of edges: every linked ``node`` with the smallest node of its
-    component as ``root``. The roots themselves have no row."""
-    ends = edges.columns
-    links = edges.select(*named(node=F.greatest(*ends), root=F.least(*ends)))
-    links = materialize(links.where("node > root").distinct())
+    """From a two-column table of edges to each ``node`` and the ``root`` of its component.
+
+    The root is the component's smallest node, and has no row of its own.
+    """
+    links = materialize(_contract_within_tasks(edges.toDF("node", "root")).distinct())
     while not _is_stars(links):
         links = _small_star(_large_star(links))
     return links
 
 
+def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of edges by the stars of its own components, which saves steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root_of(node: object, parents: dict) -> object:
+            while (parent := parents.get(node, node)) != node:
+                parents[node] = parents.get(parent, parent)
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents = {}
+            for ends in zip(*batch.to_pydict().values()):
+                low, high = sorted(root_of(end, parents) for end in ends)
+                if low != high:
+                    parents[high] = low
+            nodes = list(parents)
+            yield pa.record_batch([nodes, [root_of(n, parents) for n in nodes]], schema=batch.schema)
+
+    return edges.sortWithinPartitions("node").mapInArrow(contract, edges.schema)
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
 

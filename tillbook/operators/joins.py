@@ -58,7 +58,7 @@ def constants(summary: DataFrame) -> dict[str, Column]:
         for field in summary.schema
     ]
     (texts,) = summary.select(*as_text).collect()
-    return {f.name: F.lit(text).cast(f.dataType) for f, text in zip(summary.schema, texts)}
+    return {name: F.lit(text).cast(kind) for (name, kind), text in zip(summary.dtypes, texts)}
 
 
 def constant(rows: DataFrame, aggregate: Column) -> Column:

@@ -6,11 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import ratio
 from tillbook.operators.cleaning import having
-from tillbook.operators.joins import lookup_join
-from tillbook.operators.profiling import QUARTILES, quartile_fences, within_fences
-from tillbook.operators.quantiles import neighbours, percentile_table
-from tillbook.operators.ranking import running_totals
-from tillbook.operators.sales import sales_by
+from tillbook.operators.profiling import QUARTILES
+from tillbook.operators.quantiles import percentile_table
 from tillbook.sources.scratch import materialize
 
 
@@ -31,56 +28,3 @@ def value_distribution(lines: DataFrame) -> DataFrame:
     return totals.join(spread, "month").select(
         "month", "orders", "mean", "p25", "p50", "p75", "p99", "maximum"
     )
-
-
-def trimmed_value(lines: DataFrame) -> DataFrame:
-    """Each country's mean order value after removing box-plot outliers until none remain.
-
-    The distinct order values are sorted and numbered once. What remains of a country is always an
-    unbroken stretch of those numbers, so trimming only narrows two bounds per country.
-    """
-    orders = sales_by(having(lines, "invoice_no", "country"), "country", "invoice_no")
-    histogram = orders.groupBy("country", F.col("sales").alias("value")).count()
-    placed = running_totals(histogram, ["value"], {"through": "count"}, ["country"])
-    placed = materialize(placed.drop("through_total"))
-
-    whole = materialize(_stretches(placed, rounds=0))
-    stretches, shrinking, rounds = whole, whole, 0
-    while not shrinking.isEmpty():
-        rounds += 1
-        shrinking = materialize(_trim(placed, shrinking, rounds))
-        stretches = stretches.unionByName(shrinking)
-
-    mean = ratio("sales", "orders")
-    return stretches.groupBy("country").agg(
-        F.max("orders").alias("orders"),
-        F.min_by(mean, "rounds").alias("mean_value"),
-        F.min("orders").alias("kept_orders"),
-        F.max_by(mean, "rounds").alias("trimmed_value"),
-        F.max("rounds").alias("rounds"),
-    )
-
-
-def _stretches(values: DataFrame, rounds: int, *carried: str) -> DataFrame:
-    """Per country: the orders ``skipped`` below its remaining values, their number and sum."""
-    return values.groupBy("country", *carried).agg(
-        F.min(F.expr("through - count")).alias("skipped"),
-        F.sum("count").alias("orders"),
-        F.sum(F.expr("value * count")).alias("sales"),
-        F.lit(rounds).alias("rounds"),
-    )
-
-
-def _trim(placed: DataFrame, stretches: DataFrame, rounds: int) -> DataFrame:
-    """Remove each stretch's outliers and return the stretches that became shorter."""
-    bounds = stretches.select("country", F.expr("skipped AS start"), F.expr("orders AS length"))
-    in_stretch = "through > start AND through <= start + length"
-    renumbered = (
-        lookup_join(placed, bounds, ["country"])
-        .where(in_stretch)
-        .withColumns({"through": F.expr("through - start"), "through_total": F.col("length")})
-    )
-    fences = quartile_fences(neighbours(renumbered, (25, 75), bounds.columns), bounds.columns)
-    kept = lookup_join(placed, materialize(fences), ["country"]).where(in_stretch)
-    trimmed = _stretches(kept.where(within_fences()), rounds, "length")
-    return trimmed.where("orders < length").drop("length")

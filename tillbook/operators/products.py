@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import rows_of
+from tillbook.functions.columns import named, rows_of
 from tillbook.functions.dates import month_number
 from tillbook.functions.measures import growth_pct, heaviest, ratio, total
 from tillbook.functions.text import tidy
@@ -32,16 +32,18 @@ def top_products(
 
 def year_end_uplift(lines: DataFrame) -> DataFrame:
     """Each product's fourth quarter against the rest of its year, in sales and in price."""
-    late = F.month("invoice_date") >= 10
-    units = F.col("quantity").cast("decimal(19,0)")
+    late = F.col("late")
+    periods = named(year=F.year("invoice_date"), late=F.quarter("invoice_date") == 4)
     years = (
         having(lines, "stock_code", "invoice_date")
-        .groupBy("stock_code", F.year("invoice_date").alias("year"))
+        .groupBy("stock_code", *periods)
+        .agg(*named(sales=F.sum("sales"), units=F.sum(F.col("quantity").cast("decimal(19,0)"))))
+        .groupBy("stock_code", "year")
         .agg(
             total("sales", where=late).alias("q4_sales"),
             total("sales", where=~late).alias("earlier_sales"),
-            total(units, where=late).alias("q4_units"),
-            total(units, where=~late).alias("earlier_units"),
+            total("units", where=late).alias("q4_units"),
+            total("units", where=~late).alias("earlier_units"),
         )
         .where("q4_units > 0")
     )

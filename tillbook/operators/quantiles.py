@@ -9,9 +9,11 @@ The input is read twice, so pass a stored table or a cheap view of one.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tillbook.functions.columns import named
 from tillbook.operators.joins import with_summary
@@ -41,20 +43,19 @@ def order_statistics(
     ``low`` and ``high`` are the sorted values just below and above the percentile's position, and
     are equal when it falls on a value. ``edge`` is the double interpolated between them, which
     lies ``weight`` hundredths of the way. Nulls are skipped; a measure without values has no rows.
+    All measures are compared in their common type.
     """
     margin = BRACKET_ERRORS / accuracy
     bounds = [min(max(p / 100 + d, 0), 1) for p in sorted(percentiles) for d in (-margin, margin)]
     shares = F.expr(f"array({', '.join(f'{share}D' for share in bounds)})")
     values = rows.select(*by, *named(**measures))
+    values = values.selectExpr("*", *[f"double({name}) AS {name}_rough" for name in measures])
     sketches = (
         values.coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy(*by)
         .agg(
             *[F.count(name).alias(f"{name}_count") for name in measures],
-            *[
-                F.percentile_approx(F.expr(f"double({name})"), shares, accuracy).alias(f"{name}_at")
-                for name in measures
-            ],
+            *[F.percentile_approx(f"{n}_rough", shares, accuracy).alias(f"{n}_at") for n in measures],
         )
     )
     zoned = ", ".join(_zoned_value(name, len(percentiles), accuracy) for name in measures)
@@ -66,7 +67,7 @@ def order_statistics(
         .groupBy(*keys, "zone", F.expr("IF(zone % 2 = 1, value, NULL) AS value"))
         .count()
     )
-    if stored_bytes(values) * margin * len(bounds) > MAX_SORTED_BYTES:
+    if stored_bytes(rows) * margin * len(bounds) > MAX_SORTED_BYTES:
         placed = running_totals(cells, ["zone", "value"], {"through": "count"}, keys)
     else:
         group = Window.partitionBy(*keys)
@@ -82,8 +83,8 @@ def order_statistics(
 def _zoned_value(name: str, brackets: int, accuracy: int) -> str:
     """SQL for a value with its zone, which rises with the value and is odd inside a bracket."""
     cases = " ".join(
-        f"WHEN double({name}) < {name}_at[{zone}] THEN {zone} "
-        f"WHEN double({name}) <= {name}_at[{zone + 1}] THEN {zone + 1}"
+        f"WHEN {name}_rough < {name}_at[{zone}] THEN {zone} "
+        f"WHEN {name}_rough <= {name}_at[{zone + 1}] THEN {zone + 1}"
         for zone in range(0, 2 * brackets, 2)
     )
     zone = f"CASE WHEN nvl({name}_count, 0) < {accuracy} THEN 1 {cases} ELSE {2 * brackets} END"
@@ -110,6 +111,8 @@ def neighbours(placed: DataFrame, percentiles: Sequence[int], keys: Sequence[str
 
     at_low, at_high = covers("hundredths DIV 100"), covers("(hundredths + 99) DIV 100")
     value = "nvl(value, raise_error('a percentile lies outside its bracket'))"
+    # The decimal factor keeps the interpolation of whole numbers and of money exact.
+    edge = "IF(low = high, double(low), double(low * (1 - 0.01 * weight) + high * (0.01 * weight)))"
     return (
         placed.selectExpr("*", f"explode(array({', '.join(map(str, percentiles))})) AS percentile")
         .selectExpr("*", "(through_total - 1) * percentile AS hundredths")
@@ -120,7 +123,7 @@ def neighbours(placed: DataFrame, percentiles: Sequence[int], keys: Sequence[str
             F.expr(f"max({value}) AS high"),
             F.expr("int(max(hundredths) % 100) AS weight"),
         )
-        .selectExpr("*", "double(low) + IF(weight = 0, 0, double(high - low) / 100 * weight) AS edge")
+        .selectExpr("*", f"{edge} AS edge")
     )
 
 
@@ -143,12 +146,17 @@ def with_cuts(
     No value lies strictly between a percentile's two neighbours, so comparing with them is the
     same as comparing with the interpolated percentile, and involves no floating-point error.
     """
+    floats = [m for m in measures if isinstance(rows.schema[m].dataType, (FloatType, DoubleType))]
+    if 0 < len(floats) < len(measures):
+        exact = [name for name in measures if name not in floats]
+        return with_cuts(with_cuts(rows, floats, percentiles, by), exact, percentiles, by)
+
     statistics = order_statistics(rows, {name: name for name in measures}, percentiles, by)
     cuts = [
-        F.expr(f"max(IF(measure = '{m}' AND percentile = {p}, {side}, NULL)) AS {_cut(m, p, side)}")
-        for m in measures
-        for p in percentiles
-        for side in ("low", "high")
+        F.expr(f"max({side}) FILTER (WHERE measure = '{m}' AND percentile = {p})").alias(
+            _cut(m, p, side)
+        )
+        for m, p, side in product(measures, percentiles, ("low", "high"))
     ]
     return with_summary(rows, statistics.groupBy(*by).agg(*cuts), by)
 

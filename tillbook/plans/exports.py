@@ -12,7 +12,7 @@ from tillbook.plans import sql
 from tillbook.plans.common import as_report, destination, sold_lines
 from tillbook.sources import replay, tables
 from tillbook.sources.exports import read_export, write_export
-from tillbook.sources.raw_csv import read_raw_csv
+from tillbook.sources.raw_csv import UNREADABLE_FIELDS, read_raw_csv
 from tillbook.sources.scratch import new_folder
 
 
@@ -165,7 +165,7 @@ UNION ALL SELECT 'top_customers', customer_id::VARCHAR, 'sales', sales::DOUBLE F
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw CSV export, typed but not cleaned."""
-    return _numbered(read_raw_csv(spark, _raw_export(spark, data_dir)).drop("unreadable"))
+    return _numbered(read_raw_csv(spark, _raw_export(spark, data_dir)).drop(UNREADABLE_FIELDS))
 
 
 CSV_SCAN_SQL = sql.TYPED_CSV

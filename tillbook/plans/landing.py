@@ -6,8 +6,8 @@ from tillbook.jobs.ingest import ingest_landing, validate_landing
 from tillbook.plans import sql
 from tillbook.plans.common import as_report, destination
 from tillbook.schema import CSV_HEADERS, LINE_COLUMNS
-from tillbook.sources import replay, tables
-from tillbook.sources.landing import read_files
+from tillbook.sources import intake, replay, tables
+from tillbook.sources.landing import read_receipts
 from tillbook.sources.scratch import new_folder
 from tillbook.streaming.landed_files import LandingUpsert
 
@@ -42,7 +42,7 @@ judged AS (SELECT *, NOT misfit AND given = {_READ} AS is_good FROM typed)"""
 
 def _landing_folder(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "landing")
-    replay.deliver_files(tables.csv_files(spark, data_dir), folder)
+    intake.deliver_files(tables.csv_files(spark, data_dir), folder)
     return folder
 
 
@@ -81,9 +81,11 @@ def csv_landing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     in several deliveries and the job has been restarted for each."""
     landing_dir = new_folder(spark, "landing")
     job = LandingUpsert(spark, new_folder(spark, "job"), landing_dir)
-    for delivery in replay.in_order_of(tables.csv_files(spark, data_dir), "received_at", DELIVERIES):
-        replay.deliver_files(delivery, landing_dir)
-        job.catch_up(read_files(spark, landing_dir, stream=True))
+    archive = tables.csv_files(spark, data_dir)
+    period = replay.period_of(archive, "received_at", DELIVERIES)
+    for number in range(DELIVERIES):
+        intake.deliver_files(archive.where(period == number), landing_dir)
+        job.catch_up(read_receipts(spark, landing_dir, stream=True))
     return as_report(job.result())
 
 

@@ -29,8 +29,7 @@ _KPIS = """sum(sales)::DOUBLE AS sales, count(DISTINCT invoice_no) AS orders,
 
 def _replay(job: StreamingJob, data_dir: str) -> None:
     inbox = new_folder(job.spark, "inbox")
-    for delivery in replay.in_order_of(tables.line_feed(job.spark, data_dir), "sent_at", DELIVERIES):
-        replay.deliver_messages(delivery, inbox)
+    for _ in replay.deliver_messages(tables.line_feed(job.spark, data_dir), inbox, DELIVERIES):
         job.catch_up(read_feed(job.spark, inbox))
 
 

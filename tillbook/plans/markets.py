@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import markets, orders
+from tillbook.operators import markets, trimming
 from tillbook.plans import sql
 from tillbook.plans.common import as_report, sold_lines
 
@@ -104,7 +104,7 @@ FROM months WINDOW market AS (PARTITION BY country)"""
 
 def trimmed_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's mean order value before and after outliers are removed again and again."""
-    return orders.trimmed_value(sold_lines(spark, data_dir))
+    return trimming.trimmed_order_value(sold_lines(spark, data_dir))
 
 
 TRIMMED_ORDER_VALUE_SQL = f"""

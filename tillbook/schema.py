@@ -27,13 +27,15 @@ _RECEIPT_TYPES = dict(
 )
 
 LINE_COLUMNS = tuple(_LINE_TYPES)
+# The same columns as DDL, for building the schemas of stored tables.
+LINE_FIELDS = ", ".join(f"{name} {kind.simpleString()}" for name, kind in _LINE_TYPES.items())
 # Without these a CSV file cannot be loaded; the other line columns are optional.
 REQUIRED_COLUMNS = ("invoice_no", "quantity", "invoice_date", "unit_price", "customer_id")
 
 INVOICE_LINES = struct(**_LINE_TYPES)
 LINE_FEED = struct(message_id=T.LongType(), sent_at=T.TimestampNTZType(), **_LINE_TYPES)
 CSV_LINES = struct(line_no=T.LongType(), **dict.fromkeys(LINE_COLUMNS, T.StringType()))
-RECEIPTS = struct(**_RECEIPT_TYPES)
+RECEIPTS = struct(**_RECEIPT_TYPES, size=T.LongType())
 CSV_FILES = struct(**_RECEIPT_TYPES, content=T.BinaryType())
 FRAME_LINES = struct(
     invoice_no=T.LongType(),

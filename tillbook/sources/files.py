@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use yet."""
+    system, location = resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` carries the marker of a finished write."""
     return exists(spark, f"{folder}/_SUCCESS")

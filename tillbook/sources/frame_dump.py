@@ -35,12 +35,12 @@ def type_frame(dump: DataFrame) -> DataFrame:
     if wrong:
         raise SchemaError(f"unusable column types {wrong}; expected {FRAME_LINES.simpleString()}")
 
-    given = F.col("customer_id")
+    given, price = F.col("customer_id"), F.col("unit_price")
     whole = given.try_cast("long")
     exact = whole == given
     if isinstance(dump.schema["customer_id"].dataType, (T.FloatType, T.DoubleType)):
-        # Spark casts 2**63 to the largest bigint, and the two compare as equal doubles.
-        exact &= given < 2.0**63
-    return dump.withColumns(
-        {"customer_id": F.when(exact, whole), "unit_price": F.col("unit_price").try_cast(PRICE)}
-    )
+        # This also rules out NaN, and 2**63, which Spark would cast to the largest bigint.
+        exact = (given < 2.0**63) & exact
+    # A cast that fails is slow, so the common case of NaN is caught before it.
+    rounded = F.when(~F.isnan(price), price.try_cast(PRICE))
+    return dump.withColumns({"customer_id": F.when(exact, whole), "unit_price": rounded})

@@ -1,7 +1,8 @@
 """The landing folder in which the branches' CSV exports arrive.
 
-``files/<file_id>.csv`` holds each file as it was received, and the Parquet table ``receipts`` its
-original name and time of arrival. A receipt is written before its file appears.
+``files/<shelf>/<file_id>.csv`` holds each file as it was received; a shelf is a run of consecutive
+receipt numbers. The Parquet table ``receipts`` gives its original name, time of arrival and size.
+A receipt is written after its file, and a file without one is not read.
 
 Spark's CSV reader applies one header to all files and cannot tell a short record from one that
 ends in empty fields, so the files are cut into records and fields by SQL expressions instead.
@@ -10,37 +11,84 @@ ends in empty fields, so the files are cut into records and fields by SQL expres
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import no_rows
+from tillbook.operators.joins import with_summary
+from tillbook.operators.ranking import running_totals
 from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, RECEIPTS, REQUIRED_COLUMNS
-from tillbook.sources.raw_csv import ENCODING, type_fields
+from tillbook.sources.raw_csv import ENCODING, UNREADABLE_FIELDS, type_fields
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import read_if_present
+
+FILES_PER_SHELF = 1_024
+# A file up to this size is read whole by one task. A larger one is read in blocks by many.
+WHOLE_FILE_BYTES = 8 * 2**20
 
 # What can become of a file.
 ACCEPTED, MISSING_COLUMNS, EMPTY = "accepted", "missing_columns", "empty"
 # What can become of a record in an accepted file.
 GOOD, WRONG_WIDTH, UNREADABLE = "good", "wrong_width", "unreadable"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 # A quote opens a quoted field only at the start of a field, so a stray one harms one record.
 _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _FIELD_AND_COMMA = rf"({_QUOTED}(?=,)|[^,]*+),"
 
 
-def read_receipts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One row per received file: ``file_id``, ``file_name`` and ``received_at``."""
-    return spark.read.schema(RECEIPTS).parquet(f"{landing_dir}/receipts")
+def shelf_of(file_id: str = "file_id") -> Column:
+    """The number of the shelf that a file belongs on."""
+    return F.expr(f"{file_id} DIV {FILES_PER_SHELF}").alias("shelf")
+
 
+def read_receipts(spark: SparkSession, landing_dir: str, stream: bool = False) -> DataFrame:
+    """One row per received file, at rest or as a stream of the files that land."""
+    path = f"{landing_dir}/receipts"
+    if stream:
+        return spark.readStream.schema(RECEIPTS).parquet(path)
+    return read_if_present(spark, path, RECEIPTS.toDDL())
 
-def read_files(spark: SparkSession, landing_dir: str, stream: bool = False) -> DataFrame:
-    """``file_id`` and ``content`` of every file that has any bytes, at rest or as they land."""
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    file_id = F.regexp_extract("path", r"/(-?[0-9]+)\.csv$", 1).try_cast("long")
-    return reader.load(f"{landing_dir}/files").select(file_id.alias("file_id"), "content")
 
+def read_records(
+    receipts: DataFrame, landing_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The records of the given files: ``file_id``, raw text, ``outcome`` and typed line columns.
 
-def _split_fields(record: Column) -> Column:
+    The header of each file that has any bytes is a row too, whose outcome is the verdict on the
+    file. A file that lacks a required column has no other rows. Bad content never raises.
+    """
+    spark, is_large = receipts.sparkSession, F.col("size") > whole_file_bytes
+    shelves = (
+        receipts.groupBy(shelf_of())
+        .agg(
+            F.min("file_id").alias("first"),
+            F.max("file_id").alias("last"),
+            F.collect_list(F.when(is_large, F.col("file_id"))).alias("large"),
+        )
+        .collect()
+    )
+    files = no_rows(spark, "file_id long, content binary")
+    if shelves:
+        wanted = _file_id().between(min(s.first for s in shelves), max(s.last for s in shelves))
+        files = (
+            spark.read.format("binaryFile")
+            .load([f"{landing_dir}/files/{s.shelf}" for s in shelves])
+            .where(wanted & (F.col("_metadata.file_size") <= whole_file_bytes))
+            .select(_file_id().alias("file_id"), "content")
+            .join(receipts, "file_id", "left_semi")
+        )
+    records = _cut_whole_files(files)
+    if large := [f"{landing_dir}/files/{s.shelf}/{i}.csv" for s in shelves for i in s.large]:
+        records = records.unionByName(_cut_in_blocks(spark.read.text(large, lineSep="\n")))
+    return _judge(records)
+
+
+def _file_id() -> Column:
+    return F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
+
+
+def _split_fields(record: str) -> Column:
     """The fields of a record, still in their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.when(F.col(record).contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(field: str) -> str:
@@ -48,40 +96,79 @@ def _unquote(field: str) -> str:
     return f"""IF({field} LIKE '"%"', {inner}, {field})"""
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record: ``file_id``, its raw text, its ``outcome`` and the typed line columns.
-
-    Each file's header has a row too, whose outcome is the verdict on the file. A file that lacks
-    a required column has no other rows. Nothing that a file holds can make this fail.
-    """
-    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Replace ``header`` by its ``width``, the place of each line column and the ``verdict``."""
     places = {
         f"{column}_at": F.expr(f"int(array_position(names, '{CSV_HEADERS[column]}')) - 1")
         for column in LINE_COLUMNS
     }
     usable = F.least(*[f"{column}_at" for column in REQUIRED_COLUMNS]) >= 0
-    layouts = (
-        files.select("file_id", records.alias("records"))
-        .withColumn("names", _split_fields(F.get("records", 0)))
+    return (
+        files.withColumn("names", _split_fields("header"))
         .withColumn("names", F.expr(f"transform(names, name -> {_unquote('name')})"))
         .withColumns({**places, "width": F.size("names")})
         .withColumn("verdict", F.when(usable, ACCEPTED).otherwise(MISSING_COLUMNS))
+        .drop("header", "names")
+    )
+
+
+def _cut_whole_files(files: DataFrame) -> DataFrame:
+    """Each ``record`` of small files with its file's layout, without a shuffle."""
+    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
+    cut = files.select("file_id", records.alias("records"))
+    return (
+        _with_layout(cut.withColumn("header", F.get("records", 0)))
+        .select("*", F.posexplode_outer("records").alias("place", "record"))
+        .withColumn("is_header", F.expr("nvl(place, 0) = 0"))
+        .drop("records", "place")
     )
-    wanted = F.expr(f"IF(verdict = '{ACCEPTED}', records, slice(records, 1, 1))")
+
+
+def _cut_in_blocks(text: DataFrame) -> DataFrame:
+    """Each ``record`` of large files with its file's layout, from their lines of text.
+
+    A record with quoted line breaks begins and ends with a line that has an odd number of quotes.
+    A running count of such lines therefore tells which lines belong together, across blocks.
+    """
+    lines = text.select(
+        _file_id().alias("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+    ).withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
+    counted = running_totals(lines, ["place"], {"odd_lines": "odd"}, ["file_id"])
+    is_piece = F.expr("odd = 1 OR odd_lines % 2 = 1")
+    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))
+    joined = (
+        counted.where(is_piece)
+        .groupBy("file_id", F.expr("(odd_lines + 1) DIV 2"))
+        .agg(F.min("place").alias("place"), F.array_join(pieces["line"], "\n").alias("line"))
+    )
+    records = materialize(
+        counted.where(~is_piece)
+        .unionByName(joined, allowMissingColumns=True)
+        .select("file_id", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
+        .where("record != ''")
+    )
+    headers = records.groupBy("file_id").agg(
+        F.min("place").alias("top"), F.min_by("record", "place").alias("header")
+    )
+    laid_out = with_summary(records, _with_layout(headers), ["file_id"])
+    return laid_out.withColumn("is_header", F.expr("place = top")).drop("place", "top")
+
+
+def _judge(records: DataFrame) -> DataFrame:
     fields = (
-        layouts.select("file_id", "verdict", "width", *places, F.posexplode_outer(wanted))
-        .withColumn("fields", _split_fields(F.col("col")))
+        records.where(f"is_header OR verdict = '{ACCEPTED}'")
+        .withColumn("fields", _split_fields("record"))
         .withColumns({name: F.expr(_unquote(f"get(fields, {name}_at)")) for name in LINE_COLUMNS})
     )
     outcome = F.expr(
-        f"""CASE WHEN nvl(pos, 0) = 0 THEN verdict
+        f"""CASE WHEN is_header THEN verdict
                  WHEN size(fields) != width THEN '{WRONG_WIDTH}'
-                 WHEN unreadable IS NOT NULL THEN '{UNREADABLE}'
+                 WHEN {UNREADABLE_FIELDS} IS NOT NULL THEN '{UNREADABLE}'
                  ELSE '{GOOD}' END"""
     )
-    return type_fields(fields).select(
-        "file_id", F.col("col").alias("record"), outcome.alias("outcome"), *LINE_COLUMNS
-    )
+    return type_fields(fields).select("file_id", "record", outcome.alias("outcome"), *LINE_COLUMNS)
 
 
 def good_lines(records: DataFrame) -> DataFrame:

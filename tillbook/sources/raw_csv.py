@@ -4,31 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.spelling import VALUE_PARSERS, is_present, parse_field
-from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, REQUIRED_COLUMNS, require_columns
+from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, REQUIRED_COLUMNS, quoted, require_columns
 
 ENCODING = "ISO-8859-1"
+# An added column that lists a record's unreadable fields, separated by commas; null if none is.
+UNREADABLE_FIELDS = "_unreadable_fields"
 
 
 def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a file, or a folder of files with one header, as typed but uncleaned lines.
 
-    Columns keep their order and unknown ones pass through as text. See :func:`type_fields` for the
-    added ``unreadable`` column. Quoted line breaks need ``multi_line``, under which Spark reads
-    each file in one task; turn it off for a huge single file that has none.
+    Columns keep their order and unknown ones pass through as text; ``UNREADABLE_FIELDS`` is added.
+    Quoted line breaks need ``multi_line``, under which Spark reads each file in one task; turn it
+    off for a huge single file that has none.
     """
-    text = spark.read.csv(
-        path, header=True, encoding=ENCODING, escape='"', multiLine=multi_line, enforceSchema=False
-    )
+    text = _read_fields(spark, path, multi_line)
     require_columns(text, tuple(CSV_HEADERS[column] for column in REQUIRED_COLUMNS))
     columns = {CSV_HEADERS[column]: column for column in LINE_COLUMNS}
     return type_fields(text.toDF(*[columns.get(header, header) for header in text.columns]))
 
 
+def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Every field as text, under its header.
+
+    Once Spark has detected CRLF record ends, it turns quoted CRLFs into LFs. Such files are
+    therefore cut at the LF, and the CR is taken off the last field.
+    """
+    dialect = dict(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
+    if not multi_line:
+        return spark.read.csv(path, **dialect)
+    text = spark.read.csv(path, multiLine=True, lineSep="\n", **dialect)
+    first, last = text.columns[0], text.columns[-1]
+    if not last.endswith("\r"):
+        return spark.read.csv(path, text.schema, multiLine=True, **dialect)
+    is_blank = F.col(quoted(first)).eqNullSafe("\r") & F.isnull(quoted(last))
+    return (
+        text.where(~is_blank)
+        .withColumn(last, F.nullif(F.regexp_replace(quoted(last), r"\r\z", ""), F.lit("")))
+        .withColumnRenamed(last, last.removesuffix("\r"))
+    )
+
+
 def type_fields(records: DataFrame) -> DataFrame:
     """Type the line columns that ``records`` holds as CSV text.
 
-    Missing and unreadable fields become null. The added column ``unreadable`` tells them apart:
-    it lists the unreadable columns of each record, separated by commas, and is null if none is.
+    Missing and unreadable fields become null. The added ``UNREADABLE_FIELDS`` tells them apart.
     """
     given = records.withColumns({f"_has_{name}": is_present(name) for name in VALUE_PARSERS})
     typed = given.withColumns(
@@ -36,4 +56,5 @@ def type_fields(records: DataFrame) -> DataFrame:
     )
     failures = [F.when(F.expr(f"_has_{name} AND {name} IS NULL"), name) for name in VALUE_PARSERS]
     unreadable = F.nullif(F.concat_ws(",", *failures), F.lit(""))
-    return typed.withColumn("unreadable", unreadable).drop(*[f"_has_{n}" for n in VALUE_PARSERS])
+    helpers = [f"_has_{name}" for name in VALUE_PARSERS]
+    return typed.withColumn(UNREADABLE_FIELDS, unreadable).drop(*helpers)

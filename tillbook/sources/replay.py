@@ -1,61 +1,54 @@
 """Putting archived input back into the form in which it arrived, to rerun a job on it.
 
-The archives are Parquet tables; the jobs read a CSV export, a landing folder or a feed inbox. No
-row is added, changed or left out on the way.
+The archives are Parquet tables; the jobs read a CSV export or a feed inbox. No row is added,
+changed or left out on the way.
 """
 
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import epoch_seconds
-from tillbook.schema import RECEIPTS, with_csv_headers
+from tillbook.functions.dates import elapsed_seconds
+from tillbook.functions.measures import ratio
+from tillbook.operators.joins import constants
+from tillbook.schema import with_csv_headers
 from tillbook.sources import files
 from tillbook.sources.raw_csv import ENCODING
+from tillbook.sources.scratch import new_folder
+
+# Files with quoted line breaks are read whole, so an export is cut into enough of them.
+MIN_FILE_RECORDS, MAX_FILE_RECORDS = 10_000, 1_000_000
 
 
 def restore_csv_export(records: DataFrame, path: str) -> None:
     """Write archived records to the new folder ``path`` as the shop system's CSV export."""
-    headed = with_csv_headers(records)
-    writer = headed.write.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    per_core = records.count() // records.sparkSession.sparkContext.defaultParallelism + 1
+    writer = with_csv_headers(records).write.options(
+        maxRecordsPerFile=min(max(per_core, MIN_FILE_RECORDS), MAX_FILE_RECORDS),
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     writer.csv(path, header=True, encoding=ENCODING, escape='"')
 
 
-def deliver_files(archive: DataFrame, landing_dir: str) -> None:
-    """Add archived files and their receipts to a landing folder. The executors write the files."""
-    archive.select(*RECEIPTS.names).write.mode("append").parquet(f"{landing_dir}/receipts")
-    system, folder = files.resolve(archive.sparkSession, f"{landing_dir}/files")
-    system.mkdirs(folder)
-    uri = system.makeQualified(folder).toUri().toString()
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                # Readers skip names that start with a dot, so they never see half a file.
-                unfinished = f"{root}/.{file_id}.part"
-                with storage.open_output_stream(unfinished) as target:
-                    target.write(content.as_buffer())
-                storage.move(unfinished, f"{root}/{file_id}.csv")
-            yield batch.select(["file_id"])
-
-    written = archive.select("file_id", "content").mapInArrow(write, "file_id long")
-    written.write.format("noop").mode("append").save()
-
-
-def deliver_messages(archive: DataFrame, inbox: str) -> None:
-    """Add archived feed messages to the inbox that the streaming jobs watch."""
-    archive.write.mode("append").parquet(inbox)
-
-
-def in_order_of(archive: DataFrame, time: str, parts: int) -> list[DataFrame]:
-    """Cut an archive into ``parts`` consecutive, equally long periods of the column ``time``."""
-    seconds = epoch_seconds(time).cast("double")
-    first, last = archive.agg(F.min(seconds), F.max(seconds)).first()
-    if first == last:
-        return [archive]
-    part = F.least(F.floor((seconds - first) / (last - first) * parts), F.lit(parts - 1))
-    return [archive.where(part == number) for number in range(parts)]
+def period_of(archive: DataFrame, time: str, periods: int) -> Column:
+    """The number, from 0, of the equally long period of the archive that ``time`` falls in."""
+    ends = constants(archive.agg(F.min(time).alias("first"), F.max(time).alias("last")))
+    span = elapsed_seconds(ends["first"], ends["last"])
+    progress = F.zeroifnull(ratio(elapsed_seconds(ends["first"], time), span))
+    return F.least(F.floor(progress * periods), F.lit(periods - 1))
+
+
+def deliver_messages(archive: DataFrame, inbox: str, deliveries: int) -> Iterator[int]:
+    """Put archived feed messages into ``inbox`` period by period, pausing after each delivery."""
+    spark = archive.sparkSession
+    waiting = new_folder(spark, "deliveries")
+    numbered = archive.withColumn("delivery", period_of(archive, "sent_at", deliveries))
+    numbered.write.partitionBy("delivery").parquet(waiting)
+
+    system, target = files.resolve(spark, inbox)
+    system.mkdirs(target)
+    for number in sorted(map(int, files.partition_values(spark, waiting, "delivery"))):
+        files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
+        yield number

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schema
+from tillbook.functions.columns import no_rows
+from tillbook.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,6 +37,13 @@ def frame_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema.FRAME_LINES).parquet(table_path(data_dir, "frame_lines"))
 
 
+def read_if_present(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The Parquet table at ``path`` with the given DDL columns; empty if it does not exist yet."""
+    if not files.exists(spark, path):
+        return no_rows(spark, columns)
+    return spark.read.schema(columns).parquet(path)
+
+
 def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` beneath ``output_dir`` and return a scan of it."""
     path = f"{output_dir}/{name}"

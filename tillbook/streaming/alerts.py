@@ -81,7 +81,7 @@ class ChurnAlerts(StreamingJob):
         They take the place of the next batch, which replaces them if the feed resumes after all.
         """
         progress = self.progress.read()
-        (batch_id,) = progress.select("batch_id").first()
+        (batch_id,) = progress.select("batch_id").first() or (HISTORY_BATCH,)
         spells = self._spells(batch_id)
         since, until = constant(progress, F.max("alerted_until")), constant(spells, F.max("last_at"))
         self.alerts.append(self._due(spells, since, until), batch_id + 1)
@@ -94,7 +94,7 @@ class ChurnAlerts(StreamingJob):
         return f"spells/slot_{batch_id % 2}"
 
     def _spells(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.SPELLS).parquet(f"{self.folder}/{self._slot(batch_id)}")
+        return self.stored(self._slot(batch_id), self.SPELLS)
 
     def _advance(self, until: Column, batch_id: int) -> None:
         row = one_row(self.spark, batch_id=F.lit(batch_id), alerted_until=until)
@@ -174,4 +174,4 @@ class QuickCancellations(StreamingJob):
         return {"pairs": self.append_to(pairs, "pairs")}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.PAIRS).parquet(f"{self.folder}/pairs")
+        return self.stored("pairs", self.PAIRS)

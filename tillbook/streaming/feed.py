@@ -12,8 +12,8 @@ from tillbook.schema import LINE_FEED
 
 
 def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The messages in the Parquet files that arrive in ``inbox``, oldest files first."""
-    reader = spark.readStream.schema(LINE_FEED)
+    """The messages in the Parquet files that arrive anywhere beneath ``inbox``, oldest files first."""
+    reader = spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
@@ -42,15 +42,9 @@ def lateness_reason() -> Column:
 def event_time(period_hours: int | None = None) -> Column:
     """The billing time, or the start of its period, in the zoned type that watermarks need.
 
-    The zone-less clock is read as UTC whatever the session's zone; :func:`billing_time` undoes it.
+    The zone-less clock is read as UTC whatever the session's zone; ``as_utc_clock`` undoes it.
     """
     seconds = epoch_seconds("invoice_date")
     if period_hours:
         seconds -= F.pmod(seconds, F.lit(3600 * period_hours))
     return F.timestamp_seconds(seconds)
-
-
-def billing_time(event: str) -> Column:
-    """The zone-less time that the event-time column ``event`` stands for."""
-    since_epoch = f"INTERVAL '0.000001' SECOND * unix_micros({event})"
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_epoch}")

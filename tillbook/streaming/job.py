@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillbook.sources import files
 from tillbook.sources.scratch import scratch_scope
+from tillbook.sources.tables import read_if_present
 
 
 class StreamingJob(ABC):
@@ -68,3 +69,7 @@ class StreamingJob(ABC):
     def append_to(self, stream: DataFrame, table: str) -> DataStreamWriter:
         """A writer that appends each row exactly once to a Parquet table in the job's folder."""
         return stream.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
+
+    def stored(self, table: str, columns: str) -> DataFrame:
+        """What a Parquet table in the job's folder holds so far."""
+        return read_if_present(self.spark, f"{self.folder}/{table}", columns)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import rules
-from tillbook.functions.dates import day_of, month_number, month_of
+from tillbook.functions.dates import as_utc_clock, day_of, month_number, month_of
 from tillbook.functions.measures import growth_pct, total
 from tillbook.operators import rfm
 from tillbook.operators.cleaning import clean_lines, having
@@ -58,7 +58,7 @@ class PeriodKpis(StreamingJob):
             sales.unionByName(orders, allowMissingColumns=True)
             .groupBy("period")
             .agg(F.sum("sales").alias("sales"), F.count("invoice_no").alias("orders"))
-            .withColumn("period_start", feed.billing_time("period"))
+            .withColumn("period_start", as_utc_clock("period"))
         )
         on_time = F.coalesce(feed.is_on_time(self.lateness_hours), F.lit(False))
         untimely = stream.where(~on_time).withColumn("reason", feed.lateness_reason())
@@ -72,8 +72,7 @@ class PeriodKpis(StreamingJob):
 
     def set_aside(self) -> DataFrame:
         """The messages that were not on time, each once, with the ``reason``."""
-        schema = f"{LINE_FEED.toDDL()}, reason string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/set_aside").distinct()
+        return self.stored("set_aside", f"{LINE_FEED.toDDL()}, reason string").distinct()
 
 
 class RollingTopProducts(StreamingJob):
@@ -87,7 +86,7 @@ class RollingTopProducts(StreamingJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = _on_time_sales(having(stream, "stock_code"), 24, rules.ALLOWED_LATENESS_HOURS)
-        last_day = F.date_sub(day_of(feed.billing_time("window.end")), 1)
+        last_day = F.date_sub(day_of(as_utc_clock("window.end")), 1)
         totals = (
             lines.select("period", "message_id", "stock_code", "sales")
             .distinct()

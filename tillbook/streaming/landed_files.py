@@ -1,5 +1,7 @@
 """The line table that follows a landing folder, in which a re-sent file replaces its forerunner."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +11,7 @@ from tillbook.functions.measures import line_sales, total
 from tillbook.jobs.ingest import newest_versions
 from tillbook.operators.cleaning import is_clean
 from tillbook.operators.joins import lookup_join
-from tillbook.schema import INVOICE_LINES, RECEIPTS
+from tillbook.schema import LINE_FIELDS, RECEIPTS
 from tillbook.sources import files, landing
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import replace_partitions, write_table
@@ -20,44 +22,40 @@ from tillbook.streaming.sinks import UpsertTable
 class LandingUpsert(StreamingJob):
     """Keep exactly the good records of each file name's current version in a Parquet table.
 
-    The table is laid out in shelves of ``files_per_shelf`` consecutive receipt numbers. A batch
-    rewrites only the shelves that gain or lose a file, so its cost does not grow with the table.
-    ``versions`` records which version of each name is loaded.
+    The job follows the stream of receipts. Its table is laid out in shelves like the landing folder,
+    and a batch rewrites only those that gain or lose a file, so its cost does not grow with the
+    table. ``versions`` records which version of each name is loaded.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, landing_dir: str, files_per_shelf: int = 1024
-    ):
+    SCHEMA = f"file_id long, {LINE_FIELDS}, shelf long"
+
+    def __init__(self, spark: SparkSession, folder: str, landing_dir: str):
         super().__init__(spark, folder)
         self.landing_dir = landing_dir
-        self.shelf = F.expr(f"file_id DIV {files_per_shelf:d}").alias("shelf")
-        self.schema = f"file_id long, {INVOICE_LINES.toDDL()}, shelf long"
         self.versions = UpsertTable(spark, f"{folder}/versions", RECEIPTS.toDDL(), ["file_name"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"lines": self.each_batch(stream, self.apply)}
 
-    def apply(self, landed: DataFrame, batch_id: int) -> None:
+    def apply(self, receipts: DataFrame, batch_id: int) -> None:
         """Load the files that are their name's newest usable version, and unload the outdated."""
-        records = materialize(landing.parse_files(landed).drop("record"))
-        usable = records.where(F.col("outcome") == landing.ACCEPTED)
-        arrived = landing.read_receipts(self.spark, self.landing_dir)
-        arrived = arrived.join(usable, "file_id", "left_semi").withColumn("is_new", F.lit(True))
-        loaded = self.versions.read(before=batch_id, only=arrived.select("file_name"))
-        rivals = materialize(arrived.unionByName(loaded.withColumn("is_new", F.lit(False))))
-        incoming = materialize(newest_versions(rivals).where("is_new"))
-        affected = materialize(
-            rivals.where("NOT is_new")
-            .join(incoming, "file_name", "left_semi")
-            .unionByName(incoming)
-            .select("file_id", self.shelf)
+        records = materialize(landing.read_records(receipts, self.landing_dir).drop("record"))
+        headers = records.where(F.col("outcome") == landing.ACCEPTED)
+        arrived = newest_versions(receipts.join(headers, "file_id", "left_semi"))
+        version = F.struct("received_at", "file_id")
+        loaded = self.versions.read(before=batch_id, only=receipts.select("file_name"))
+        incoming = materialize(
+            arrived.join(loaded.select("file_name", version.alias("old")), "file_name", "left")
+            .where(F.isnull("old") | (version > F.col("old")))
+            .withColumn("affected", F.array_compact(F.array("file_id", "old.file_id")))
         )
+        affected = incoming.select(F.explode("affected").alias("file_id"))
 
-        shelves = [row.shelf for row in affected.select("shelf").distinct().collect()]
-        stored = self.lines().where(F.col("shelf").isin(shelves))
-        kept = lookup_join(stored, affected, ["file_id"], "left_anti")
+        shelves = [row.shelf for row in affected.select(landing.shelf_of()).distinct().collect()]
+        kept = lookup_join(self._on_shelves(shelves), affected, ["file_id"], "left_anti")
         added = lookup_join(landing.good_lines(records), incoming, ["file_id"], "left_semi")
-        self._replace_shelves(shelves, kept.unionByName(added.select("*", self.shelf)), batch_id)
+        content = kept.unionByName(added.select("*", landing.shelf_of()))
+        self._replace_shelves(shelves, content, batch_id)
         self.versions.upsert(incoming, batch_id)
 
     def _replace_shelves(self, shelves: list[int], content: DataFrame, batch_id: int) -> None:
@@ -68,18 +66,23 @@ class LandingUpsert(StreamingJob):
             writer = content.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
             writer.partitionBy("batch", "shelf").parquet(staging)
             files.mark_complete(self.spark, staging)
-        content = self.spark.read.schema(self.schema).parquet(staging).drop("batch")
+        content = self.spark.read.schema(self.SCHEMA).parquet(staging).drop("batch")
         replace_partitions(content, f"{self.folder}/lines", "shelf")
         filled = set(map(int, files.partition_values(self.spark, staged, "shelf")))
         for emptied in set(shelves) - filled:
             write_table(content.drop("shelf").limit(0), self.folder, f"lines/shelf={emptied}")
 
+    def _on_shelves(self, shelves: Iterable[int | str]) -> DataFrame:
+        table = f"{self.folder}/lines"
+        folders = [f"{table}/shelf={shelf}" for shelf in shelves]
+        if folders := [folder for folder in folders if files.exists(self.spark, folder)]:
+            return self.spark.read.schema(self.SCHEMA).option("basePath", table).parquet(*folders)
+        return no_rows(self.spark, self.SCHEMA)
+
     def lines(self) -> DataFrame:
         """The stored lines, each with its ``file_id``."""
-        table = f"{self.folder}/lines"
-        if not files.exists(self.spark, table):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(table)
+        shelves = files.partition_values(self.spark, f"{self.folder}/lines", "shelf")
+        return self._on_shelves(shelves).drop("shelf")
 
     def result(self) -> DataFrame:
         figures = (

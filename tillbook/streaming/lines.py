@@ -7,12 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import line_sales
 from tillbook.operators import cleaning
-from tillbook.schema import INVOICE_LINES, LINE_COLUMNS
+from tillbook.schema import LINE_COLUMNS, LINE_FIELDS
 from tillbook.streaming.job import StreamingJob
 from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable
 
-_LINE_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in INVOICE_LINES)
-_STORED_LINE = f"message_id long, {_LINE_FIELDS}, sales decimal(33,4)"
+_STORED_LINE = f"message_id long, {LINE_FIELDS}, sales decimal(33,4)"
 
 
 class SalesLog:

@@ -5,21 +5,22 @@ named ``batch=<id>`` and reads only those of earlier batches, so a repeat writes
 the same place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.columns import no_rows
-from tillbook.operators.joins import constants
 from tillbook.operators.ranking import first_of_each
 from tillbook.sources import files
 from tillbook.sources.tables import replace_partitions
 
 # The batch id under which a table's starting content is stored. Streams count from 0.
 HISTORY_BATCH = -1
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -75,26 +76,37 @@ class AppendTable(_BatchTable):
         must be equal. Only the batch's own partitions are searched, and within them only the files
         that overlap the batch in the first key.
         """
-        fresh = self._conform(rows).distinct()
-        if files.exists(self.spark, self.path):
-            fresh = fresh.join(self._stored_keys(rows, keys, batch_id), list(keys), "left_anti")
-        self.append(fresh, batch_id)
-        return self.read().where(f"batch = {batch_id:d}").drop("batch")
-
-    def _stored_keys(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        reach = constants(
-            rows.agg(
-                F.min(keys[0]).alias("lowest"),
-                F.max(keys[0]).alias("highest"),
-                *[F.collect_set(name).alias(name) for name in self.partition_by],
-            )
+        rows = self._conform(rows)
+        reach = (
+            rows.groupBy(*self.partition_by)
+            .agg(F.min(keys[0]).alias("lowest"), F.max(keys[0]).alias("highest"))
+            .where("lowest IS NOT NULL")
+            .select(self._partition_folder().alias("folder"), "lowest", "highest")
+            .collect()
         )
-        near = self.read().where(f"batch < {batch_id:d}")
-        near = near.where(F.col(keys[0]).between(reach["lowest"], reach["highest"]))
-        for name in self.partition_by:
-            near = near.where(F.isnull(name) | F.array_contains(reach[name], F.col(name)))
-        # With the batch on the right, Spark can broadcast a small one and leave the table in place.
-        return near.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(*keys)
+
+        fresh = rows.distinct()
+        if earlier := self._existing(part.folder for part in reach):
+            lowest, highest = min(p.lowest for p in reach), max(p.highest for p in reach)
+            near = self._scan(*earlier).where(f"batch < {batch_id:d}")
+            near = near.where(F.col(keys[0]).between(lowest, highest))
+            # With the batch on the right, Spark can broadcast it and leave the table in place.
+            seen = near.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(*keys)
+            fresh = fresh.join(seen, list(keys), "left_anti")
+        self.append(fresh, batch_id)
+        written = self._existing(f"{part.folder}/batch={batch_id}" for part in reach)
+        return self._scan(*written).drop("batch")
+
+    def _partition_folder(self) -> Column:
+        """The folder of a row's partition, for values that need no escaping, such as dates."""
+        names = [
+            F.expr(f"'{name}=' || nvl(string({name}), '{_NULL_PARTITION}')")
+            for name in self.partition_by
+        ]
+        return F.concat_ws("/", F.lit(self.path), *names)
+
+    def _existing(self, folders: Iterable[str]) -> list[str]:
+        return [folder for folder in folders if files.exists(self.spark, folder)]
 
 
 @dataclass(frozen=True)
