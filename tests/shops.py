@@ -110,6 +110,7 @@ def _awkward_lines(chance: random.Random, count: int, days: list[int]) -> list[d
     # The last two codes sort one way by code point and the other way in UTF-16.
     codes = ["", "a", "A", "A ", "é", "é", "b", "c", "d", "e", "f", "g", "Ａ", "\U0001f381"]
     names = [None, "", " \t", "mug", "MUG\r\n", 'café, 7"', 'café,  7"', "in\\out\\", "NA"]
+    rare_prices = ["0", "-3", "0.0001", "99999999.9999"]
     rows = []
     while len(rows) < count:
         customer = _mostly(chance, chance.randrange(45), [None, 7, 7, -MAX_BIGINT - 1, MAX_BIGINT])
@@ -119,7 +120,7 @@ def _awkward_lines(chance: random.Random, count: int, days: list[int]) -> list[d
         country = _mostly(chance, chance.choice(["Norway", "Peru"]), [None, "", "norway", "a/b=c"])
         first = chance.randrange(len(codes))
         for code in codes[first : first + chance.randint(1, 4)]:
-            price = _mostly(chance, chance.choice(["1", "2.5"]), ["0", "-3", "0.0001", "99999999.9999"])
+            price = _mostly(chance, chance.choice(["1", "2.5"]), rare_prices)
             row = {
                 "invoice_no": invoice,
                 "stock_code": _mostly(chance, code, [None, *codes]),
@@ -163,14 +164,16 @@ def _awkward_record(chance: random.Random) -> dict:
         *("13/1/2011 9:00", "1/1/2012 24:00", "1/1/2012 9:5", "1/1/2012 9:00:60", "1/1/12 9:00"),
         *("1/1/0000 0:00", "1/1/2012", "2012-01-01 09:00", "1/1/2012  9:00"),
     ]
+    date = f"{chance.randint(1, 9)}/{chance.choice([2, 28])}/2011 9:00"
+    customer = f"{chance.randrange(120)}{chance.choice(['', '.0'])}"
     return {
         "invoice_no": _mostly(chance, str(chance.randrange(60)), texts),
         "stock_code": _mostly(chance, f"00{chance.randrange(9)}", texts),
         "description": chance.choice(texts),
         "quantity": _mostly(chance, str(chance.randint(1, 3)), wholes),
-        "invoice_date": _mostly(chance, f"{chance.randint(1, 9)}/{chance.choice([2, 28])}/2011 9:00", dates),
+        "invoice_date": _mostly(chance, date, dates),
         "unit_price": _mostly(chance, chance.choice(["1", "2.5"]), prices),
-        "customer_id": _mostly(chance, f"{chance.randrange(120)}{chance.choice(['', '.0'])}", wholes),
+        "customer_id": _mostly(chance, customer, wholes),
         "country": _mostly(chance, "Norway", texts),
     }
 

@@ -25,7 +25,7 @@ def lines_of(contents):
 def rows():
     """Small baskets of neighbours, and large overlapping ones that alone link some products."""
     chance = random.Random(2)
-    small = [range(start, start + chance.randint(1, 3)) for start in chance.choices(range(90), k=150)]
+    small = [range(n, n + chance.randint(1, 3)) for n in chance.choices(range(90), k=150)]
     large = [[*chance.sample(range(70, 120), 25), 0] for _ in range(5)]
     return lines_of([*small, *large, *[[0]] * 60, *[[100]] * 25, range(200)])
 

@@ -18,8 +18,8 @@ from tillbook.sources.exports import read_export, write_export
 from tillbook.sources.frame_dump import type_frame
 from tillbook.sources.raw_csv import read_raw_csv
 
-# A made-up export. Customers 2 and 3 lie one minute apart on either side of the churn limit, and the
-# lines with the latest dates are all dropped by cleaning.
+# A made-up export. Customers 2 and 3 lie one minute apart on either side of the churn limit, and
+# the lines with the latest dates are all dropped by cleaning.
 EXPORT = '''InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country
 1001,A1,"CAFÉ MUG, 7"" TALL",2,1/31/2011 10:30,5.00,1,France
 1001,B2,LAMP,1,1/31/2011 10:30,20.00,1,France

@@ -133,4 +133,5 @@ def test_a_stop_while_shelves_are_swapped_loses_nothing(spark, tmp_path, monkeyp
 
     job = land(spark, tmp_path, [file(5_002, "b", b"", 2)])
     assert stored_invoices(spark, tmp_path) == ["b", "new a"]
-    assert sorted(job.result().collect()) == [("a", 5_000, 1, 2.5), ("b", 2, 1, 2.5), ("c", 5_001, 0, 0)]
+    loaded = [("a", 5_000, 1, 2.5), ("b", 2, 1, 2.5), ("c", 5_001, 0, 0)]
+    assert sorted(job.result().collect()) == loaded

@@ -19,7 +19,8 @@ from tillbook.plans.common import sold_lines
 from tillbook.sources.scratch import materialize
 
 WITH_CUTOFF = f"""
-WITH sold AS (SELECT *, max(invoice_date) OVER () - INTERVAL 180 DAY AS cutoff FROM ({sql.DATED}))"""
+WITH sold AS (
+    SELECT *, max(invoice_date) OVER () - INTERVAL 180 DAY AS cutoff FROM ({sql.DATED}))"""
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +29,7 @@ def medium(data_root):
 
 
 def with_another_future(lines, days):
-    """The same past, but everything in the last ``days`` days is bought by someone else, in bulk."""
+    """The same past, but in the last ``days`` days someone else buys everything, in bulk."""
     later = F.col("invoice_date") > constant(lines, F.max("invoice_date")) - timedelta(days=days)
     return lines.withColumns(
         {
@@ -43,7 +44,8 @@ def test_churn_model(spark, medium, tmp_path):
     test = outlook.predict_churn(lines, str(tmp_path))
     _, outcomes = run_sql(
         f"""{WITH_CUTOFF} SELECT customer_id, bool_and(invoice_date <= cutoff)::INT FROM sold
-        GROUP BY 1 HAVING bool_or(invoice_date <= cutoff AND invoice_date > cutoff - INTERVAL 180 DAY)""",
+        GROUP BY 1
+        HAVING bool_or(invoice_date <= cutoff AND invoice_date > cutoff - INTERVAL 180 DAY)""",
         medium,
     )
     assert_same_rows(test.rows.drop("probability").collect(), outcomes)
@@ -162,7 +164,8 @@ def test_forecast(spark, data_root, tmp_path):
 def test_a_steady_weekly_pattern_is_forecast_exactly(spark, tmp_path):
     rows = [line(n, day, 2) for day in range(98) for n in range(1 + day % 7)]
     test = forecast.backtest_forecast(shops.sold_lines(spark, rows), str(tmp_path))
-    assert test.quality == pytest.approx({"model_error": 0, "zero_error": 224, "last_week_error": 0})
+    errors = {"model_error": 0, "zero_error": 224, "last_week_error": 0}
+    assert test.quality == pytest.approx(errors)
 
 
 def simulated_customers(count):

@@ -26,7 +26,8 @@ def outcomes(request, shops):
 
     def run(name, shop):
         result = REPORTS[name].run(*shops[shop])
-        return result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString()
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return result.columns, result.collect(), plan
 
     cases = [i.callspec.params for i in request.session.items if i.originalname == "test_report"]
     pool = ThreadPoolExecutor(8)

@@ -87,7 +87,7 @@ def test_quick_profile(spark, shop):
 
 
 def assert_best_sellers_are_found(lines):
-    exact = dict(lines.where("stock_code IS NOT NULL").groupBy("stock_code").sum("quantity").collect())
+    exact = dict(lines.dropna(subset="stock_code").groupBy("stock_code").sum("quantity").collect())
     thousandth = sum(exact.values()) / 1000
     found = dict(sketches.best_sellers(lines).collect())
     assert found and {code for code in exact if exact[code] >= 2 * thousandth} <= set(found)

@@ -1,4 +1,4 @@
-"""The feed jobs reach the batch result despite redeliveries, disorder, stops and repeated batches."""
+"""The feed jobs reach the batch result despite redeliveries, disorder, stops and replays."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor

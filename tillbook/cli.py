@@ -48,7 +48,8 @@ def _show(rows: DataFrame) -> None:
 
 def scored(args: Namespace) -> None:
     """Turn the raw CSV export into the scored customer and line files."""
-    run_scored(get_session(), args.input, args.output, strict=args.strict, multi_line=args.multi_line)
+    spark = get_session()
+    run_scored(spark, args.input, args.output, strict=args.strict, multi_line=args.multi_line)
 
 
 def basic(args: Namespace) -> None:

@@ -17,7 +17,7 @@ def newest_versions(receipts: DataFrame) -> DataFrame:
 
 
 def validate_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
-    """Write and return one row per file: its verdict, its record counts and whether it was re-sent."""
+    """Write and return each file's verdict, its record counts and whether it was re-sent."""
     outcome = F.col("outcome")
     kinds = (landing.WRONG_WIDTH, landing.UNREADABLE, landing.GOOD)
     receipts = landing.read_receipts(spark, landing_dir)

@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backtest:
-    """Predictions for the held-out period beside what happened, and the figures that judge them."""
+    """Predictions for the held-out period beside what happened, and figures of their quality."""
 
     rows: DataFrame
     quality: dict[str, float | None]

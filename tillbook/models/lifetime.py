@@ -1,7 +1,7 @@
 """Whether a customer is still a customer, and what they are still worth.
 
 A fixed churn limit treats a weekly and a yearly buyer alike. The BG/NBD model (Fader, Hardie and
-Lee, "Counting Your Customers the Easy Way", 2005) judges each silence against the customer's own
+Lee, "Counting Your Customers the Easy Way", 2005) weighs each silence against the customer's own
 pace: customers visit at their own steady rate and may leave for good after any visit. The
 gamma-gamma model (same authors, "RFM and CLV", 2005) draws a customer's spend per visit towards
 the shop's average, the more so the fewer visits they have made.
@@ -79,7 +79,8 @@ class LifetimeModel:
         series = f"aggregate(sequence({_SERIES_TERMS}, 0), 1D, (rest, j) -> 1 + {ratio} * rest)"
         if_alive = f"(a + b + repeats) / (a - 1) * (1 - pow(1 - z, a - 1) * {series})"
         # The formula has a removable gap at a = 1.
-        parameters = self.parameters | ({"a": 1.0001} if abs(self.parameters["a"] - 1) < 1e-4 else {})
+        a = self.parameters["a"]
+        parameters = self.parameters | {"a": 1.0001 if abs(a - 1) < 1e-4 else a}
         return (
             _with_repeats(histories)
             .withColumns({name: F.lit(value) for name, value in parameters.items()})

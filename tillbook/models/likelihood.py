@@ -45,7 +45,7 @@ def maximise(rows: DataFrame, log_likelihood: str, start: dict[str, float]) -> d
 
 
 def _stencil(size: int) -> np.ndarray:
-    """The centre, then a step up along each axis and each pair of axes, then the same steps down."""
+    """The centre, a step up along each axis and each pair of axes, and the same steps down."""
     axes = np.eye(size)
     up = np.array([*axes, *[a + b for a, b in combinations(axes, 2)]])
     return np.vstack([np.zeros(size), up, -up])

@@ -76,9 +76,9 @@ class Recommender:
         partners = lookup_join(partners, as_partner(self.chart), ["partner"])
         partners = materialize(partners.select("place", "partner_place", "strength"))
         # Votes are whole millionths, whose sum does not depend on the order of adding.
-        return lookup_join(self.owned, partners, ["place"]).selectExpr(
-            "customer_id", "partner_place AS place", "bigint(1e6 * strength * log2(1 + times)) AS vote"
-        )
+        vote = "bigint(1e6 * strength * log2(1 + times)) AS vote"
+        voters = lookup_join(self.owned, partners, ["place"])
+        return voters.selectExpr("customer_id", "partner_place AS place", vote)
 
     def most_popular(self) -> DataFrame:
         """The baseline: each customer's ``k`` unbought products with the most buyers."""

@@ -20,16 +20,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The root is the component's smallest node, and has no row of its own.
     """
-    links = materialize(_contract_within_tasks(edges.toDF("node", "root")).distinct())
+    links = materialize(_condense_within_tasks(edges.toDF("node", "root")).distinct())
     while not _is_stars(links):
         links = _small_star(_large_star(links))
     return links
 
 
-def _contract_within_tasks(edges: DataFrame) -> DataFrame:
+def _condense_within_tasks(edges: DataFrame) -> DataFrame:
     """Replace each Arrow batch of edges by the stars of its own components, which saves steps."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def root_of(node: object, parents: dict) -> object:
             while (parent := parents.get(node, node)) != node:
                 parents[node] = parents.get(parent, parent)
@@ -42,10 +42,10 @@ def _contract_within_tasks(edges: DataFrame) -> DataFrame:
                 low, high = sorted(root_of(end, parents) for end in ends)
                 if low != high:
                     parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root_of(n, parents) for n in nodes]], schema=batch.schema)
+            roots = [root_of(node, parents) for node in parents]
+            yield pa.record_batch([list(parents), roots], schema=batch.schema)
 
-    return edges.sortWithinPartitions("node").mapInArrow(contract, edges.schema)
+    return edges.sortWithinPartitions("node").mapInArrow(condense, edges.schema)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
@@ -68,6 +68,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root occurs in no other link."""
-    ends = rows_of([{"end": "node", "points": F.lit(True)}, {"end": "root", "points": F.lit(False)}])
+    ends = rows_of({"end": end, "points": F.lit(end == "node")} for end in ("node", "root"))
     unsettled = F.bool_or("points") & (F.count("*") > 1)
     return links.select(ends).groupBy("end").agg(unsettled.alias("open")).where("open").isEmpty()

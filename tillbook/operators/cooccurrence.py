@@ -24,7 +24,8 @@ OVERLAP_TILES = 32
 
 def as_partner(products: DataFrame) -> DataFrame:
     """Rename ``stock_code`` to ``partner`` and prefix the other columns with ``partner_``."""
-    return products.toDF(*["partner" if c == "stock_code" else f"partner_{c}" for c in products.columns])
+    names = ["partner" if name == "stock_code" else f"partner_{name}" for name in products.columns]
+    return products.toDF(*names)
 
 
 def later_products(products: str = "products", position: str = "pos") -> Column:
@@ -96,7 +97,8 @@ class Baskets:
         )
         keys = ["invoice_no", "tile"]
         met = own_tile.repartition(shuffle_partitions(members), *keys).join(every_tile, keys)
-        return materialize(met.groupBy("cohort", "partner_cohort").agg(F.count("*").alias("shared")))
+        shared = F.count("*").alias("shared")
+        return materialize(met.groupBy("cohort", "partner_cohort").agg(shared))
 
     def ordinary_pairs(self, products: DataFrame | None = None) -> DataFrame:
         """``baskets``: the ordinary baskets shared by each ``stock_code`` and later ``partner``.

@@ -47,15 +47,15 @@ def order_statistics(
     """
     margin = BRACKET_ERRORS / accuracy
     bounds = [min(max(p / 100 + d, 0), 1) for p in sorted(percentiles) for d in (-margin, margin)]
-    shares = F.expr(f"array({', '.join(f'{share}D' for share in bounds)})")
+    at = F.expr(f"array({', '.join(f'{share}D' for share in bounds)})")
     values = rows.select(*by, *named(**measures))
     values = values.selectExpr("*", *[f"double({name}) AS {name}_rough" for name in measures])
     sketches = (
         values.coalesce(MAX_PARTIAL_SKETCHES)
         .groupBy(*by)
         .agg(
-            *[F.count(name).alias(f"{name}_count") for name in measures],
-            *[F.percentile_approx(f"{n}_rough", shares, accuracy).alias(f"{n}_at") for n in measures],
+            *[F.count(m).alias(f"{m}_count") for m in measures],
+            *[F.percentile_approx(f"{m}_rough", at, accuracy).alias(f"{m}_at") for m in measures],
         )
     )
     zoned = ", ".join(_zoned_value(name, len(percentiles), accuracy) for name in measures)
@@ -152,13 +152,14 @@ def with_cuts(
         return with_cuts(with_cuts(rows, floats, percentiles, by), exact, percentiles, by)
 
     statistics = order_statistics(rows, {name: name for name in measures}, percentiles, by)
+    # One entry per measure and percentile. A map compiles far faster than an aggregate for each.
+    entries = "map_from_entries(collect_list((measure || '_' || percentile, (low, high))))"
     cuts = [
-        F.expr(f"max({side}) FILTER (WHERE measure = '{m}' AND percentile = {p})").alias(
-            _cut(m, p, side)
-        )
-        for m, p, side in product(measures, percentiles, ("low", "high"))
+        f"cuts['{measure}_{percentile}'].{side} AS {_cut(measure, percentile, side)}"
+        for measure, percentile, side in product(measures, percentiles, ("low", "high"))
     ]
-    return with_summary(rows, statistics.groupBy(*by).agg(*cuts), by)
+    summary = statistics.groupBy(*by).agg(F.expr(entries).alias("cuts")).selectExpr(*by, *cuts)
+    return with_summary(rows, summary, by)
 
 
 def without_cuts(rows: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def with_rank(
 def carry_forward(
     rows: DataFrame, order: str, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace each null in ``columns`` by the latest earlier value in its group, if there is one."""
+    """Replace each null in ``columns`` by the latest earlier value in its group, if any."""
     ranged = _in_ranges(rows, [*by, order])
     keys = [*by, "_range"]
 

@@ -143,9 +143,10 @@ def purchase_rhythm(lines: DataFrame, churn_days: int = rules.CHURN_DAYS) -> Dat
             F.max("day").alias("last_day"),
         )
     )
+    silent = F.col("silent_days")
     return (
         customers.withColumn("silent_days", F.datediff(day_of(latest_purchase(lines)), "last_day"))
-        .withColumn("overdue", F.expr(f"silent_days > longest_gap AND silent_days < {churn_days:d}"))
+        .withColumn("overdue", (silent > F.col("longest_gap")) & (silent < churn_days))
         .drop("last_day")
     )
 

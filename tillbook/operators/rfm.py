@@ -41,7 +41,7 @@ def snapshot(lines: DataFrame) -> DataFrame:
 
 
 def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``last_purchase``, ``frequency`` (distinct invoices) and ``monetary`` (spend) per customer."""
+    """``last_purchase``, ``frequency`` (invoices) and ``monetary`` (spend) per customer."""
     return lines.groupBy(*by, "customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),

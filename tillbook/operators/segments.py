@@ -81,7 +81,7 @@ def revenue_pareto(lines: DataFrame) -> DataFrame:
     )
 
 
-def _judge(customers: DataFrame, *views: str) -> DataFrame:
+def _label_views(customers: DataFrame, *views: str) -> DataFrame:
     """Label customers under several views of their lines at once.
 
     Each view needs ``<view>_spend`` and ``<view>_last`` and gains the flags ``<view>_high_value``
@@ -99,7 +99,7 @@ def _judge(customers: DataFrame, *views: str) -> DataFrame:
 
 
 def compare_presets(raw: DataFrame) -> DataFrame:
-    """The customers whom the basic and the scored preset label differently on the same raw lines."""
+    """The customers whom the basic and the scored preset label differently, from raw lines."""
     paid = cleaning.is_paid()
     moved = shift_months("invoice_date", rules.SCORED.shift_months)
     customers = (
@@ -114,8 +114,8 @@ def compare_presets(raw: DataFrame) -> DataFrame:
     )
     agree = "basic_high_value <=> scored_high_value AND basic_churned <=> scored_churned"
     columns = [f"{p}_{c}" for c in ("spend", "high_value", "churned") for p in ("basic", "scored")]
-    judged = _judge(customers, "basic", "scored")
-    return judged.where(f"NOT ({agree})").select("customer_id", *columns)
+    labelled = _label_views(customers, "basic", "scored")
+    return labelled.where(f"NOT ({agree})").select("customer_id", *columns)
 
 
 def label_migration(lines: DataFrame, days: int = rules.CHURN_DAYS) -> DataFrame:
@@ -136,7 +136,7 @@ def label_migration(lines: DataFrame, days: int = rules.CHURN_DAYS) -> DataFrame
         status_now=labels.status("now_churned"),
     )
     return (
-        _judge(customers, "before", "now")
+        _label_views(customers, "before", "now")
         .groupBy(*moves)
         .agg(
             F.count("*").alias("customers"),

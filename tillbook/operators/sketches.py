@@ -90,9 +90,9 @@ def market_summaries(lines: DataFrame) -> DataFrame:
 
 
 def roll_up_summaries(summaries: DataFrame) -> DataFrame:
-    """Sales and estimated distinct orders and customers by month, by country, by both and overall."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("orders", "customers")]
-    return summaries.cube("month", "country").agg(F.sum("sales").alias("sales"), *estimates)
+    """Sales and estimated orders and customers by month, by country, by both and overall."""
+    counts = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("orders", "customers")]
+    return summaries.cube("month", "country").agg(F.sum("sales").alias("sales"), *counts)
 
 
 def approx_profile(

@@ -1,7 +1,7 @@
 """Mean order values with box-plot outliers removed again and again until none remain.
 
-Each country's orders are first reduced to distinct values with counts. In sorted order, what remains
-of them is always one unbroken stretch, so trimming only narrows two bounds. Countries with few
+Each country's orders are first reduced to distinct values with counts. In sorted order, what
+remains is always one unbroken stretch, so trimming only narrows two bounds. Countries with few
 distinct values do that within a task. The others stay spread over the cluster and take two passes
 over their values for each removal.
 """

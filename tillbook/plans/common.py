@@ -18,7 +18,8 @@ def sold_lines(spark: SparkSession, data_dir: str, preset: rules.Preset = rules.
 
 def as_report(rows: DataFrame) -> DataFrame:
     """Turn the exact sums into doubles, as the very last step. Unit prices stay decimals."""
-    sums = [f.name for f in rows.schema if isinstance(f.dataType, DecimalType) and f.dataType != PRICE]
+    decimals = [field for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    sums = [field.name for field in decimals if field.dataType != PRICE]
     return rows.withColumns({name: F.expr(f"double({name})") for name in sums})
 
 

@@ -43,7 +43,8 @@ def monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(rfm.customer_spend(sold_lines(spark, data_dir)).drop("last_purchase"))
 
 
-MONETARY_SQL = f"{sql.WITH_CUSTOMERS} SELECT customer_id, monetary::DOUBLE AS monetary FROM customers"
+MONETARY_SQL = f"""{sql.WITH_CUSTOMERS}
+SELECT customer_id, monetary::DOUBLE AS monetary FROM customers"""
 
 
 def rfm_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def churn_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.with_churn_flag(customers).select("customer_id", "recency", "is_churned")
 
 
-CHURN_FLAG_SQL = f"{sql.WITH_BASIC_CUSTOMERS} SELECT customer_id, recency, is_churned FROM customers"
+CHURN_FLAG_SQL = f"""{sql.WITH_BASIC_CUSTOMERS}
+SELECT customer_id, recency, is_churned FROM customers"""
 
 
 def churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +192,8 @@ def rfm_cut_points(spark: SparkSession, data_dir: str) -> DataFrame:
 RFM_CUT_POINTS_SQL = f"""{sql.WITH_CUSTOMERS},
 measured AS (
     SELECT measure, percentile,
-        CASE measure WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency ELSE monetary END AS x
+        CASE measure WHEN 'recency' THEN recency WHEN 'frequency' THEN frequency
+            ELSE monetary END AS x
     FROM unnest(['recency', 'frequency', 'monetary']) AS measures(measure),
         unnest([0, 20, 40, 60, 80, 100]) AS percentiles(percentile)
         LEFT JOIN customers ON true)
@@ -210,7 +213,8 @@ def rfm_monthly_backfill(
 RFM_MONTHLY_BACKFILL_SQL = f"""
 WITH sold AS ({sql.DATED}),
 so_far AS (
-    SELECT * FROM sold JOIN (SELECT DISTINCT {sql.MONTH} AS month FROM sold) ON {sql.MONTH} <= month)
+    SELECT * FROM sold
+    JOIN (SELECT DISTINCT {sql.MONTH} AS month FROM sold) ON {sql.MONTH} <= month)
 SELECT part AS month, customer_id, recency, frequency, monetary::DOUBLE AS monetary,
     r_score, f_score, m_score, is_top_20, status
 FROM ({sql.customers("so_far", "month")})"""

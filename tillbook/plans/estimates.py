@@ -1,4 +1,4 @@
-"""Reports that are sketched or learned. SQL cannot state them, so tests check their error instead."""
+"""Reports that are sketched or learned. SQL cannot state them, so tests check their error."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +34,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products with at least 0.2 percent of all units sold, found without totalling the rest."""
+    """The products with at least 0.2 percent of all units, found without totalling the rest."""
     return sketches.best_sellers(sold_lines(spark, data_dir))
 
 

@@ -37,7 +37,8 @@ customers AS ({sql.customers("sold")})"""
 _WITH_BASIC = f"""
 WITH typed AS (
     SELECT * REPLACE (
-        IF(isfinite(unit_price), TRY_CAST(unit_price::VARCHAR AS DECIMAL(12, 4)), NULL) AS unit_price,
+        IF(isfinite(unit_price), TRY_CAST(unit_price::VARCHAR AS DECIMAL(12, 4)), NULL)
+            AS unit_price,
         IF(customer_id = floor(customer_id), TRY_CAST(customer_id AS BIGINT), NULL) AS customer_id)
     FROM frame_lines),
 sold AS (
@@ -82,8 +83,8 @@ def basic_customer_export(
 
 BASIC_CUSTOMER_EXPORT_SQL = f"""{_WITH_BASIC}
 SELECT customer_id, recency, frequency, monetary::DOUBLE AS monetary,
-    monetary::DOUBLE AS customer_ltv, monetary::DOUBLE / nullif(frequency, 0) AS average_order_value,
-    is_churned, segment
+    monetary::DOUBLE AS customer_ltv,
+    monetary::DOUBLE / nullif(frequency, 0) AS average_order_value, is_churned, segment
 FROM customers"""
 
 
@@ -112,7 +113,8 @@ def dashboard_kpi_cards(
 DASHBOARD_KPI_CARDS_SQL = f"""{_WITH_SCORED},
 months AS (SELECT *, {sql.MONTH} AS month, max({sql.MONTH}) OVER () AS latest FROM sold),
 cards AS (
-    SELECT coalesce(sum(sales), 0)::DOUBLE AS total_sales, count(DISTINCT invoice_no) AS total_orders,
+    SELECT coalesce(sum(sales), 0)::DOUBLE AS total_sales,
+        count(DISTINCT invoice_no) AS total_orders,
         max(latest) AS latest_month, sum(sales) FILTER (month = latest) AS this_month,
         sum(IF(month = latest - INTERVAL 1 MONTH, sales, 0)) FILTER (month < latest) AS last_month
     FROM months)
@@ -137,7 +139,8 @@ numbers AS (
     FROM unnest(['quantity', 'unit_price', 'customer_id']) AS items(item) LEFT JOIN raw ON true),
 summary AS (
     SELECT item, count(x)::DOUBLE AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
-        quantile_cont(x, 0.25) AS p25, median(x) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+        quantile_cont(x, 0.25) AS p25, median(x) AS p50, quantile_cont(x, 0.75) AS p75,
+        max(x) AS max
     FROM numbers GROUP BY item),
 fenced AS (
     SELECT x, p25, p75, x BETWEEN p25 - 1.5 * (p75 - p25) AND p75 + 1.5 * (p75 - p25) AS inside

@@ -13,7 +13,9 @@ from tillbook.streaming.landed_files import LandingUpsert
 
 DELIVERIES = 3
 
-_FIELDS = ", ".join(f"fields[list_position(names, '{CSV_HEADERS[c]}')] AS {c}" for c in LINE_COLUMNS)
+_FIELDS = ", ".join(
+    f"fields[list_position(names, '{CSV_HEADERS[column]}')] AS {column}" for column in LINE_COLUMNS
+)
 _VALUES = ("quantity", "invoice_date", "unit_price", "customer_id")
 _GIVEN = " + ".join(f"({sql.csv_text(column)} IS NOT NULL)::INT" for column in _VALUES)
 _READ = " + ".join(f"({column} IS NOT NULL)::INT" for column in _VALUES)
@@ -37,7 +39,7 @@ untyped AS (
     SELECT file_id, len(fields) != len(names) AS misfit, {_FIELDS}
     FROM (SELECT file_id, names, unnest(records) AS fields FROM accepted)),
 typed AS (SELECT file_id, misfit, {_GIVEN} AS given, {sql.TYPED_FIELDS} FROM untyped),
-judged AS (SELECT *, NOT misfit AND given = {_READ} AS is_good FROM typed)"""
+checked AS (SELECT *, NOT misfit AND given = {_READ} AS is_good FROM typed)"""
 
 
 def _landing_folder(spark: SparkSession, data_dir: str) -> str:
@@ -53,7 +55,8 @@ def csv_folder_ingest(
     return ingest_landing(spark, _landing_folder(spark, data_dir), destination(spark, output_dir))
 
 
-CSV_FOLDER_INGEST_SQL = f"{_WITH_RECORDS} SELECT file_id, {sql.LINE_COLUMNS} FROM judged WHERE is_good"
+CSV_FOLDER_INGEST_SQL = f"""{_WITH_RECORDS}
+SELECT file_id, {sql.LINE_COLUMNS} FROM checked WHERE is_good"""
 
 
 def csv_file_validation(
@@ -72,7 +75,7 @@ SELECT file_id, file_name,
     count(*) FILTER (NOT misfit AND NOT is_good) AS unreadable, count(*) FILTER (is_good) AS good,
     row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, file_id DESC) > 1
         AS superseded
-FROM csv_files LEFT JOIN judged USING (file_id)
+FROM csv_files LEFT JOIN checked USING (file_id)
 GROUP BY file_id, file_name, received_at"""
 
 
@@ -95,4 +98,4 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY received_at DESC, file_id DESC) = 1)
 SELECT file_name, file_id, count(*) FILTER (is_good) AS stored_lines,
     coalesce(sum({sql.SALES}) FILTER (is_good AND {sql.IS_CLEAN}), 0)::DOUBLE AS sales
-FROM newest LEFT JOIN judged USING (file_id) GROUP BY ALL"""
+FROM newest LEFT JOIN checked USING (file_id) GROUP BY ALL"""

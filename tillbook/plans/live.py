@@ -59,7 +59,8 @@ def monthly_lines_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_LINES_MERGE_SQL = f"""
 SELECT {sql.MONTH} AS month, count(*) - count(message_id) AS history_lines,
-    count(message_id) AS feed_lines, count(DISTINCT invoice_no) AS orders, sum(sales)::DOUBLE AS sales
+    count(message_id) AS feed_lines, count(DISTINCT invoice_no) AS orders,
+    sum(sales)::DOUBLE AS sales
 FROM ({sql.SOLD} UNION ALL BY NAME {_FEED_SALES}) GROUP BY 1"""
 
 
@@ -73,7 +74,8 @@ def customer_rfm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_RFM_UPSERT_SQL = f"""
 WITH sold AS ({sql.SOLD} UNION ALL BY NAME {_FEED_SALES})
-SELECT customer_id, last_purchase, recency, frequency, monetary::DOUBLE AS monetary, is_top_20, status
+SELECT customer_id, last_purchase, recency, frequency, monetary::DOUBLE AS monetary,
+    is_top_20, status
 FROM ({sql.customers("sold")})"""
 
 

@@ -83,7 +83,8 @@ WITH tidied AS (
     ), ' '), '') AS "\0"
     FROM invoice_lines),
 spellings AS (SELECT *, count(*) AS n FROM tidied WHERE stock_code IS NOT NULL GROUP BY ALL)
-SELECT stock_code AS product_code, any_value(description ORDER BY n DESC, description) AS product_name,
+SELECT stock_code AS product_code,
+    any_value(description ORDER BY n DESC, description) AS product_name,
     count(description) AS names, sum(n)::BIGINT AS lines
 FROM spellings GROUP BY stock_code"""
 
@@ -124,7 +125,8 @@ WITH purchases AS (
 SELECT invoice_no, r.customer_id, r.stock_code, invoice_date, quantity, purchased_at,
     purchased_units, {sql.full_days("purchased_at", "invoice_date")} AS days_held
 FROM (SELECT * FROM invoice_lines WHERE quantity <= 0) r ASOF LEFT JOIN purchases p
-    ON r.customer_id = p.customer_id AND r.stock_code = p.stock_code AND invoice_date >= purchased_at"""
+    ON r.customer_id = p.customer_id AND r.stock_code = p.stock_code
+        AND invoice_date >= purchased_at"""
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def _summary_sql(table: str, *numbers: str) -> str:
     values = {name: f"{name}::DOUBLE" for name in numbers} | {"invoice_date": "epoch(invoice_date)"}
     return " UNION ALL ".join(
         f"""
-        SELECT '{name}' AS column_name, count(x) AS value_count, count(*) - count(x) AS missing_count,
+        SELECT '{name}' AS column_name, count(x) AS value_count,
+            count(*) - count(x) AS missing_count,
             avg(x) AS mean, IF(column_name = 'invoice_date', NULL, stddev_samp(x)) AS std,
             min(x) AS minimum, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50,
             quantile_cont(x, 0.75) AS p75, max(x) AS maximum
@@ -89,7 +90,9 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe(tables.frame_lines(spark, data_dir))
 
 
-COLUMN_SUMMARY_SQL = _summary_sql("frame_lines", "invoice_no", "quantity", "unit_price", "customer_id")
+COLUMN_SUMMARY_SQL = _summary_sql(
+    "frame_lines", "invoice_no", "quantity", "unit_price", "customer_id"
+)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEANING_AUDIT_SQL = """
-WITH judged AS (
+WITH checked AS (
     SELECT preset, customer_id, CASE WHEN present IS NULL THEN NULL
         WHEN customer_id IS NULL THEN 'customer'
         WHEN (quantity > 0) IS NOT TRUE THEN 'quantity'
@@ -107,10 +110,12 @@ WITH judged AS (
     FROM unnest(['basic', 'scored']) AS presets(preset)
     LEFT JOIN (SELECT *, true AS present FROM invoice_lines) ON true)
 SELECT preset, count(fault) AS raw_lines, count(*) FILTER (fault = 'customer') AS no_customer,
-    count(*) FILTER (fault = 'quantity') AS bad_quantity, count(*) FILTER (fault = 'price') AS bad_price,
+    count(*) FILTER (fault = 'quantity') AS bad_quantity,
+    count(*) FILTER (fault = 'price') AS bad_price,
     count(*) FILTER (fault = 'none') AS clean_lines,
-    count(DISTINCT customer_id) FILTER (fault = 'none') AS customers, clean_lines > 10000 AS enough_lines
-FROM judged GROUP BY preset"""
+    count(DISTINCT customer_id) FILTER (fault = 'none') AS customers,
+    clean_lines > 10000 AS enough_lines
+FROM checked GROUP BY preset"""
 
 
 def monthly_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,8 @@ steps AS (
         SELECT count(*) FROM waits o WHERE o.cohort = w.cohort AND o.wait_days >= w.wait_days
     ) AS at_risk, count(*) AS repeats
     FROM waits w WHERE repeated GROUP BY cohort, wait_days)
-SELECT *, product(1 - repeats / at_risk) OVER (PARTITION BY cohort ORDER BY wait_days) AS still_waiting
+SELECT *,
+    product(1 - repeats / at_risk) OVER (PARTITION BY cohort ORDER BY wait_days) AS still_waiting
 FROM steps"""
 
 
@@ -127,7 +128,8 @@ COHORT_RETENTION_VALUE_SQL = f"""{_WITH_MONTHS}
 SELECT cohort, date_diff('month', cohort, month)::INT AS age_months, count(*) AS cohort_size,
     count(*) FILTER (spent > 0) AS buyers, sum(spent)::DOUBLE AS sales,
     buyers / cohort_size * 100 AS retention_pct,
-    (sum(sum(spent)) OVER (PARTITION BY cohort ORDER BY month))::DOUBLE / cohort_size AS lifetime_value
+    (sum(sum(spent)) OVER (PARTITION BY cohort ORDER BY month))::DOUBLE / cohort_size
+        AS lifetime_value
 FROM months GROUP BY cohort, month"""
 
 

@@ -66,7 +66,8 @@ def sales_mom_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(sales.with_monthly_growth(sales.monthly_sales(sold_lines(spark, data_dir))))
 
 
-SALES_MOM_GROWTH_SQL = f"SELECT month, sales, growth_pct, direction FROM ({MONTHLY_SALES_GROWTH_SQL})"
+SALES_MOM_GROWTH_SQL = f"""
+SELECT month, sales, growth_pct, direction FROM ({MONTHLY_SALES_GROWTH_SQL})"""
 
 
 def quarterly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ days AS (
     LEFT JOIN sold USING (day) GROUP BY day)
 SELECT day, amount::DOUBLE AS sales,
     (sum(amount) OVER week)::DOUBLE / count(*) OVER week AS average_7d,
-    (sum(amount) OVER (PARTITION BY date_trunc('month', day) ORDER BY day))::DOUBLE AS month_to_date,
+    (sum(amount) OVER (PARTITION BY date_trunc('month', day) ORDER BY day))::DOUBLE
+        AS month_to_date,
     (lag(amount, 364) OVER (ORDER BY day))::DOUBLE AS sales_year_ago
 FROM days WINDOW week AS (ORDER BY day ROWS 6 PRECEDING)"""
 
@@ -121,7 +123,8 @@ def dashboard_filter_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Sales, orders, customers and order value for every combination of the dashboard's filters."""
-    return as_report(export_filter_cube(sold_lines(spark, data_dir), destination(spark, output_dir)))
+    lines = sold_lines(spark, data_dir)
+    return as_report(export_filter_cube(lines, destination(spark, output_dir)))
 
 
 DASHBOARD_FILTER_CUBE_SQL = f"""{sql.WITH_CUSTOMERS}

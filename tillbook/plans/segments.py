@@ -28,7 +28,8 @@ def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHURN_RATE_SQL = f"""{sql.WITH_CUSTOMERS}
-SELECT count(*) AS customers, count(*) FILTER (churned) AS churned, avg(is_churned) * 100 AS churn_rate
+SELECT count(*) AS customers, count(*) FILTER (churned) AS churned,
+    avg(is_churned) * 100 AS churn_rate
 FROM customers"""
 
 

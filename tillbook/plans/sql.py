@@ -48,8 +48,8 @@ def customers(lines: str, part: str = "0") -> str:
             count(DISTINCT invoice_no) AS frequency, coalesce(sum(sales), 0) AS monetary
         FROM {lines} GROUP BY ALL),
     measures AS (
-        SELECT *,
-            1 + {full_days("last_purchase", "max(last_purchase) OVER (PARTITION BY part)")} AS recency,
+        SELECT *, max(last_purchase) OVER (PARTITION BY part) AS latest_purchase,
+            1 + {full_days("last_purchase", "latest_purchase")} AS recency,
             row_number() OVER (PARTITION BY part ORDER BY frequency, customer_id) AS standing
         FROM totals),
     cuts AS (

@@ -78,7 +78,7 @@ def read_records(
     records = _cut_whole_files(files)
     if large := [f"{landing_dir}/files/{s.shelf}/{i}.csv" for s in shelves for i in s.large]:
         records = records.unionByName(_cut_in_blocks(spark.read.text(large, lineSep="\n")))
-    return _judge(records)
+    return _type_and_check(records)
 
 
 def _file_id() -> Column:
@@ -156,7 +156,7 @@ def _cut_in_blocks(text: DataFrame) -> DataFrame:
     return laid_out.withColumn("is_header", F.expr("place = top")).drop("place", "top")
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _type_and_check(records: DataFrame) -> DataFrame:
     fields = (
         records.where(f"is_header OR verdict = '{ACCEPTED}'")
         .withColumn("fields", _split_fields("record"))

@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard the intermediate tables made inside the block, so that streams do not pile them up."""
+    """Discard the intermediate tables made inside the block, which a stream would pile up."""
     folder = new_folder(spark, "scope")
     token = _scope_folder.set(folder)
     try:

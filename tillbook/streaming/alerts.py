@@ -27,7 +27,9 @@ class ChurnAlerts(StreamingJob):
     who never appear in the feed get theirs too. Messages must arrive in the order they were sent.
     """
 
-    SPELLS = "customer_id long, first_at timestamp_ntz, last_at timestamp_ntz, next_at timestamp_ntz"
+    SPELLS = (
+        "customer_id long, first_at timestamp_ntz, last_at timestamp_ntz, next_at timestamp_ntz"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, churn_days: int = rules.CHURN_DAYS):
         super().__init__(spark, folder)
@@ -57,12 +59,13 @@ class ChurnAlerts(StreamingJob):
         return {"alerts": self.each_batch(stream, self.apply)}
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
-        """Merge a batch's purchases into the spells and append the alerts that have become final."""
+        """Merge a batch's purchases into the spells and append the alerts that are now final."""
         since = constant(self.progress.read(before=batch_id), F.max("alerted_until"))
-        unsettled = self._spells(batch_id - 1).where(F.isnull("next_at") | ~_reached("next_at", since))
+        unsettled = self._spells(batch_id - 1).where(~_reached("next_at", since))
         purchases = purchase_days(clean_lines(messages.where(feed.is_on_time())))
         spans = unsettled.drop("next_at").unionByName(purchases.drop("day"))
-        spells = write_table(active_spells(spans, self.churn_days), self.folder, self._slot(batch_id))
+        spells = active_spells(spans, self.churn_days)
+        spells = write_table(spells, self.folder, self._slot(batch_id))
 
         ends = constants(
             spells.select("last_at")
@@ -83,7 +86,8 @@ class ChurnAlerts(StreamingJob):
         progress = self.progress.read()
         (batch_id,) = progress.select("batch_id").first() or (HISTORY_BATCH,)
         spells = self._spells(batch_id)
-        since, until = constant(progress, F.max("alerted_until")), constant(spells, F.max("last_at"))
+        since = constant(progress, F.max("alerted_until"))
+        until = constant(spells, F.max("last_at"))
         self.alerts.append(self._due(spells, since, until), batch_id + 1)
 
     def result(self) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tillbook import rules
 from tillbook.functions.dates import add_hours, epoch_seconds
 from tillbook.schema import LINE_FEED
+from tillbook.session import stream_session
 
 
 def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The messages in the Parquet files that arrive anywhere beneath ``inbox``, oldest files first."""
-    reader = spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
+    """The messages in the Parquet files that arrive anywhere beneath ``inbox``, oldest first."""
+    reader = stream_session(spark).readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)

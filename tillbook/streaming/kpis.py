@@ -152,9 +152,9 @@ class MonthlyCards(StreamingJob):
         )
         # These windows run over one row per month.
         calendar = Window.orderBy(month_number("month"))
-        previous = F.sum("sales").over(calendar.rangeBetween(-1, -1))
+        growth = growth_pct("sales", F.sum("sales").over(calendar.rangeBetween(-1, -1)))
         revised = F.sum("new_lines").over(calendar.rangeBetween(-1, 0)) > 0
-        cards = months.withColumns({"growth_pct": growth_pct("sales", previous), "revised": revised})
+        cards = months.withColumns({"growth_pct": growth, "revised": revised})
         self.cards.upsert(with_order_value(cards.where("revised")), batch_id)
 
     def result(self) -> DataFrame:

@@ -22,9 +22,9 @@ from tillbook.streaming.sinks import UpsertTable
 class LandingUpsert(StreamingJob):
     """Keep exactly the good records of each file name's current version in a Parquet table.
 
-    The job follows the stream of receipts. Its table is laid out in shelves like the landing folder,
-    and a batch rewrites only those that gain or lose a file, so its cost does not grow with the
-    table. ``versions`` records which version of each name is loaded.
+    The job follows the stream of receipts. Its table is laid out in shelves like the landing
+    folder, and a batch rewrites only those that gain or lose a file, so its cost does not grow with
+    the table. ``versions`` records which version of each name is loaded.
     """
 
     SCHEMA = f"file_id long, {LINE_FIELDS}, shelf long"
@@ -59,7 +59,7 @@ class LandingUpsert(StreamingJob):
         self.versions.upsert(incoming, batch_id)
 
     def _replace_shelves(self, shelves: list[int], content: DataFrame, batch_id: int) -> None:
-        """Stage the shelves' new content first, so that a stop while swapping them loses nothing."""
+        """Stage the shelves' new content first, so that a stop during the swap loses nothing."""
         staging = f"{self.folder}/staged"
         staged = f"{staging}/batch={batch_id}"
         if not (files.is_complete(self.spark, staging) and files.exists(self.spark, staged)):

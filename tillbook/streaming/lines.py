@@ -48,14 +48,14 @@ class FeedLanding(StreamingJob):
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Store the messages that are new."""
-        judged = messages.withColumns(
+        checked = messages.withColumns(
             {
                 "outcome": cleaning.outcome(),
                 "sales": F.when(cleaning.is_clean(), line_sales()),
                 "sent_month": month_of("sent_at"),
             }
         )
-        self.table.append_new(judged, ["message_id"], batch_id)
+        self.table.append_new(checked, ["message_id"], batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().select("message_id", *LINE_COLUMNS, "outcome", "sales")

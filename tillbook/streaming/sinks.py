@@ -151,6 +151,6 @@ class UpsertTable(_BatchTable):
         """Insert or replace the given rows, whose keys must not be null."""
         if self._is_full(batch_id) and self._live_folders(batch_id):
             earlier = self._scan(*self._live_folders(batch_id))
-            versions = earlier.unionByName(self._conform(changed).withColumn("batch", F.lit(batch_id)))
-            changed = first_of_each(versions, [F.desc("batch")], self.keys)
+            latest = self._conform(changed).withColumn("batch", F.lit(batch_id))
+            changed = first_of_each(earlier.unionByName(latest), [F.desc("batch")], self.keys)
         self._write(changed, batch_id)
