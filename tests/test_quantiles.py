@@ -45,20 +45,37 @@ def rows():
     return [{"shape": shape, "x": x} for shape, values in shapes.items() for x in values]
 
 
-def statistics(session, rows, accuracy):
+def statistics(session, rows, origin=0.0):
     table = materialize(session.createDataFrame(pa.Table.from_pylist(rows)))
-    found = quantiles.order_statistics(table, {"x": "x"}, PERCENTILES, ["shape"], accuracy)
+    measure = quantiles.Measure("x", origin=origin)
+    found = quantiles.order_statistics(table, [measure], PERCENTILES, ["shape"])
     return found.select("shape", "percentile", "low", "high", "edge").collect()
 
 
-@pytest.mark.parametrize("accuracy", [50, 100, 1_000, quantiles.SKETCH_ACCURACY])
-def test_results_are_exact_however_coarse_the_sketch(spark, rows, accuracy):
-    assert_same_rows(statistics(spark, rows, accuracy), by_sorting(rows))
+@pytest.mark.parametrize("resolution", [0, 1, 16, quantiles.RESOLUTION])
+def test_results_are_exact_however_coarse_the_buckets(spark, rows, resolution, monkeypatch):
+    monkeypatch.setattr(quantiles, "RESOLUTION", resolution)
+    assert_same_rows(statistics(spark, rows), by_sorting(rows))
 
 
-def test_large_brackets_are_sorted_in_ranges(spread_spark, rows, monkeypatch):
+@pytest.mark.parametrize("origin", [-7.5, 2.0**62])
+def test_results_do_not_depend_on_the_origin(spark, rows, origin):
+    assert_same_rows(statistics(spark, rows, origin), by_sorting(rows))
+
+
+def test_large_inputs_are_sorted_in_ranges(spread_spark, rows, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_SORTED_BYTES", 0)
-    assert_same_rows(statistics(spread_spark, rows, 100), by_sorting(rows))
+    assert_same_rows(statistics(spread_spark, rows), by_sorting(rows))
+
+
+@pytest.mark.parametrize("lowest", [0, 126, 5_000])
+def test_ties_are_broken_whether_or_not_values_share_a_bucket(spark, lowest):
+    chance = random.Random(lowest)
+    pairs = [(lowest + chance.randrange(4), chance.randrange(-(2**63), 2**63)) for _ in range(501)]
+    table = materialize(spark.createDataFrame(pairs, "x long, id long"))
+    found = quantiles.order_statistics(table, [quantiles.Measure("x", "id")], PERCENTILES)
+    expected = [(percentile, *sorted(pairs)[5 * percentile]) for percentile in PERCENTILES]
+    assert sorted(found.select("percentile", "low", "tie").collect()) == expected
 
 
 @pytest.mark.parametrize("size", [7, 64, 25_003])

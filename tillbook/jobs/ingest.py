@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import first_of_each
+from tillbook.schema import LINE_COLUMNS
 from tillbook.sources import landing
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import write_table
 
-LINE_TABLE, QUARANTINE_TABLE, VALIDATION_TABLE = "landed_lines", "quarantine", "file_validation"
+LANDED, VALIDATION_TABLE = "landed", "file_validation"
+LINE_TABLE, QUARANTINE_TABLE = f"{LANDED}/part=lines", f"{LANDED}/part=quarantine"
 
 
 def newest_versions(receipts: DataFrame) -> DataFrame:
@@ -50,15 +51,19 @@ def validate_landing(spark: SparkSession, landing_dir: str, output_dir: str) ->
 def ingest_landing(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
     """Load the good records of all files into a typed table, and return that table.
 
-    Bad records and skipped files go to a quarantine table with their ``reason``. Both tables are
-    replaced as a whole, so a rerun stores nothing twice.
+    Bad records and skipped files go to a quarantine table with their ``reason``. The two are parts
+    of one folder that is replaced in a single write, so a rerun stores nothing twice.
     """
     receipts = landing.read_receipts(spark, landing_dir)
-    parsed = landing.read_records(receipts, landing_dir)
-    is_fine = F.col("outcome").isin(landing.GOOD, landing.ACCEPTED)
-    records = materialize(parsed.withColumn("record", F.when(~is_fine, F.col("record"))))
-
-    rejected = records.where(~is_fine).select("file_id", F.col("outcome").alias("reason"), "record")
-    empty = receipts.where("size = 0").select("file_id", F.lit(landing.EMPTY).alias("reason"))
-    write_table(rejected.unionByName(empty, allowMissingColumns=True), output_dir, QUARANTINE_TABLE)
-    return write_table(landing.good_lines(records), output_dir, LINE_TABLE)
+    empty = receipts.where("size = 0").select("file_id", F.lit(landing.EMPTY).alias("outcome"))
+    records = landing.read_records(receipts, landing_dir, accepted_headers=False)
+    is_bad = F.col("outcome") != landing.GOOD
+    sorted_out = records.unionByName(empty, allowMissingColumns=True).select(
+        "file_id",
+        *LINE_COLUMNS,
+        F.when(is_bad, F.col("outcome")).alias("reason"),
+        F.when(is_bad, F.col("record")).alias("record"),
+        F.when(is_bad, "quarantine").otherwise("lines").alias("part"),
+    )
+    stored = write_table(sorted_out, output_dir, LANDED, partition_by=["part"])
+    return stored.where("part = 'lines'").select("file_id", *LINE_COLUMNS)

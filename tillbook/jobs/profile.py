@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.profiling import profile_report
 from tillbook.schema import LINE_COLUMNS
 from tillbook.sources.raw_csv import UNREADABLE_FIELDS, read_raw_csv
-from tillbook.sources.scratch import materialize
 
 PREVIEW_ROWS = 5
 
@@ -32,5 +31,5 @@ def run_profile(spark: SparkSession, input_path: str, *, multi_line: bool = True
     first_rows = [row.asDict() for row in first_file.drop(UNREADABLE_FIELDS).head(PREVIEW_ROWS)]
     log.info("columns: %s", typed.columns)
     log.info("first rows:\n%s", "\n".join(map(str, first_rows)))
-    raw = materialize(typed.select(*[name for name in typed.columns if name in LINE_COLUMNS]))
+    raw = typed.select(*[name for name in typed.columns if name in LINE_COLUMNS])
     return Profile(typed.columns, first_rows, profile_report(raw))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import rules
+from tillbook.functions.columns import named
+from tillbook.functions.measures import total
 from tillbook.functions.spelling import VALUE_PARSERS
 from tillbook.operators import cleaning, rfm
 from tillbook.schema import DataQualityError
@@ -53,23 +55,27 @@ def run_scored(
     reported; a ``strict`` run raises :class:`DataQualityError` instead, before it writes anything.
     The CSV is parsed once. Rerunning replaces the exports, whatever state they were left in.
     """
-    raw = materialize(read_raw_csv(spark, input_path, multi_line))
-    raw_lines, clean_lines, *failures = raw.agg(
-        F.count("*"),
-        F.count_if(cleaning.is_clean()),
-        *[F.count_if(F.col(UNREADABLE_FIELDS).contains(column)) for column in VALUE_PARSERS],
+    raw = read_raw_csv(spark, input_path, multi_line)
+    if export_lines:
+        raw = materialize(raw)
+    tally = materialize(_tally(raw))
+    raw_lines, clean_lines, *failures = tally.agg(
+        total("lines"),
+        total("lines", where=F.isnotnull("customer_id")),
+        *[total(f"unreadable.{column}") for column in VALUE_PARSERS],
     ).first()
     log.info("read %d lines and kept %d", raw_lines, clean_lines)
     unreadable = {column: count for column, count in zip(VALUE_PARSERS, failures) if count}
     _flag("unreadable values", unreadable, strict)
 
-    lines = cleaning.clean_lines(raw.drop(UNREADABLE_FIELDS), rules.SCORED)
-    scoring = rfm.Scoring(rfm.customer_rfm(lines))
+    totals = cleaning.having(tally, "customer_id").drop("lines", "unreadable")
+    scoring = rfm.Scoring(rfm.with_recency(totals))
     coinciding = scoring.coinciding_edges()
     _flag("coinciding score edges", coinciding, strict)
 
     customers = rfm.with_status(scoring.scores()).select(*rfm.SCORED_COLUMNS)
     write_export(customers, output_dir, CUSTOMER_EXPORT)
+    lines = cleaning.clean_lines(raw.drop(UNREADABLE_FIELDS), rules.SCORED)
     labelled = rfm.label_lines(lines, customers)
     if export_lines:
         write_export(labelled, output_dir, LINE_EXPORT)
@@ -77,6 +83,20 @@ def run_scored(
     return ScoredRun(customers, labelled, report)
 
 
+def _tally(raw: DataFrame) -> DataFrame:
+    """Customer totals that also count ``lines`` and ``unreadable`` values.
+
+    The lines that cleaning drops are gathered under a null customer, so one pass serves both the
+    scores and the run's report, and a retried task cannot count a line twice.
+    """
+    credited = raw.withColumn("customer_id", F.when(cleaning.is_clean(), F.col("customer_id")))
+    unreadable = [F.count_if(F.col(UNREADABLE_FIELDS).contains(c)).alias(c) for c in VALUE_PARSERS]
+    return rfm.customer_totals(
+        cleaning.with_sales(cleaning.shift_invoice_date(credited)),
+        extras=named(lines=F.count("*"), unreadable=F.struct(*unreadable)),
+    )
+
+
 def _flag(problem: str, findings: dict | list, strict: bool) -> None:
     if findings and strict:
         raise DataQualityError(f"{problem}: {findings}")

@@ -6,15 +6,14 @@ with a vote, and the most popular ones the customer lacks. Scoring just these gi
 as scoring the whole catalogue, at a cost proportional to what customers have bought.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
-from tillbook.functions.columns import rows_of
 from tillbook.functions.dates import add_days
 from tillbook.functions.measures import total
 from tillbook.models.evaluation import Backtest
-from tillbook.operators.baskets import top_partners
+from tillbook.operators.baskets import closest_partners
 from tillbook.operators.cleaning import having
 from tillbook.operators.cooccurrence import Baskets, as_partner
 from tillbook.operators.joins import constant, lookup_join
@@ -28,76 +27,90 @@ NEIGHBOURS, MIN_STRENGTH = 8, 0.05
 DAMPING_BASKETS = 10
 # The weight of a vote against a product's share of all buyers.
 VOTE_WEIGHT = 0.3
+# What a customer owns on one page of the chart fits the bits of a bigint.
+PAGE = 64
 
 
 class Recommender:
     """An item-to-item model learned from the given lines.
 
-    Products go by their ``place`` in the chart of distinct buyers. A customer has one row per
-    product, so the catalogue bounds even the largest account.
+    Products go by their ``place``, from 0, in the chart of distinct buyers. No step brings all
+    products of a customer into one task, however much of the catalogue they own.
     """
 
     def __init__(self, lines: DataFrame, k: int = 10):
+        if not 0 < k <= PAGE:
+            raise ValueError(f"a list holds from 1 to {PAGE} products, not {k}")
         self.k = k
         self.lines = having(lines, "stock_code")
         bought = materialize(self.lines.groupBy(*OWNED).agg(F.count("*").alias("times")))
         self.customers = bought.select("customer_id").distinct().count()
         buyers = bought.groupBy("stock_code").agg(F.count("*").alias("buyers"))
-        chart = with_rank(buyers, [F.desc("buyers"), "stock_code"], name="place")
-        self.chart = materialize(chart.drop("place_total"))
+        chart = with_rank(buyers, [F.desc("buyers"), "stock_code"])
+        self.chart = materialize(chart.selectExpr("stock_code", "buyers", "rank - 1 AS place"))
         placed = lookup_join(bought, self.chart, ["stock_code"])
         self.owned = placed.select("customer_id", "place", "times")
-        self.popular = materialize(self._first_unowned_places())
+        self.popular = lookup_join(materialize(self._first_unowned_places()), self.chart, ["place"])
 
     def _first_unowned_places(self) -> DataFrame:
-        """The first ``k`` places that lie in the gaps between, and after, a customer's own."""
-        own = Window.partitionBy("customer_id").orderBy("place")
-        neighbours = self.owned.select(
-            "customer_id",
-            "place",
-            F.lag("place", 1, 0).over(own).alias("previous"),
-            F.lead("place").over(own).isNull().alias("is_last"),
-            F.row_number().over(own).alias("number"),
+        """Places that include each customer's first ``k`` unowned ones.
+
+        Those lie on the chart's first page or right after a *crowded* page, which has fewer than
+        ``k`` places left. The first ``k`` free places of just these pages are listed.
+        """
+        page = F.expr(f"place DIV {PAGE} AS page")
+        pages = self.owned.groupBy("customer_id", page).agg(
+            F.expr(f"bit_or(shiftleft(1L, int(place % {PAGE}))) AS taken")
         )
-        # With n places owned before it, the k-th free place is n + k.
-        gaps = rows_of(
-            [
-                {"after": "previous", "last": F.expr(f"least(place, number + {self.k}) - 1")},
-                {"after": "place", "last": F.expr(f"IF(is_last, number + {self.k}, 0L)")},
-            ]
+        to_list = f"IF(bit_count(~taken) < {self.k}, page + 1, 0)"
+        marks = f"stack(3, page, taken, false, 0L, 0L, true, {to_list}, 0L, true)"
+        free = f"filter(sequence(0, {PAGE - 1}), slot -> bit_get(taken, slot) = 0)"
+        return (
+            pages.selectExpr("customer_id", f"{marks} AS (page, taken, listed)")
+            .groupBy("customer_id", "page")
+            .agg(F.bit_or("taken").alias("taken"), F.bool_or("listed").alias("listed"))
+            .where("listed")
+            .selectExpr("customer_id", "page", f"explode(slice({free}, 1, {self.k})) AS slot")
+            .selectExpr("customer_id", f"page * {PAGE} + slot AS place")
         )
-        free = neighbours.select("customer_id", gaps).where("last > after")
-        return free.selectExpr("customer_id", "explode(sequence(after + 1, last)) AS place")
 
     def _votes(self) -> DataFrame:
-        strength = F.expr(f"baskets / (baskets / confidence + {DAMPING_BASKETS})")
-        partners = top_partners(Baskets.of(self.lines), NEIGHBOURS).withColumn("strength", strength)
-        partners = partners.where(F.col("strength") >= MIN_STRENGTH).join(self.chart, "stock_code")
+        baskets = Baskets.of(self.lines)
+        partners = (
+            closest_partners(baskets, NEIGHBOURS)
+            .join(baskets.supports, "stock_code")
+            .withColumn("strength", F.expr(f"baskets / (support + {DAMPING_BASKETS})"))
+            .where(F.col("strength") >= MIN_STRENGTH)
+            .join(self.chart, "stock_code")
+        )
         partners = lookup_join(partners, as_partner(self.chart), ["partner"])
-        partners = materialize(partners.select("place", "partner_place", "strength"))
-        # Votes are whole millionths, whose sum does not depend on the order of adding.
-        vote = "bigint(1e6 * strength * log2(1 + times)) AS vote"
-        voters = lookup_join(self.owned, partners, ["place"])
-        return voters.selectExpr("customer_id", "partner_place AS place", vote)
+        kept = "place", "partner_place", "partner_buyers", "strength"
+        return lookup_join(self.owned, materialize(partners.select(*kept)), ["place"]).selectExpr(
+            "customer_id",
+            "partner_place AS place",
+            "partner_buyers AS buyers",
+            # Votes are whole millionths, whose sum does not depend on the order of adding.
+            "bigint(1e6 * strength * log2(1 + times)) AS vote",
+        )
 
     def most_popular(self) -> DataFrame:
         """The baseline: each customer's ``k`` unbought products with the most buyers."""
-        return lookup_join(self.popular, self.chart, ["place"]).select(*OWNED)
+        return top_k(self.popular, self.k, ["place"], ["customer_id"]).select(*OWNED, "rank")
 
     def recommend(self) -> DataFrame:
         """For each customer the ``k`` best products they have not bought, with their ``rank``."""
-        offers = materialize(
+        score = VOTE_WEIGHT * total("vote") / 1e6 + F.max("buyers") / max(self.customers, 1)
+        offers = (
             self._votes()
             .unionByName(self.popular, allowMissingColumns=True)
             .unionByName(self.owned, allowMissingColumns=True)
             .groupBy("customer_id", "place")
-            .agg(total("vote").alias("votes"), F.count("times").alias("owned"))
+            .agg(score.alias("score"), F.count("times").alias("owned"))
             .where("owned = 0")
         )
-        score = F.expr(f"{VOTE_WEIGHT}D * votes / 1e6 + buyers / {max(self.customers, 1)}")
-        scored = lookup_join(offers, self.chart, ["place"]).withColumn("score", score)
-        best = top_k(scored, self.k, [F.desc("score"), "place"], ["customer_id"])
-        return best.select(*OWNED, "rank")
+        best = top_k(offers, self.k, [F.desc("score"), "place"], ["customer_id"])
+        named = lookup_join(best, self.chart, ["place"], skewed_like=self.popular)
+        return named.select(*OWNED, "rank")
 
 
 def backtest_recommendations(lines: DataFrame, output_dir: str, k: int = 10) -> Backtest:

@@ -110,6 +110,6 @@ def feed_lateness(feed: DataFrame, allowed_hours: int = rules.ALLOWED_LATENESS_H
         future_dated=F.count_if(delay < 0),
         late=F.count_if(delay > allowed_hours * 3600),
     )
-    delays = percentile_table(messages.where(delay >= 0), {"delay": delay}, (50, 99), ["day"])
+    delays = percentile_table(messages.where(delay >= 0), ["delay"], (50, 99), ["day"])
     delays = delays.select("day", *named(median_delay="p50", p99_delay="p99"))
     return messages.groupBy("day").agg(*counts).join(delays, "day", "left")

@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import rows_of
 from tillbook.functions.measures import ratio
 from tillbook.operators.components import component_roots
-from tillbook.operators.cooccurrence import Baskets, as_partner, gather, later_products
+from tillbook.operators.cooccurrence import Baskets, as_partner, count_partners, gather
 from tillbook.operators.joins import lookup_join, with_summary
 from tillbook.operators.ranking import top_k
 from tillbook.sources.scratch import materialize
@@ -21,24 +20,22 @@ def _with_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     return lookup_join(own, as_partner(baskets.supports), ["partner"])
 
 
-def top_partners(baskets: Baskets, k: int = 10) -> DataFrame:
-    """For every product, the ``k`` others that share most baskets with it, exactly."""
-    both_ways = rows_of(
-        [
-            {"stock_code": "stock_code", "partner": "partner"},
-            {"stock_code": "partner", "partner": "stock_code"},
-        ]
-    )
-    pairs = baskets.ordinary_pairs().select(both_ways, "baskets")
+def closest_partners(baskets: Baskets, k: int) -> DataFrame:
+    """For every product, the ``k`` others that share most ``baskets`` with it, exactly; stored."""
+    pairs = baskets.partners(F.lit(1), k)
     if baskets.has_bulk:
         pairs = baskets.add_bulk(
             pairs.unionByName(_bulk_contenders(baskets, k).withColumn("baskets", F.lit(0)))
             .groupBy("stock_code", "partner")
             .agg(F.sum("baskets").alias("baskets"))
         )
-    best = materialize(top_k(pairs, k, [F.desc("baskets"), "partner"], ["stock_code"]))
+    return materialize(top_k(pairs, k, [F.desc("baskets"), "partner"], ["stock_code"]))
+
+
+def top_partners(baskets: Baskets, k: int = 10) -> DataFrame:
+    """Every product's ``k`` closest partners, with ``confidence`` and ``lift``."""
     confidence = ratio("baskets", "support")
-    return _with_supports(best, baskets).select(
+    return _with_supports(closest_partners(baskets, k), baskets).select(
         "stock_code",
         "rank",
         "partner",
@@ -69,8 +66,10 @@ def product_families(
     Two products are linked when they share ``min_baskets`` baskets and those are ``min_overlap``
     of the baskets that hold either.
     """
-    linkable = baskets.supports.where(F.col("support") >= min_baskets)
-    pairs = baskets.add_bulk(baskets.ordinary_pairs(linkable))
+    # The baskets that hold either product are at least those that hold the first.
+    own_share = F.expr(f"support * {min_overlap.numerator} DIV {min_overlap.denominator}")
+    candidates = baskets.partners(F.greatest(own_share, F.lit(min_baskets)))
+    pairs = baskets.add_bulk(candidates.where("stock_code < partner"))
     if baskets.has_bulk:
         pairs = pairs.unionByName(_bulk_bridges(baskets))
     pairs = materialize(pairs.where(F.col("baskets") >= min_baskets))
@@ -110,28 +109,35 @@ def frequent_sets(
     before it is shuffled, so a product that is in most baskets burdens no single task.
     """
     needed = max(min_baskets, math.ceil(min_share * baskets.count))
-    # There are at most (mean basket size / min_share) of these, which bounds every array below.
-    frequent = baskets.supports.where(F.col("support") >= needed)
-    rows = gather(lookup_join(baskets.items, frequent, ["stock_code"], "left_semi"))
+    rows = baskets.ordinary
+    if baskets.has_bulk:
+        # There are at most (mean basket size / min_share) of these, which bounds the arrays.
+        frequent = baskets.supports.where(F.col("support") >= needed)
+        trimmed = lookup_join(baskets.bulk_items, frequent, ["stock_code"], "left_semi")
+        rows = rows.union(materialize(gather(trimmed)))
+    catalogue = baskets.supports.withColumns({"needed": F.lit(needed), "slack": F.lit(0)})
+    pairs = count_partners(rows, catalogue).where("stock_code < partner")
+    counts = pairs.selectExpr("array(stock_code) AS prefix", "partner AS product", "baskets")
     rows = rows.selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "products", "1L AS baskets")
-    rows = materialize(rows)
 
     levels = []
     while not levels or not rows.isEmpty():
-        longer = rows.select("*", F.posexplode("products").alias("pos", "product")).select(
-            F.array_append("prefix", F.col("product")).alias("prefix"),
-            later_products().alias("products"),
-            "baskets",
-        )
-        level = materialize(_extensions(longer, needed))
-        levels.append(level)
+        extensions = F.collect_list(F.struct("product", "baskets")).alias("extensions")
+        frequent = counts.where(F.col("baskets") >= needed)
+        levels.append(materialize(frequent.groupBy("prefix").agg(extensions)))
         rows = materialize(
-            lookup_join(longer, level, ["prefix"])
+            lookup_join(_lengthen(rows), levels[-1], ["prefix"])
             .withColumn("products", F.array_intersect("products", "extensions.product"))
             .groupBy("prefix", "products")
             .agg(F.sum("baskets").alias("baskets"))
             .where("size(products) > 1")
         )
+        counts = (
+            _lengthen(rows)
+            .withColumn("product", F.expr("explode(slice(products, pos + 2, size(products)))"))
+            .groupBy("prefix", "product")
+            .agg(F.sum("baskets").alias("baskets"))
+        )
     found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("extensions"))
     return found.select(
         F.concat_ws("|", "prefix", "product").alias("products"),
@@ -140,13 +146,7 @@ def frequent_sets(
     )
 
 
-def _extensions(rows: DataFrame, needed: int) -> DataFrame:
-    """For each ``prefix``: the products that make a frequent set with it, and that set's count."""
-    return (
-        rows.select("prefix", F.explode("products").alias("product"), "baskets")
-        .groupBy("prefix", "product")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= needed)
-        .groupBy("prefix")
-        .agg(F.collect_list(F.struct("product", "baskets")).alias("extensions"))
-    )
+def _lengthen(rows: DataFrame) -> DataFrame:
+    """One row per row and product, whose ``prefix`` has gained the product at ``pos``."""
+    chosen = rows.select("*", F.posexplode("products").alias("pos", "last"))
+    return chosen.withColumn("prefix", F.array_append("prefix", F.col("last")))

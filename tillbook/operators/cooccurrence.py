@@ -1,23 +1,29 @@
 """Exact counts of the baskets that two products share, for baskets of any size.
 
-An ordinary basket has at most ``ORDINARY_BASKET`` products, so listing its pairs costs a bounded
-amount per line, and the pairs are counted before they are shuffled. A placeholder invoice number,
-though, can cover the whole catalogue. Such *bulk* baskets are never gathered or paired up.
+The pairs in a basket never become rows. Each task sums its baskets into one stripe of counts per
+product, Spark shuffles the stripes by product, and only the partners that a report can use come
+out of adding them up. A product that is in most baskets still sends one stripe per block of them.
+
+A placeholder invoice number can cover the whole catalogue. Such *bulk* baskets are never gathered.
 Products that occur in exactly the same bulk baskets form a *cohort*, and overlaps are counted once
 per two cohorts. One basket of a million products is one cohort and one overlap.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators import stripes
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import lookup_join, shuffle_partitions
 from tillbook.sources.scratch import materialize
 
-ORDINARY_BASKET = 1_000
+# An invoice with more lines than this is a bulk basket.
+ORDINARY_LINES = 2_000
+# A task adds up one product's counts for about this many partners at most.
+TILE_PRODUCTS = 2_000_000
 # The cohorts of one bulk basket are matched in this many tasks.
 OVERLAP_TILES = 32
 
@@ -28,68 +34,83 @@ def as_partner(products: DataFrame) -> DataFrame:
     return products.toDF(*names)
 
 
-def later_products(products: str = "products", position: str = "pos") -> Column:
-    """The part of a sorted array that follows the zero-based ``position``."""
-    return F.expr(f"slice({products}, {position} + 2, size({products}))")
-
-
 def gather(items: DataFrame) -> DataFrame:
-    """The sorted ``products`` of each basket that has at least two. Baskets must be bounded."""
-    # An explicit count keeps Spark from merging tasks whose input is small but whose work is not.
-    spread = items.repartition(shuffle_partitions(items), "invoice_no")
-    products = F.sort_array(F.collect_list("stock_code")).alias("products")
-    return spread.groupBy("invoice_no").agg(products).where("size(products) > 1").select("products")
+    """The sorted, distinct ``products`` of each basket. Baskets must be bounded."""
+    products = F.sort_array(F.collect_set("stock_code")).alias("products")
+    return items.groupBy("invoice_no").agg(products).select("products")
+
+
+def count_partners(baskets: DataFrame, catalogue: DataFrame, k: int | None = None) -> DataFrame:
+    """The number of gathered ``baskets`` that each ``stock_code`` shares with a ``partner``.
+
+    The stored ``catalogue`` holds every product's ``support``, and the ``needed`` and ``slack``
+    that select its partners; see :func:`tillbook.operators.stripes.merge_stripes`.
+    """
+    tiles = catalogue.count() // TILE_PRODUCTS + 1
+    counted = baskets.where("size(products) > 1").mapInArrow(
+        partial(stripes.count_stripes, tiles=tiles), stripes.STRIPES
+    )
+    reachable = catalogue.where("needed <= support").select("stock_code", "needed", "slack")
+    items = baskets.select(F.explode("products").alias("stock_code"))
+    return (
+        lookup_join(counted, reachable, ["stock_code"], skewed_like=items)
+        .repartition("stock_code", "tile")
+        .sortWithinPartitions("stock_code", "tile")
+        .mapInArrow(partial(stripes.merge_stripes, k=k), stripes.PARTNERS)
+    )
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """The distinct products of every invoice, and the stored tables derived from them."""
+    """The distinct products of every invoice, and the stored tables derived from them.
 
-    items: DataFrame
-    ordinary_size: int = ORDINARY_BASKET
+    ``ordinary`` has one row of ``products`` per basket. ``bulk_items`` has one row per bulk basket
+    and product, and is None if there is no such basket.
+    """
+
+    ordinary: DataFrame
+    bulk_items: DataFrame | None
+    count: int
 
     @classmethod
-    def of(cls, lines: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> "Baskets":
+    def of(cls, lines: DataFrame, ordinary_lines: int = ORDINARY_LINES) -> "Baskets":
         """The baskets of the lines that have an invoice number and a product."""
         items = having(lines, "invoice_no", "stock_code").select("invoice_no", "stock_code")
-        return cls(materialize(items.distinct()), ordinary_size)
-
-    @cached_property
-    def count(self) -> int:
-        """The number of baskets."""
-        return self.items.select("invoice_no").distinct().count()
+        sizes = items.groupBy("invoice_no").count()
+        bulk = materialize(sizes.where(F.col("count") > ordinary_lines).select("invoice_no"))
+        bulk_items = None
+        if bulk_count := bulk.count():
+            in_bulk = lookup_join(items, bulk, ["invoice_no"], "left_semi")
+            bulk_items = materialize(in_bulk.distinct())
+            items = lookup_join(items, bulk, ["invoice_no"], "left_anti")
+        ordinary = materialize(gather(items))
+        return cls(ordinary, bulk_items, ordinary.count() + bulk_count)
 
-    @cached_property
-    def supports(self) -> DataFrame:
-        """``support``: the number of baskets that hold each product."""
-        return materialize(self.items.groupBy("stock_code").agg(F.count("*").alias("support")))
-
-    @cached_property
-    def bulk(self) -> DataFrame:
-        """The invoice numbers of the bulk baskets."""
-        sizes = self.items.groupBy("invoice_no").count()
-        return materialize(sizes.where(F.col("count") > self.ordinary_size).select("invoice_no"))
-
-    @cached_property
+    @property
     def has_bulk(self) -> bool:
         """Whether there is any bulk basket."""
-        return not self.bulk.isEmpty()
+        return self.bulk_items is not None
 
-    @property
-    def _bulk_items(self) -> DataFrame:
-        return lookup_join(self.items, self.bulk, ["invoice_no"], "left_semi")
+    @cached_property
+    def supports(self) -> DataFrame:
+        """``support``: the number of baskets that hold each product, ``in_bulk`` of them bulk."""
+        items = self.ordinary.selectExpr("explode(products) AS stock_code", "false AS is_bulk")
+        if self.has_bulk:
+            items = items.union(self.bulk_items.selectExpr("stock_code", "true"))
+        counts = F.count("*").alias("support"), F.count_if("is_bulk").alias("in_bulk")
+        return materialize(items.groupBy("stock_code").agg(*counts))
 
     @cached_property
     def cohorts(self) -> DataFrame:
         """The ``cohort`` of each product in a bulk basket: a 128-bit digest of those baskets."""
         halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "invoice_no"))) for half in (0, 1)]
         digest = F.concat_ws("-", *halves).alias("cohort")
-        return materialize(self._bulk_items.groupBy("stock_code").agg(digest))
+        return materialize(self.bulk_items.groupBy("stock_code").agg(digest))
 
     @cached_property
     def overlaps(self) -> DataFrame:
         """``shared``: the bulk baskets common to ``cohort`` and ``partner_cohort``, itself too."""
-        members = lookup_join(self._bulk_items, self.cohorts, ["stock_code"])
+        members = lookup_join(self.bulk_items, self.cohorts, ["stock_code"])
         members = materialize(members.select("invoice_no", "cohort").distinct())
         own_tile = members.withColumn("tile", F.pmod(F.hash("cohort"), F.lit(OVERLAP_TILES)))
         every_tile = members.withColumnRenamed("cohort", "partner_cohort").withColumn(
@@ -100,23 +121,15 @@ class Baskets:
         shared = F.count("*").alias("shared")
         return materialize(met.groupBy("cohort", "partner_cohort").agg(shared))
 
-    def ordinary_pairs(self, products: DataFrame | None = None) -> DataFrame:
-        """``baskets``: the ordinary baskets shared by each ``stock_code`` and later ``partner``.
+    def partners(self, at_least: Column, k: int | None = None) -> DataFrame:
+        """``baskets``: the ordinary baskets that ``stock_code`` shares with ``partner``.
 
-        A stored table of ``products`` restricts the pairs to those.
+        Only those partners are listed that could, with the bulk baskets added, share ``at_least``
+        baskets (an expression over ``support``) and be among the product's best ``k``.
         """
-        items = self.items
-        if self.has_bulk:
-            items = lookup_join(items, self.bulk, ["invoice_no"], "left_anti")
-        if products is not None:
-            items = lookup_join(items, products, ["stock_code"], "left_semi")
-        return (
-            gather(items)
-            .select("products", F.posexplode("products").alias("pos", "stock_code"))
-            .select("stock_code", F.explode(later_products()).alias("partner"))
-            .groupBy("stock_code", "partner")
-            .agg(F.count("*").alias("baskets"))
-        )
+        slack = F.col("in_bulk")
+        catalogue = self.supports.withColumns({"needed": at_least - slack, "slack": slack})
+        return count_partners(self.ordinary, catalogue, k)
 
     def add_bulk(self, pairs: DataFrame) -> DataFrame:
         """Raise each pair's count of ordinary ``baskets`` by the bulk baskets that it shares."""

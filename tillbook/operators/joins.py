@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillbook.sources.scratch import materialize, stored_bytes
 
@@ -26,19 +25,25 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to a stored table with few rows per key.
 
     A lookup whose files are small is broadcast. Otherwise both sides are shuffled, and the rows
     of each hot key are spread over many tasks that all get a copy of its lookup rows. The sample
     only finds the hot keys; every row is joined. ``how`` is an inner or a left join type.
+    Where ``rows`` are costly to compute, ``skewed_like`` is a cheaper table to take the sample of.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     key = F.xxhash64(*[F.col(name).cast(lookup.schema[name].dataType) for name in keys])
-    sampled = rows.sample(HOT_KEY_SAMPLE, seed=0).select(key.alias("key"))
+    probed = rows if skewed_like is None else skewed_like
+    sampled = probed.sample(HOT_KEY_SAMPLE, seed=0).select(key.alias("key"))
     is_hot = key.isin(sampled.freqItems(["key"], HOT_KEY_SHARE).first()[0])
     salts = min(shuffle_partitions(rows), MAX_SALTS)
     # The partition number also separates identical rows, and a retried task gets the same one.
@@ -54,10 +59,10 @@ def constants(summary: DataFrame) -> dict[str, Column]:
     The values travel as text, which keeps timestamps zone-less and outside Python's year range.
     """
     as_text = [
-        summary[field.name].cast("array<string>" if type(field.dataType) is ArrayType else "string")
-        for field in summary.schema
+        f"CAST({name} AS {'ARRAY<STRING>' if kind.startswith('array') else 'STRING'})"
+        for name, kind in summary.dtypes
     ]
-    (texts,) = summary.select(*as_text).collect()
+    (texts,) = summary.selectExpr(*as_text).collect()
     return {name: F.lit(text).cast(kind) for (name, kind), text in zip(summary.dtypes, texts)}
 
 

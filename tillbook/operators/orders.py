@@ -24,7 +24,7 @@ def value_distribution(lines: DataFrame) -> DataFrame:
         ratio(F.sum("sales"), F.count("*")).alias("mean"),
         F.max("sales").alias("maximum"),
     )
-    spread = percentile_table(orders, {"sales": "sales"}, (*QUARTILES, 99), ["month"])
+    spread = percentile_table(orders, ["sales"], (*QUARTILES, 99), ["month"])
     return totals.join(spread, "month").select(
         "month", "orders", "mean", "p25", "p50", "p75", "p99", "maximum"
     )

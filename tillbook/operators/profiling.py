@@ -7,18 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillbook import rules
-from tillbook.functions.columns import named, rows_of
+from tillbook.functions.columns import as_column, named, one_row, rows_of
 from tillbook.functions.dates import epoch_seconds
-from tillbook.functions.measures import finite, total
+from tillbook.functions.measures import finite, line_sales, total
 from tillbook.operators import cleaning
 from tillbook.operators.joins import with_summary
-from tillbook.operators.quantiles import histogram_statistics, percentile_table
+from tillbook.operators.quantiles import Measure, order_statistics, percentile_table
 from tillbook.operators.segments import top_customers
 from tillbook.schema import quoted
 from tillbook.sources.scratch import materialize
 
 QUARTILES = (25, 50, 75)
+BOX_FIGURES = ("q1", "median", "q3", "low_whisker", "high_whisker", "outliers")
+# The columns of raw lines that the data-quality report gives statistics for.
+PROFILED = ("quantity", "unit_price", "customer_id")
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
@@ -47,13 +49,16 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _rounded_percent(part: str, whole: str) -> Column:
+    """Half up to two decimals, in whole numbers, since a double can fall just short of a half."""
+    return F.expr(f"((20000 * {part} + {whole}) DIV nullif(2 * {whole}, 0)) / 100D")
+
+
 def missing_customer_share(raw: DataFrame) -> DataFrame:
     """The lines without a customer, and their percentage rounded half up to two decimals."""
     missing = F.count_if(_is_missing(raw.schema["customer_id"]))
-    # Whole-number arithmetic, because a double can fall just short of an exact half.
-    share = F.expr("((20000 * missing_lines + lines) DIV nullif(2 * lines, 0)) / 100D")
     counts = raw.agg(*named(lines=F.count("*"), missing_lines=missing))
-    return counts.withColumn("missing_pct", share)
+    return counts.withColumn("missing_pct", _rounded_percent("missing_lines", "lines"))
 
 
 def returned_line_count(raw: DataFrame) -> DataFrame:
@@ -93,13 +98,13 @@ def describe(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
             F.expr(f"max({slot}) AS maximum"),
         )
 
-    summary = values.agg(F.array(*[moments(*entry) for entry in slots.items()]).alias("columns"))
-    quartiles = percentile_table(values, {slot: slot for slot in slots}, QUARTILES)
+    every_column = F.array(*[moments(*entry) for entry in slots.items()])
+    summary = materialize(values.agg(every_column.alias("columns")).select(F.inline("columns")))
+    lowest = summary.select("measure", "minimum").collect()
+    measures = [Measure(slot, origin=minimum or 0.0) for slot, minimum in lowest]
     statistics = ("mean", "std", "minimum", "p25", "p50", "p75", "maximum")
-    return (
-        summary.select(F.inline("columns"))
-        .join(quartiles, "measure", "left")
-        .select("column_name", "value_count", "missing_count", *statistics)
+    return summary.join(percentile_table(values, measures, QUARTILES), "measure", "left").select(
+        "column_name", "value_count", "missing_count", *statistics
     )
 
 
@@ -130,18 +135,23 @@ def within_fences() -> Column:
     return F.expr("8 * CAST(value AS DECIMAL(38, 4)) BETWEEN low_fence_x8 AND high_fence_x8")
 
 
-def box_plot(rows: DataFrame, column: str = "quantity", by: Sequence[str] = ()) -> DataFrame:
-    """The figures of a box plot of a whole-number or money column, overall or per group.
+def summarise_histogram(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Summary statistics and ``BOX_FIGURES`` from a stored ``count`` per group and ``value``.
 
-    Whiskers end at the most extreme values within the fences, and never inside the box.
+    Whiskers end at the most extreme values within the fences, and never inside the box. Deviations
+    are summed around the median, which keeps the variance accurate for values far from zero.
     """
-    values = cleaning.having(rows, *by, column)
-    histogram = materialize(values.groupBy(*by, F.col(column).alias("value")).count())
-    fences = quartile_fences(histogram_statistics(histogram, QUARTILES, by), by)
-    inside = F.when(within_fences(), F.col("value").cast("double"))
+    statistics = order_statistics(histogram, ["value"], QUARTILES, by, counts="count")
+    inside = F.when(within_fences(), F.expr("double(value)"))
+    offset = "(double(value) - p50)"
+    squares = f"sum(count * pow({offset}, 2)) - pow(sum(count * {offset}), 2) / sum(count)"
     q1, q3 = F.max("p25"), F.max("p75")
     figures = named(
         lines=total("count"),
+        mean=F.expr("sum(count * double(value)) / sum(count)"),
+        std=F.expr(f"sqrt(try_divide({squares}, sum(count) - 1))"),
+        minimum=F.min("value"),
+        maximum=F.max("value"),
         q1=q1,
         median=F.max("p50"),
         q3=q3,
@@ -149,35 +159,88 @@ def box_plot(rows: DataFrame, column: str = "quantity", by: Sequence[str] = ())
         high_whisker=F.greatest(q3, F.max(inside)),
         outliers=total("count", where=~within_fences()),
     )
-    return with_summary(histogram, fences, by).groupBy(*by).agg(*figures)
+    return with_summary(histogram, quartile_fences(statistics, by), by).groupBy(*by).agg(*figures)
 
 
-def _entries(rows: DataFrame, section: str, item: Column, /, **metrics: str) -> DataFrame:
-    """Report rows for ``section``: one per input row and metric, which names its source column."""
-    values = rows_of(
-        {"metric": F.lit(metric), "value": F.expr(f"double(`{column}`)")}
-        for metric, column in metrics.items()
+def box_plot(rows: DataFrame, column: str = "quantity", by: Sequence[str] = ()) -> DataFrame:
+    """The figures of a box plot of a whole-number or money column, overall or per group."""
+    values = cleaning.having(rows, *by, column)
+    histogram = materialize(values.groupBy(*by, F.col(column).alias("value")).count())
+    return summarise_histogram(histogram, by).select(*by, "lines", *BOX_FIGURES)
+
+
+def _tally(raw: DataFrame) -> DataFrame:
+    """The ``count`` of raw lines per ``column_name`` in ``PROFILED`` and its ``value``.
+
+    Each row also counts the nulls in every column, and sums the ``sales`` of the ``purchases``.
+    """
+    purchase = F.expr("quantity > 0")
+    figures = named(
+        column_name=F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in PROFILED]),
+        count=F.count("*"),
+        purchases=F.count_if("_purchase"),
+        sales=F.sum("_sales"),
+        **{f"{name}_nulls": F.count_if(f"_{name}_null") for name in raw.columns},
+    )
+    facts = raw.select(
+        *PROFILED,
+        *named(_purchase=purchase, _sales=F.when(purchase, line_sales())),
+        *[_is_missing(field).alias(f"_{field.name}_null") for field in raw.schema],
+    )
+    tally = facts.groupingSets([[name] for name in PROFILED], *PROFILED).agg(*figures)
+    return tally.withColumn("value", F.coalesce(*PROFILED))
+
+
+def _entries(rows: DataFrame, entries: list[tuple[str, Column, str, Column | str]]) -> DataFrame:
+    """One report row per input row and entry of section, item, metric and value."""
+    return rows.select(
+        rows_of(
+            {
+                "section": F.lit(section),
+                "item": item,
+                "metric": F.lit(metric),
+                "value": as_column(value).cast("double"),
+            }
+            for section, item, metric, value in entries
+        )
     )
-    return rows.select(*named(section=F.lit(section), item=item.cast("string")), values)
 
 
 def profile_report(raw: DataFrame) -> DataFrame:
-    """The data-quality report on stored raw lines, as ``section, item, metric, value`` rows."""
-    quantity, column = F.lit("quantity"), F.col("column_name")
-    summary = describe(raw, ["quantity", "unit_price", "customer_id"])
-    spenders = top_customers(cleaning.clean_lines(raw, rules.BASIC))
-    box_figures = {name: name for name in ("low_whisker", "high_whisker", "outliers")}
-    statistics = {name: name for name in ("mean", "std", "p25", "p50", "p75")}
-    statistics |= {"count": "value_count", "min": "minimum", "max": "maximum"}
+    """The data-quality report on raw lines, as ``section, item, metric, value`` rows.
+
+    The lines are read once and not copied. Every figure comes from a tally of their values.
+    """
+    tally = materialize(_tally(raw))
+    table, column = F.lit("table"), F.col("column_name")
+
+    totals = tally.where("column_name = 'quantity'").agg(
+        *named(lines=total("count"), returns=total("count", where=cleaning.is_return())),
+        *[total(f"{name}_nulls").alias(name) for name in raw.columns],
+    )
+    counted = [
+        ("shape", table, "rows", "lines"),
+        ("shape", table, "columns", F.lit(len(raw.columns))),
+        *[("missing", F.lit(name), "count", name) for name in raw.columns],
+        ("missing", F.lit("customer_id"), "percent", _rounded_percent("customer_id", "lines")),
+        ("returns", F.lit("quantity"), "lines", "returns"),
+    ]
+
+    histograms = cleaning.having(tally, "value").select("column_name", "value", "count")
+    summaries = one_row(raw.sparkSession, column_name=F.explode(F.lit(list(PROFILED)))).join(
+        summarise_histogram(histograms, ["column_name"]), "column_name", "left"
+    )
+    statistics = {"count": F.zeroifnull("lines"), "mean": "mean", "std": "std", "min": "minimum"}
+    statistics |= {"p25": "q1", "p50": "median", "p75": "q3", "max": "maximum"}
+    described = [
+        *[("summary", column, metric, value) for metric, value in statistics.items()],
+        *[("box", column, name, name) for name in ("low_whisker", "high_whisker", "outliers")],
+    ]
+
+    spenders = top_customers(tally.where("customer_id IS NOT NULL AND purchases > 0"))
     sections = [
-        _entries(table_shape(raw), "shape", F.lit("table"), rows="rows", columns="columns"),
-        _entries(null_counts(raw), "missing", column, count="missing_count"),
-        _entries(
-            missing_customer_share(raw), "missing", F.lit("customer_id"), percent="missing_pct"
-        ),
-        _entries(summary, "summary", column, **statistics),
-        _entries(box_plot(raw), "box", quantity, **box_figures),
-        _entries(returned_line_count(raw), "returns", quantity, lines="returned_lines"),
-        _entries(spenders, "top_customers", F.col("customer_id"), sales="sales"),
+        _entries(totals, counted),
+        _entries(summaries, described).where("section = 'summary' OR item = 'quantity'"),
+        _entries(spenders, [("top_customers", F.expr("string(customer_id)"), "sales", "sales")]),
     ]
     return reduce(DataFrame.unionByName, sections)

@@ -1,127 +1,148 @@
 """Exact, linearly interpolated percentiles of any number of rows.
 
 Spark's ``percentile`` gathers all of a group's values in one task, and ``percentile_approx`` is not
-exact. Here the approximate one only brackets each wanted percentile. A second pass counts the
-values outside the brackets and sorts the thin slices inside them, which pins down the two values
-on either side of the percentile exactly. Both passes cover all measures at once.
+exact. Here a first pass counts the values in narrow buckets on a logarithmic scale, which shows the
+bucket that each percentile falls in. A second pass sorts the distinct values of those buckets only.
+Both passes cover all measures at once and combine their counts before the shuffle.
 
-The input is read twice, so pass a stored table or a cheap view of one.
+The input is read twice, so pass a stored table or a cheap view of one. Group keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from tillbook.functions.columns import named
-from tillbook.operators.joins import with_summary
+from tillbook.operators.joins import lookup_join, with_summary
 from tillbook.operators.ranking import running_totals
-from tillbook.sources.scratch import stored_bytes
-
-# The sketch misplaces a value by at most one in this many rows.
-SKETCH_ACCURACY = 10_000
-# Brackets reach this many sketch errors to each side: one for the sketch itself, and two rows for
-# the neighbours in the smallest group that is bracketed at all.
-BRACKET_ERRORS = 3
-# A group's partial sketches are merged by one task, so their number is limited.
-MAX_PARTIAL_SKETCHES = 4_096
-# Bracketed values beyond this size are sorted in ranges instead of per group.
+from tillbook.sources.scratch import materialize, stored_bytes
+
+# A bucket spans one part in this many of its value. All bigints fit in 23,000 buckets.
+RESOLUTION = 256
+# The chosen buckets of a larger input are sorted in ranges, since one of them could hold it all.
 MAX_SORTED_BYTES = 64 * 2**20
 
 
+def _log_bucket(number: str) -> str:
+    return f"floor(signum({number}) * log1p(abs({number})) * {RESOLUTION})"
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A numeric column to take percentiles of. Without options, its name will do instead.
+
+    ``tie_break`` names a bigint column that orders the equal values of a whole-number measure.
+    ``origin`` is where the scale of buckets starts. It affects only speed, and helps with values
+    such as timestamps that lie close together far from zero.
+    """
+
+    name: str
+    tie_break: str | None = None
+    origin: float = 0.0
+
+    @classmethod
+    def of(cls, measure: "Measure | str") -> "Measure":
+        """``measure`` itself, or the plain measure of that name."""
+        return measure if isinstance(measure, cls) else cls(measure)
+
+    @property
+    def bucket(self) -> str:
+        """SQL for a bucket number that never falls as the value rises; null for null and NaN."""
+        bucket = _log_bucket(f"nanvl(double({self.name}), NULL) - {self.origin!r}D")
+        if self.tie_break is None:
+            return bucket
+        # A small whole number has a bucket to itself, which the tie-break can then subdivide.
+        is_alone = f"abs({self.name} - {self.origin!r}D) < {RESOLUTION // 2}"
+        within = _log_bucket(f"double({self.tie_break})")
+        return f"{bucket} * {100 * RESOLUTION} + IF({is_alone}, {within}, 0)"
+
+
 def order_statistics(
     rows: DataFrame,
-    measures: Mapping[str, Column | str],
+    measures: Sequence[Measure | str],
     percentiles: Sequence[int],
     by: Sequence[str] = (),
-    accuracy: int = SKETCH_ACCURACY,
+    counts: str = "1",
 ) -> DataFrame:
     """One row per group, ``measure`` and ``percentile`` (a whole number from 0 to 100).
 
     ``low`` and ``high`` are the sorted values just below and above the percentile's position, and
     are equal when it falls on a value. ``edge`` is the double interpolated between them, which
-    lies ``weight`` hundredths of the way. Nulls are skipped; a measure without values has no rows.
-    All measures are compared in their common type.
+    lies ``weight`` hundredths of the way. ``tie`` is the tie-break of the row that ``low`` is from.
+
+    Nulls and NaN are skipped; a measure without values has no rows. All measures are compared in
+    their common type. For a histogram, ``counts`` is the column that says how often a row occurs.
     """
-    margin = BRACKET_ERRORS / accuracy
-    bounds = [min(max(p / 100 + d, 0), 1) for p in sorted(percentiles) for d in (-margin, margin)]
-    at = F.expr(f"array({', '.join(f'{share}D' for share in bounds)})")
-    values = rows.select(*by, *named(**measures))
-    values = values.selectExpr("*", *[f"double({name}) AS {name}_rough" for name in measures])
-    sketches = (
-        values.coalesce(MAX_PARTIAL_SKETCHES)
-        .groupBy(*by)
-        .agg(
-            *[F.count(m).alias(f"{m}_count") for m in measures],
-            *[F.percentile_approx(f"{m}_rough", at, accuracy).alias(f"{m}_at") for m in measures],
-        )
-    )
-    zoned = ", ".join(_zoned_value(name, len(percentiles), accuracy) for name in measures)
+    measures = [Measure.of(measure) for measure in measures]
     keys = [*by, "measure"]
-    cells = (
-        with_summary(values, sketches, by)
-        .selectExpr(*by, f"inline(array({zoned}))")
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "zone", F.expr("IF(zone % 2 = 1, value, NULL) AS value"))
-        .count()
-    )
-    if stored_bytes(rows) * margin * len(bounds) > MAX_SORTED_BYTES:
-        placed = running_totals(cells, ["zone", "value"], {"through": "count"}, keys)
+    buckets = ", ".join(f"'{m.name}', {m.bucket}" for m in measures)
+    bucketed = rows.selectExpr("*", f"stack({len(measures)}, {buckets}) AS (measure, bucket)")
+    count = F.expr(f"sum({counts}) AS count")
+    is_small = stored_bytes(rows) <= MAX_SORTED_BYTES
+
+    def gathered(counted: DataFrame) -> DataFrame:
+        """The few counts of a small, ungrouped input are not worth further shuffles."""
+        return counted.coalesce(1) if is_small and not by else counted
+
+    histogram = bucketed.where("bucket IS NOT NULL").groupBy(*keys, "bucket").agg(count)
+    chosen = _buckets_holding(gathered(histogram), percentiles, keys)
+    if by:
+        inside = lookup_join(bucketed, materialize(chosen), [*keys, "bucket"])
     else:
-        group = Window.partitionBy(*keys)
-        placed = cells.withColumns(
-            {
-                "through": F.sum("count").over(group.orderBy("zone", "value")),
-                "through_total": F.sum("count").over(group),
-            }
-        )
-    return neighbours(placed, percentiles, keys)
+        # Without groups there are at most two rows for each measure and percentile.
+        inside = bucketed.join(F.broadcast(chosen), [*keys, "bucket"])
+
+    values = " ".join(f"WHEN '{m.name}' THEN {m.name}" for m in measures)
+    ties = " ".join(f"WHEN '{m.name}' THEN {m.tie_break or '0L'}" for m in measures)
+    cell = F.expr(f"CASE measure {values} END AS value"), F.expr(f"CASE measure {ties} END AS tie")
+    cells = inside.groupBy(*keys, "passed_over", "through_total", *cell).agg(count)
+    if is_small:
+        in_order = Window.partitionBy(*keys).orderBy("value", "tie")
+        ordered = gathered(cells).withColumn("so_far", F.sum("count").over(in_order))
+    else:
+        ordered = running_totals(cells, ["value", "tie"], {"so_far": "count"}, keys)
+    placed = ordered.withColumn("through", F.expr("passed_over + so_far"))
+    return neighbours(placed, percentiles, keys, F.expr("min_by(tie, through) AS tie"))
 
 
-def _zoned_value(name: str, brackets: int, accuracy: int) -> str:
-    """SQL for a value with its zone, which rises with the value and is odd inside a bracket."""
-    cases = " ".join(
-        f"WHEN {name}_rough < {name}_at[{zone}] THEN {zone} "
-        f"WHEN {name}_rough <= {name}_at[{zone + 1}] THEN {zone + 1}"
-        for zone in range(0, 2 * brackets, 2)
-    )
-    zone = f"CASE WHEN nvl({name}_count, 0) < {accuracy} THEN 1 {cases} ELSE {2 * brackets} END"
-    return f"named_struct('measure', '{name}', 'zone', {zone}, 'value', {name})"
+def _holds_neighbour(percentile: int | str) -> str:
+    """SQL: whether the ``count`` rows up to ``through`` include a neighbour of the percentile."""
+    hundredths = f"(through_total - 1) * {percentile}"
+    return f"({hundredths} > 100 * (through - count - 1) AND {hundredths} < 100 * through)"
 
 
-def histogram_statistics(
-    histogram: DataFrame, percentiles: Sequence[int], by: Sequence[str] = ()
+def _buckets_holding(
+    histogram: DataFrame, percentiles: Sequence[int], keys: Sequence[str]
 ) -> DataFrame:
-    """Like :func:`order_statistics`, from one row per group and ``value`` with its ``count``.
-
-    This suits very many groups of few distinct values, where a sketch for each would cost more
-    than the values themselves.
-    """
-    placed = running_totals(histogram, ["value"], {"through": "count"}, by)
-    return neighbours(placed, percentiles, by)
+    """The buckets that hold a neighbour, each with the values ``passed_over`` in lower ones."""
+    # These windows see one row per bucket.
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("count").over(group.orderBy("bucket"))
+    return (
+        histogram.withColumns({"through": so_far, "through_total": F.sum("count").over(group)})
+        .where(" OR ".join(map(_holds_neighbour, percentiles)))
+        .withColumn("passed_over", F.col("through") - so_far)
+        .select(*keys, "bucket", "passed_over", "through_total")
+    )
 
 
-def neighbours(placed: DataFrame, percentiles: Sequence[int], keys: Sequence[str]) -> DataFrame:
+def neighbours(
+    placed: DataFrame, percentiles: Sequence[int], keys: Sequence[str], *extras: Column
+) -> DataFrame:
     """Pick each percentile's two values from cells that hold ``count`` rows up to ``through``."""
-
-    def covers(position: str) -> str:
-        return f"{position} BETWEEN through - count AND through - 1"
-
-    at_low, at_high = covers("hundredths DIV 100"), covers("(hundredths + 99) DIV 100")
-    value = "nvl(value, raise_error('a percentile lies outside its bracket'))"
     # The decimal factor keeps the interpolation of whole numbers and of money exact.
     edge = "IF(low = high, double(low), double(low * (1 - 0.01 * weight) + high * (0.01 * weight)))"
     return (
         placed.selectExpr("*", f"explode(array({', '.join(map(str, percentiles))})) AS percentile")
-        .selectExpr("*", "(through_total - 1) * percentile AS hundredths")
-        .where(f"{at_low} OR {at_high}")
+        .where(_holds_neighbour("percentile"))
         .groupBy(*keys, "percentile")
         .agg(
-            F.expr(f"min({value}) AS low"),
-            F.expr(f"max({value}) AS high"),
-            F.expr("int(max(hundredths) % 100) AS weight"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr("int(max(through_total - 1) * percentile % 100) AS weight"),
+            *extras,
         )
         .selectExpr("*", f"{edge} AS edge")
     )
@@ -129,7 +150,7 @@ def neighbours(placed: DataFrame, percentiles: Sequence[int], keys: Sequence[str
 
 def percentile_table(
     rows: DataFrame,
-    measures: Mapping[str, Column | str],
+    measures: Sequence[Measure | str],
     percentiles: Sequence[int],
     by: Sequence[str] = (),
 ) -> DataFrame:
@@ -139,26 +160,34 @@ def percentile_table(
 
 
 def with_cuts(
-    rows: DataFrame, measures: Sequence[str], percentiles: Sequence[int], by: Sequence[str] = ()
+    rows: DataFrame,
+    measures: Sequence[Measure | str],
+    percentiles: Sequence[int],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the percentiles of the columns ``measures``, for :func:`exceeds` and :func:`reaches`.
+    """Add the percentiles of the ``measures``, for :func:`exceeds` and :func:`reaches`.
 
     No value lies strictly between a percentile's two neighbours, so comparing with them is the
     same as comparing with the interpolated percentile, and involves no floating-point error.
     """
-    floats = [m for m in measures if isinstance(rows.schema[m].dataType, (FloatType, DoubleType))]
+    measures, types = [Measure.of(measure) for measure in measures], dict(rows.dtypes)
+    floats = [measure for measure in measures if types[measure.name] in ("float", "double")]
     if 0 < len(floats) < len(measures):
-        exact = [name for name in measures if name not in floats]
+        exact = [measure for measure in measures if measure not in floats]
         return with_cuts(with_cuts(rows, floats, percentiles, by), exact, percentiles, by)
 
-    statistics = order_statistics(rows, {name: name for name in measures}, percentiles, by)
+    cuts = []
+    for measure, percentile in product(measures, percentiles):
+        parts = {"low": types[measure.name], "high": types[measure.name]}
+        if measure.tie_break:
+            parts["tie"] = "bigint"
+        for part, kind in parts.items():
+            value = f"cuts['{measure.name}_{percentile}'].{part}"
+            cuts.append(f"CAST({value} AS {kind}) AS {_cut(measure, percentile, part)}")
     # One entry per measure and percentile. A map compiles far faster than an aggregate for each.
-    entries = "map_from_entries(collect_list((measure || '_' || percentile, (low, high))))"
-    cuts = [
-        f"cuts['{measure}_{percentile}'].{side} AS {_cut(measure, percentile, side)}"
-        for measure, percentile, side in product(measures, percentiles, ("low", "high"))
-    ]
-    summary = statistics.groupBy(*by).agg(F.expr(entries).alias("cuts")).selectExpr(*by, *cuts)
+    entries = "map_from_entries(collect_list((measure || '_' || percentile, (low, high, tie))))"
+    statistics = order_statistics(rows, measures, percentiles, by)
+    summary = statistics.groupBy(*by).agg(F.expr(f"{entries} AS cuts")).selectExpr(*by, *cuts)
     return with_summary(rows, summary, by)
 
 
@@ -167,20 +196,30 @@ def without_cuts(rows: DataFrame) -> DataFrame:
     return rows.drop(*[name for name in rows.columns if name.startswith("_cut_")])
 
 
-def _cut(measure: str, percentile: int, side: str) -> str:
-    return f"_cut_{measure}_{percentile}_{side}"
+def _cut(measure: Measure, percentile: int, part: str) -> str:
+    return f"_cut_{measure.name}_{percentile}_{part}"
 
 
-def exceeds(measure: str, percentile: int) -> Column:
-    """Whether a row's measure lies strictly above the percentile."""
-    return F.expr(f"{measure} > {_cut(measure, percentile, 'low')}")
+def exceeds(measure: Measure | str, percentile: int) -> Column:
+    """Whether a row lies strictly above the percentile, by its value and then its tie-break."""
+    measure = Measure.of(measure)
+    low, tie = _cut(measure, percentile, "low"), _cut(measure, percentile, "tie")
+    wins_tie = f"{measure.tie_break} > {tie}" if measure.tie_break else "false"
+    return F.expr(f"{measure.name} > {low} OR ({measure.name} = {low} AND {wins_tie})")
 
 
 def reaches(measure: str, percentile: int) -> Column:
-    """Whether a row's measure lies at or above the percentile."""
-    return F.expr(f"{measure} >= {_cut(measure, percentile, 'high')}")
+    """Whether a row's value lies at or above the percentile."""
+    return F.expr(f"{measure} >= {_cut(Measure(measure), percentile, 'high')}")
+
 
+def coincide(measure: Measure | str, lower: int, upper: int) -> Column:
+    """Whether two percentiles of a measure are equal, because one value fills the rows between.
 
-def coincide(measure: str, lower: int, upper: int) -> Column:
-    """Whether two percentiles of a measure are equal, because one value fills the rows between."""
+    With a tie-break no two rows are equal, so that takes a lone row. It is recognised by the cuts
+    at 0 and 100.
+    """
+    measure = Measure.of(measure)
+    if measure.tie_break:
+        return F.expr(f"{_cut(measure, 0, 'tie')} = {_cut(measure, 100, 'tie')}")
     return F.expr(f"{_cut(measure, lower, 'low')} = {_cut(measure, upper, 'high')}")

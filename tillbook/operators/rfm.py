@@ -17,6 +17,7 @@ from tillbook.functions.dates import add_days
 from tillbook.functions.measures import ratio, total
 from tillbook.operators.joins import lookup_join, with_summary
 from tillbook.operators.quantiles import (
+    Measure,
     coincide,
     exceeds,
     order_statistics,
@@ -25,7 +26,7 @@ from tillbook.operators.quantiles import (
     without_cuts,
 )
 from tillbook.operators.ranking import with_rank
-from tillbook.schema import MONEY, quoted
+from tillbook.schema import quoted
 from tillbook.sources.scratch import materialize
 
 MEASURES = ("recency", "frequency", "monetary")
@@ -40,12 +41,18 @@ def snapshot(lines: DataFrame) -> DataFrame:
     return lines.agg(add_days(F.max("invoice_date"), 1).alias("snapshot"))
 
 
-def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``last_purchase``, ``frequency`` (invoices) and ``monetary`` (spend) per customer."""
+def customer_totals(
+    lines: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()
+) -> DataFrame:
+    """``last_purchase``, ``frequency`` (invoices) and ``monetary`` (spend) per customer.
+
+    ``extras`` are further aggregates to take in the same pass.
+    """
     return lines.groupBy(*by, "customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         total("sales").alias("monetary"),
+        *extras,
     )
 
 
@@ -113,10 +120,11 @@ class Scoring:
     """The score edges of stored customer measures, found once, and what follows from them.
 
     Equal recencies share a score, and so do equal spends. Most customers tie on frequency, so it
-    is scored by ``standing``: the position by frequency, with ties going in order of id.
+    is scored by position, with ties going in order of id.
     """
 
-    SCORED_BY = {"recency": "recency", "frequency": "standing", "monetary": "monetary"}
+    STANDING = Measure("frequency", tie_break="customer_id")
+    SCORED_BY = ("recency", STANDING, "monetary")
 
     def __init__(
         self,
@@ -127,35 +135,28 @@ class Scoring:
     ):
         self.bins, self.percentile = bins, percentile
         self.edges = (0, *score_percentiles(bins), 100)
-        # One number that sorts like (frequency, customer_id), since ids span less than 2**64.
-        standing = F.expr(f"CAST(frequency AS DECIMAL(13, 0)) * {2**64} + customer_id")
-        self._cut = with_cuts(
-            customers.withColumn("standing", standing.cast(MONEY)),
-            list(self.SCORED_BY.values()),
-            sorted({*self.edges, percentile}),
-            by,
-        )
-
-    def _edges_below(self, column: str) -> Column:
-        return sum(exceeds(column, edge).cast("int") for edge in self.edges[1:-1])
+        self._cut = with_cuts(customers, self.SCORED_BY, sorted({*self.edges, percentile}), by)
+
+    def _edges_below(self, measure: Measure | str) -> Column:
+        return sum(exceeds(measure, edge).cast("int") for edge in self.edges[1:-1])
 
     def scores(self) -> DataFrame:
         """The customers with their three scores, from 1 (worst) up, and ``is_top_20``."""
         scores = {
             "r_score": self.bins - self._edges_below("recency"),
-            "f_score": 1 + self._edges_below("standing"),
+            "f_score": 1 + self._edges_below(self.STANDING),
             "m_score": 1 + self._edges_below("monetary"),
             "is_top_20": labels.value_label(reaches("monetary", self.percentile)),
         }
-        return without_cuts(self._cut.withColumns(scores)).drop("standing")
+        return without_cuts(self._cut.withColumns(scores))
 
     def coinciding_edges(self) -> list[str]:
         """The measures with so many ties that two edges are equal and some score stays unused."""
         flags = [
-            F.bool_or(F.greatest(*[coincide(column, *pair) for pair in pairwise(self.edges)]))
-            for column in self.SCORED_BY.values()
+            F.bool_or(F.greatest(*[coincide(measure, *pair) for pair in pairwise(self.edges)]))
+            for measure in self.SCORED_BY
         ]
-        return list(compress(self.SCORED_BY, self._cut.agg(*flags).first()))
+        return list(compress(MEASURES, self._cut.agg(*flags).first()))
 
 
 def with_scores(
@@ -230,7 +231,7 @@ def cut_points(
     A measure that no customer has a value for gets null edges.
     """
     percentiles = [0, *score_percentiles(bins), 100]
-    edges = order_statistics(customers, {name: name for name in measures}, percentiles)
+    edges = order_statistics(customers, measures, percentiles)
     grid = one_row(customers.sparkSession, measure=F.explode(F.lit(list(measures))))
     grid = grid.withColumn("percentile", F.explode(F.lit(percentiles)))
     keys = ["measure", "percentile"]

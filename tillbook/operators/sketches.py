@@ -13,7 +13,6 @@ from tillbook.functions.labels import value_label
 from tillbook.operators import rfm
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import constants
-from tillbook.operators.quantiles import MAX_PARTIAL_SKETCHES
 from tillbook.schema import quoted
 from tillbook.sources.scratch import materialize
 
@@ -21,6 +20,8 @@ from tillbook.sources.scratch import materialize
 RANK_ACCURACY = 1_000
 # HyperLogLog sketches have 2**14 registers, for a standard error of 0.8 percent.
 HLL_BITS = 14
+# One task merges a table's partial sketches, so their number is limited.
+MAX_PARTIAL_SKETCHES = 16_384
 
 
 def _distinct_sketch(column: str) -> Column:

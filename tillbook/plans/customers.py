@@ -107,7 +107,7 @@ CHURN_STATUS_SQL = f"{sql.WITH_CUSTOMERS} SELECT customer_id, recency, status FR
 def top20_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spend from which a customer is high-value."""
     spend = rfm.stored_spend(sold_lines(spark, data_dir))
-    edges = order_statistics(spend, {"monetary": "monetary"}, [rules.HIGH_VALUE_PERCENTILE])
+    edges = order_statistics(spend, ["monetary"], [rules.HIGH_VALUE_PERCENTILE])
     return edges.agg(F.max("edge").alias("threshold"))
 
 

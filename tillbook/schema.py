@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 PRICE = T.DecimalType(12, 4)
-MONEY = T.DecimalType(38, 4)
 
 
 def struct(**columns: T.DataType) -> T.StructType:

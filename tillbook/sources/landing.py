@@ -22,6 +22,8 @@ from tillbook.sources.tables import read_if_present
 FILES_PER_SHELF = 1_024
 # A file up to this size is read whole by one task. A larger one is read in blocks by many.
 WHOLE_FILE_BYTES = 8 * 2**20
+# Left alone, Spark gives a task only 32 files however small, and each task writes its own output.
+FILES_PER_TASK, BYTES_PER_TASK = 4_096, 64 * 2**20
 
 # What can become of a file.
 ACCEPTED, MISSING_COLUMNS, EMPTY = "accepted", "missing_columns", "empty"
@@ -48,17 +50,22 @@ def read_receipts(spark: SparkSession, landing_dir: str, stream: bool = False) -
 
 
 def read_records(
-    receipts: DataFrame, landing_dir: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    receipts: DataFrame,
+    landing_dir: str,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    accepted_headers: bool = True,
 ) -> DataFrame:
     """The records of the given files: ``file_id``, raw text, ``outcome`` and typed line columns.
 
     The header of each file that has any bytes is a row too, whose outcome is the verdict on the
-    file. A file that lacks a required column has no other rows. Bad content never raises.
+    file; without ``accepted_headers``, only those of rejected files are. A file that lacks a
+    required column has no other rows. Bad content never raises.
     """
     spark, is_large = receipts.sparkSession, F.col("size") > whole_file_bytes
     shelves = (
         receipts.groupBy(shelf_of())
         .agg(
+            F.sum(F.col("size") / BYTES_PER_TASK + 1 / FILES_PER_TASK).alias("tasks"),
             F.min("file_id").alias("first"),
             F.max("file_id").alias("last"),
             F.collect_list(F.when(is_large, F.col("file_id"))).alias("large"),
@@ -67,18 +74,22 @@ def read_records(
     )
     files = no_rows(spark, "file_id long, content binary")
     if shelves:
-        wanted = _file_id().between(min(s.first for s in shelves), max(s.last for s in shelves))
+        listed = _file_id().between(min(s.first for s in shelves), max(s.last for s in shelves))
+        tasks = max(round(sum(s.tasks for s in shelves)), spark.sparkContext.defaultParallelism)
         files = (
             spark.read.format("binaryFile")
             .load([f"{landing_dir}/files/{s.shelf}" for s in shelves])
-            .where(wanted & (F.col("_metadata.file_size") <= whole_file_bytes))
+            .where(listed & (F.col("_metadata.file_size") <= whole_file_bytes))
             .select(_file_id().alias("file_id"), "content")
+            .coalesce(tasks)
             .join(receipts, "file_id", "left_semi")
         )
     records = _cut_whole_files(files)
     if large := [f"{landing_dir}/files/{s.shelf}/{i}.csv" for s in shelves for i in s.large]:
         records = records.unionByName(_cut_in_blocks(spark.read.text(large, lineSep="\n")))
-    return _type_and_check(records)
+    is_accepted, is_header = F.col("verdict") == ACCEPTED, F.col("is_header")
+    wanted = is_header | is_accepted if accepted_headers else is_header != is_accepted
+    return _type_and_check(records.where(wanted))
 
 
 def _file_id() -> Column:
@@ -157,10 +168,8 @@ def _cut_in_blocks(text: DataFrame) -> DataFrame:
 
 
 def _type_and_check(records: DataFrame) -> DataFrame:
-    fields = (
-        records.where(f"is_header OR verdict = '{ACCEPTED}'")
-        .withColumn("fields", _split_fields("record"))
-        .withColumns({name: F.expr(_unquote(f"get(fields, {name}_at)")) for name in LINE_COLUMNS})
+    fields = records.withColumn("fields", _split_fields("record")).withColumns(
+        {name: F.expr(_unquote(f"get(fields, {name}_at)")) for name in LINE_COLUMNS}
     )
     outcome = F.expr(
         f"""CASE WHEN is_header THEN verdict

@@ -1,5 +1,7 @@
 """The shop's Parquet tables, read with declared schemas, and the writer for result tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import schema
@@ -44,10 +46,13 @@ def read_if_present(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).parquet(path)
 
 
-def write_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace the Parquet table ``name`` beneath ``output_dir`` and return a scan of it."""
     path = f"{output_dir}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

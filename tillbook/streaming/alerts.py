@@ -7,10 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook import rules
 from tillbook.functions.columns import named, one_row, rows_of
 from tillbook.functions.dates import add_days, add_hours, day_of
-from tillbook.operators.cleaning import clean_lines, having, is_paid
-from tillbook.operators.joins import constant, constants
+from tillbook.operators.cleaning import clean_lines, having, is_clean, is_paid
+from tillbook.operators.joins import constants
 from tillbook.operators.retention import active_spells, purchase_days
-from tillbook.sources.tables import write_table
 from tillbook.streaming import feed
 from tillbook.streaming.job import StreamingJob
 from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable, UpsertTable
@@ -22,14 +21,13 @@ SETTLED_AFTER_HOURS = rules.ALLOWED_LATENESS_HOURS + 1
 class ChurnAlerts(StreamingJob):
     """A 'churned' alert when a silence reaches the churn limit, and 'returned' when it ends.
 
-    An alert is appended once no line that could overturn it can still arrive on time. Per
-    customer the job keeps only the spells of activity that can still cause an alert, so customers
-    who never appear in the feed get theirs too. Messages must arrive in the order they were sent.
+    An alert is appended once no line that could overturn it can still arrive on time. Per customer
+    the job keeps the spells of activity that can still cause an alert, and when the next is
+    ``due_at``. A batch revisits only the customers who bought or are due, so those who never appear
+    in the feed get their alerts too. Messages must arrive in the order they were sent.
     """
 
-    SPELLS = (
-        "customer_id long, first_at timestamp_ntz, last_at timestamp_ntz, next_at timestamp_ntz"
-    )
+    SPELL = "struct<first_at: timestamp_ntz, last_at: timestamp_ntz, next_at: timestamp_ntz>"
 
     def __init__(self, spark: SparkSession, folder: str, churn_days: int = rules.CHURN_DAYS):
         super().__init__(spark, folder)
@@ -39,20 +37,26 @@ class ChurnAlerts(StreamingJob):
             f"{folder}/alerts",
             "customer_id long, alert string, alert_time timestamp_ntz, silent_since timestamp_ntz",
         )
-        schema = "batch_id long, alerted_until timestamp_ntz"
+        self.customers = UpsertTable(
+            spark,
+            f"{folder}/customers",
+            f"customer_id long, spells array<{self.SPELL}>, due_at timestamp_ntz",
+            ["customer_id"],
+        )
+        schema = "batch_id long, alerted_until timestamp_ntz, latest_purchase timestamp_ntz"
         self.progress = UpsertTable(spark, f"{folder}/progress", schema, keys=())
 
     def load_history(self, raw: DataFrame) -> None:
         """Start from each customer's last purchase. Alerts begin after the latest of them."""
         if self.has_history:
             return
-        last = F.max("invoice_date")
-        spells = having(clean_lines(raw), "invoice_date").groupBy("customer_id")
-        spells = spells.agg(
-            *named(first_at=last, last_at=last, next_at=F.lit(None).cast("timestamp_ntz"))
-        )
-        spells = write_table(spells, self.folder, self._slot(HISTORY_BATCH))
-        self._advance(constant(spells, F.max("last_at")), HISTORY_BATCH)
+        last, never = F.max("invoice_date"), F.lit(None).cast("timestamp_ntz")
+        customers = having(clean_lines(raw), "invoice_date").groupBy("customer_id")
+        spells = customers.agg(*named(first_at=last, last_at=last, next_at=never))
+        stored = self._store(spells, never, HISTORY_BATCH)
+        latest = F.max("last_at")
+        start = named(batch_id=F.lit(HISTORY_BATCH), alerted_until=latest, latest_purchase=latest)
+        self.progress.upsert(stored.agg(*start), HISTORY_BATCH)
         self.mark_history()
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -60,23 +64,18 @@ class ChurnAlerts(StreamingJob):
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Merge a batch's purchases into the spells and append the alerts that are now final."""
-        since = constant(self.progress.read(before=batch_id), F.max("alerted_until"))
-        unsettled = self._spells(batch_id - 1).where(~_reached("next_at", since))
-        purchases = purchase_days(clean_lines(messages.where(feed.is_on_time())))
-        spans = unsettled.drop("next_at").unionByName(purchases.drop("day"))
-        spells = active_spells(spans, self.churn_days)
-        spells = write_table(spells, self.folder, self._slot(batch_id))
-
-        ends = constants(
-            spells.select("last_at")
-            .unionByName(messages.select("sent_at"), allowMissingColumns=True)
-            .agg(*named(purchase=F.max("last_at"), sent=F.max("sent_at")))
-        )
-        settled = add_hours(ends["sent"], -SETTLED_AFTER_HOURS)
-        known = ends["purchase"].isNotNull() & settled.isNotNull()
-        until = F.greatest(since, F.when(known, F.least(ends["purchase"], settled)))
-        self.alerts.append(self._due(spells, since, until), batch_id)
-        self._advance(until, batch_id)
+        since, until, latest = self._clock(messages, batch_id)
+        purchases = purchase_days(clean_lines(messages.where(feed.is_on_time()))).drop("day")
+        due = self.customers.versions(before=batch_id).where(_between("due_at", since, until))
+        affected = due.select("customer_id").union(purchases.select("customer_id"))
+        known = _spells_of(self.customers.read(before=batch_id, only=affected))
+        settled = F.coalesce(F.col("next_at") <= since, F.lit(False))
+        spans = known.where(~settled).drop("next_at").unionByName(purchases)
+
+        stored = self._store(active_spells(spans, self.churn_days), until, batch_id)
+        self.alerts.append(self._due(stored, since, until), batch_id)
+        reached = dict(batch_id=F.lit(batch_id), alerted_until=until, latest_purchase=latest)
+        self.progress.upsert(one_row(self.spark, **reached), batch_id)
 
     def close(self) -> None:
         """The feed has ended: append the remaining alerts, up to the latest purchase.
@@ -84,40 +83,57 @@ class ChurnAlerts(StreamingJob):
         They take the place of the next batch, which replaces them if the feed resumes after all.
         """
         progress = self.progress.read()
-        (batch_id,) = progress.select("batch_id").first() or (HISTORY_BATCH,)
-        spells = self._spells(batch_id)
-        since = constant(progress, F.max("alerted_until"))
-        until = constant(spells, F.max("last_at"))
-        self.alerts.append(self._due(spells, since, until), batch_id + 1)
+        if last_batch := progress.select("batch_id").first():
+            since, until = constants(progress.select("alerted_until", "latest_purchase")).values()
+            spells = _spells_of(self.customers.read())
+            self.alerts.append(self._due(spells, since, until), last_batch.batch_id + 1)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch")
 
-    def _slot(self, batch_id: int) -> str:
-        """Batches alternate between two folders, so a repeated one finds its input intact."""
-        return f"spells/slot_{batch_id % 2}"
-
-    def _spells(self, batch_id: int) -> DataFrame:
-        return self.stored(self._slot(batch_id), self.SPELLS)
-
-    def _advance(self, until: Column, batch_id: int) -> None:
-        row = one_row(self.spark, batch_id=F.lit(batch_id), alerted_until=until)
-        self.progress.upsert(row, batch_id)
+    def _clock(self, messages: DataFrame, batch_id: int) -> tuple[Column, Column, Column]:
+        """The times between which a batch's alerts lie, and the latest purchase so far."""
+        bought = F.when(is_clean() & feed.is_on_time(), F.col("invoice_date"))
+        times = self.progress.read(before=batch_id).unionByName(
+            messages.select("sent_at", bought.alias("latest_purchase")), allowMissingColumns=True
+        )
+        ends = [F.max(name).alias(name) for name in ("alerted_until", "latest_purchase", "sent_at")]
+        since, latest, sent = constants(times.agg(*ends)).values()
+        settled = add_hours(sent, -SETTLED_AFTER_HOURS)
+        final = F.when(latest.isNotNull() & settled.isNotNull(), F.least(latest, settled))
+        return since, F.greatest(since, final), latest
+
+    def _alert_times(self) -> dict[str, Column]:
+        return {"churned": add_days("last_at", self.churn_days), "returned": F.col("next_at")}
+
+    def _store(self, spells: DataFrame, until: Column, batch_id: int) -> DataFrame:
+        """Upsert the spells with each customer's first alert after ``until``, and return them."""
+        pending = [F.when(_after(time, until), time) for time in self._alert_times().values()]
+        # A customer's spells lie more than the churn limit apart, so the list is short.
+        customers = spells.groupBy("customer_id").agg(
+            F.collect_list(F.struct("first_at", "last_at", "next_at")).alias("spells"),
+            F.min(F.least(*pending)).alias("due_at"),
+        )
+        return _spells_of(self.customers.upsert(customers, batch_id))
 
     def _due(self, spells: DataFrame, since: Column, until: Column) -> DataFrame:
-        both = rows_of(
-            [
-                {"alert": F.lit("churned"), "alert_time": add_days("last_at", self.churn_days)},
-                {"alert": F.lit("returned"), "alert_time": "next_at"},
-            ]
-        )
+        times = self._alert_times()
+        both = rows_of({"alert": F.lit(alert), "alert_time": time} for alert, time in times.items())
         alerts = spells.select("customer_id", both, F.col("last_at").alias("silent_since"))
-        return alerts.where(_reached("alert_time", until) & ~_reached("alert_time", since))
+        return alerts.where(_between("alert_time", since, until))
+
+
+def _spells_of(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", F.inline("spells"))
+
+
+def _after(time: Column, limit: Column) -> Column:
+    """Whether ``time`` lies after ``limit``. A null limit lies before every time."""
+    return limit.isNull() | (time > limit)
 
 
-def _reached(time: str, limit: Column) -> Column:
-    """Whether ``time`` lies at or before ``limit``; false if either is null."""
-    return F.coalesce(F.col(time) <= limit, F.lit(False))
+def _between(time: str, since: Column, until: Column) -> Column:
+    return _after(F.col(time), since) & (F.col(time) <= until)
 
 
 class QuickCancellations(StreamingJob):

@@ -61,20 +61,21 @@ class AppendTable(_BatchTable):
         """All rows, each with the ``batch`` that stored it."""
         return self._scan(self.path) if files.exists(self.spark, self.path) else self._scan()
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
         """Store a batch's rows. Partitions that it has no rows for are not touched."""
         if self.partition_by:
+            layout = (*self.partition_by, "batch")
             stamped = self._conform(rows).withColumn("batch", F.lit(batch_id))
-            replace_partitions(stamped, self.path, *self.partition_by, "batch")
+            replace_partitions(stamped.sortWithinPartitions(*layout, *sort_by), self.path, *layout)
         else:
-            self._write(rows, batch_id)
+            self._write(rows.sortWithinPartitions(*sort_by) if sort_by else rows, batch_id)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Store one row for each key that no earlier batch stored, and return the rows stored.
 
         This de-duplicates without a time limit and without streaming state. Rows with one key
-        must be equal. Only the batch's own partitions are searched, and within them only the files
-        that overlap the batch in the first key.
+        must be equal. Only the batch's own partitions are searched. Files are sorted by the first
+        key, so Parquet skips the pages that do not overlap the batch in it.
         """
         rows = self._conform(rows)
         reach = (
@@ -93,7 +94,7 @@ class AppendTable(_BatchTable):
             # With the batch on the right, Spark can broadcast it and leave the table in place.
             seen = near.join(rows.select(*keys).distinct(), list(keys), "left_semi").select(*keys)
             fresh = fresh.join(seen, list(keys), "left_anti")
-        self.append(fresh, batch_id)
+        self.append(fresh, batch_id, sort_by=keys[:1])
         written = self._existing(f"{part.folder}/batch={batch_id}" for part in reach)
         return self._scan(*written).drop("batch")
 
@@ -134,6 +135,10 @@ class UpsertTable(_BatchTable):
     def _is_full(self, batch_id: int) -> bool:
         return (batch_id - HISTORY_BATCH) % self.full_every == 0
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The current rows and some that they replaced. Unlike :meth:`read`, a plain scan."""
+        return self._scan(*self._live_folders(before))
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as of just ``before`` a batch.
 
@@ -147,10 +152,11 @@ class UpsertTable(_BatchTable):
             rows = first_of_each(rows, [F.desc("batch")], self.keys)
         return rows.select(*self.columns)
 
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Insert or replace the given rows, whose keys must not be null."""
+    def upsert(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Insert or replace the given rows, whose keys must not be null; return those written."""
         if self._is_full(batch_id) and self._live_folders(batch_id):
-            earlier = self._scan(*self._live_folders(batch_id))
+            earlier = self.versions(before=batch_id)
             latest = self._conform(changed).withColumn("batch", F.lit(batch_id))
             changed = first_of_each(earlier.unionByName(latest), [F.desc("batch")], self.keys)
         self._write(changed, batch_id)
+        return self._scan(self._folder(batch_id)).drop("batch")
