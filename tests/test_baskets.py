@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import line, sold_lines, write_shop
-from tillbook.operators import baskets
+from tillbook.operators import baskets, cooccurrence, stripes
 from tillbook.operators.components import component_roots
 from tillbook.operators.cooccurrence import Baskets
 from tillbook.plans.products import PRODUCT_FAMILIES_SQL, PRODUCT_PAIR_AFFINITY_SQL
@@ -30,18 +30,37 @@ def rows():
     return lines_of([*small, *large, *[[0]] * 60, *[[100]] * 25, range(200)])
 
 
-@pytest.mark.parametrize("ordinary_size", [0, 2, 30])
-def test_bulk_baskets_change_no_partner(spark, rows, tmp_path, ordinary_size):
-    found = baskets.top_partners(Baskets.of(sold_lines(spark, rows), ordinary_size))
+@pytest.mark.parametrize("ordinary_lines", [0, 2, 30])
+def test_bulk_baskets_change_no_partner(spark, rows, tmp_path, ordinary_lines):
+    found = baskets.top_partners(Baskets.of(sold_lines(spark, rows), ordinary_lines))
     assert_matches_sql(found, PRODUCT_PAIR_AFFINITY_SQL, write_shop(tmp_path, invoice_lines=rows))
 
 
-@pytest.mark.parametrize("ordinary_size", [0, 3])
-def test_bulk_baskets_change_no_family(spark, rows, tmp_path, ordinary_size):
-    found = baskets.product_families(Baskets.of(sold_lines(spark, rows), ordinary_size))
+@pytest.mark.parametrize("ordinary_lines", [0, 3])
+def test_bulk_baskets_change_no_family(spark, rows, tmp_path, ordinary_lines):
+    found = baskets.product_families(Baskets.of(sold_lines(spark, rows), ordinary_lines))
     assert_matches_sql(found, PRODUCT_FAMILIES_SQL, write_shop(tmp_path, invoice_lines=rows))
 
 
+@pytest.mark.parametrize(("batch_rows", "tile_products"), [(1, 1_000), (7, 60)])
+def test_small_batches_blocks_and_tiles_change_no_partner(
+    spark, rows, tmp_path, monkeypatch, batch_rows, tile_products
+):
+    monkeypatch.setattr(stripes, "BLOCK_ITEMS", 50)
+    monkeypatch.setattr(stripes, "SLICE_CELLS", 40)
+    monkeypatch.setattr(cooccurrence, "TILE_PRODUCTS", tile_products)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    found = baskets.top_partners(Baskets.of(sold_lines(session, rows), 100))
+    assert_matches_sql(found, PRODUCT_PAIR_AFFINITY_SQL, write_shop(tmp_path, invoice_lines=rows))
+
+
+def test_only_the_listed_partners_become_rows(spark):
+    everything = Baskets.of(sold_lines(spark, lines_of([range(300)] * 2)))
+    assert everything.partners(F.lit(1), k=10).count() == 300 * 10
+    assert everything.partners(F.lit(3)).isEmpty()
+
+
 def test_baskets_of_the_whole_catalogue_are_never_paired_up(spark):
     products = 40_000
     lines = spark.range(3 * products).selectExpr(
@@ -55,7 +74,8 @@ def test_baskets_of_the_whole_catalogue_are_never_paired_up(spark):
     assert families.collect() == [("00000", products)]
 
 
-def test_frequent_sets_equal_counting_every_subset(spark):
+@pytest.mark.parametrize("ordinary_lines", [8, cooccurrence.ORDINARY_LINES])
+def test_frequent_sets_equal_counting_every_subset(spark, ordinary_lines):
     chance = random.Random(4)
     contents = [chance.sample(range(9), chance.randint(1, 8)) for _ in range(60)]
     counts = Counter(
@@ -66,7 +86,8 @@ def test_frequent_sets_equal_counting_every_subset(spark):
     )
     expected = [("|".join(codes), len(codes), n) for codes, n in counts.items() if n >= 5]
     assert max(size for _, size, _ in expected) >= 5
-    found = baskets.frequent_sets(Baskets.of(sold_lines(spark, lines_of(contents) * 2)))
+    lines = sold_lines(spark, lines_of(contents) * 2)
+    found = baskets.frequent_sets(Baskets.of(lines, ordinary_lines))
     assert_same_rows(found.collect(), expected)
 
 

@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out data, and never look at that data while learning."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -145,6 +146,26 @@ def test_recommendations_are_full_lists_of_unbought_products(spark, awkward_shop
     assert test.quality["popularity_hits"] == popularity_hits
 
 
+def test_popular_offers_are_found_behind_pages_that_a_customer_has_bought_up(spark):
+    codes = [f"P{number:03}" for number in range(300)]
+    lacking = {1: [], 2: codes[128:], 3: [*codes[250:253], *codes[290:]], 4: codes[297:]}
+    rows = [
+        line(customer, invoice_no=None, stock_code=code)
+        for customer, unbought in lacking.items()
+        for code in codes
+        if code not in unbought
+    ]
+    buyers = Counter(row["stock_code"] for row in rows)
+    expected = [
+        (customer, code, rank)
+        for customer, unbought in lacking.items()
+        for rank, code in enumerate(sorted(unbought, key=lambda code: -buyers[code])[:10], 1)
+    ]
+    model = recommendations.Recommender(shops.sold_lines(spark, rows))
+    assert_same_rows(model.most_popular().collect(), expected)
+    assert_same_rows(model.recommend().collect(), expected)
+
+
 def test_forecast(spark, data_root, tmp_path):
     lines = sold_lines(spark, str(data_root / "sf0.1"))
     test = forecast.backtest_forecast(lines, str(tmp_path))

@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tillbook.jobs import dashboard
-from tillbook.operators import rfm, segments, sketches
+from tillbook.operators import orders, rfm, segments, sketches
 from tillbook.plans import estimates, sql
 from tillbook.plans.common import sold_lines
 from tillbook.sources import synthetic, tables
@@ -106,6 +106,29 @@ def test_best_sellers_outlast_a_long_tail(spark, is_heavy):
     assert_best_sellers_are_found(lines.selectExpr(code, "1L AS quantity"))
 
 
+def test_order_value_intervals_cover_the_true_mean_as_often_as_stated(spark):
+    # Made-up orders: 150 in each of 200 months, exponential around a mean of 50.
+    lines = spark.range(30_000).selectExpr(
+        "string(id) AS invoice_no",
+        "TIMESTAMP_NTZ '2000-01-15' + make_ym_interval(0, int(id % 200)) AS invoice_date",
+        "CAST(-50 * ln((pmod(hash(id), 99999) + 1) / 1e5) AS DECIMAL(12, 4)) AS sales",
+    )
+    frame = orders.value_confidence(lines).toPandas()
+    assert set(frame["orders"]) == {150}
+    assert frame["average_order_value"].between(frame["low"], frame["high"]).all()
+    assert ((frame["low"] < 50) & (frame["high"] > 50)).mean() == pytest.approx(0.95, abs=0.04)
+    normal_width = 2 * 1.96 * 50 / math.sqrt(150)
+    assert (frame["high"] - frame["low"]).mean() == pytest.approx(normal_width, rel=0.05)
+
+
+def test_order_value_intervals_rest_on_all_orders_in_any_row_order(spark, awkward_shop):
+    lines = sold_lines(spark, awkward_shop)
+    found = orders.value_confidence(lines).collect()
+    exact = orders.value_distribution(lines).select("month", "orders", "mean").collect()
+    assert_same_rows([row[:3] for row in found], exact)
+    assert_same_rows(orders.value_confidence(lines.repartition(5)).collect(), found)
+
+
 def test_the_sample_is_balanced_unbiased_and_complete(spark, data_root, tmp_path):
     lines = sold_lines(spark, str(data_root / "sf0.1"))
     drawn = dashboard.export_sample(lines, str(tmp_path)).toPandas()

@@ -91,6 +91,24 @@ def inconsistent_invoices(raw: DataFrame) -> DataFrame:
     return invoices.where("greatest(customers, countries, days) > 1")
 
 
+def recoverable_guest_sales(raw: DataFrame) -> DataFrame:
+    """Per customer: the paid lines without an id on invoices that name them and nobody else.
+
+    Cleaning drops such lines as guests', although only the id was lost.
+    """
+    is_orphan = F.isnull("customer_id") & is_paid()
+    invoices = having(raw, "invoice_no").groupBy("invoice_no")
+    invoices = invoices.agg(
+        *named(customer_id=F.min("customer_id"), highest_id=F.max("customer_id")),
+        *named(lines=F.count_if(is_orphan), sales=total(line_sales(), where=is_orphan)),
+    )
+    figures = named(
+        invoices=F.count("*"), recovered_lines=F.sum("lines"), recovered_sales=F.sum("sales")
+    )
+    traceable = invoices.where("lines > 0 AND customer_id = highest_id")
+    return traceable.groupBy("customer_id").agg(*figures)
+
+
 def feed_lateness(feed: DataFrame, allowed_hours: int = rules.ALLOWED_LATENESS_HOURS) -> DataFrame:
     """Per day of sending: how often messages came again, and how long after billing they came."""
     messages = materialize(

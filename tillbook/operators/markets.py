@@ -14,6 +14,11 @@ from tillbook.operators.ranking import top_k
 from tillbook.operators.sales import monthly_sales, sales_by
 from tillbook.sources.scratch import materialize
 
+# A day is judged against the same weekday of this many weeks before it.
+BASELINE_WEEKS = 7
+# For normally distributed values, the standard deviation over the median absolute deviation.
+_DEVIATIONS_PER_MAD = 1.4826
+
 
 def top_countries(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the most sales. Shares are of all lines, with a country or not."""
@@ -116,3 +121,29 @@ def seasonality(lines: DataFrame) -> DataFrame:
         daily.alias("daily_sales"),
         ratio(daily, usual).alias("season_index"),
     )
+
+
+def unusual_days(lines: DataFrame, limit: float = 4.0) -> DataFrame:
+    """The days on which a country's orders lie ``limit`` deviations or more from the ``usual``.
+
+    Usual is the median of the preceding weeks, so that one odd day does not hide the next. The
+    deviation is measured likewise, but is at least what chance alone gives for so few orders.
+    """
+    days = materialize(
+        having(lines, "country", "invoice_date")
+        .groupBy("country", day_of("invoice_date").alias("day"))
+        .agg(F.count_distinct("invoice_no").alias("orders"))
+    )
+    same_weekday = Window.partitionBy("country", F.weekday("day")).orderBy("day")
+    earlier = F.collect_list("orders").over(same_weekday.rowsBetween(-BASELINE_WEEKS, -1))
+    middle = BASELINE_WEEKS // 2
+    spread = f"get(sort_array(transform(earlier, n -> abs(n - usual))), {middle})"
+    deviation = f"greatest({_DEVIATIONS_PER_MAD}D * {spread}, sqrt(usual + 1))"
+    return (
+        fill_gaps(days, "day", ["country"], until=constant(days, F.max("day")))
+        .withColumn("earlier", earlier)
+        .where(F.size("earlier") == BASELINE_WEEKS)
+        .withColumn("usual", F.expr(f"get(sort_array(earlier), {middle})"))
+        .selectExpr("country", "day", "orders", "usual", f"(orders - usual) / {deviation} AS score")
+        .where(F.abs("score") >= limit)
+    )

@@ -1,8 +1,12 @@
 """The spread of order values behind the average."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import named
 from tillbook.functions.dates import month_of
 from tillbook.functions.measures import ratio
 from tillbook.operators.cleaning import having
@@ -10,15 +14,26 @@ from tillbook.operators.profiling import QUARTILES
 from tillbook.operators.quantiles import percentile_table
 from tillbook.sources.scratch import materialize
 
+# The bootstrap deals each month's orders into this many lots, and draws the lots this many times.
+LOTS, DRAWS = 256, 400
+# Fewer orders than this say too little about their own spread to give an interval.
+MIN_ORDERS = 30
+# The chances that a lot is drawn at most 0, 1, 2 and so on times: Poisson with a mean of one.
+_AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(10)))
 
-def value_distribution(lines: DataFrame) -> DataFrame:
-    """Exact percentiles of order values per month. An order belongs to its earliest month."""
-    orders = materialize(
+
+def _orders(lines: DataFrame) -> DataFrame:
+    """The ``sales`` of every invoice, and the ``month`` of its earliest line."""
+    return (
         having(lines, "invoice_no", "invoice_date")
         .groupBy("invoice_no")
         .agg(month_of(F.min("invoice_date")).alias("month"), F.sum("sales").alias("sales"))
-        .drop("invoice_no")
     )
+
+
+def value_distribution(lines: DataFrame) -> DataFrame:
+    """Exact percentiles of order values per month. An order belongs to its earliest month."""
+    orders = materialize(_orders(lines).drop("invoice_no"))
     totals = orders.groupBy("month").agg(
         F.count("*").alias("orders"),
         ratio(F.sum("sales"), F.count("*")).alias("mean"),
@@ -28,3 +43,43 @@ def value_distribution(lines: DataFrame) -> DataFrame:
     return totals.join(spread, "month").select(
         "month", "orders", "mean", "p25", "p50", "p75", "p99", "maximum"
     )
+
+
+def value_confidence(lines: DataFrame, confidence: float = 0.95, seed: int = 42) -> DataFrame:
+    """Each month's mean order value, with a bootstrap interval from ``low`` to ``high``.
+
+    Order values are heavily skewed, so the draws are studentised (Efron and Tibshirani, "An
+    Introduction to the Bootstrap", 1993). Every order counts, but they are summed into random lots
+    first, so the cost of the draws does not grow with the data. Lots and draws follow a hash.
+    """
+    lot = F.pmod(F.xxhash64(F.lit(seed), "invoice_no"), F.lit(LOTS)).alias("lot")
+    lots = _orders(lines).groupBy("month", lot)
+    lots = lots.agg(F.count("*").alias("n"), F.expr("double(sum(sales)) AS sales"))
+
+    # Draw 0 takes every lot once, and so stands for the month itself.
+    poisson = " + ".join(f"int(chance >= {limit!r}D)" for limit in _AT_MOST)
+    terms = dict(orders="n", amount="sales", ss="sales * sales", sn="sales * n", nn="pow(n, 2)")
+    draws = (
+        lots.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS))))
+        .withColumn("chance", F.xxhash64(F.lit(seed), "month", "lot", "draw") / 2.0**64 + 0.5)
+        .withColumn("times", F.expr(f"IF(draw = 0, 1, {poisson})"))
+        .groupBy("month", "draw")
+        .agg(*[F.expr(f"sum(times * {term}) AS {name}") for name, term in terms.items()])
+        .withColumn("mean", ratio("amount", "orders"))
+        .withColumn("squares", F.expr("ss - 2 * mean * sn + mean * mean * nn"))
+        .withColumn("error", F.expr("IF(squares > 1e-9 * ss, sqrt(squares) / orders, NULL)"))
+    )
+    month = Window.partitionBy("month").orderBy("draw")
+    own = F.first(F.struct("orders", "mean", "error")).over(month)
+
+    def bound(share: float) -> Column:
+        reach = f"own.error * percentile((mean - own.mean) / error, {share!r}D)"
+        return F.expr(f"IF(own.orders >= {MIN_ORDERS}, own.mean - {reach}, NULL)")
+
+    return (
+        draws.withColumn("own", own)
+        .where("draw > 0")
+        .groupBy("month", "own")
+        .agg(*named(low=bound((1 + confidence) / 2), high=bound((1 - confidence) / 2)))
+        .selectExpr("month", "own.orders", "own.mean AS average_order_value", "low", "high")
+    )

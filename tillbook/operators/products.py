@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named, rows_of
 from tillbook.functions.dates import month_number
-from tillbook.functions.measures import growth_pct, heaviest, ratio, total
+from tillbook.functions.measures import growth_pct, heaviest, percent, ratio, total
 from tillbook.functions.text import tidy
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import constant
-from tillbook.operators.ranking import top_k
+from tillbook.operators.ranking import running_totals, top_k
 from tillbook.operators.sales import monthly_sales
 from tillbook.sources.scratch import materialize
 
+# Class A products make up this percentage of sales, and together with class B that one.
+CLASS_A_PCT, CLASS_B_PCT = 80, 95
+# The monthly units of class X and class Y products deviate by at most this much of their mean.
+CLASS_X_VARIATION, CLASS_Y_VARIATION = 0.5, 1.0
+
 
 def top_products(
     lines: DataFrame, k: int = 10, ranked_by: Sequence[str] = ("sales", "units")
@@ -90,6 +95,45 @@ def sales_trend(lines: DataFrame) -> DataFrame:
     )
 
 
+def stocking_classes(lines: DataFrame) -> DataFrame:
+    """Each product's weight in sales (A, B or C) and the steadiness of its demand (X, Y or Z).
+
+    ``variation`` is the standard deviation of monthly units over their mean, from the product's
+    first month to the shop's last. The product that crosses a share of sales still belongs to it.
+    """
+    number, units = month_number("invoice_date").alias("number"), F.col("units")
+    sums = materialize(
+        having(lines, "stock_code", "invoice_date")
+        .groupBy("stock_code", number)
+        .agg(F.sum("sales").alias("sales"), F.expr("sum(double(quantity)) AS units"))
+        .groupBy("stock_code")
+        .agg(
+            *named(first=F.min("number"), last=F.max("number"), sales=F.sum("sales")),
+            (F.sum(units * units) / F.sum(units) ** 2).alias("concentration"),
+        )
+    )
+    months = constant(sums, F.max("last")) - F.col("first") + 1
+    # Rounding keeps a product that lies exactly on a limit from falling to either side by chance.
+    variation = F.sqrt(F.round(months * F.col("concentration") - 1, 12))
+    share_before = "100 * (so_far - sales)"
+    return (
+        running_totals(sums, [F.desc("sales"), "stock_code"], {"so_far": "sales"})
+        .withColumns({"cumulative_pct": percent("so_far", "so_far_total"), "variation": variation})
+        .selectExpr(
+            "stock_code",
+            "sales",
+            "cumulative_pct",
+            f"""CASE WHEN {share_before} < {CLASS_A_PCT} * so_far_total THEN 'A'
+                     WHEN {share_before} < {CLASS_B_PCT} * so_far_total THEN 'B'
+                     ELSE 'C' END AS value_class""",
+            "variation",
+            f"""CASE WHEN variation <= {CLASS_X_VARIATION} THEN 'X'
+                     WHEN variation <= {CLASS_Y_VARIATION} THEN 'Y'
+                     ELSE 'Z' END AS demand_class""",
+        )
+    )
+
+
 def name_catalog(raw: DataFrame) -> DataFrame:
     """One display name per tidied product code: the tidied description on most raw lines."""
     spellings = having(raw, "stock_code").groupBy("stock_code", "description").count()

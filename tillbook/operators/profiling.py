@@ -234,7 +234,8 @@ def profile_report(raw: DataFrame) -> DataFrame:
     statistics |= {"p25": "q1", "p50": "median", "p75": "q3", "max": "maximum"}
     described = [
         *[("summary", column, metric, value) for metric, value in statistics.items()],
-        *[("box", column, name, name) for name in ("low_whisker", "high_whisker", "outliers")],
+        *[("box", column, name, name) for name in ("low_whisker", "high_whisker")],
+        ("box", column, "outliers", F.zeroifnull("outliers")),
     ]
 
     spenders = top_customers(tally.where("customer_id IS NOT NULL AND purchases > 0"))

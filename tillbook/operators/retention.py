@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook import rules
-from tillbook.functions.columns import rows_of
+from tillbook.functions.columns import named, rows_of
 from tillbook.functions.dates import add_days, day_of, elapsed_days, months_apart, quarter_of
 from tillbook.functions.labels import has_churned
 from tillbook.functions.measures import percent, ratio, total
@@ -29,11 +29,11 @@ def latest_purchase(lines: DataFrame) -> Column:
     return lines.agg(F.max("invoice_date")).scalar()
 
 
-def purchase_days(lines: DataFrame) -> DataFrame:
+def purchase_days(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per customer and ``day`` with a purchase, with ``first_at`` and ``last_at``."""
     return (
         having(lines, "invoice_date")
-        .groupBy("customer_id", day_of("invoice_date").alias("day"))
+        .groupBy(*by, "customer_id", day_of("invoice_date").alias("day"))
         .agg(F.min("invoice_date").alias("first_at"), F.max("invoice_date").alias("last_at"))
     )
 
@@ -71,14 +71,44 @@ def status_history(lines: DataFrame, churn_days: int = rules.CHURN_DAYS) -> Data
     return having(spells.select("customer_id", periods), "valid_from")
 
 
-def daily_churn(lines: DataFrame, churn_days: int = rules.CHURN_DAYS) -> DataFrame:
-    """The churn rate on every day, from running sums of the customers gained, lost and won back."""
-    visits = over_time("day", CUSTOMER)
-    gaps = purchase_days(lines).select(
+def _purchase_gaps(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every purchase ``day``, with the days since the one ``before`` and to the one ``after``."""
+    visits = over_time("day", [*by, *CUSTOMER])
+    return purchase_days(lines, by).select(
+        *by,
         "day",
         F.datediff("day", F.lag("day").over(visits)).alias("before"),
         F.datediff(F.lead("day").over(visits), "day").alias("after"),
     )
+
+
+def rolling_buyers(
+    lines: DataFrame, by: Sequence[str] = (), spans: Sequence[int] = (7, 30, 90)
+) -> DataFrame:
+    """``buyers_<n>d``: the exact number of distinct buyers in the ``n`` days up to each day.
+
+    Nobody is copied into every window they fall in. A customer is counted in when they buy after
+    a longer silence, and counted out ``n`` days after a purchase that such a silence follows.
+    """
+    counts = [
+        F.count_if(F.expr(f"{gap} IS NULL OR {gap} > {span:d}")).alias(f"{name}_{span}")
+        for span in spans
+        for name, gap in (("came", "before"), ("went", "after"))
+    ]
+    changes = materialize(_purchase_gaps(lines, by).groupBy(*by, "day").agg(*counts))
+
+    def so_far(column: str, days_back: int) -> Column:
+        earlier = over_time("day", by).rowsBetween(Window.unboundedPreceding, -days_back)
+        return F.zeroifnull(F.sum(column).over(earlier))
+
+    buyers = {f"buyers_{n}d": so_far(f"came_{n}", 0) - so_far(f"went_{n}", n) for n in spans}
+    days = fill_gaps(changes, "day", by, until=constant(changes, F.max("day")))
+    return days.select(*by, "day", *named(**buyers))
+
+
+def daily_churn(lines: DataFrame, churn_days: int = rules.CHURN_DAYS) -> DataFrame:
+    """The churn rate on every day, from running sums of the customers gained, lost and won back."""
+    gaps = _purchase_gaps(lines)
     changes = gaps.groupBy("day").agg(
         F.count_if(F.isnull("before")).alias("new_customers"),
         F.count_if(F.col("before") > churn_days).alias("won_back"),

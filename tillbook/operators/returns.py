@@ -1,14 +1,15 @@
-"""The cancelled and returned lines that cleaning drops. Both reports take raw lines."""
+"""The cancelled and returned lines that cleaning drops. Every report takes raw lines."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
-from tillbook.functions.dates import elapsed_days
+from tillbook.functions.dates import day_of, elapsed_days
 from tillbook.functions.measures import line_sales, percent, total
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import having, is_paid, is_return
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.periods import over_time
 from tillbook.operators.ranking import carry_forward
 from tillbook.sources.scratch import materialize
 
@@ -30,6 +31,13 @@ def return_rates(raw: DataFrame) -> DataFrame:
     return products.withColumn("return_rate", percent("returned_units", "sold_units"))
 
 
+def _dealings_with_returns(raw: DataFrame) -> DataFrame:
+    """The dated purchases and returns of each customer and product that has any return."""
+    traceable = having(raw, *MOMENT).select(*MOMENT, "quantity", "unit_price")
+    returned_pairs = materialize(cleaning.returned_lines(traceable).select(*PAIR).distinct())
+    return lookup_join(traceable.where(is_paid() | is_return()), returned_pairs, PAIR, "left_semi")
+
+
 def match_returns(raw: DataFrame) -> DataFrame:
     """Trace every returned line to the customer's latest purchase of the product up to then.
 
@@ -37,10 +45,8 @@ def match_returns(raw: DataFrame) -> DataFrame:
     product, along which the latest purchase is carried forward.
     """
     returns = cleaning.returned_lines(raw).select("invoice_no", *MOMENT, "quantity")
-    traceable = having(raw, *MOMENT).select(*MOMENT, "quantity", "unit_price")
-    returned_pairs = materialize(cleaning.returned_lines(traceable).select(*PAIR).distinct())
     moments = (
-        lookup_join(traceable.where(is_paid() | is_return()), returned_pairs, PAIR, "left_semi")
+        _dealings_with_returns(raw)
         .groupBy(*MOMENT)
         .agg(
             F.max(F.when(is_paid(), F.col("invoice_date"))).alias("purchased_at"),
@@ -56,3 +62,27 @@ def match_returns(raw: DataFrame) -> DataFrame:
         "purchased_units",
         elapsed_days("purchased_at", "invoice_date").alias("days_held"),
     )
+
+
+def unbacked_returns(raw: DataFrame) -> DataFrame:
+    """The customers who sent back more of a product than they had bought and still held.
+
+    The excess is the depth of the lowest point in the running balance of units. The balance is
+    struck once a day, which allows for entries out of order and bounds each window.
+    """
+    balance = F.sum("units").over(over_time("day", PAIR))
+    return (
+        _dealings_with_returns(raw)
+        .groupBy(*PAIR, day_of("invoice_date").alias("day"))
+        .agg(F.sum("quantity").alias("units"), total("quantity", is_return()).alias("returned"))
+        .withColumn("balance", balance)
+        .groupBy(*PAIR)
+        .agg(F.expr("-sum(returned) AS returned"), F.expr("-least(min(balance), 0) AS unbacked"))
+        .groupBy("customer_id")
+        .agg(
+            F.sum("returned").alias("returned_units"),
+            F.sum("unbacked").alias("unbacked_units"),
+            F.count_if(F.expr("unbacked > 0")).alias("unbacked_products"),
+        )
+        .where("unbacked_units > 0")
+    )

@@ -65,6 +65,17 @@ def score_grid(scored: DataFrame) -> DataFrame:
     )
 
 
+def with_named_segment(scored: DataFrame) -> DataFrame:
+    """Add the three scores as one ``rfm_code`` and the ``named_segment`` that campaigns address."""
+    names = [
+        F.when(F.col("r_score").isin(recency) & F.col("f_score").isin(frequency), name)
+        for name, (recency, frequency) in rules.NAMED_SEGMENTS.items()
+    ]
+    return scored.withColumns(
+        {"rfm_code": F.concat(*rfm.SCORES), "named_segment": F.coalesce(*names)}
+    )
+
+
 def revenue_pareto(lines: DataFrame) -> DataFrame:
     """All customers by descending spend, with the share of customers and of sales so far."""
     ranked = running_totals(

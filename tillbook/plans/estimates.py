@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.history import store_market_summaries
 from tillbook.models import clusters, forecast, lifetime, outlook, promotions, recommendations
-from tillbook.operators import rfm, sketches
+from tillbook.operators import orders, rfm, sketches
 from tillbook.operators.cleaning import having
 from tillbook.plans.common import as_report, destination, sold_lines
 from tillbook.sources import tables
@@ -86,3 +86,8 @@ def customer_alive_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year-end surge, split into growth, promotions and season."""
     return as_report(promotions.promotion_effect(sold_lines(spark, data_dir)))
+
+
+def order_value_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95 percent interval around each month's order value, to tell a change from noise."""
+    return orders.value_confidence(sold_lines(spark, data_dir))

@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import markets, trimming
+from tillbook.operators import markets, retention, trimming
+from tillbook.operators.cleaning import having
 from tillbook.plans import sql
 from tillbook.plans.common import as_report, sold_lines
 
 _PLACED = f"{sql.DATED} AND country IS NOT NULL"
+_WITH_MARKET_DAYS = f"""
+WITH sold AS (SELECT *, {sql.DAY} AS day FROM ({_PLACED})),
+grid AS (
+    SELECT country, {sql.calendar("min(day)", "(SELECT max(day) FROM sold)", "DAY")} AS day
+    FROM sold GROUP BY country)"""
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +130,33 @@ stages AS (
 SELECT country, max(n) AS orders, arg_min(mean, rounds) AS mean_value, min(n) AS kept_orders,
     arg_max(mean, rounds) AS trimmed_value, max(rounds) AS rounds
 FROM stages GROUP BY country"""
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's distinct buyers in the last 7, 30 and 90 days, for every day."""
+    return retention.rolling_buyers(having(sold_lines(spark, data_dir), "country"), ["country"])
+
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""{_WITH_MARKET_DAYS}
+SELECT g.country, g.day, count(DISTINCT customer_id) FILTER (g.day - s.day < 7) AS buyers_7d,
+    count(DISTINCT customer_id) FILTER (g.day - s.day < 30) AS buyers_30d,
+    count(DISTINCT customer_id) AS buyers_90d
+FROM grid g LEFT JOIN (SELECT DISTINCT country, day, customer_id FROM sold) s
+    ON s.country = g.country AND s.day BETWEEN g.day - 89 AND g.day
+GROUP BY 1, 2"""
+
+
+def unusual_order_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with far more or fewer orders than a country usually has: outages and rushes."""
+    return markets.unusual_days(sold_lines(spark, data_dir))
+
+
+UNUSUAL_ORDER_DAYS_SQL = f"""{_WITH_MARKET_DAYS},
+days AS (
+    SELECT country, day, count(DISTINCT invoice_no) AS orders
+    FROM grid LEFT JOIN sold USING (country, day) GROUP BY ALL)
+SELECT d.country, d.day, d.orders, median(e.orders)::BIGINT AS usual,
+    (d.orders - usual) / greatest(1.4826 * mad(e.orders::DOUBLE), sqrt(usual + 1)) AS score
+FROM (SELECT *, day - 7 * unnest(range(1, 8))::INT AS earlier FROM days) d
+JOIN days e ON e.country = d.country AND e.day = d.earlier
+GROUP BY 1, 2, 3 HAVING count(*) = 7 AND abs(score) >= 4"""

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import baskets, products, profiling, returns
+from tillbook.operators import baskets, prices, products, profiling, returns
 from tillbook.operators.cooccurrence import Baskets
 from tillbook.plans import sql
 from tillbook.plans.common import as_report, sold_lines
 from tillbook.sources import tables
 
+_WITH_PRODUCT_MONTHS = f"""
+WITH sold AS (
+    SELECT *, {sql.MONTH} AS month, max({sql.MONTH}) OVER () AS latest
+    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL),
+grid AS (
+    SELECT stock_code, {sql.calendar("min(month)", "max(latest)", "MONTH")} AS month
+    FROM sold GROUP BY stock_code)"""
+
 _WITH_PAIRS = f"""
 WITH RECURSIVE items AS (
     SELECT DISTINCT invoice_no, stock_code FROM ({sql.SOLD})
@@ -56,13 +64,7 @@ def product_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_trend(sold_lines(spark, data_dir))
 
 
-PRODUCT_SALES_TREND_SQL = f"""
-WITH sold AS (
-    SELECT *, {sql.MONTH} AS month, max({sql.MONTH}) OVER () AS latest
-    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL),
-grid AS (
-    SELECT stock_code, {sql.calendar("min(month)", "max(latest)", "MONTH")} AS month
-    FROM sold GROUP BY stock_code),
+PRODUCT_SALES_TREND_SQL = f"""{_WITH_PRODUCT_MONTHS},
 series AS (
     SELECT stock_code, 12 * year(month) + month(month) AS x, coalesce(sum(sales), 0) AS y
     FROM grid LEFT JOIN sold USING (stock_code, month) GROUP BY ALL)
@@ -71,6 +73,48 @@ SELECT stock_code, count(*)::INT AS months, sum(y)::DOUBLE / count(*) AS mean_sa
 FROM series GROUP BY stock_code"""
 
 
+def product_abc_xyz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed by weight in revenue and steadiness of demand, to decide what to stock."""
+    return as_report(products.stocking_classes(sold_lines(spark, data_dir)))
+
+
+PRODUCT_ABC_XYZ_SQL = f"""{_WITH_PRODUCT_MONTHS},
+series AS (
+    SELECT stock_code, month, sum(sales) AS sales, coalesce(sum(quantity), 0) AS units
+    FROM grid LEFT JOIN sold USING (stock_code, month) GROUP BY ALL),
+totals AS (
+    SELECT stock_code, sum(sales) AS amount, sum(amount) OVER () AS everything,
+        sum(amount) OVER (ORDER BY amount DESC, stock_code) AS so_far,
+        stddev_pop(units) / avg(units) AS variation
+    FROM series GROUP BY stock_code)
+SELECT stock_code, amount::DOUBLE AS sales, so_far / everything * 100 AS cumulative_pct,
+    CASE WHEN 5 * (so_far - amount) < 4 * everything THEN 'A'
+        WHEN 20 * (so_far - amount) < 19 * everything THEN 'B' ELSE 'C' END AS value_class,
+    variation,
+    CASE WHEN round(variation, 12) <= 0.5 THEN 'X'
+        WHEN round(variation, 12) <= 1 THEN 'Y' ELSE 'Z' END AS demand_class
+FROM totals"""
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's list prices with the months they held for, read from what was charged."""
+    return prices.price_history(sold_lines(spark, data_dir))
+
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH commonest AS (
+    SELECT stock_code, {sql.MONTH} AS valid_from, unit_price AS list_price
+    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY 1 = rank() OVER (PARTITION BY stock_code, valid_from ORDER BY -count(*), list_price)),
+changes AS (
+    SELECT *, lag(list_price) OVER (PARTITION BY stock_code ORDER BY valid_from) AS previous
+    FROM commonest QUALIFY previous IS NULL OR previous != list_price)
+SELECT stock_code, valid_from,
+    lead(valid_from) OVER (PARTITION BY stock_code ORDER BY valid_from) AS valid_to,
+    list_price, (list_price / previous - 1) * 100 AS change_pct
+FROM changes"""
+
+
 def product_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display name per product, from inconsistently typed codes and descriptions."""
     return products.name_catalog(tables.invoice_lines(spark, data_dir))
@@ -129,6 +173,26 @@ FROM (SELECT * FROM invoice_lines WHERE quantity <= 0) r ASOF LEFT JOIN purchase
         AND invoice_date >= purchased_at"""
 
 
+def unbacked_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose returns exceed their purchases, as a lead on refund errors and abuse."""
+    return returns.unbacked_returns(tables.invoice_lines(spark, data_dir))
+
+
+UNBACKED_RETURNS_SQL = f"""
+WITH moves AS (
+    SELECT *, sum(quantity) OVER (PARTITION BY customer_id, stock_code ORDER BY {sql.DAY}) AS held
+    FROM invoice_lines
+    WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL
+        AND (quantity <= 0 OR (quantity > 0 AND unit_price > 0))),
+products AS (
+    SELECT customer_id, stock_code, sum(greatest(-quantity, 0)) AS back,
+        max(greatest(-held, 0)) AS excess
+    FROM moves GROUP BY ALL)
+SELECT customer_id, sum(back)::BIGINT AS returned_units, sum(excess)::BIGINT AS unbacked_units,
+    count(*) FILTER (excess > 0) AS unbacked_products
+FROM products GROUP BY customer_id HAVING unbacked_units > 0"""
+
+
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every product, the ten most often bought with it, with confidence and lift."""
     return baskets.top_partners(Baskets.of(sold_lines(spark, data_dir)))

@@ -157,6 +157,21 @@ FROM invoice_lines WHERE invoice_no IS NOT NULL GROUP BY invoice_no
 HAVING customers > 1 OR countries > 1 OR days > 1"""
 
 
+def guest_sales_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that cleaning drops as guests', but whose invoice shows who the customer was."""
+    return as_report(audits.recoverable_guest_sales(tables.invoice_lines(spark, data_dir)))
+
+
+GUEST_SALES_RECOVERY_SQL = f"""
+WITH owners AS (
+    SELECT invoice_no, any_value(customer_id) AS owner FROM invoice_lines
+    GROUP BY invoice_no HAVING count(DISTINCT customer_id) = 1)
+SELECT owner AS customer_id, count(DISTINCT invoice_no) AS invoices, count(*) AS recovered_lines,
+    sum({sql.SALES})::DOUBLE AS recovered_sales
+FROM invoice_lines l JOIN owners USING (invoice_no)
+WHERE l.customer_id IS NULL AND quantity > 0 AND unit_price > 0 GROUP BY owner"""
+
+
 def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how often the feed's messages arrive, day by day."""
     return audits.feed_lateness(tables.line_feed(spark, data_dir))

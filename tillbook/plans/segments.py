@@ -68,6 +68,23 @@ SELECT r_score, f_score, m_score, count(*) AS customers, sum(monetary)::DOUBLE A
 FROM customers GROUP BY r_score, f_score, m_score"""
 
 
+def rfm_named_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's score code and marketing group, such as 'Champions' or 'At risk'."""
+    scored = rfm.scored_customers(having(sold_lines(spark, data_dir), "invoice_date"))
+    named = segments.with_named_segment(scored)
+    return as_report(named.select("customer_id", "monetary", "rfm_code", "named_segment"))
+
+
+RFM_NAMED_SEGMENTS_SQL = f"""{sql.WITH_DATED_CUSTOMERS}
+SELECT customer_id, monetary::DOUBLE AS monetary, concat(r_score, f_score, m_score) AS rfm_code,
+    CASE WHEN r_score <= 2 THEN ['Hibernating', 'At risk', 'Cannot lose'][(f_score + 1) // 2]
+        WHEN f_score >= 4 THEN IF(r_score = 5, 'Champions', 'Loyal')
+        WHEN r_score = 3 THEN IF(f_score = 3, 'Need attention', 'About to sleep')
+        WHEN f_score = 1 THEN IF(r_score = 5, 'Newcomers', 'Promising')
+        ELSE 'Potential loyalists' END AS named_segment
+FROM customers"""
+
+
 def revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers by spend with their running share of revenue, to size a marketing budget."""
     return as_report(segments.revenue_pareto(sold_lines(spark, data_dir)))

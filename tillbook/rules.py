@@ -19,6 +19,20 @@ CHURNED, ACTIVE = "Churned", "Active"
 TOP_SEGMENT, STANDARD_SEGMENT = "Top 20% High-Value", "Standard Client"
 NEW = "New"
 
+# The usual marketing names of customer groups, with the recency and frequency scores they cover.
+NAMED_SEGMENTS = {
+    "Champions": ([5], [4, 5]),
+    "Loyal": ([3, 4], [4, 5]),
+    "Potential loyalists": ([4, 5], [2, 3]),
+    "Newcomers": ([5], [1]),
+    "Promising": ([4], [1]),
+    "Need attention": ([3], [3]),
+    "About to sleep": ([3], [1, 2]),
+    "Cannot lose": ([1, 2], [5]),
+    "At risk": ([1, 2], [3, 4]),
+    "Hibernating": ([1, 2], [1, 2]),
+}
+
 
 @dataclass(frozen=True)
 class Preset:
