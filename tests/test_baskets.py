@@ -30,15 +30,15 @@ def rows():
     return lines_of([*small, *large, *[[0]] * 60, *[[100]] * 25, range(200)])
 
 
-@pytest.mark.parametrize("ordinary_lines", [0, 2, 30])
-def test_bulk_baskets_change_no_partner(spark, rows, tmp_path, ordinary_lines):
-    found = baskets.top_partners(Baskets.of(sold_lines(spark, rows), ordinary_lines))
+@pytest.mark.parametrize("ordinary_size", [0, 2, 30])
+def test_bulk_baskets_change_no_partner(spark, rows, tmp_path, ordinary_size):
+    found = baskets.top_partners(Baskets.of(sold_lines(spark, rows), ordinary_size))
     assert_matches_sql(found, PRODUCT_PAIR_AFFINITY_SQL, write_shop(tmp_path, invoice_lines=rows))
 
 
-@pytest.mark.parametrize("ordinary_lines", [0, 3])
-def test_bulk_baskets_change_no_family(spark, rows, tmp_path, ordinary_lines):
-    found = baskets.product_families(Baskets.of(sold_lines(spark, rows), ordinary_lines))
+@pytest.mark.parametrize("ordinary_size", [0, 3])
+def test_bulk_baskets_change_no_family(spark, rows, tmp_path, ordinary_size):
+    found = baskets.product_families(Baskets.of(sold_lines(spark, rows), ordinary_size))
     assert_matches_sql(found, PRODUCT_FAMILIES_SQL, write_shop(tmp_path, invoice_lines=rows))
 
 
@@ -74,8 +74,8 @@ def test_baskets_of_the_whole_catalogue_are_never_paired_up(spark):
     assert families.collect() == [("00000", products)]
 
 
-@pytest.mark.parametrize("ordinary_lines", [8, cooccurrence.ORDINARY_LINES])
-def test_frequent_sets_equal_counting_every_subset(spark, ordinary_lines):
+@pytest.mark.parametrize("ordinary_size", [4, cooccurrence.ORDINARY_BASKET])
+def test_frequent_sets_equal_counting_every_subset(spark, ordinary_size):
     chance = random.Random(4)
     contents = [chance.sample(range(9), chance.randint(1, 8)) for _ in range(60)]
     counts = Counter(
@@ -87,7 +87,7 @@ def test_frequent_sets_equal_counting_every_subset(spark, ordinary_lines):
     expected = [("|".join(codes), len(codes), n) for codes, n in counts.items() if n >= 5]
     assert max(size for _, size, _ in expected) >= 5
     lines = sold_lines(spark, lines_of(contents) * 2)
-    found = baskets.frequent_sets(Baskets.of(lines, ordinary_lines))
+    found = baskets.frequent_sets(Baskets.of(lines, ordinary_size))
     assert_same_rows(found.collect(), expected)
 
 

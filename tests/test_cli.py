@@ -25,6 +25,36 @@ def test_a_strict_run_fails_with_a_message(tmp_path, capsys):
     assert "unreadable values: {'quantity': 1}" in capsys.readouterr().err
 
 
+def test_the_rules_can_be_set_for_a_run(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    records = [[n, "A", "", 1, f"1/{10 * n}/2011 9:00", n, n, ""] for n in (1, 2, 3)]
+    export.write_bytes(csv_bytes([HEADER, *records]))
+    options = "--shift-months", 0, "--churn-days", 15, "--percentile", 50
+    assert run("scored", export, tmp_path, *options) == 0
+    lines = spark.read.csv(f"{tmp_path}/scored_lines", header=True)
+    assert sorted(lines.selectExpr("left(InvoiceDate, 10)", "Is_Top_20", "Status").collect()) == [
+        ("2011-01-10", "Standard", "Churned"),
+        ("2011-01-20", "High-Value", "Active"),
+        ("2011-01-30", "High-Value", "Active"),
+    ]
+    with pytest.raises(SystemExit):
+        run("scored", export, tmp_path, "--percentile", 120)
+
+
+def test_saved_models_score_customers_they_have_not_seen(data_root, tmp_path):
+    assert run("train", data_root / "sf0.01" / "invoice_lines.parquet", tmp_path / "models") == 0
+    rows = [*[line(1, day, 50) for day in range(0, 401, 10)], line(2, 250, 50), line(3, 0, 50)]
+    later = f"{write_shop(tmp_path / 'shop', invoice_lines=rows)}/invoice_lines.parquet"
+    assert run("predict", later, tmp_path / "models", tmp_path) == 0
+    scored = pq.read_table(tmp_path / "customer_outlook").sort_by("customer_id")
+    regular, fading, gone = scored.to_pylist()
+    assert regular["churn_probability"] < 0.2 and fading["churn_probability"] > 0.5
+    assert regular["predicted_sales"] > fading["predicted_sales"]
+    assert regular["cluster"] > gone["cluster"]
+    assert fading["sales_at_risk"] == pytest.approx(50 * fading["churn_probability"])
+    assert gone["churn_probability"] is None
+
+
 def test_a_report_is_listed_printed_and_stored(tmp_path, capsys):
     shop = write_shop(tmp_path / "shop", invoice_lines=[line(1), line(2, 200)])
     assert run("list-reports") == 0

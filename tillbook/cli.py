@@ -5,14 +5,18 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tillbook import rules
 from tillbook.jobs.basic import run_basic
 from tillbook.jobs.dashboard import run_cards
 from tillbook.jobs.ingest import ingest_landing, validate_landing
+from tillbook.jobs.predict import score_customers, train_models
 from tillbook.jobs.profile import run_profile
 from tillbook.jobs.scored import run_scored
+from tillbook.operators.cleaning import clean_lines
 from tillbook.plans.catalog import reports
 from tillbook.schema import INVOICE_LINES, DataQualityError, SchemaError
 from tillbook.session import get_session
@@ -39,6 +43,11 @@ FEED_JOBS = {
     "churn-alerts": ChurnAlerts,
     "quick-cancellations": QuickCancellations,
 }
+RULE_OPTIONS = {
+    "shift_months": "calendar months to move the dates ahead by",
+    "churn_days": "the recency above which a customer has churned",
+    "percentile": "the percentile of spend from which a customer is high-value",
+}
 SHOWN_ROWS = 50
 
 
@@ -46,15 +55,30 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
 
+def _history(path: str) -> DataFrame:
+    return get_session().read.schema(INVOICE_LINES).parquet(path)
+
+
+def _add_rule_options(parser: argparse.ArgumentParser, preset: rules.Preset) -> None:
+    parser.set_defaults(preset=preset)
+    for name, meaning in RULE_OPTIONS.items():
+        default, flag = getattr(preset, name), f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, type=int, default=default, help=f"{meaning} (default {default})")
+
+
+def _preset(args: Namespace) -> rules.Preset:
+    return replace(args.preset, **{name: getattr(args, name) for name in RULE_OPTIONS})
+
+
 def scored(args: Namespace) -> None:
     """Turn the raw CSV export into the scored customer and line files."""
-    spark = get_session()
-    run_scored(spark, args.input, args.output, strict=args.strict, multi_line=args.multi_line)
+    options = dict(preset=_preset(args), strict=args.strict, multi_line=args.multi_line)
+    run_scored(get_session(), args.input, args.output, **options)
 
 
 def basic(args: Namespace) -> None:
     """Turn a six-column Parquet dump into the basic customer and line files."""
-    run_basic(get_session(), args.input, args.output)
+    run_basic(get_session(), args.input, args.output, preset=_preset(args))
 
 
 def profile(args: Namespace) -> None:
@@ -87,6 +111,16 @@ def ingest(args: Namespace) -> None:
     print(ingest_landing(get_session(), args.landing, args.output).count(), "lines loaded")
 
 
+def train(args: Namespace) -> None:
+    """Fit, test and save the churn, spend and cluster models on Parquet invoice lines."""
+    train_models(clean_lines(_history(args.lines)), args.models)
+
+
+def predict(args: Namespace) -> None:
+    """Write every customer's cluster, chance of churning and expected spend from saved models."""
+    _show(score_customers(clean_lines(_history(args.lines)), args.models, args.output))
+
+
 def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> None:
     if every:
         job.start(stream, processingTime=every)
@@ -108,7 +142,7 @@ def follow_feed(args: Namespace) -> None:
     spark = get_session()
     job = FEED_JOBS[args.job](spark, args.output)
     if args.history:
-        job.load_history(spark.read.schema(INVOICE_LINES).parquet(args.history))
+        job.load_history(_history(args.history))
     _follow(job, read_feed(spark, args.inbox), args.every)
 
 
@@ -150,7 +184,8 @@ def build_parser() -> argparse.ArgumentParser:
             action="store_false",
             help="the input has no quoted line breaks, so large files can be split among tasks",
         )
-    command(basic, "input", "output")
+    _add_rule_options(scoring, rules.SCORED)
+    _add_rule_options(command(basic, "input", "output"), rules.BASIC)
     command(cards, "input", "output")
 
     making = command(synthesize, "output")
@@ -161,6 +196,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(validate, "landing", "output")
     command(ingest, "landing", "output")
 
+    command(train, "lines", "models")
+    command(predict, "lines", "models", "output")
+
     feed = command(follow_feed, "inbox", "output")
     feed.add_argument("--job", required=True, choices=FEED_JOBS)
     feed.add_argument("--history", help="Parquet invoice lines to start from, read only once")
@@ -183,6 +221,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "history", None) and not hasattr(FEED_JOBS[args.job], "load_history"):
         parser.error(f"the job {args.job} does not start from a history")
+    if not 0 <= getattr(args, "percentile", 0) <= 100:
+        parser.error("the percentile must lie between 0 and 100")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
     try:

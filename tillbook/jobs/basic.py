@@ -27,19 +27,24 @@ class BasicRun:
 
 
 def run_basic(
-    spark: SparkSession, input_path: str, output_dir: str, *, export_lines: bool = True
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    *,
+    preset: rules.Preset = rules.BASIC,
+    export_lines: bool = True,
 ) -> BasicRun:
     """Check and clean a six-column Parquet dump, label its customers, and write the exports.
 
-    Prices are not checked and dates are not moved. The exports have their own names, so they can
-    share an output folder with the scored ones. Rerunning replaces them.
+    By default prices are not checked and dates are not moved. The exports have their own names, so
+    they can share an output folder with the scored ones. Rerunning replaces them.
     """
     raw = read_frame_dump(spark, input_path)
-    lines = clean_lines(raw, rules.BASIC)
+    lines = clean_lines(raw, preset)
     counts = raw.count(), lines.count()
     log.info("read %d lines and kept %d", *counts)
 
-    customers = rfm.basic_customers(lines)
+    customers = rfm.basic_customers(lines, preset.churn_days, preset.percentile)
     write_export(customers, output_dir, CUSTOMER_EXPORT)
     labelled = rfm.label_lines(lines, customers, rfm.BASIC_LABELS)
     if export_lines:

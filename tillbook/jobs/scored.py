@@ -45,6 +45,7 @@ def run_scored(
     input_path: str,
     output_dir: str,
     *,
+    preset: rules.Preset = rules.SCORED,
     strict: bool = False,
     export_lines: bool = True,
     multi_line: bool = True,
@@ -58,7 +59,7 @@ def run_scored(
     raw = read_raw_csv(spark, input_path, multi_line)
     if export_lines:
         raw = materialize(raw)
-    tally = materialize(_tally(raw))
+    tally = materialize(_tally(raw, preset))
     raw_lines, clean_lines, *failures = tally.agg(
         total("lines"),
         total("lines", where=F.isnotnull("customer_id")),
@@ -69,13 +70,13 @@ def run_scored(
     _flag("unreadable values", unreadable, strict)
 
     totals = cleaning.having(tally, "customer_id").drop("lines", "unreadable")
-    scoring = rfm.Scoring(rfm.with_recency(totals))
+    scoring = rfm.Scoring(rfm.with_recency(totals), percentile=preset.percentile)
     coinciding = scoring.coinciding_edges()
     _flag("coinciding score edges", coinciding, strict)
 
-    customers = rfm.with_status(scoring.scores()).select(*rfm.SCORED_COLUMNS)
+    customers = rfm.with_status(scoring.scores(), preset.churn_days).select(*rfm.SCORED_COLUMNS)
     write_export(customers, output_dir, CUSTOMER_EXPORT)
-    lines = cleaning.clean_lines(raw.drop(UNREADABLE_FIELDS), rules.SCORED)
+    lines = cleaning.clean_lines(raw.drop(UNREADABLE_FIELDS), preset)
     labelled = rfm.label_lines(lines, customers)
     if export_lines:
         write_export(labelled, output_dir, LINE_EXPORT)
@@ -83,16 +84,17 @@ def run_scored(
     return ScoredRun(customers, labelled, report)
 
 
-def _tally(raw: DataFrame) -> DataFrame:
+def _tally(raw: DataFrame, preset: rules.Preset) -> DataFrame:
     """Customer totals that also count ``lines`` and ``unreadable`` values.
 
     The lines that cleaning drops are gathered under a null customer, so one pass serves both the
     scores and the run's report, and a retried task cannot count a line twice.
     """
-    credited = raw.withColumn("customer_id", F.when(cleaning.is_clean(), F.col("customer_id")))
+    buyer = F.when(cleaning.is_clean(preset), F.col("customer_id"))
+    lines = cleaning.shift_invoice_date(raw.withColumn("customer_id", buyer), preset.shift_months)
     unreadable = [F.count_if(F.col(UNREADABLE_FIELDS).contains(c)).alias(c) for c in VALUE_PARSERS]
     return rfm.customer_totals(
-        cleaning.with_sales(cleaning.shift_invoice_date(credited)),
+        cleaning.with_sales(lines),
         extras=named(lines=F.count("*"), unreadable=F.struct(*unreadable)),
     )
 

@@ -38,6 +38,9 @@ FEATURES = {
     "log_visit_value": "log1p(double(past_sales) / visits)",
 }
 RIDGE_PENALTY = 0.003
+CHURN_MODEL, SPEND_MODEL = "churn_model", "spend_model"
+# The spend model's output. The upper bound exceeds any amount of money and keeps its power finite.
+_LOG_SALES = "least(greatest(prediction, 0), 80)"
 
 
 def visits(lines: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ def predict_churn(lines: DataFrame, output_dir: str) -> Backtest:
     active = customer_views(lines).where(F.col("silent_days") < HORIZON)
     active = active.withColumn("churned", F.expr("int(actual_sales = 0)"))
     model = _fit(active.where(F.col("vantage") == TRAINING), F.col("churned"), "binomial")
-    model.write().overwrite().save(f"{output_dir}/churn_model")
+    model.write().overwrite().save(f"{output_dir}/{CHURN_MODEL}")
 
     scored = model.transform(active).withColumnRenamed("prediction", "probability")
     current = scored.where(F.col("vantage") == NOW).select("customer_id", "probability")
@@ -130,10 +133,9 @@ def predict_spend(lines: DataFrame, output_dir: str) -> Backtest:
     views = customer_views(lines)
     actual = F.log1p("actual_sales")
     model = _fit(views.where(F.col("vantage") == TRAINING), actual, "gaussian")
-    model.write().overwrite().save(f"{output_dir}/spend_model")
+    model.write().overwrite().save(f"{output_dir}/{SPEND_MODEL}")
 
-    # The upper bound exceeds any amount of money and keeps the exponential finite.
-    predicted = F.expr("least(greatest(prediction, 0), 80)")
+    predicted = F.expr(_LOG_SALES)
     scored = model.transform(views).withColumn("predicted_sales", F.expm1(predicted))
     current = scored.where(F.col("vantage") == NOW).select("customer_id", "predicted_sales")
     write_table(current, output_dir, "spend_predictions")
@@ -146,3 +148,16 @@ def predict_spend(lines: DataFrame, output_dir: str) -> Backtest:
     )
     rows = tested.select("customer_id", "past_sales", "actual_sales", "predicted_sales")
     return Backtest(rows, tested.agg(*errors).first().asDict()).report(output_dir, "spend")
+
+
+def apply_saved_models(lines: DataFrame, model_dir: str) -> DataFrame:
+    """Today's customers with ``predicted_sales`` and, if still active, ``churn_probability``."""
+    churn, spend = (PipelineModel.load(f"{model_dir}/{n}") for n in (CHURN_MODEL, SPEND_MODEL))
+    today = customer_views(lines).where(F.col("vantage") == NOW)
+    judged = churn.transform(today).withColumnRenamed("prediction", "chance").drop("features")
+    return spend.transform(judged).selectExpr(
+        "customer_id",
+        "recent_sales",
+        f"expm1({_LOG_SALES}) AS predicted_sales",
+        f"IF(silent_days < {HORIZON}, chance, NULL) AS churn_probability",
+    )

@@ -18,9 +18,10 @@ def is_paid() -> Column:
     return F.expr("quantity > 0 AND unit_price > 0")
 
 
-def is_clean() -> Column:
-    """Whether a line is a paid sale to a known customer."""
-    return F.isnotnull("customer_id") & is_paid()
+def is_clean(preset: Preset = rules.PAID) -> Column:
+    """Whether a line is a sale to a known customer, by default a paid one."""
+    is_sale = is_paid() if preset.require_positive_price else F.expr("quantity > 0")
+    return F.isnotnull("customer_id") & is_sale
 
 
 def is_return() -> Column:

@@ -45,7 +45,8 @@ def _condense_within_tasks(edges: DataFrame) -> DataFrame:
             roots = [root_of(node, parents) for node in parents]
             yield pa.record_batch([list(parents), roots], schema=batch.schema)
 
-    return edges.sortWithinPartitions("node").mapInArrow(condense, edges.schema)
+    # A full order gives a retried task the same batches, and so stars that fit those already sent.
+    return edges.sortWithinPartitions("node", "root").mapInArrow(condense, edges.schema)
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

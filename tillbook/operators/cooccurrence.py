@@ -20,8 +20,8 @@ from tillbook.operators.cleaning import having
 from tillbook.operators.joins import lookup_join, shuffle_partitions
 from tillbook.sources.scratch import materialize
 
-# An invoice with more lines than this is a bulk basket.
-ORDINARY_LINES = 2_000
+# A basket of more products than this is a bulk basket.
+ORDINARY_BASKET = 2_000
 # A task adds up one product's counts for about this many partners at most.
 TILE_PRODUCTS = 2_000_000
 # The cohorts of one bulk basket are matched in this many tasks.
@@ -40,6 +40,17 @@ def gather(items: DataFrame) -> DataFrame:
     return items.groupBy("invoice_no").agg(products).select("products")
 
 
+def _invoices_beyond(items: DataFrame, size: int) -> DataFrame:
+    """The stored invoice numbers that have more than ``size`` rows."""
+    sizes = items.groupBy("invoice_no").count()
+    return materialize(sizes.where(F.col("count") > size).select("invoice_no"))
+
+
+def _split(items: DataFrame, invoices: DataFrame) -> list[DataFrame]:
+    """The items on the given invoices, and all the others."""
+    return [lookup_join(items, invoices, ["invoice_no"], how) for how in ("left_semi", "left_anti")]
+
+
 def count_partners(baskets: DataFrame, catalogue: DataFrame, k: int | None = None) -> DataFrame:
     """The number of gathered ``baskets`` that each ``stock_code`` shares with a ``partner``.
 
@@ -73,16 +84,19 @@ class Baskets:
     count: int
 
     @classmethod
-    def of(cls, lines: DataFrame, ordinary_lines: int = ORDINARY_LINES) -> "Baskets":
+    def of(cls, lines: DataFrame, ordinary_size: int = ORDINARY_BASKET) -> "Baskets":
         """The baskets of the lines that have an invoice number and a product."""
         items = having(lines, "invoice_no", "stock_code").select("invoice_no", "stock_code")
-        sizes = items.groupBy("invoice_no").count()
-        bulk = materialize(sizes.where(F.col("count") > ordinary_lines).select("invoice_no"))
-        bulk_items = None
-        if bulk_count := bulk.count():
-            in_bulk = lookup_join(items, bulk, ["invoice_no"], "left_semi")
-            bulk_items = materialize(in_bulk.distinct())
-            items = lookup_join(items, bulk, ["invoice_no"], "left_anti")
+        bulk_items, bulk_count = None, 0
+        long_invoices = _invoices_beyond(items, ordinary_size)
+        if not long_invoices.isEmpty():
+            # Once its repeats are gone, a long invoice may be an ordinary basket after all.
+            long_items, items = _split(items, long_invoices)
+            long_items = materialize(long_items.distinct())
+            bulk = _invoices_beyond(long_items, ordinary_size)
+            if bulk_count := bulk.count():
+                bulk_items, long_items = _split(long_items, bulk)
+            items = items.unionByName(long_items)
         ordinary = materialize(gather(items))
         return cls(ordinary, bulk_items, ordinary.count() + bulk_count)
 

@@ -1,12 +1,15 @@
-"""List prices, which the lines do not record and which are read from what was charged."""
+"""Prices and their part in sales. The lines carry no list price, so it is read from the charges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of
-from tillbook.functions.measures import growth_pct, heaviest
+from tillbook.functions.columns import named
+from tillbook.functions.dates import month_number, month_of
+from tillbook.functions.measures import growth_pct, heaviest, ratio, total
 from tillbook.operators.cleaning import having
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.periods import over_time
+from tillbook.sources.scratch import materialize
 
 
 def monthly_list_prices(lines: DataFrame) -> DataFrame:
@@ -42,3 +45,54 @@ def price_history(lines: DataFrame) -> DataFrame:
             growth_pct("list_price", "previous").alias("change_pct"),
         )
     )
+
+
+def mispriced_lines(lines: DataFrame, tolerance_pct: int = 25, min_lines: int = 5) -> DataFrame:
+    """The lines more than ``tolerance_pct`` off the month's list price, with the ``excess`` paid.
+
+    A product's list price is trusted only in months in which it has ``min_lines`` lines.
+    """
+    trusted = monthly_list_prices(lines).where(F.col("lines") >= min_lines)
+    shown = ("invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price")
+    charged = lines.select(*shown, month_of("invoice_date").alias("month"))
+    return (
+        lookup_join(charged, materialize(trusted), ["stock_code", "month"])
+        .where(f"100 * abs(unit_price - list_price) > {tolerance_pct:d} * list_price")
+        .selectExpr(*shown, "list_price", "quantity * (unit_price - list_price) AS excess")
+    )
+
+
+def _a_year_ago(column: str, *by: str) -> Column:
+    months = Window.partitionBy(*by).orderBy(month_number("month"))
+    return F.first(column).over(months.rangeBetween(-12, -12))
+
+
+def price_volume_mix(lines: DataFrame) -> DataFrame:
+    """Split each month's change in sales on the year before into five parts.
+
+    Products sold in both months give the effects of their prices, of their total volume, and of
+    the mix shifting between cheap and dear ones. The others give ``new_sales`` and, to be
+    subtracted, ``dropped_sales``.
+    """
+    products = (
+        having(lines, "stock_code", "invoice_date")
+        .groupBy("stock_code", month_of("invoice_date").alias("month"))
+        .agg(F.sum("sales").alias("sales"), F.expr("sum(double(quantity)) AS units"))
+        .withColumns({f"old_{n}": _a_year_ago(n, "stock_code") for n in ("sales", "units")})
+    )
+    continued, old_price = F.isnotnull("old_sales"), ratio("old_sales", "old_units")
+    at_old_mix = total("units", continued) * ratio(F.sum("old_sales"), F.sum("old_units"))
+    figures = named(
+        sales=F.sum("sales"),
+        price_effect=total(F.col("units") * (ratio("sales", "units") - old_price)),
+        volume_effect=F.zeroifnull(at_old_mix - F.sum("old_sales")),
+        mix_effect=F.zeroifnull(F.sum(F.col("units") * old_price) - at_old_mix),
+        new_sales=total("sales", ~continued),
+        continued_sales=total("old_sales"),
+    )
+    months = products.groupBy("month").agg(*figures)
+    return (
+        having(months.withColumn("sales_year_ago", _a_year_ago("sales")), "sales_year_ago")
+        .withColumn("dropped_sales", F.expr("sales_year_ago - continued_sales"))
+        .drop("continued_sales")
+    )

@@ -75,6 +75,8 @@ def order_statistics(
     Nulls and NaN are skipped; a measure without values has no rows. All measures are compared in
     their common type. For a histogram, ``counts`` is the column that says how often a row occurs.
     """
+    if not all(percentile in range(101) for percentile in percentiles):
+        raise ValueError(f"percentiles must be whole numbers from 0 to 100, not {percentiles}")
     measures = [Measure.of(measure) for measure in measures]
     keys = [*by, "measure"]
     buckets = ", ".join(f"'{m.name}', {m.bucket}" for m in measures)

@@ -181,6 +181,25 @@ def purchase_rhythm(lines: DataFrame, churn_days: int = rules.CHURN_DAYS) -> Dat
     )
 
 
+def reorder_reminders(lines: DataFrame, min_purchases: int = 3, days_ahead: int = 14) -> DataFrame:
+    """The products that a customer buys again and again, and is due to need within ``days_ahead``.
+
+    A reminder lapses once the customer has let a whole further ``usual_gap`` pass.
+    """
+    today = day_of(latest_purchase(lines))
+    gap = ratio(F.datediff("last_bought", "first_bought"), F.col("purchases") - 1)
+    return (
+        purchase_days(having(lines, "stock_code"), ["stock_code"])
+        .groupBy("customer_id", "stock_code")
+        .agg(*named(purchases=F.count("*"), first_bought=F.min("day"), last_bought=F.max("day")))
+        .where(F.col("purchases") >= min_purchases)
+        .withColumn("usual_gap", F.ceil(gap).cast("int"))
+        .withColumn("due_on", F.date_add("last_bought", "usual_gap"))
+        .where(F.datediff("due_on", today).between(-F.col("usual_gap"), days_ahead))
+        .drop("first_bought")
+    )
+
+
 def repeat_purchase_survival(lines: DataFrame) -> DataFrame:
     """The Kaplan-Meier curve of the wait for a second purchase, per quarter of the first."""
     visits = over_time("day", CUSTOMER)

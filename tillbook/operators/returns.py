@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import named
-from tillbook.functions.dates import day_of, elapsed_days
+from tillbook.functions.columns import named, rows_of
+from tillbook.functions.dates import day_of, elapsed_days, month_of
 from tillbook.functions.measures import line_sales, percent, total
 from tillbook.operators import cleaning
 from tillbook.operators.cleaning import having, is_paid, is_return
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.periods import over_time
 from tillbook.operators.ranking import carry_forward
+from tillbook.operators.sales import monthly_sales
 from tillbook.sources.scratch import materialize
 
 PAIR = ("customer_id", "stock_code")
@@ -44,7 +45,7 @@ def match_returns(raw: DataFrame) -> DataFrame:
     This as-of join never pairs returns with purchases. Both go on one timeline per customer and
     product, along which the latest purchase is carried forward.
     """
-    returns = cleaning.returned_lines(raw).select("invoice_no", *MOMENT, "quantity")
+    returns = cleaning.returned_lines(raw).select("invoice_no", *MOMENT, "quantity", "unit_price")
     moments = (
         _dealings_with_returns(raw)
         .groupBy(*MOMENT)
@@ -64,6 +65,32 @@ def match_returns(raw: DataFrame) -> DataFrame:
     )
 
 
+def restated_sales(raw: DataFrame) -> DataFrame:
+    """Each month's sales net of the refunds that they caused, beside the refunds booked in it.
+
+    A refund is charged to the month of the purchase it is traced to, or else to its own. That way
+    January is not made to pay for December's unwanted gifts.
+    """
+    refunds = match_returns(having(raw, "customer_id", "invoice_date")).where("unit_price > 0")
+    refund, nothing = -line_sales(), F.lit(0)
+    origin = month_of(F.coalesce("purchased_at", "invoice_date"))
+    entries = rows_of(
+        [
+            {"month": month_of("invoice_date"), "booked": refund, "caused": nothing},
+            {"month": origin, "booked": nothing, "caused": refund},
+        ]
+    )
+    figures = named(
+        gross_sales=total("sales"),
+        refunds_booked=total("booked"),
+        refunds_caused=total("caused"),
+        net_sales=total("sales") - total("caused"),
+    )
+    sold = monthly_sales(cleaning.clean_lines(raw))
+    ledger = sold.unionByName(refunds.select(entries), allowMissingColumns=True)
+    return ledger.groupBy("month").agg(*figures)
+
+
 def unbacked_returns(raw: DataFrame) -> DataFrame:
     """The customers who sent back more of a product than they had bought and still held.
 

@@ -18,6 +18,8 @@ from tillbook.sources.scratch import materialize
 
 # Quantile sketches misplace a value by at most one in this many rows.
 RANK_ACCURACY = 1_000
+# A KLL sketch of this size is about as accurate, and much quicker to fill.
+KLL_SIZE = 4 * RANK_ACCURACY
 # HyperLogLog sketches have 2**14 registers, for a standard error of 0.8 percent.
 HLL_BITS = 14
 # One task merges a table's partial sketches, so their number is limited.
@@ -69,7 +71,7 @@ def _id_at(share: float, frequency: Column) -> Column:
     ``frequency``. The KLL sketch keeps ids whole where a double would blur large ones."""
     tied = F.col("frequency") == frequency
     below, ties = F.count_if(F.col("frequency") < frequency), F.count_if(tied)
-    sketch = F.kll_sketch_agg_bigint(F.when(tied, F.col("customer_id")), 4 * RANK_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint(F.when(tied, F.col("customer_id")), KLL_SIZE)
     steps = 500
     grid = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
     step = F.round(F.try_divide(F.count("*") * share - below, ties) * steps)
@@ -105,7 +107,9 @@ def approx_profile(
         quartiles = F.lit(None).cast("array<double>")
         if column in quartiles_of:
             number = F.col(quoted(column)).cast("double")
-            quartiles = F.percentile_approx(number, [0.25, 0.5, 0.75], RANK_ACCURACY)
+            sketch = F.kll_sketch_agg_double(number, KLL_SIZE)
+            estimates = F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.5, 0.75]))
+            quartiles = F.when(F.count(number) > 0, estimates)
         return F.struct(
             *named(
                 column_name=F.lit(column),

@@ -5,15 +5,17 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import rules
+from tillbook.functions import labels
 from tillbook.functions.dates import month_of, months_apart
 from tillbook.operators import rfm
 from tillbook.operators.cleaning import having
-from tillbook.operators.joins import constant
+from tillbook.operators.joins import constant, with_summary
 from tillbook.operators.periods import over_time
+from tillbook.operators.quantiles import order_statistics
 from tillbook.sources.scratch import materialize
 
 LABEL_PAIRS = tuple(product((rules.HIGH_VALUE, rules.STANDARD), (rules.ACTIVE, rules.CHURNED)))
@@ -27,6 +29,7 @@ def _month_ends(active: DataFrame, sums: Collection[str]) -> DataFrame:
     """From stored rows per customer and month with purchases to running totals in every month.
 
     A customer's totals stand from one month with purchases until the month before their next.
+    ``before`` holds those of the previous month, and is null in the customer's first.
     """
     so_far = over_time("month", ["customer_id"])
     until = F.add_months(F.lead("month").over(so_far), -1)
@@ -36,9 +39,12 @@ def _month_ends(active: DataFrame, sums: Collection[str]) -> DataFrame:
             "until": F.coalesce(until, constant(active, F.max("month"))),
         }
     )
+    standing = F.struct("last_purchase", *sums)
     return (
-        totals.withColumn("age", F.explode(F.sequence(F.lit(0), months_apart("month", "until"))))
+        totals.withColumn("before", F.lag(standing).over(so_far))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), months_apart("month", "until"))))
         .withColumn("month", F.add_months("month", "age"))
+        .withColumn("before", F.when(F.col("age") > 0, standing).otherwise(F.col("before")))
         .drop("until", "age")
     )
 
@@ -61,35 +67,51 @@ def monthly_scores(lines: DataFrame, skip_months: Collection[str] = ()) -> DataF
     )
     skipped = F.col("month").cast("string").isin(*skip_months)
     wanted = constant(active.where(~skipped), F.collect_set("month"))
-    totals = _month_ends(active, ["frequency", "monetary"])
+    totals = _month_ends(active, ["frequency", "monetary"]).drop("before")
     totals = materialize(totals.where(F.array_contains(wanted, F.col("month"))))
     scored = rfm.with_scores(rfm.with_recency(totals, ["month"]), ["month"])
     return rfm.with_status(scored).select("month", *rfm.SCORED_COLUMNS)
 
 
-def monthly_labels(lines: DataFrame) -> DataFrame:
-    """Both labels of every customer seen so far at the end of every month, empty ones included."""
+def label_moves(lines: DataFrame) -> DataFrame:
+    """The ``count`` of moves from one month's labels (``origin``) to the next's (``target``).
+
+    Empty months count too. A new customer has no origin, and ``is_last`` sets the moves into the
+    last month apart. Both ends of a move are labelled on one row, so those rows are not shuffled.
+    """
     active = materialize(rfm.customer_spend(_by_month(lines), ["month"]))
     totals = materialize(_month_ends(active, ["monetary"]))
-    return rfm.with_labels(totals, ["month"]).select("month", "customer_id", *rfm.LABELS)
+    months, latest = over_time("month"), F.max("last_purchase")
+    limits = (
+        order_statistics(totals, ["monetary"], [rules.HIGH_VALUE_PERCENTILE], ["month"])
+        .join(active.groupBy("month").agg(latest.alias("last_purchase")), "month", "left")
+        .select("month", F.struct("high", latest.over(months).alias("latest")).alias("limits"))
+        .withColumn("limits_before", F.lag("limits").over(months))
+        .withColumn("is_last", F.lead("month").over(months).isNull())
+    )
+
+    def pair(standing: Column, limit: Column) -> Column:
+        recency = labels.recency(standing["last_purchase"], limit["latest"])
+        value_label = labels.value_label(standing["monetary"] >= limit["high"])
+        return F.struct(value_label, labels.status(labels.has_churned(recency)))
+
+    origin = F.when(F.isnotnull("before"), pair(F.col("before"), F.col("limits_before")))
+    target = pair(F.struct("last_purchase", "monetary"), F.col("limits"))
+    labelled = with_summary(totals, limits, ["month"])
+    return labelled.groupBy(origin.alias("origin"), target.alias("target"), "is_last").count()
 
 
 def project_label_mix(lines: DataFrame, months_ahead: int = 12) -> DataFrame:
     """Expected customers per pair of labels in the coming months, as a Markov chain.
 
-    Spark counts all month-to-month moves; what it returns is a four-by-four table and the four
-    counts of the last month, whose rows have no next pair.
+    Spark counts all month-to-month moves, which come to forty rows at most.
     """
-    pair = F.struct(*rfm.LABELS)
-    following = F.lead(pair).over(over_time("month", ["customer_id"]))
-    moves = monthly_labels(lines).select(pair.alias("pair"), following.alias("next"))
-
     counts, mix = np.zeros((4, 4)), np.zeros(4)
-    for origin, target, customers in moves.groupBy("pair", "next").count().collect():
-        if target is None:
-            mix[LABEL_PAIRS.index(origin)] = customers
-        else:
-            counts[LABEL_PAIRS.index(origin), LABEL_PAIRS.index(target)] = customers
+    for origin, target, is_last, customers in label_moves(lines).collect():
+        if origin:
+            counts[LABEL_PAIRS.index(origin), LABEL_PAIRS.index(target)] += customers
+        if is_last:
+            mix[LABEL_PAIRS.index(target)] += customers
     counts += np.diag(counts.sum(axis=1) == 0)
     shares = counts / counts.sum(axis=1, keepdims=True)
 

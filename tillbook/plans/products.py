@@ -16,6 +16,13 @@ grid AS (
     SELECT stock_code, {sql.calendar("min(month)", "max(latest)", "MONTH")} AS month
     FROM sold GROUP BY stock_code)"""
 
+_WITH_LIST_PRICES = f"""
+WITH commonest AS (
+    SELECT stock_code, {sql.MONTH} AS valid_from, unit_price AS list_price,
+        sum(count(*)) OVER (PARTITION BY stock_code, valid_from) AS lines
+    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY 1 = rank() OVER (PARTITION BY stock_code, valid_from ORDER BY -count(*), list_price))"""
+
 _WITH_PAIRS = f"""
 WITH RECURSIVE items AS (
     SELECT DISTINCT invoice_no, stock_code FROM ({sql.SOLD})
@@ -101,11 +108,7 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(sold_lines(spark, data_dir))
 
 
-PRODUCT_PRICE_HISTORY_SQL = f"""
-WITH commonest AS (
-    SELECT stock_code, {sql.MONTH} AS valid_from, unit_price AS list_price
-    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3
-    QUALIFY 1 = rank() OVER (PARTITION BY stock_code, valid_from ORDER BY -count(*), list_price)),
+PRODUCT_PRICE_HISTORY_SQL = f"""{_WITH_LIST_PRICES},
 changes AS (
     SELECT *, lag(list_price) OVER (PARTITION BY stock_code ORDER BY valid_from) AS previous
     FROM commonest QUALIFY previous IS NULL OR previous != list_price)
@@ -115,6 +118,19 @@ SELECT stock_code, valid_from,
 FROM changes"""
 
 
+def mispriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines charged far off the product's list price: typing errors and stray discounts."""
+    return as_report(prices.mispriced_lines(sold_lines(spark, data_dir)))
+
+
+MISPRICED_LINES_SQL = f"""{_WITH_LIST_PRICES}
+SELECT invoice_no, customer_id, stock_code, invoice_date, quantity, unit_price, list_price,
+    (sales - quantity * list_price::DECIMAL(38, 4))::DOUBLE AS excess
+FROM ({sql.DATED}) JOIN commonest USING (stock_code)
+WHERE valid_from = {sql.MONTH} AND lines >= 5
+    AND unit_price NOT BETWEEN 0.75 * list_price AND 1.25 * list_price"""
+
+
 def product_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One display name per product, from inconsistently typed codes and descriptions."""
     return products.name_catalog(tables.invoice_lines(spark, data_dir))
@@ -158,7 +174,7 @@ GROUP BY stock_code"""
 
 def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every returned line with the customer's most recent purchase of that product."""
-    return returns.match_returns(tables.invoice_lines(spark, data_dir))
+    return returns.match_returns(tables.invoice_lines(spark, data_dir)).drop("unit_price")
 
 
 RETURN_MATCHING_SQL = f"""

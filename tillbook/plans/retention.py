@@ -99,6 +99,20 @@ SELECT customer_id, count(*) AS purchase_days, median(day - previous)::DOUBLE AS
 FROM days GROUP BY customer_id HAVING count(*) > 1"""
 
 
+def reorder_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regular purchases that each customer is about to need again, for reminder mails."""
+    return retention.reorder_reminders(sold_lines(spark, data_dir))
+
+
+REORDER_REMINDERS_SQL = f"""
+WITH sold AS (SELECT *, {sql.DAY} AS day, max({sql.DAY}) OVER () AS today FROM ({sql.DATED}))
+SELECT customer_id, stock_code, count(DISTINCT day) AS purchases, max(day) AS last_bought,
+    ceil((max(day) - min(day)) / nullif(purchases - 1, 0))::INT AS usual_gap,
+    last_bought + usual_gap AS due_on
+FROM sold WHERE stock_code IS NOT NULL GROUP BY customer_id, stock_code, today
+HAVING purchases >= 3 AND due_on BETWEEN today - usual_gap AND today + 14"""
+
+
 def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each quarter's new customers take to buy again."""
     return retention.repeat_purchase_survival(sold_lines(spark, data_dir))

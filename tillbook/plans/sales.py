@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.dashboard import export_filter_cube
-from tillbook.operators import orders, sales
+from tillbook.operators import orders, prices, returns, sales
 from tillbook.plans import sql
 from tillbook.plans.common import as_report, destination, sold_lines
+from tillbook.sources import tables
 
 
 def total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +105,57 @@ SELECT day, amount::DOUBLE AS sales,
 FROM days WINDOW week AS (ORDER BY day ROWS 6 PRECEDING)"""
 
 
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change on the year before, explained by prices, volume, mix and range."""
+    return as_report(prices.price_volume_mix(sold_lines(spark, data_dir)))
+
+
+PRICE_VOLUME_MIX_SQL = f"""
+WITH sold AS (
+    SELECT stock_code, {sql.MONTH} AS month, sum(sales) AS amount, sum(quantity)::DOUBLE AS units,
+        amount::DOUBLE / units AS price
+    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY 1, 2),
+paired AS (
+    SELECT month, now.amount, now.units, now.price, old.amount AS old_amount,
+        old.units AS old_units, old.price AS old_price, now.units + old.units IS NOT NULL AS kept
+    FROM sold now
+    FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 YEAR)::DATE AS month) FROM sold) old
+        USING (stock_code, month))
+SELECT month, sum(amount)::DOUBLE AS sales,
+    coalesce(sum(units * (price - old_price)), 0) AS price_effect,
+    coalesce(sum(units - old_units) / sum(old_units) FILTER (kept)
+        * sum(old_amount) FILTER (kept), 0) AS volume_effect,
+    coalesce(sum((units - old_units) * old_price), 0) - volume_effect AS mix_effect,
+    coalesce(sum(amount) FILTER (NOT kept), 0)::DOUBLE AS new_sales,
+    sum(old_amount)::DOUBLE AS sales_year_ago,
+    coalesce(sum(old_amount) FILTER (NOT kept), 0)::DOUBLE AS dropped_sales
+FROM paired GROUP BY month HAVING sales > 0 AND sales_year_ago > 0"""
+
+
+def restated_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales net of refunds, each refund charged to the month of the sale it undoes."""
+    return as_report(returns.restated_sales(tables.invoice_lines(spark, data_dir)))
+
+
+RESTATED_MONTHLY_SALES_SQL = f"""
+WITH sold AS ({sql.DATED}),
+refunds AS (
+    SELECT r.invoice_date AS booked_at, coalesce(p.invoice_date, booked_at) AS caused_at, amount
+    FROM (
+        SELECT *, -({sql.SALES}) AS amount FROM invoice_lines WHERE quantity <= 0
+            AND unit_price > 0 AND customer_id IS NOT NULL AND invoice_date IS NOT NULL) r
+    ASOF LEFT JOIN sold p ON r.customer_id = p.customer_id AND r.stock_code = p.stock_code
+        AND r.invoice_date >= p.invoice_date),
+ledger AS (
+    SELECT invoice_date, sales, 0 AS booked, 0 AS caused FROM sold
+    UNION ALL SELECT booked_at, 0, amount, 0 FROM refunds
+    UNION ALL SELECT caused_at, 0, 0, amount FROM refunds)
+SELECT {sql.MONTH} AS month, sum(sales)::DOUBLE AS gross_sales,
+    sum(booked)::DOUBLE AS refunds_booked, sum(caused)::DOUBLE AS refunds_caused,
+    sum(sales - caused)::DOUBLE AS net_sales
+FROM ledger GROUP BY 1"""
+
+
 def order_value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the order values of each month."""
     return as_report(orders.value_distribution(sold_lines(spark, data_dir)))

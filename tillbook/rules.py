@@ -36,11 +36,13 @@ NAMED_SEGMENTS = {
 
 @dataclass(frozen=True)
 class Preset:
-    """Which raw lines count as sales, and how far their dates are moved."""
+    """Which raw lines count as sales, how far their dates are moved, and where labels begin."""
 
     name: str
     require_positive_price: bool
     shift_months: int = 0
+    churn_days: int = CHURN_DAYS
+    percentile: int = HIGH_VALUE_PERCENTILE
 
 
 # Lines with a customer and a positive quantity, whatever their price.

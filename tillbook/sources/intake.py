@@ -22,7 +22,8 @@ def deliver_files(archive: DataFrame, landing_dir: str) -> None:
     ``archive`` has one row per file: ``file_id``, ``file_name``, ``received_at`` and ``content``.
     """
     system, folder = files.resolve(archive.sparkSession, f"{landing_dir}/files")
-    uri = system.makeQualified(folder).toUri().toString()
+    # Arrow knows Hadoop's S3 connector under the plain name.
+    uri = system.makeQualified(folder).toUri().toString().replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
