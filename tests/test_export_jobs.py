@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.shops import line, raw_lines, sold_lines
+from tests.shops import HEADER, csv_bytes, line, raw_lines, sold_lines
 from tillbook import rules
 from tillbook.jobs import basic, dashboard, scored
 from tillbook.jobs.profile import run_profile
@@ -107,6 +107,26 @@ def test_columns_are_found_by_name_and_extra_ones_pass_through(spark, export, tm
     assert kept == (" a\r\nb\\", "kept", "007", "3.0000")
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_is_read_in_blocks_to_the_same_rows(spark, awkward_rows, tmp_path, ending):
+    records = [list(row.values()) for row in awkward_rows["csv_lines"]]
+    for name, part in (("large", [*records[5:], [], [-1, "short"]]), ("small", records[:5])):
+        (tmp_path / name).write_bytes(csv_bytes([["Line.No", *HEADER], *part], ending))
+    small_blocks = spark.newSession()
+    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    in_blocks = read_raw_csv(small_blocks, str(tmp_path), whole_file_bytes=2_000).collect()
+    assert len(in_blocks) == len(records) + 1
+    assert_same_rows(in_blocks, read_raw_csv(spark, str(tmp_path)).collect())
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
+def test_files_with_differing_headers_are_refused(spark, tmp_path, whole_file_bytes):
+    for name, header in (("a", HEADER), ("b", HEADER[::-1])):
+        (tmp_path / name).write_bytes(csv_bytes([header, ["1"] * 8]))
+    with pytest.raises(Exception, match="header"):
+        read_raw_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).collect()
+
+
 def test_a_missing_column_is_named(spark, export, tmp_path):
     with pytest.raises(SchemaError, match="CustomerID"):
         scored.run_scored(spark, export(EXPORT.replace("CustomerID", "Buyer")), str(tmp_path))

@@ -98,6 +98,19 @@ def test_daily_figures_appear_at_once_and_untimely_lines_are_set_aside(spark, tm
     assert set_aside == [(2, "late"), (3, "future_dated"), (5, "undated")]
 
 
+def test_a_flood_of_one_message_is_merged_before_it_reaches_the_state(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(as_arrow([message(1, 0, 7, 0, 5)] * 30_000, schema.LINE_FEED), inbox / "0")
+    job = PeriodKpis(spark, str(tmp_path))
+    queries = job.start(read_feed(spark, str(inbox)), availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+    operators = [state for query in queries for state in query.lastProgress.stateOperators]
+    assert 0 < sum(s.customMetrics.get("numDroppedDuplicateRows", 0) for s in operators) < 10
+    assert job.result().collect() == [(at(-0.5), 5, 1, 5.0)]
+
+
 def as_batch(spark, messages):
     return spark.createDataFrame(as_arrow(messages, schema.LINE_FEED), schema.LINE_FEED)
 

@@ -182,7 +182,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--no-multi-line",
             dest="multi_line",
             action="store_false",
-            help="the input has no quoted line breaks, so large files can be split among tasks",
+            help="the input has no quoted line breaks, which saves a shuffle of large files",
         )
     _add_rule_options(scoring, rules.SCORED)
     _add_rule_options(command(basic, "input", "output"), rules.BASIC)

@@ -1,6 +1,7 @@
 """The profile job: a first look at a raw CSV export, before deciding how to clean it."""
 
 import logging
+import math
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -27,7 +28,8 @@ class Profile:
 def run_profile(spark: SparkSession, input_path: str, *, multi_line: bool = True) -> Profile:
     """Report the shape, missing values, statistics, outliers, returns and top spenders."""
     typed = read_raw_csv(spark, input_path, multi_line).drop(UNREADABLE_FIELDS)
-    first_file = read_raw_csv(spark, unquote(min(typed.inputFiles())), multi_line)
+    # Read from its top rather than in blocks, a file of any size gives its first rows at once.
+    first_file = read_raw_csv(spark, unquote(min(typed.inputFiles())), multi_line, math.inf)
     first_rows = [row.asDict() for row in first_file.drop(UNREADABLE_FIELDS).head(PREVIEW_ROWS)]
     log.info("columns: %s", typed.columns)
     log.info("first rows:\n%s", "\n".join(map(str, first_rows)))

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of steps grows with the logarithm of a chain's length, and no task ever holds a component.
+number of steps grows with the logarithm of a chain's length, and no task needs a whole component.
 """
 
 from collections.abc import Iterator
@@ -14,6 +14,9 @@ from tillbook.functions.columns import rows_of
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
+# A task condenses edges until it holds this many nodes, and then starts afresh.
+CONDENSED_NODES = 500_000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """From a two-column table of edges to each ``node`` and the ``root`` of its component.
@@ -27,23 +30,30 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _condense_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of edges by the stars of its own components, which saves steps."""
+    """Replace each run of edges by the stars of its own components, which saves steps."""
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root_of(node: object, parents: dict) -> object:
+        parents = {}
+
+        def root_of(node: object) -> object:
             while (parent := parents.get(node, node)) != node:
                 parents[node] = parents.get(parent, parent)
                 node = parents[node]
             return node
 
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            return pa.record_batch([list(parents), list(map(root_of, parents))], schema=schema)
+
         for batch in batches:
-            parents = {}
             for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(root_of(end, parents) for end in ends)
+                low, high = sorted(map(root_of, ends))
                 if low != high:
                     parents[high] = low
-            roots = [root_of(node, parents) for node in parents]
-            yield pa.record_batch([list(parents), roots], schema=batch.schema)
+            if len(parents) >= CONDENSED_NODES:
+                yield stars(batch.schema)
+                parents.clear()
+        if parents:
+            yield stars(batch.schema)
 
     # A full order gives a retried task the same batches, and so stars that fit those already sent.
     return edges.sortWithinPartitions("node", "root").mapInArrow(condense, edges.schema)

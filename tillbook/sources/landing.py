@@ -3,9 +3,7 @@
 ``files/<shelf>/<file_id>.csv`` holds each file as it was received; a shelf is a run of consecutive
 receipt numbers. The Parquet table ``receipts`` gives its original name, time of arrival and size.
 A receipt is written after its file, and a file without one is not read.
-
-Spark's CSV reader applies one header to all files and cannot tell a short record from one that
-ends in empty fields, so the files are cut into records and fields by SQL expressions instead.
+Every file has a header of its own; see :mod:`tillbook.sources.records` for how they are cut up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import no_rows
 from tillbook.operators.joins import with_summary
-from tillbook.operators.ranking import running_totals
 from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, RECEIPTS, REQUIRED_COLUMNS
-from tillbook.sources.raw_csv import ENCODING, UNREADABLE_FIELDS, type_fields
+from tillbook.sources.raw_csv import UNREADABLE_FIELDS, type_fields
+from tillbook.sources.records import records_in_blocks, split_fields, split_records, unquote
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_if_present
 
@@ -30,11 +28,6 @@ ACCEPTED, MISSING_COLUMNS, EMPTY = "accepted", "missing_columns", "empty"
 # What can become of a record in an accepted file.
 GOOD, WRONG_WIDTH, UNREADABLE = "good", "wrong_width", "unreadable"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-# A quote opens a quoted field only at the start of a field, so a stray one harms one record.
-_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
-_FIELD_AND_COMMA = rf"({_QUOTED}(?=,)|[^,]*+),"
-
 
 def shelf_of(file_id: str = "file_id") -> Column:
     """The number of the shelf that a file belongs on."""
@@ -96,17 +89,6 @@ def _file_id() -> Column:
     return F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
 
 
-def _split_fields(record: str) -> Column:
-    """The fields of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(F.col(record).contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF({field} LIKE '"%"', {inner}, {field})"""
-
-
 def _with_layout(files: DataFrame) -> DataFrame:
     """Replace ``header`` by its ``width``, the place of each line column and the ``verdict``."""
     places = {
@@ -115,8 +97,8 @@ def _with_layout(files: DataFrame) -> DataFrame:
     }
     usable = F.least(*[f"{column}_at" for column in REQUIRED_COLUMNS]) >= 0
     return (
-        files.withColumn("names", _split_fields("header"))
-        .withColumn("names", F.expr(f"transform(names, name -> {_unquote('name')})"))
+        files.withColumn("names", split_fields("header"))
+        .withColumn("names", F.expr(f"transform(names, name -> {unquote('name')})"))
         .withColumns({**places, "width": F.size("names")})
         .withColumn("verdict", F.when(usable, ACCEPTED).otherwise(MISSING_COLUMNS))
         .drop("header", "names")
@@ -125,8 +107,7 @@ def _with_layout(files: DataFrame) -> DataFrame:
 
 def _cut_whole_files(files: DataFrame) -> DataFrame:
     """Each ``record`` of small files with its file's layout, without a shuffle."""
-    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
-    cut = files.select("file_id", records.alias("records"))
+    cut = files.select("file_id", split_records("content").alias("records"))
     return (
         _with_layout(cut.withColumn("header", F.get("records", 0)))
         .select("*", F.posexplode_outer("records").alias("place", "record"))
@@ -136,40 +117,15 @@ def _cut_whole_files(files: DataFrame) -> DataFrame:
 
 
 def _cut_in_blocks(text: DataFrame) -> DataFrame:
-    """Each ``record`` of large files with its file's layout, from their lines of text.
-
-    A record with quoted line breaks begins and ends with a line that has an odd number of quotes.
-    A running count of such lines therefore tells which lines belong together, across blocks.
-    """
-    lines = text.select(
-        _file_id().alias("file_id"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-    ).withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
-    counted = running_totals(lines, ["place"], {"odd_lines": "odd"}, ["file_id"])
-    is_piece = F.expr("odd = 1 OR odd_lines % 2 = 1")
-    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))
-    joined = (
-        counted.where(is_piece)
-        .groupBy("file_id", F.expr("(odd_lines + 1) DIV 2"))
-        .agg(F.min("place").alias("place"), F.array_join(pieces["line"], "\n").alias("line"))
-    )
-    records = materialize(
-        counted.where(~is_piece)
-        .unionByName(joined, allowMissingColumns=True)
-        .select("file_id", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where("record != ''")
-    )
-    headers = records.groupBy("file_id").agg(
-        F.min("place").alias("top"), F.min_by("record", "place").alias("header")
-    )
-    laid_out = with_summary(records, _with_layout(headers), ["file_id"])
-    return laid_out.withColumn("is_header", F.expr("place = top")).drop("place", "top")
+    """Each ``record`` of large files with its file's layout, from their lines of text."""
+    records = materialize(records_in_blocks(text, _file_id()))
+    headers = records.where("is_header").selectExpr("file_id", "record AS header")
+    return with_summary(records, _with_layout(headers), ["file_id"])
 
 
 def _type_and_check(records: DataFrame) -> DataFrame:
-    fields = records.withColumn("fields", _split_fields("record")).withColumns(
-        {name: F.expr(_unquote(f"get(fields, {name}_at)")) for name in LINE_COLUMNS}
+    fields = records.withColumn("fields", split_fields("record")).withColumns(
+        {name: F.expr(unquote(f"get(fields, {name}_at)")) for name in LINE_COLUMNS}
     )
     outcome = F.expr(
         f"""CASE WHEN is_header THEN verdict

@@ -1,48 +1,84 @@
 """The shop system's CSV export: ISO-8859-1 with a header, typed by column name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.spelling import VALUE_PARSERS, is_present, parse_field
 from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, REQUIRED_COLUMNS, quoted, require_columns
+from tillbook.sources.records import ENCODING, records_in_blocks, split_fields, unquote
+from tillbook.sources.scratch import stored_bytes
 
-ENCODING = "ISO-8859-1"
+# A file up to this size is read whole by one task. A larger one is read in blocks by many.
+WHOLE_FILE_BYTES = 256 * 2**20
 # An added column that lists a record's unreadable fields, separated by commas; null if none is.
 UNREADABLE_FIELDS = "_unreadable_fields"
 
+_DIALECT = dict(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
+_FILE_SIZE = "_metadata.file_size"
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool = True,
+    whole_file_bytes: float = WHOLE_FILE_BYTES,
+) -> DataFrame:
     """Read a file, or a folder of files with one header, as typed but uncleaned lines.
 
     Columns keep their order and unknown ones pass through as text; ``UNREADABLE_FIELDS`` is added.
-    Quoted line breaks need ``multi_line``, under which Spark reads each file in one task; turn it
-    off for a huge single file that has none.
+    Quoted line breaks need ``multi_line``, under which large files cost a shuffle to piece such
+    records together. Turn it off for an export that has none.
     """
-    text = _read_fields(spark, path, multi_line)
+    if multi_line:
+        text = _read_whole_files(spark, path, whole_file_bytes)
+        lines = spark.read.text(path, lineSep="\n")
+        if stored_bytes(lines) > whole_file_bytes:
+            large = lines.where(F.col(_FILE_SIZE) > whole_file_bytes)
+            text = text.union(_read_in_blocks(large, text.columns))
+    else:
+        text = spark.read.csv(path, **_DIALECT)
     require_columns(text, tuple(CSV_HEADERS[column] for column in REQUIRED_COLUMNS))
     columns = {CSV_HEADERS[column]: column for column in LINE_COLUMNS}
     return type_fields(text.toDF(*[columns.get(header, header) for header in text.columns]))
 
 
-def _read_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """Every field as text, under its header.
+def _read_in_blocks(lines: DataFrame, headers: list[str]) -> DataFrame:
+    """Every field of large files as text. Like Spark's reader, this fails on a differing header."""
+    records = records_in_blocks(lines, F.col("_metadata.file_path"))
+    names = F.expr(f"transform(fields, name -> {unquote('name')})")
+    complaint = F.concat(F.lit("the header differs from the other files' in "), "file_id")
+    is_data = (
+        F.when(~F.col("is_header"), True)
+        .when(names == F.lit(headers), False)
+        .otherwise(F.raise_error(complaint))
+    )
+    fields = [F.expr(unquote(f"get(fields, {place})")) for place in range(len(headers))]
+    data = records.withColumn("fields", split_fields("record")).where(is_data)
+    return data.select(*[F.nullif(field, F.lit("")) for field in fields]).toDF(*headers)
+
+
+def _read_whole_files(spark: SparkSession, path: str, max_bytes: float) -> DataFrame:
+    """Every field of the files up to a size as text, under its header.
 
     Once Spark has detected CRLF record ends, it turns quoted CRLFs into LFs. Such files are
     therefore cut at the LF, and the CR is taken off the last field.
     """
-    dialect = dict(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
-    if not multi_line:
-        return spark.read.csv(path, **dialect)
-    text = spark.read.csv(path, multiLine=True, lineSep="\n", **dialect)
+    is_small = F.col(_FILE_SIZE) <= max_bytes
+    text = spark.read.csv(path, multiLine=True, lineSep="\n", **_DIALECT).where(is_small)
     first, last = text.columns[0], text.columns[-1]
     if not last.endswith("\r"):
-        return spark.read.csv(path, text.schema, multiLine=True, **dialect)
+        return spark.read.csv(path, text.schema, multiLine=True, **_DIALECT).where(is_small)
     is_blank = F.col(quoted(first)).eqNullSafe("\r") & F.isnull(quoted(last))
-    return (
-        text.where(~is_blank)
-        .withColumn(last, F.nullif(F.regexp_replace(quoted(last), r"\r\z", ""), F.lit("")))
-        .withColumnRenamed(last, last.removesuffix("\r"))
-    )
+    fields = [F.col(quoted(name)) for name in text.columns]
+    trimmed = [_without_record_end(*fields[place:]) for place in range(len(fields))]
+    return text.where(~is_blank).select(*trimmed).toDF(*text.columns[:-1], last.removesuffix("\r"))
+
+
+def _without_record_end(field: Column, *later_fields: Column) -> Column:
+    """A field without its final CR, if it ends the record. In a short record any field can."""
+    ends_record = field.endswith("\r") & F.coalesce(*later_fields, F.lit(None)).isNull()
+    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+    return F.when(ends_record, shortened).otherwise(field)
 
 
 def type_fields(records: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from tillbook.functions.measures import ratio
 from tillbook.operators.joins import constants
 from tillbook.schema import with_csv_headers
 from tillbook.sources import files
-from tillbook.sources.raw_csv import ENCODING
+from tillbook.sources.records import ENCODING
 from tillbook.sources.scratch import new_folder
 
-# Files with quoted line breaks are read whole, so an export is cut into enough of them.
+# Files are quickest to read whole, so an export is cut into enough of them.
 MIN_FILE_RECORDS, MAX_FILE_RECORDS = 10_000, 1_000_000
 
 

@@ -10,6 +10,7 @@ from tillbook.functions.dates import add_days, add_hours, day_of
 from tillbook.operators.cleaning import clean_lines, having, is_clean, is_paid
 from tillbook.operators.joins import constants
 from tillbook.operators.retention import active_spells, purchase_days
+from tillbook.operators.returns import PAIR
 from tillbook.streaming import feed
 from tillbook.streaming.job import StreamingJob
 from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable, UpsertTable
@@ -154,7 +155,7 @@ class QuickCancellations(StreamingJob):
         self.salts = salts
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = having(stream, "customer_id", "stock_code").where(feed.is_on_time())
+        lines = having(stream, *PAIR).where(feed.is_on_time())
 
         def side(name: str, condition: Column, *columns: str) -> DataFrame:
             own = {
@@ -163,12 +164,8 @@ class QuickCancellations(StreamingJob):
                 f"{name}_quantity": "quantity",
                 "day": day_of("invoice_date"),
             }
-            return (
-                lines.where(condition)
-                .select("customer_id", "stock_code", *columns, *named(**own))
-                .withWatermark(f"{name}_time", f"{SETTLED_AFTER_HOURS} hours")
-                .dropDuplicates([f"{name}_id", f"{name}_time"])
-            )
+            rows = lines.where(condition).select(*PAIR, *columns, *named(**own))
+            return feed.each_once(rows, f"{name}_time", SETTLED_AFTER_HOURS, f"{name}_id")
 
         sales = side("sale", is_paid(), "unit_price").withColumn(
             "salt", F.pmod(F.hash("sale_id"), F.lit(self.salts))
@@ -178,7 +175,7 @@ class QuickCancellations(StreamingJob):
             .withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
         )
-        keys = ("customer_id", "stock_code", "day", "salt")
+        keys = (*PAIR, "day", "salt")
         matches = F.expr(
             " AND ".join(f"sale.{key} = cancel.{key}" for key in keys)
             + " AND cancel_time >= sale_time AND cancel_time <= sale_time + INTERVAL 24 HOURS"

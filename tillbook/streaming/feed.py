@@ -3,6 +3,9 @@
 A message may be delivered any number of times, and all of its deliveries are equal in every column.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +52,19 @@ def event_time(period_hours: int | None = None) -> Column:
     if period_hours:
         seconds -= F.pmod(seconds, F.lit(3600 * period_hours))
     return F.timestamp_seconds(seconds)
+
+
+def each_once(rows: DataFrame, time: str, remembered_hours: int, *keys: str) -> DataFrame:
+    """Drop the repeats from a stream whose rows are equal if their ``time`` and ``keys`` are.
+
+    Streaming de-duplication shuffles every row as it comes, so a message that is sent over and
+    over would flood one task. Copies are therefore first merged within each Arrow batch.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    thinned = rows.mapInArrow(merge_copies, rows.schema)
+    return thinned.withWatermark(time, f"{remembered_hours} hours").dropDuplicates([time, *keys])

@@ -20,12 +20,9 @@ from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable, UpsertTable
 
 
 def _on_time_sales(messages: DataFrame, period_hours: int, lateness_hours: int) -> DataFrame:
-    """Clean, on-time lines with the start of their ``period`` as watermarked event time."""
-    return (
-        clean_lines(messages.where(feed.is_on_time(lateness_hours)))
-        .withColumn("period", feed.event_time(period_hours))
-        .withWatermark("period", f"{lateness_hours + period_hours} hours")
-    )
+    """Clean, on-time lines with the start of their ``period`` as event time."""
+    lines = clean_lines(messages.where(feed.is_on_time(lateness_hours)))
+    return lines.withColumn("period", feed.event_time(period_hours))
 
 
 class PeriodKpis(StreamingJob):
@@ -52,8 +49,11 @@ class PeriodKpis(StreamingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = _on_time_sales(stream, self.period_hours, self.lateness_hours)
         # Streams cannot count distinct values, so an order enters as one row of its own.
-        sales = lines.select("period", "message_id", "sales").distinct()
-        orders = having(lines, "invoice_no").select("period", "invoice_no").distinct()
+        sales = lines.select("period", "message_id", "sales")
+        orders = having(lines, "invoice_no").select("period", "invoice_no")
+        open_hours = self.period_hours + self.lateness_hours
+        sales = feed.each_once(sales, "period", open_hours, "message_id")
+        orders = feed.each_once(orders, "period", open_hours, "invoice_no")
         figures = (
             sales.unionByName(orders, allowMissingColumns=True)
             .groupBy("period")
@@ -87,9 +87,9 @@ class RollingTopProducts(StreamingJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = _on_time_sales(having(stream, "stock_code"), 24, rules.ALLOWED_LATENESS_HOURS)
         last_day = F.date_sub(day_of(as_utc_clock("window.end")), 1)
+        sales = lines.select("period", "message_id", "stock_code", "sales")
         totals = (
-            lines.select("period", "message_id", "stock_code", "sales")
-            .distinct()
+            feed.each_once(sales, "period", 24 + rules.ALLOWED_LATENESS_HOURS, "message_id")
             .groupBy(F.window("period", f"{self.days} days", "1 day"), "stock_code")
             .agg(F.sum("sales").alias("sales"))
             .select(last_day.alias("last_day"), "stock_code", "sales")
