@@ -52,6 +52,7 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark
             ("4", "007", '7" TALL'),
             ("6", None, None),
         ]
+    assert spark.read.parquet(str(tmp_path / ingest.LINE_TABLE)).count() == 3
     quarantine = spark.read.parquet(str(tmp_path / ingest.QUARANTINE_TABLE))
     assert sorted(quarantine.select("file_id", "reason").collect()) == [
         (1, "unreadable"),

@@ -4,12 +4,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import rules
+from tillbook.functions.measures import total
 from tillbook.operators import rfm
 from tillbook.operators.cleaning import clean_lines
 from tillbook.sources.exports import write_export
 from tillbook.sources.frame_dump import read_frame_dump
+from tillbook.sources.scratch import materialize
 
 CUSTOMER_EXPORT, LINE_EXPORT = "basic_customers", "basic_lines"
 
@@ -41,10 +44,11 @@ def run_basic(
     """
     raw = read_frame_dump(spark, input_path)
     lines = clean_lines(raw, preset)
-    counts = raw.count(), lines.count()
+    totals = materialize(rfm.customer_totals(lines, extras=[F.count("*").alias("lines")]))
+    counts = raw.count(), totals.agg(total("lines")).first()[0]
     log.info("read %d lines and kept %d", *counts)
 
-    customers = rfm.basic_customers(lines, preset.churn_days, preset.percentile)
+    customers = rfm.with_basic_labels(totals, preset)
     write_export(customers, output_dir, CUSTOMER_EXPORT)
     labelled = rfm.label_lines(lines, customers, rfm.BASIC_LABELS)
     if export_lines:

@@ -198,14 +198,15 @@ def with_segment(customers: DataFrame, percentile: int = rules.HIGH_VALUE_PERCEN
     return without_cuts(cut.withColumn("segment", labels.segment(reaches("monetary", percentile))))
 
 
-def basic_customers(
-    lines: DataFrame,
-    churn_days: int = rules.CHURN_DAYS,
-    percentile: int = rules.HIGH_VALUE_PERCENTILE,
-) -> DataFrame:
-    """The basic customer table: measures, lifetime and order value, churn flag and segment."""
-    customers = with_lifetime_value(customer_rfm(lines).select("customer_id", *MEASURES))
-    return with_segment(with_churn_flag(customers, churn_days), percentile)
+def with_basic_labels(totals: DataFrame, preset: rules.Preset = rules.BASIC) -> DataFrame:
+    """From stored totals to the measures, lifetime and order value, churn flag and segment."""
+    customers = with_lifetime_value(with_recency(totals).select("customer_id", *MEASURES))
+    return with_segment(with_churn_flag(customers, preset.churn_days), preset.percentile)
+
+
+def basic_customers(lines: DataFrame, preset: rules.Preset = rules.BASIC) -> DataFrame:
+    """The basic customer table; see :func:`with_basic_labels`."""
+    return with_basic_labels(materialize(customer_totals(lines)), preset)
 
 
 def with_frequency_rank(customers: DataFrame) -> DataFrame:

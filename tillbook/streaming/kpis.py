@@ -48,14 +48,12 @@ class PeriodKpis(StreamingJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         lines = _on_time_sales(stream, self.period_hours, self.lateness_hours)
-        # Streams cannot count distinct values, so an order enters as one row of its own.
-        sales = lines.select("period", "message_id", "sales")
-        orders = having(lines, "invoice_no").select("period", "invoice_no")
+        # Streams cannot count distinct values, so each line enters as a sale and as an order.
+        both = "stack(2, message_id, sales, NULL, NULL, NULL, invoice_no)"
+        facts = lines.selectExpr("period", f"{both} AS (message_id, sales, invoice_no)")
         open_hours = self.period_hours + self.lateness_hours
-        sales = feed.each_once(sales, "period", open_hours, "message_id")
-        orders = feed.each_once(orders, "period", open_hours, "invoice_no")
         figures = (
-            sales.unionByName(orders, allowMissingColumns=True)
+            feed.each_once(facts, "period", open_hours, "message_id", "invoice_no")
             .groupBy("period")
             .agg(F.sum("sales").alias("sales"), F.count("invoice_no").alias("orders"))
             .withColumn("period_start", as_utc_clock("period"))
