@@ -107,7 +107,8 @@ def test_a_flood_of_one_message_is_merged_before_it_reaches_the_state(spark, tmp
     for query in queries:
         query.awaitTermination()
     operators = [state for query in queries for state in query.lastProgress.stateOperators]
-    assert 0 < sum(s.customMetrics.get("numDroppedDuplicateRows", 0) for s in operators) < 10
+    (deduplication,) = [state for state in operators if state.operatorName == "dedupe"]
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] == 0
     assert job.result().collect() == [(at(-0.5), 5, 1, 5.0)]
 
 

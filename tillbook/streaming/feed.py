@@ -4,6 +4,7 @@ A message may be delivered any number of times, and all of its deliveries are eq
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from tillbook.functions.dates import add_hours, epoch_seconds
 from tillbook.schema import LINE_FEED
 from tillbook.session import stream_session
 
+# A task holds this many Arrow batches at a time while it merges copies.
+MERGED_BATCHES = 16
+
 
 def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The messages in the Parquet files that arrive anywhere beneath ``inbox``, oldest first."""
@@ -58,12 +62,12 @@ def each_once(rows: DataFrame, time: str, remembered_hours: int, *keys: str) ->
     """Drop the repeats from a stream whose rows are equal if their ``time`` and ``keys`` are.
 
     Streaming de-duplication shuffles every row as it comes, so a message that is sent over and
-    over would flood one task. Copies are therefore first merged within each Arrow batch.
+    over would flood one task. Copies that lie close together are therefore merged first.
     """
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        for nearby in map(pa.Table.from_batches, batched(batches, MERGED_BATCHES)):
+            alike = nearby.group_by(nearby.column_names, use_threads=False)
             yield from alike.aggregate([]).to_batches()
 
     thinned = rows.mapInArrow(merge_copies, rows.schema)
