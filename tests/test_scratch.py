@@ -26,6 +26,19 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert outside.count() == 5
 
 
+def test_a_loop_keeps_the_tables_of_two_passes_at_most(spark):
+    folders = []
+    with scratch.loop_scope(spark) as next_pass:
+        rows = scratch.materialize(spark.range(5))
+        for _ in range(4):
+            folders.append(folder_of(rows))
+            next_pass()
+            rows = scratch.materialize(rows.selectExpr("id + 1 AS id"))
+            assert [folder for folder in folders if folder.exists()] == folders[-1:]
+    assert not any(folder.exists() for folder in folders)
+    assert sorted(row.id for row in rows.collect()) == [4, 5, 6, 7, 8]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     # A made-up stand-in for a session on a cluster.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -4,18 +4,12 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of steps grows with the logarithm of a chain's length, and no task needs a whole component.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import rows_of
 from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import materialize
-
-# A task condenses edges until it holds this many nodes, and then starts afresh.
-CONDENSED_NODES = 500_000
+from tillbook.sources.scratch import loop_scope, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,42 +17,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     The root is the component's smallest node, and has no row of its own.
     """
-    links = materialize(_condense_within_tasks(edges.toDF("node", "root")).distinct())
-    while not _is_stars(links):
-        links = _small_star(_large_star(links))
+    downward = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    with loop_scope(edges.sparkSession) as next_pass:
+        links = materialize(downward.where("node > root").distinct())
+        while not _is_stars(links):
+            next_pass()
+            links = _small_star(_large_star(links))
     return links
 
 
-def _condense_within_tasks(edges: DataFrame) -> DataFrame:
-    """Replace each run of edges by the stars of its own components, which saves steps."""
-
-    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root_of(node: object) -> object:
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        def stars(schema: pa.Schema) -> pa.RecordBatch:
-            return pa.record_batch([list(parents), list(map(root_of, parents))], schema=schema)
-
-        for batch in batches:
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root_of, ends))
-                if low != high:
-                    parents[high] = low
-            if len(parents) >= CONDENSED_NODES:
-                yield stars(batch.schema)
-                parents.clear()
-        if parents:
-            yield stars(batch.schema)
-
-    # A full order gives a retried task the same batches, and so stars that fit those already sent.
-    return edges.sortWithinPartitions("node", "root").mapInArrow(condense, edges.schema)
-
-
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
 

@@ -7,7 +7,7 @@ Each process works in a folder of its own making, which goes away when the appli
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -67,6 +67,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
+@contextmanager
+def loop_scope(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Keep a loop from piling up tables. Call the yielded function at the start of every pass.
+
+    A pass may read the tables of the pass before it; older ones are discarded. The tables of the
+    last pass outlive the block.
+    """
+    home = new_folder(spark, "loop")
+    token = _scope_folder.set(f"{home}/0")
+    current = 0
+
+    def discard_previous() -> None:
+        system, location = files.resolve(spark, f"{home}/{current - 1}")
+        system.delete(location, True)
+
+    def next_pass() -> None:
+        nonlocal current
+        discard_previous()
+        current += 1
+        _scope_folder.set(f"{home}/{current}")
+
+    try:
+        yield next_pass
+    finally:
+        _scope_folder.reset(token)
+        discard_previous()
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size of a stored table, or of a projection of one, as Spark derives it from the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
