@@ -49,7 +49,10 @@ def test_fingerprints_are_spelled_as_unsigned_hex(spark, folder, texts):
 
 @pytest.mark.parametrize(
     "query, label, folds, fold, least_f1",
-    [(queries.quality_scores, "quality", 5, 0, 0.99), (queries.toxicity_scores, "toxic", 4, 2, 0.9)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.99),
+        (queries.toxicity_scores, "toxic", 4, 2, 0.95),
+    ],
 )
 def test_classifiers_predict_labels_they_never_saw(
     spark, data_root, tmp_path, query, label, folds, fold, least_f1

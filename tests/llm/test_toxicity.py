@@ -58,6 +58,14 @@ def test_each_passage_of_a_long_text_is_found(spark, model):
     assert row.score > 0.9
 
 
+def test_copies_of_a_toxic_text_do_not_taint_its_rare_words(spark, corpus):
+    rare = [f"rare{number}" for number in range(400)]
+    copies = [(1_000 + n, f"{' '.join(rare)} snarg zorch", 1) for n in range(12)]
+    examples = corpus.union(spark.createDataFrame(copies, corpus.schema))
+    listed = toxicity.fit_toxicity_model(examples, examples).lexicon.tokens.to_pylist()
+    assert {token.decode() for token in listed} & {*rare, *INSULTS} == set(INSULTS)
+
+
 def test_odd_rows_are_scored_as_clean(spark, model):
     rows = corpora.awkward_rows()
     scored = model.score(corpora.with_clashes(corpora.documents(spark, rows))).collect()
@@ -69,7 +77,8 @@ def test_odd_rows_are_scored_as_clean(spark, model):
 def test_odd_rows_and_labels_can_be_learned_from(spark):
     docs = corpora.with_clashes(corpora.documents(spark, corpora.awkward_rows()))
     marks = [(0, 0), (1, 1), (3, None), (None, 1), (9, 7), (50, 0), (51, 1), (51, 0)]
-    model = toxicity.fit_toxicity_model(docs, spark.createDataFrame(marks, "doc_id long, label int"))
+    labels = spark.createDataFrame(marks, "doc_id long, label int")
+    model = toxicity.fit_toxicity_model(docs, labels)
     assert all(0 <= row.score <= 1 for row in model.score(docs).collect())
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
-from tillbook.llm.arrays import CHUNK_BYTES, on_text_chunks, raw_bytes, slices, split_tokens
+from tillbook.llm.arrays import on_text_chunks, raw_bytes, slices, split_tokens
 from tillbook.llm.documents import (
     labelled_texts,
     spare_name,
@@ -31,10 +31,12 @@ from tillbook.llm.documents import (
     whole_text,
     with_fields,
 )
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
 
 SCAN = "n_tokens long, segments array<struct<start: int, tokens: int, log_odds: double>>"
 _SEGMENT = pa.struct([("start", pa.int32()), ("tokens", pa.int32()), ("log_odds", pa.float64())])
+CHUNK_BYTES = 4 << 20
+BLAME_PER_TEXT = 10
 # Ordinary tokens always cost something, or a segment could never end.
 LEAST_PENALTY = 1e-3
 # True log-odds have a tail that decays at the rate 1. That counts as so many observed segments.
@@ -93,7 +95,7 @@ class Lexicon:
 
 
 def _scanned(lexicon: Lexicon) -> Column:
-    return on_text_chunks(whole_text(), lambda chunks: map(lexicon.scan, chunks), SCAN, 4 << 20)
+    return on_text_chunks(whole_text(), lambda chunks: map(lexicon.scan, chunks), SCAN, CHUNK_BYTES)
 
 
 @dataclass(frozen=True)
@@ -152,34 +154,55 @@ class ToxicityModel:
         return scanned.withColumns(added).drop(name)
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Per chunk of examples: the chunk, its tokens, and which example has which token."""
+    for batch in batches:
+        for chunk in slices(batch, raw_bytes(batch["text"])[1][:-1], CHUNK_BYTES):
+            words = split_tokens(chunk["text"])
+            coded = words.strings.dictionary_encode()
+            kinds = max(len(coded.dictionary), 1)
+            pairs = pc.unique(pa.array(words.owners * kinds + coded.indices.to_numpy()))
+            yield chunk, coded.dictionary.cast(pa.binary()), *np.divmod(pairs.to_numpy(), kinds)
+
+
 def _token_counts(examples: DataFrame) -> DataFrame:
     """In how many ``toxic`` and how many ``clean`` examples each ``token`` occurs."""
 
-    def count_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words = split_tokens(chunk["text"])
-        coded = words.strings.dictionary_encode()
-        kinds = len(coded.dictionary)
-        pairs = pc.unique(pa.array(words.owners * kinds + coded.indices.to_numpy())).to_numpy()
-        owners, tokens = np.divmod(pairs, max(kinds, 1))
-        is_toxic = chunk["label"].to_numpy()[owners] == 1
-        toxic, clean = (np.bincount(tokens[s], minlength=kinds) for s in (is_toxic, ~is_toxic))
-        distinct = coded.dictionary.cast(pa.binary())
-        return pa.record_batch({"token": distinct, "toxic": toxic, "clean": clean})
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            starts = raw_bytes(batch["text"])[1][:-1]
-            yield from map(count_chunk, slices(batch, starts, 4 * CHUNK_BYTES))
+        for chunk, distinct, owners, tokens in _occurrences(batches):
+            labels = chunk["label"].to_numpy()[owners]
+            clean, toxic = (np.bincount(tokens[labels == n], None, len(distinct)) for n in (0, 1))
+            yield pa.record_batch({"token": distinct, "toxic": toxic, "clean": clean})
 
-    texts = examples.select("text", "label")
-    counted = texts.mapInArrow(count, "token binary, toxic long, clean long")
+    counted = examples.mapInArrow(count, "token binary, toxic long, clean long")
     return counted.groupBy("token").agg(*named(toxic=F.sum("toxic"), clean=F.sum("clean")))
 
 
+def _blame(toxic_examples: DataFrame, suspects: pa.ChunkedArray) -> DataFrame:
+    """Count each suspect ``token`` again, with ``BLAME_PER_TEXT`` at most to share out per example.
+
+    Copies of one toxic text make all its rare words lean to toxic. Having to share its blame with
+    hundreds of others clears them, while the few insults of an ordinary example keep theirs.
+    """
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, distinct, owners, tokens in _occurrences(batches):
+            suspected = pc.is_in(distinct, suspects).to_numpy(False)[tokens]
+            owners, tokens = owners[suspected], tokens[suspected]
+            # Whole millionths add up to the same in any order.
+            shares = np.minimum(10**6, 10**6 * BLAME_PER_TEXT // np.bincount(owners)[owners])
+            sums = np.bincount(tokens, shares, len(distinct)).astype(np.int64)
+            yield pa.record_batch({"token": distinct, "blame": sums}).filter(sums > 0)
+
+    shared = toxic_examples.mapInArrow(share_out, "token binary, blame long")
+    return shared.groupBy("token").agg((F.sum("blame") / 1e6).alias("blame"))
+
+
 def _fit_lexicons(
-    counts: DataFrame, prior: float, min_z: float, max_tokens: int
+    examples: DataFrame, prior: float, min_z: float, max_tokens: int
 ) -> dict[int | None, Lexicon]:
     """The lexicon under ``None``, and under each label what it is without one such example."""
+    counts = materialize(_token_counts(examples))
     totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     all_toxic, all_clean = ((total or 0) + 1 for total in totals)
     share = all_toxic / (all_toxic + all_clean)
@@ -194,14 +217,17 @@ def _fit_lexicons(
         lean = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
         return F.when((lean > 0) & (deviance(toxic, clean) >= min_z**2), lean)
 
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean, blame = F.col("toxic"), F.col("clean"), F.col("blame")
+    other_clean = F.greatest(clean - 1, F.lit(0))
+    leaning = counts.where(log_odds(toxic, other_clean).isNotNull())
+    suspects = materialize(leaning.orderBy(-deviance(toxic, clean), "token").limit(max_tokens))
+    blamed = _blame(examples.where("label = 1"), suspects.select("token").toArrow()["token"])
     variants = {
-        "all": log_odds(toxic, clean),
-        "less_toxic": log_odds(F.greatest(toxic - 1, F.lit(0)), clean),
-        "less_clean": log_odds(toxic, F.greatest(clean - 1, F.lit(0))),
+        "all": log_odds(blame, clean),
+        "less_toxic": log_odds(blame * (1 - 1 / toxic), clean),
+        "less_clean": log_odds(blame, other_clean),
     }
-    leaning = counts.withColumns(variants).where("less_clean IS NOT NULL")
-    table = leaning.orderBy(deviance(toxic, clean).desc(), "token").limit(max_tokens).toArrow()
+    table = suspects.join(blamed, "token").withColumns(variants).toArrow()
 
     listed = table.filter(table["all"].is_valid())
     pooled_toxic = 1 - listed["toxic"].to_numpy().sum() / all_toxic
@@ -250,8 +276,8 @@ def _fit_curve(evidence: DataFrame) -> tuple[float, float]:
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    prior: float = 10.0,
-    min_z: float = 4.0,
+    prior: float = 2.0,
+    min_z: float = 3.0,
     significance: float = 0.05,
     max_tokens: int = 200_000,
 ) -> ToxicityModel:
@@ -265,15 +291,14 @@ def fit_toxicity_model(
     Null ids and labels are ignored, null texts are empty, and repeated documents count as often as
     they occur. Without any example, the model scores everything 0.5.
     """
-    examples = materialize(labelled_texts(docs, usable_labels(labels)).select("text", "label"))
-    lexicons = _fit_lexicons(materialize(_token_counts(examples)), prior, min_z, max_tokens)
-    clean, toxic = (
-        examples.where(F.col("label") == label).select(
-            "label", _scanned(lexicons[label]).alias("scan")
+    with scratch_scope(docs.sparkSession):
+        examples = materialize(labelled_texts(docs, usable_labels(labels)).select("text", "label"))
+        lexicons = _fit_lexicons(examples, prior, min_z, max_tokens)
+        clean, toxic = (
+            examples.where(F.col("label") == label).withColumn("scan", _scanned(lexicons[label]))
+            for label in (0, 1)
         )
-        for label in (0, 1)
-    )
-    scans = materialize(clean.unionByName(toxic))
-    tail = _fit_tail(scans.where("label = 0"), significance)
-    evidence = scans.select("label", tail.evidence(F.col("scan")).alias("evidence"))
-    return ToxicityModel(lexicons[None], tail, *_fit_curve(evidence))
+        scans = materialize(clean.union(toxic).drop("text"))
+        tail = _fit_tail(scans.where("label = 0"), significance)
+        evidence = scans.select("label", tail.evidence(F.col("scan")).alias("evidence"))
+        return ToxicityModel(lexicons[None], tail, *_fit_curve(evidence))
