@@ -54,8 +54,8 @@ def test_shared_words_are_no_match(index):
 
 def test_odd_rows_and_notices_at_the_end_of_long_texts(spark):
     rows = corpora.awkward_rows()
-    notices = "\n“Released under the MIT License.” Licensed under CC BY-NC-SA 4.0. ALL RIGHTS RESERVED"
-    rows.append((99, dict(rows)[50] + notices))
+    notices = "\n“Released under the MIT License.” Licensed under CC BY-NC-SA 4.0."
+    rows.append((99, f"{dict(rows)[50]}{notices} ALL RIGHTS RESERVED"))
     docs = corpora.with_clashes(corpora.documents(spark, rows))
     scanned = licenses.scan_licenses(docs).collect()
     assert len(scanned) == len(rows)

@@ -44,7 +44,8 @@ def test_removal_equals_brute_force(unusual_spark):
     chance = random.Random(8)
     shared = corpora.prose(chance, 170).split()
     texts = [
-        f"{corpora.prose(chance, n % 9)}\n{' '.join(shared[n : n + size])}\t{corpora.prose(chance, 9)}"
+        f"{corpora.prose(chance, n % 9)}\n{' '.join(shared[n : n + size])}\t"
+        + corpora.prose(chance, 9)
         for n, size in enumerate([19, 20, 21, 39, 40, 90, 160, 5, 10] * 3)
     ]
     texts += ["la " * 45, "tick tock " * 11, *[corpora.prose(chance, 50)] * 30]
@@ -68,7 +69,8 @@ def test_texts_of_two_words_repeat_at_every_level(spark, window):
 def test_kept_words_keep_their_lines_when_doubling_stops_early(spark):
     rows = [(1, "a b c d e f g h"), (2, "first\n\nline a b c d e f g h last\tone\n")]
     cut = substrings.remove_repeats(corpora.documents(spark, rows), window=4, longest=4)
-    assert sorted(cut.collect()) == [(*rows[0], 8, 0, 4), (2, "first\n\nline last\tone\n", 12, 8, 4)]
+    expected = [(*rows[0], 8, 0, 4), (2, "first\n\nline last\tone\n", 12, 8, 4)]
+    assert sorted(cut.collect()) == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -62,7 +62,8 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
     The step sees ``doc_id``, ``text`` and ``source``. Other columns pass under working names, so
     nothing that the step adds can replace them. ``n_chars`` follows a text whose length changed.
     """
-    hidden = [n if n in ("doc_id", "text", "source") else f"_{i}" for i, n in enumerate(docs.columns)]
+    seen = ("doc_id", "text", "source")
+    hidden = [name if name in seen else f"_{place}" for place, name in enumerate(docs.columns)]
     result = step(docs.toDF(*hidden).withColumn("_length", F.length("text")))
     if "n_chars" in docs.columns:
         name, length = hidden[docs.columns.index("n_chars")], F.length("text")
@@ -72,7 +73,7 @@ def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) ->
 
 
 def document_key() -> dict[str, Column]:
-    """What tells documents apart, never null: ``id``, with null as the largest, and ``text_hash``."""
+    """What tells documents apart: ``id``, with null as the largest, and ``text_hash``."""
     return {
         "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)),
         "text_hash": F.xxhash64(whole_text()),

@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Words, on_text_chunks, ranges, split_tokens, window_hashes
+from tillbook.llm.arrays import (
+    Words,
+    bounds_of,
+    on_text_chunks,
+    ranges,
+    split_tokens,
+    sums_between,
+    window_hashes,
+)
 from tillbook.llm.documents import whole_text, with_fields
 from tillbook.llm.license_templates import TEMPLATES
 
@@ -38,7 +46,7 @@ _MATCH = pa.struct(
 
 
 def bands_needed(similarity: float, rows: int, recall: float) -> int:
-    """The fewest bands of ``rows`` hashes in which sets this similar collide with chance ``recall``."""
+    """The fewest bands of ``rows`` hashes that make sets so similar collide with that chance."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
@@ -62,7 +70,10 @@ class TemplateIndex:
         hashes, self.lengths = _shingles(tokens), tokens.counts - SHINGLE_TOKENS + 1
         in_order = [hashes[start : start + n] for start, n in zip(tokens.bounds, self.lengths)]
         self.shingles = [np.unique(own) for own in in_order]
-        self.thresholds = np.where(self.lengths < SHORT_TEMPLATE, 1.0, threshold)
+        self.all_shingles = np.concatenate(self.shingles)
+        self.bounds = bounds_of(np.array([len(own) for own in self.shingles]))
+        thresholds = np.where(self.lengths < SHORT_TEMPLATE, 1.0, threshold)
+        self.needed = np.ceil(np.diff(self.bounds) * thresholds - 1e-9)
 
         pieces = [
             (template, piece)
@@ -70,7 +81,7 @@ class TemplateIndex:
             for piece in np.array_split(own, math.ceil(len(own) / STRIDE))
         ]
         # Some piece of a matching template has at least the template's share of its shingles there.
-        shared = [(len(set(p)), math.ceil(len(set(p)) * self.thresholds[t])) for t, p in pieces]
+        shared = [(len(set(p)), math.ceil(len(set(p)) * thresholds[t])) for t, p in pieces]
         similarity = min(common / (2 * STRIDE + size - common) for size, common in shared)
         shape = (bands_needed(similarity, rows, recall), rows)
         self.factors = np.random.default_rng(0).integers(1 << 32, size=shape, dtype=np.uint32) | 1
@@ -89,26 +100,20 @@ class TemplateIndex:
                 key = (key ^ (np.minimum(least[:-1], least[1:]) if overlap else least)) * factor
             yield key
 
-    def _collisions(self, shingles: np.ndarray, in_use: np.ndarray) -> np.ndarray:
-        """The distinct pairs of a window's first shingle and a template that it collides with."""
-        padded = np.zeros((len(shingles) // STRIDE + 2) * STRIDE, np.uint32)
-        padded[: len(shingles)] = shingles
-        padded[len(shingles) :] = padded[max(len(shingles) - 1, 0)]
-        windows, keys = [], []
-        for band in self._band_keys(padded.reshape(-1, STRIDE).T.copy(), overlap=True):
+    def _collisions(self, shingles: np.ndarray, in_use: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Where the windows start that share a band key with a template, and with which."""
+        strides, windows, keys = shingles.astype(np.uint32).reshape(-1, STRIDE).T.copy(), [], []
+        for band in self._band_keys(strides, overlap=True):
             windows.append(np.flatnonzero(in_use.take(band >> np.uint32(32 - FILTER_BITS))))
             keys.append(band[windows[-1]])
         keys = np.concatenate(keys).astype(np.int64)
         first = np.searchsorted(self.keys, keys)
         sizes = np.searchsorted(self.keys, keys, "right") - first
-        starts = np.repeat(np.concatenate(windows) * STRIDE, sizes)
-        pairs = np.unique(starts * len(self.licenses) + self.owners[ranges(first, sizes)])
-        return np.divmod(pairs, len(self.licenses))
+        return np.repeat(np.concatenate(windows) * STRIDE, sizes), self.owners[ranges(first, sizes)]
 
     def verify(self, template: int, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Start, end and shared shingles of the stretches of a text that contain the template."""
-        own = self.shingles[template]
-        needed = math.ceil(len(own) * self.thresholds[template] - 1e-9)
+        own, needed = self.shingles[template], self.needed[template]
         kinds = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
         places = np.flatnonzero(own[kinds] == shingles)
         ends = np.searchsorted(places, places + int(self.lengths[template] * STRETCH))
@@ -119,9 +124,11 @@ class TemplateIndex:
 
     def matches(self, shingles: np.ndarray, templates: Sequence[int]) -> list[tuple]:
         """The verified matches in a text. Of overlapping ones, that which explains most stays."""
+        anywhere = sums_between(np.isin(self.all_shingles, shingles), self.bounds)
         found = [
             (len(self.shingles[template]) - 2 * shared, end - start, start, template, shared)
             for template in templates
+            if anywhere[template] >= self.needed[template]
             for start, end, shared in self.verify(template, shingles)
         ]
         taken, kept = np.zeros(len(shingles), bool), []
@@ -150,7 +157,6 @@ class TemplateIndex:
             text_ends = np.cumsum(slots)
             owners = np.searchsorted(text_ends, starts, "right")
             inside = owners == np.searchsorted(text_ends, starts + STRIDE, "right")
-            inside &= owners < len(texts)
 
             found = [[] for _ in range(len(texts))]
             proposed = sorted(set(zip(owners[inside].tolist(), templates[inside].tolist())))

@@ -158,7 +158,7 @@ def apply_line_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     points of their words. A document is kept unless it is ``base_failed`` or loses too much.
 
     A null text is empty; having no words, it is not kept. Blank lines stay. A measure exactly on
-    its limit passes. Only ``text`` is read, so repeated rows fare alike. An empty table stays empty.
+    its limit passes. Only ``text`` is read, so repeated rows fare alike. No rows give no rows.
     """
 
     def judge(line: Column) -> Column:

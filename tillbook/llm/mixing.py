@@ -60,7 +60,8 @@ def source_targets(sources: DataFrame, share: float, max_epochs: float) -> DataF
     summed = running_totals(sources.where(weight > 0), order, {"limits": limit, "weights": weight})
     open_weight = F.col("weights_total") - F.col("weights") + weight
     level = constant(summed, F.max(F.try_divide(wanted - (F.col("limits") - limit), open_weight)))
-    return sources.withColumn("target", F.when(weight > 0, F.least(limit, level * weight)).otherwise(0.0))
+    target = F.when(weight > 0, F.least(limit, level * weight)).otherwise(0.0)
+    return sources.withColumn("target", target)
 
 
 def _source_key() -> Column:
@@ -115,8 +116,8 @@ def mixed_documents(plan: DataFrame) -> DataFrame:
     none. Where the budget ends within a document, that row's text ends with the last word taken.
     ``size`` becomes the number of words in the row.
     """
-    last_epoch = F.expr("CAST((taken - 1) DIV size AS INT)")
-    repeated = plan.where("taken > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    epochs = F.expr("sequence(0, CAST((taken - 1) DIV size AS INT))")
+    repeated = plan.where("taken > 0").withColumn("epoch", F.explode(epochs))
     words = F.least(F.col("size"), F.col("taken") - F.col("epoch") * F.col("size")).cast("int")
     spaced_words = F.split("text", f"(?<={NOT_SPACE})(?={SPACE})", words + 1)
     shortened = F.array_join(F.slice(spaced_words, 1, words), "")

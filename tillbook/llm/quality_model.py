@@ -27,7 +27,7 @@ from tillbook.llm.arrays import (
     sums_between,
 )
 from tillbook.llm.documents import labelled_texts, usable_labels, whole_text, with_fields
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, scratch_scope
 
 # Small enough for the n-gram arrays of a chunk to stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
@@ -36,7 +36,7 @@ _GRAM_FACTOR = np.uint32(0x9E3779B1)
 
 
 def hashed_features(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the table rows that occur and the bounds of each text among them."""
+    """For each kind of feature, the table rows that occur and each text's bounds among them."""
     words = split_words(texts)
     (hashes,) = words.hashes()
     yield hashes >> np.uint64(64 - bits), words.bounds
@@ -148,7 +148,8 @@ def fit_quality_model(
     labels are ignored, null texts are empty, and repeated documents count as often as they occur.
     Without any example, the model scores everything 0.5.
     """
-    sample = training_sample(docs, labels, max_documents, max_bytes, seed)
+    with scratch_scope(docs.sparkSession):
+        sample = training_sample(docs, labels, max_documents, max_bytes, seed)
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << table_bits, dimensions), np.float32)
     weights = random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)

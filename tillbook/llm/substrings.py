@@ -141,7 +141,7 @@ def _repeated_passages(
     """One level: the stretches of ``passages`` in which every window of ``length`` is repeated.
 
     Those too short for a window of ``next_length`` come with an empty text. With records that say
-    where a window stands, the stretches of windows that also start earlier come too, as ``removed``.
+    where a window stands, those of windows that also start earlier come too, as ``removed``.
     """
 
     def ask(rows: pa.Table) -> pa.Table:

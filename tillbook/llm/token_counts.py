@@ -49,7 +49,7 @@ _SPACE_DROPPING_SPLITS = [
 
 
 def _ignores_spacing(config: dict) -> bool:
-    """Whether a text's tokens are sure to be those of its words, whatever white space parts them."""
+    """Whether a text's tokens are sure to be those of its words, however they are spaced."""
     normalizer, splitter = config["normalizer"], config["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first_split, *later_splits = splitter.get("pretokenizers") or [splitter]
