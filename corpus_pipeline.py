@@ -5,11 +5,14 @@ tables. All but the last return the columns that they were given. A null text co
 null id as the largest and a null source as a source of its own; no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import mixing, queries, simhash, substrings
 from tillbook.llm.documents import keeping_columns
+from tillbook.session import get_session
 from tillbook.sources.scratch import loop_scope, materialize
 
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             next_pass()
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of corpus tables")
+    parser.add_argument("output", help="a new folder for the tokenized mix")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.data_dir).write.parquet(arguments.output)

@@ -12,6 +12,7 @@ from tests.compare import assert_same_rows
 from tests.llm import corpora
 from tests.llm.test_simhash import plain_fingerprint
 from tillbook.llm import queries
+from tillbook.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,16 @@ def test_digests_are_those_of_the_librarys_ids(spark, folder, texts):
     assert_same_rows(queries.token_round_trip(spark, str(folder)).collect(), expected)
 
 
+def test_the_command_line_keeps_a_token_cache_between_runs(spark, folder, texts, tmp_path):
+    library = Tokenizer.from_file(queries.tokenizer_path(queries.COUNTING_TOKENIZER))
+    counts = {n: len(library.encode(text, add_special_tokens=False)) for n, text in texts.items()}
+    expected = [(n, len(texts[n].encode()), count, count > 2048) for n, count in counts.items()]
+    for cached in (False, True):
+        output = f"{tmp_path}/{cached}"
+        main(["token-counts", str(folder), output, "--cache-dir", f"{tmp_path}/cache"])
+        assert_same_rows(spark.read.parquet(output).collect(), [(*e, cached) for e in expected])
+
+
 def test_fingerprints_are_spelled_as_unsigned_hex(spark, folder, texts):
     found = queries.simhash_groups(spark, str(folder)).select("doc_id", "fingerprint").collect()
     assert dict(found) == {n: f"{plain_fingerprint(text):016x}" for n, text in texts.items()}

@@ -1,8 +1,8 @@
 """Mixing sources to target weights, with an exact budget of tokens for each source.
 
-Every document gets a random key from a hash of its id. Within a source, documents are sorted by
-that key and their sizes are summed up, so the point where the budget runs out is known exactly. A
-budget above the source's size takes the whole source for some epochs first.
+Every document gets a random key from a hash of its id and size. Within a source, documents are
+sorted by that key and their sizes are summed up, so the point where the budget runs out is known
+exactly. A budget above the source's size takes the whole source for some epochs first.
 
 The keys are uniform, so their leading digits cut any source into even ranges without sampling.
 Each range is sorted by itself and starts from the total of the ranges before it, and no task holds
@@ -79,12 +79,12 @@ def plan_mix(
     rounded to a whole number, because one of its documents is cut short. Reruns agree.
 
     Null is a source of its own, and a null or negative size is 0. Repeated rows each count. Rows
-    that share an id, null included, are neighbours in the order, the smaller first. A document
-    longer than the budget is cut like any other, and an empty table stays empty.
+    that tie in id, null included, and size are neighbours in the order. A document longer than the
+    budget is cut like any other, and an empty table stays empty.
     """
     source, key_range, plan = (spare_name(docs, name) for name in ("_source", "_range", "_plan"))
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    key = F.xxhash64(F.col("doc_id").cast("long"), F.lit(seed))
+    key = F.xxhash64(F.col("doc_id").cast("long"), size, F.lit(seed))
     keyed = docs.withColumns({source: _source_key(), key_range: F.shiftright(key, 64 - RANGE_BITS)})
 
     totals = materialize(keyed.groupBy("source", source, key_range).agg(F.sum(size).alias("total")))

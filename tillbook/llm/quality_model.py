@@ -107,7 +107,7 @@ def training_sample(
     drawn = usable_labels(labels).orderBy(draw, "doc_id").limit(max_documents)
     described = named(draw=draw, text_hash=F.xxhash64("text"), bytes=F.octet_length("text"))
     texts = labelled_texts(docs, drawn).select("text", "label", *described)
-    texts = materialize(texts.where(F.col("bytes") <= max_bytes // 16))
+    texts = materialize(texts.where(F.col("bytes") <= max_bytes // 16).distinct())
 
     key = ["draw", "text_hash"]
     so_far = F.sum("bytes").over(Window.orderBy(*key))
@@ -145,7 +145,7 @@ def fit_quality_model(
     The fit reads a random sample of at most ``max_documents`` whole texts and ``max_bytes`` in all,
     of which no text takes over a sixteenth. It makes ``steps`` single-document updates at a rate
     that falls to zero, and gives the same model however the tables are partitioned. Null ids and
-    labels are ignored, null texts are empty, and repeated documents count as often as they occur.
+    labels are ignored, null texts are empty, and a repeated row counts once.
     Without any example, the model scores everything 0.5.
     """
     with scratch_scope(docs.sparkSession):

@@ -67,8 +67,9 @@ def parts_for(points: np.ndarray, max_distance: int) -> list[Part]:
 
     A pair beyond the reach of all parts would differ in ``max_distance + 1`` bits or more.
     """
-    bits = np.unpackbits(points.view(np.uint8), bitorder="little").reshape(-1, 64)
-    telling = np.argsort(abs(2.0 * bits.sum(axis=0) - len(points)), kind="stable").tolist()
+    some = points[:: len(points) // SAMPLE_PER_SHARD + 1].copy()
+    bits = np.unpackbits(some.view(np.uint8), bitorder="little").reshape(-1, 64)
+    telling = np.argsort(abs(2.0 * bits.sum(axis=0) - len(some)), kind="stable").tolist()
     wide, narrow = divmod(max_distance + 1, 2)
     return [
         Part(np.uint64(sum(1 << bit for bit in telling[number :: wide + narrow])), reach)
@@ -121,9 +122,9 @@ class Fork:
 
 
 def _upper_levels(fingerprints: DataFrame, max_distance: int, shard_size: int) -> list[Fork | Leaf]:
-    total = fingerprints.count()
-    wanted = min(MAX_SAMPLE, SAMPLE_PER_SHARD * math.ceil(total / shard_size))
-    stride = max(1, math.ceil(total / max(wanted, 1)))
+    # Once the sample is as large as it may be, shards grow instead of the trees.
+    stride = max(shard_size // SAMPLE_PER_SHARD, fingerprints.count() // MAX_SAMPLE + 1)
+    shard_size = max(shard_size, (stride - 1) * SAMPLE_PER_SHARD)
     drawn = fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(stride)) == 0)
     sample = np.sort(drawn.toArrow()["fingerprint"].to_numpy()).view(np.uint64)
     leaf_numbers = count()
