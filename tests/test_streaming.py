@@ -1,6 +1,7 @@
 """The feed jobs reach the batch result despite redeliveries, disorder, stops and replays."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -26,13 +27,11 @@ ANY_ORDER = {
     MonthlyCards: live.LIVE_MONTHLY_CARDS_SQL,
     LabelSales: live.LIVE_LABEL_SALES_SQL,
     CustomerTotals: f"SELECT * EXCLUDE (is_top_20) FROM ({live.CUSTOMER_RFM_UPSERT_SQL})",
-}
-IN_ORDER = {
     PeriodKpis: f"SELECT * REPLACE (day::TIMESTAMP AS day) FROM ({live.LIVE_DAILY_KPIS_SQL})",
     RollingTopProducts: live.LIVE_TOP_PRODUCTS_SQL,
-    ChurnAlerts: live.LIVE_CHURN_ALERTS_SQL,
     QuickCancellations: live.LIVE_QUICK_CANCELLATIONS_SQL,
 }
+IN_ORDER = {ChurnAlerts: live.LIVE_CHURN_ALERTS_SQL}
 STATEMENTS = ANY_ORDER | IN_ORDER
 
 
@@ -94,22 +93,43 @@ def test_daily_figures_appear_at_once_and_untimely_lines_are_set_aside(spark, tm
     assert job.result().collect() == [(at(-0.5), 5, 1, 5.0)]
     feed(job, [message(4, 1, 7, 0, 3), message(5, 1, 7, None), message(2, 0, 7, -2)])
     assert job.result().collect() == [(at(-0.5), 8, 1, 8.0)]
-    set_aside = sorted(job.set_aside().select("message_id", "reason").collect())
-    assert set_aside == [(2, "late"), (3, "future_dated"), (5, "undated")]
+    for stored in (job.set_aside(), spark.read.parquet(f"{tmp_path}/set_aside")):
+        set_aside = sorted(stored.select("message_id", "reason").collect())
+        assert set_aside == [(2, "late"), (3, "future_dated"), (5, "undated")]
+
+
+def stage_totals(spark, metric):
+    """A metric of every stage so far, by the stage's number."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(150)
+    stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+    return {stage.stageId(): getattr(stage, metric)() for stage in stages}
+
 
+def measured(spark, metric, action):
+    """The sum of a stage metric over all that ``action`` runs."""
+    last = max(stage_totals(spark, metric), default=-1)
+    action()
+    return sum(value for stage, value in stage_totals(spark, metric).items() if stage > last)
 
-def test_a_flood_of_one_message_is_merged_before_it_reaches_the_state(spark, tmp_path):
+
+@pytest.mark.parametrize("kind", [PeriodKpis, RollingTopProducts, QuickCancellations])
+def test_a_flood_of_one_message_is_read_once_and_merged_before_any_shuffle(spark, tmp_path, kind):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    pq.write_table(as_arrow([message(1, 0, 7, 0, 5)] * 30_000, schema.LINE_FEED), inbox / "0")
-    job = PeriodKpis(spark, str(tmp_path))
-    queries = job.start(read_feed(spark, str(inbox)), availableNow=True)
-    for query in queries:
+    flood = [message(1, 0, 7, 0, 5)] * 30_000 + [message(2, 0, 7, 0, 5, quantity=-1)]
+    pq.write_table(as_arrow(flood, schema.LINE_FEED), inbox / "0")
+    job = kind(spark, str(tmp_path))
+
+    def run():
+        query = job.start(read_feed(spark, str(inbox)), availableNow=True)
         query.awaitTermination()
-    operators = [state for query in queries for state in query.lastProgress.stateOperators]
-    (deduplication,) = [state for state in operators if state.operatorName == "dedupe"]
-    assert deduplication.customMetrics["numDroppedDuplicateRows"] == 0
-    assert job.result().collect() == [(at(-0.5), 5, 1, 5.0)]
+        assert query.lastProgress.numInputRows == len(flood)
+
+    assert 0 < measured(spark, "shuffleWriteRecords", run) < 100
+    assert {5 in tuple(row) for row in job.result().collect()} == {True}
 
 
 def as_batch(spark, messages):
@@ -140,13 +160,34 @@ def test_customers_without_new_lines_age_but_are_not_published_again(spark, tmp_
     job = CustomerTotals(spark, str(tmp_path))
     job.load_history(raw_lines(spark, [line(1, 0, 9), line(2, 0, 1, invoice_no="A")]))
     job.apply(as_batch(spark, [message(1, 200, 2, 200, 20, invoice_no="A")]), 0)
-    assert spark.read.parquet(f"{tmp_path}/customers/batch=0").collect() == [(2, at(200), 1, 21)]
+    published = spark.read.parquet(f"{tmp_path}/customers/batch=0").drop("shard")
+    assert published.collect() == [(2, at(200), 1, 21)]
     assert sorted(job.relabel().collect()) == [
         (1, at(0), 201, 1, 9, "Standard", "Churned"),
         (2, at(200), 1, 1, 21, "High-Value", "Active"),
     ]
 
 
+@pytest.mark.parametrize("kind", [CustomerTotals, ChurnAlerts])
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, tmp_path, kind):
+    customers = 100_000
+    history = spark.range(customers).selectExpr(
+        "id AS customer_id",
+        "string(id) AS invoice_no",
+        f"TIMESTAMP_NTZ '{at(0)}' - make_dt_interval(0, 0, int(5 * id)) AS invoice_date",
+        "1L AS quantity",
+        "CAST(1 AS DECIMAL(12, 4)) AS unit_price",
+    )
+    kind(spark, str(tmp_path), buckets=64).load_history(history)
+    with pytest.raises(ValueError, match="64 buckets"):
+        kind(spark, str(tmp_path), buckets=8)
+
+    job = kind(spark, str(tmp_path))
+    batch = [message(1, 2, 3, 2, invoice_no=""), message(2, 2, 99_000, 2, invoice_no="~")]
+    read = measured(spark, "inputRecords", lambda: job.apply(as_batch(spark, batch), 0))
+    assert 0 < read < 0.12 * customers
+
+
 def test_rejected_lines_go_to_the_quarantine(spark, tmp_path):
     job = FeedLanding(spark, str(tmp_path))
     job.apply(as_batch(spark, [message(1, 0), message(2, 0, None), message(3, 0, price=0)]), 0)
@@ -163,6 +204,7 @@ def test_an_alert_waits_for_lines_that_could_overturn_it(spark, tmp_path):
 
     job.close()
     assert job.result().count() == 3
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == 1
     job.apply(as_batch(spark, [message(2, 181, 1, 180), message(3, 190, 3, 190)]), 1)
     job.close()
     assert sorted(job.result().collect()) == [
@@ -172,12 +214,19 @@ def test_an_alert_waits_for_lines_that_could_overturn_it(spark, tmp_path):
     ]
 
 
-def test_an_upsert_table_reads_few_folders_and_ignores_unfinished_ones(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"], full_every=3)
-    for batch_id in range(7):
+@pytest.mark.parametrize("shard", [None, "key % 2"])
+def test_an_upsert_table_compacts_its_folders_and_ignores_unfinished_ones(spark, tmp_path, shard):
+    def folders(rows):
+        return {re.search(r"(_compacted/)?batch=[-\d]+", name)[0] for name in rows.inputFiles()}
+
+    table = UpsertTable(spark, str(tmp_path), "key long, value long", ["key"], shard, fan_in=2)
+    for batch_id in range(-1, 7):
         table.upsert(spark.sql(f"SELECT {batch_id % 4} AS key, {batch_id} AS value"), batch_id)
     assert sorted(table.read().collect()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
-    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=5", "batch=6"}
-    assert sorted(table.read(before=2).collect()) == [(0, 0), (1, 1)]
-    (tmp_path / "batch=6" / "_SUCCESS").unlink()
-    assert sorted(table.read().collect()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+    compacted = {"_compacted/batch=3", "_compacted/batch=5"}
+    assert folders(table.read()) == {"batch=-1", *compacted, "batch=6"}
+    assert sorted(table.read(before=2).collect()) == [(0, 0), (1, 1), (3, -1)]
+    assert table.read(only=spark.sql("SELECT 1L AS key")).collect() == [(1, 5)]
+    for unfinished in ("batch=6", "_compacted/batch=5"):
+        (tmp_path / unfinished / "_SUCCESS").unlink()
+    assert sorted(table.read().collect()) == [(0, 4), (1, 1), (2, 2), (3, 3)]

@@ -5,41 +5,13 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     # Sketch aggregates stay in a hash table for a thousand groups before Spark sorts instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # A large shop's day of messages does not fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-STREAM_DEFAULTS = {
-    # The jobs emit on arrival, so they need no extra batch after the watermark has moved.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-def _fill_in(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
-    """Apply the defaults for which the cluster or the caller has not chosen a value."""
-    for key, value in defaults.items():
+def get_session(app_name: str = "tillbook", settings: dict[str, str] | None = None) -> SparkSession:
+    """Create or reuse a session, with ``settings`` on top of the submitted configuration."""
+    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
-
-
-def get_session(app_name: str = "tillbook", settings: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session, with ``settings`` on top of the submitted configuration."""
-    builder = SparkSession.builder.appName(app_name).config(map=settings or {})
-    return _fill_in(builder.getOrCreate(), SESSION_DEFAULTS)
-
-
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session to read a stream with, so that the caller's own is left as it is.
-
-    Adaptive execution cannot merge state partitions, so by default there is one for each core.
-    """
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _fill_in(session, STREAM_DEFAULTS | one_per_core)

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that holds ``path``, and ``path`` as a Hadoop ``Path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,7 +33,30 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     system.createNewFile(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    system, location = resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly inside ``table``."""
     system, pattern = resolve(spark, f"{table}/{column}=*")
     return [entry.getPath().getName().partition("=")[2] for entry in system.globStatus(pattern)]
+
+
+def first_line(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a file, compressed or not, up to its first line feed."""
+
+    def hadoop(name: str):
+        return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+    system, location = resolve(spark, path)
+    codec = hadoop("io.compress.CompressionCodecFactory")(system.getConf()).getCodec(location)
+    stream, line = system.open(location), hadoop("io.Text")()
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        hadoop("util.LineReader")(stream, b"\n").readLine(line)
+    finally:
+        stream.close()
+    return bytes(line.copyBytes())

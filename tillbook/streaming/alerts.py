@@ -2,18 +2,19 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import rules
 from tillbook.functions.columns import named, one_row, rows_of
-from tillbook.functions.dates import add_days, add_hours, day_of
+from tillbook.functions.dates import add_days, add_hours, day_of, epoch_seconds
 from tillbook.operators.cleaning import clean_lines, having, is_clean, is_paid
-from tillbook.operators.joins import constants
+from tillbook.operators.joins import constants, lookup_join
+from tillbook.operators.ranking import first_of_each
 from tillbook.operators.retention import active_spells, purchase_days
 from tillbook.operators.returns import PAIR
+from tillbook.sources.scratch import materialize
 from tillbook.streaming import feed
 from tillbook.streaming.job import StreamingJob
-from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable, UpsertTable
+from tillbook.streaming.sinks import HISTORY_BATCH, SHARD_DAYS, AppendTable, Reach, UpsertTable
 
 # This long after a billing time, no on-time line for it can still be sent.
 SETTLED_AFTER_HOURS = rules.ALLOWED_LATENESS_HOURS + 1
@@ -23,26 +24,41 @@ class ChurnAlerts(StreamingJob):
     """A 'churned' alert when a silence reaches the churn limit, and 'returned' when it ends.
 
     An alert is appended once no line that could overturn it can still arrive on time. Per customer
-    the job keeps the spells of activity that can still cause an alert, and when the next is
-    ``due_at``. A batch revisits only the customers who bought or are due, so those who never appear
-    in the feed get their alerts too. Messages must arrive in the order they were sent.
+    the job keeps the spells of activity that can still cause an alert, in ``buckets``. The alerts
+    that these would cause wait in a calendar, from which a purchase withdraws them. A batch reads
+    only the buckets of its buyers and its own stretch of the calendar, and customers who never
+    appear in the feed get their alerts too. Messages must arrive in the order they were sent.
     """
 
     SPELL = "struct<first_at: timestamp_ntz, last_at: timestamp_ntz, next_at: timestamp_ntz>"
 
-    def __init__(self, spark: SparkSession, folder: str, churn_days: int = rules.CHURN_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        churn_days: int = rules.CHURN_DAYS,
+        buckets: int | None = None,
+    ):
         super().__init__(spark, folder)
         self.churn_days = churn_days
-        self.alerts = AppendTable(
-            spark,
-            f"{folder}/alerts",
-            "customer_id long, alert string, alert_time timestamp_ntz, silent_since timestamp_ntz",
+        alert = (
+            "customer_id long, alert string, alert_time timestamp_ntz, silent_since timestamp_ntz"
         )
+        self.alerts = AppendTable(spark, f"{folder}/alerts", alert)
+        self.provisional = AppendTable(spark, f"{folder}/provisional_alerts", alert)
         self.customers = UpsertTable(
             spark,
             f"{folder}/customers",
-            f"customer_id long, spells array<{self.SPELL}>, due_at timestamp_ntz",
+            f"customer_id long, spells array<{self.SPELL}>",
             ["customer_id"],
+            self.customer_shard(buckets),
+        )
+        self.calendar = UpsertTable(
+            spark,
+            f"{folder}/calendar",
+            f"due_second long, {alert}, stands boolean",
+            ["due_second", "customer_id", "alert"],
+            shard=f"floor(due_second / {SHARD_DAYS * 86_400})",
         )
         schema = "batch_id long, alerted_until timestamp_ntz, latest_purchase timestamp_ntz"
         self.progress = UpsertTable(spark, f"{folder}/progress", schema, keys=())
@@ -54,49 +70,48 @@ class ChurnAlerts(StreamingJob):
         last, never = F.max("invoice_date"), F.lit(None).cast("timestamp_ntz")
         customers = having(clean_lines(raw), "invoice_date").groupBy("customer_id")
         spells = customers.agg(*named(first_at=last, last_at=last, next_at=never))
-        stored = self._store(spells, never, HISTORY_BATCH)
+        stored = self._store(spells, spells.limit(0), never, HISTORY_BATCH)
         latest = F.max("last_at")
         start = named(batch_id=F.lit(HISTORY_BATCH), alerted_until=latest, latest_purchase=latest)
         self.progress.upsert(stored.agg(*start), HISTORY_BATCH)
         self.mark_history()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": self.each_batch(stream, self.apply)}
-
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Merge a batch's purchases into the spells and append the alerts that are now final."""
-        since, until, latest = self._clock(messages, batch_id)
-        purchases = purchase_days(clean_lines(messages.where(feed.is_on_time()))).drop("day")
-        due = self.customers.versions(before=batch_id).where(_between("due_at", since, until))
-        affected = due.select("customer_id").union(purchases.select("customer_id"))
-        known = _spells_of(self.customers.read(before=batch_id, only=affected))
+        bought = F.when(is_clean() & feed.is_on_time(), F.col("invoice_date"))
+        times = materialize(messages.select("sent_at", "customer_id", bought.alias("invoice_date")))
+        since, until, latest = self._clock(times, batch_id)
+        purchases = purchase_days(times).drop("day")
+        known = _spells_of(self.customers.read(batch_id, only=purchases.select("customer_id")))
         settled = F.coalesce(F.col("next_at") <= since, F.lit(False))
         spans = known.where(~settled).drop("next_at").unionByName(purchases)
 
-        stored = self._store(active_spells(spans, self.churn_days), until, batch_id)
-        self.alerts.append(self._due(stored, since, until), batch_id)
+        self._store(active_spells(spans, self.churn_days), known, since, batch_id)
+        self.alerts.append(self._due(since, until, batch_id), batch_id)
         reached = dict(batch_id=F.lit(batch_id), alerted_until=until, latest_purchase=latest)
         self.progress.upsert(one_row(self.spark, **reached), batch_id)
 
     def close(self) -> None:
-        """The feed has ended: append the remaining alerts, up to the latest purchase.
+        """The feed has ended: note the remaining alerts, up to the latest purchase.
 
-        They take the place of the next batch, which replaces them if the feed resumes after all.
+        Lines could still overturn them if it resumes, so they go to a table of their own.
         """
         progress = self.progress.read()
         if last_batch := progress.select("batch_id").first():
             since, until = constants(progress.select("alerted_until", "latest_purchase")).values()
-            spells = _spells_of(self.customers.read())
-            self.alerts.append(self._due(spells, since, until), last_batch.batch_id + 1)
+            batch_id = last_batch.batch_id
+            self.provisional.append(self._due(since, until, batch_id), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("batch")
+        """The final alerts, and the provisional ones if no batch has followed :meth:`close`."""
+        last_batch = self.progress.read().select("batch_id").scalar()
+        standing = self.provisional.read().where(F.col("batch") == last_batch)
+        return self.alerts.read().union(standing).drop("batch")
 
-    def _clock(self, messages: DataFrame, batch_id: int) -> tuple[Column, Column, Column]:
+    def _clock(self, batch: DataFrame, batch_id: int) -> tuple[Column, Column, Column]:
         """The times between which a batch's alerts lie, and the latest purchase so far."""
-        bought = F.when(is_clean() & feed.is_on_time(), F.col("invoice_date"))
         times = self.progress.read(before=batch_id).unionByName(
-            messages.select("sent_at", bought.alias("latest_purchase")), allowMissingColumns=True
+            batch.withColumnRenamed("invoice_date", "latest_purchase"), allowMissingColumns=True
         )
         ends = [F.max(name).alias(name) for name in ("alerted_until", "latest_purchase", "sent_at")]
         since, latest, sent = constants(times.agg(*ends)).values()
@@ -104,24 +119,40 @@ class ChurnAlerts(StreamingJob):
         final = F.when(latest.isNotNull() & settled.isNotNull(), F.least(latest, settled))
         return since, F.greatest(since, final), latest
 
-    def _alert_times(self) -> dict[str, Column]:
-        return {"churned": add_days("last_at", self.churn_days), "returned": F.col("next_at")}
-
-    def _store(self, spells: DataFrame, until: Column, batch_id: int) -> DataFrame:
-        """Upsert the spells with each customer's first alert after ``until``, and return them."""
-        pending = [F.when(_after(time, until), time) for time in self._alert_times().values()]
-        # A customer's spells lie more than the churn limit apart, so the list is short.
-        customers = spells.groupBy("customer_id").agg(
-            F.collect_list(F.struct("first_at", "last_at", "next_at")).alias("spells"),
-            F.min(F.least(*pending)).alias("due_at"),
-        )
-        return _spells_of(self.customers.upsert(customers, batch_id))
-
-    def _due(self, spells: DataFrame, since: Column, until: Column) -> DataFrame:
-        times = self._alert_times()
+    def _alerts_of(self, spells: DataFrame) -> DataFrame:
+        times = {"churned": add_days("last_at", self.churn_days), "returned": F.col("next_at")}
         both = rows_of({"alert": F.lit(alert), "alert_time": time} for alert, time in times.items())
         alerts = spells.select("customer_id", both, F.col("last_at").alias("silent_since"))
-        return alerts.where(_between("alert_time", since, until))
+        return having(alerts, "alert_time").withColumn("due_second", _second_of("alert_time"))
+
+    def _store(
+        self, spells: DataFrame, replaced: DataFrame, since: Column, batch_id: int
+    ) -> DataFrame:
+        """Upsert the spells and return them. Their alerts take the place of the replaced ones'."""
+        # A customer's spells lie more than the churn limit apart, so the list is short.
+        listed = F.collect_list(F.struct("first_at", "last_at", "next_at")).alias("spells")
+        customers = spells.groupBy("customer_id").agg(listed)
+        stored = _spells_of(self.customers.upsert(customers, batch_id))
+        entries = self._alerts_of(stored).withColumn("stands", F.lit(True))
+        entries = entries.union(self._alerts_of(replaced).withColumn("stands", F.lit(False)))
+        waiting = entries.where(_after(F.col("alert_time"), since))
+        latest = first_of_each(waiting, [F.desc("stands")], self.calendar.keys)
+        self.calendar.upsert(latest, batch_id)
+        return stored
+
+    def _due(self, since: Column, until: Column, batch_id: int) -> DataFrame:
+        """The alerts between two times that stand once a batch is stored."""
+        low, high = one_row(self.spark, low=_second_of(since), high=_second_of(until)).first()
+        reach = None
+        if low is not None:
+            first, last = (second // (SHARD_DAYS * 86_400) for second in (low, high))
+            reach = Reach(range(first, last + 1), low, high)
+        standing = self.calendar.read(before=batch_id + 1, only=reach).where("stands")
+        return standing.where(_between("alert_time", since, until))
+
+
+def _second_of(time: Column | str) -> Column:
+    return F.floor(epoch_seconds(time)).cast("long")
 
 
 def _spells_of(customers: DataFrame) -> DataFrame:
@@ -140,55 +171,57 @@ def _between(time: str, since: Column, until: Column) -> Column:
 class QuickCancellations(StreamingJob):
     """Pairs of a sale and a cancellation of the same customer and product within 24 hours.
 
-    This is a stream-to-stream join of on-time lines whose state expires with the watermark. The
-    join key includes the day of the sale and one of ``salts`` values, which spreads a busy
-    customer's sales over several tasks; the far rarer cancellations are copied to meet them.
+    On-time sales and cancellations are kept by day. A batch pairs its new ones with each other and
+    with the stored ones of the days next to theirs, so either kind may arrive first.
     """
 
-    PAIRS = (
-        "sale_id long, cancel_id long, customer_id long, stock_code string,"
-        " cancelled_sales decimal(33,4)"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str, salts: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.salts = salts
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = having(stream, *PAIR).where(feed.is_on_time())
-
-        def side(name: str, condition: Column, *columns: str) -> DataFrame:
-            own = {
-                f"{name}_id": "message_id",
-                f"{name}_time": feed.event_time(),
-                f"{name}_quantity": "quantity",
-                "day": day_of("invoice_date"),
-            }
-            rows = lines.where(condition).select(*PAIR, *columns, *named(**own))
-            return feed.each_once(rows, f"{name}_time", SETTLED_AFTER_HOURS, f"{name}_id")
-
-        sales = side("sale", is_paid(), "unit_price").withColumn(
-            "salt", F.pmod(F.hash("sale_id"), F.lit(self.salts))
+        self.dealings = UpsertTable(
+            spark,
+            f"{folder}/dealings",
+            "day int, message_id long, customer_id long, stock_code string,"
+            " invoice_date timestamp_ntz, quantity long, unit_price decimal(12,4)",
+            ["day", "message_id"],
+            shard=f"day DIV {SHARD_DAYS}",
         )
+        self.pairs = AppendTable(
+            spark,
+            f"{folder}/pairs",
+            "sale_id long, cancel_id long, customer_id long, stock_code string,"
+            " cancelled_sales decimal(33,4)",
+        )
+
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        """Append the pairs of which the batch brings the sale, the cancellation or both."""
+        is_either = is_paid() | (F.col("quantity") < 0)
+        lines = having(messages, *PAIR).where(feed.is_on_time() & is_either)
+        dated = lines.withColumn("day", F.unix_date(day_of("invoice_date")))
+        fresh = self.dealings.insert_new(materialize(dated[self.dealings.columns]), batch_id)
+        around = fresh.selectExpr("explode(sequence(day - 1, day + 1)) AS day", *PAIR)
+        earlier = self.dealings.read(before=batch_id, only=around)
+        both = fresh.withColumn("is_new", F.lit(True)).union(earlier.withColumn("_", F.lit(False)))
+
+        # The far rarer cancellations are copied to the days, and the ages, of the sales they meet.
         cancellations = (
-            side("cancel", F.expr("quantity < 0"))
-            .withColumn("day", F.explode(F.array("day", F.date_sub("day", 1))))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+            both.where("quantity < 0")
+            .withColumn("day", F.expr("explode(array(day, day - 1))"))
+            .withColumn("is_new", F.expr("explode(IF(is_new, array(true, false), array(true)))"))
+            .selectExpr(*PAIR, "day", "is_new", "(message_id, invoice_date, quantity) AS cancel")
+        )
+        met = lookup_join(
+            both.where("quantity > 0"), materialize(cancellations), [*PAIR, "day", "is_new"]
         )
-        keys = (*PAIR, "day", "salt")
-        matches = F.expr(
-            " AND ".join(f"sale.{key} = cancel.{key}" for key in keys)
-            + " AND cancel_time >= sale_time AND cancel_time <= sale_time + INTERVAL 24 HOURS"
+        in_time = F.col("cancel.invoice_date").between(
+            F.col("invoice_date"), add_hours("invoice_date", 24)
         )
-        pairs = sales.alias("sale").join(cancellations.alias("cancel"), matches)
-        pairs = pairs.selectExpr(
-            "sale_id",
-            "cancel_id",
-            "sale.customer_id",
-            "sale.stock_code",
-            "-greatest(-sale_quantity, cancel_quantity) * unit_price AS cancelled_sales",
+        pairs = met.where(in_time).selectExpr(
+            "message_id AS sale_id",
+            "cancel.message_id AS cancel_id",
+            *PAIR,
+            "-greatest(-quantity, cancel.quantity) * unit_price AS cancelled_sales",
         )
-        return {"pairs": self.append_to(pairs, "pairs")}
+        self.pairs.append(pairs, batch_id)
 
     def result(self) -> DataFrame:
-        return self.stored("pairs", self.PAIRS)
+        return self.pairs.read().drop("batch")

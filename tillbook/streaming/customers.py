@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.measures import total
 from tillbook.operators import rfm
@@ -10,8 +9,8 @@ from tillbook.operators.cleaning import clean_lines, having
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import write_table
 from tillbook.streaming.job import StreamingJob
-from tillbook.streaming.lines import SalesLog
-from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable, UpsertTable
+from tillbook.streaming.lines import MessageLog
+from tillbook.streaming.sinks import HISTORY_BATCH, UpsertTable
 
 COLUMNS = ("customer_id", "last_purchase", *rfm.MEASURES)
 LABELLED_TABLE = "labelled_customers"
@@ -21,18 +20,26 @@ class CustomerTotals(StreamingJob):
     """Every customer's last purchase, number of orders and spend, however late a line arrives.
 
     Each batch publishes the customers it changed. Recency and labels depend on all customers, so
-    they are derived from the stored totals when they are asked for.
+    they are derived from the stored totals when they are asked for. Totals and orders are kept in
+    ``buckets`` of customers, and a batch reads only the buckets of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         super().__init__(spark, folder)
-        self.log = SalesLog(spark, folder)
-        self.orders = AppendTable(spark, f"{folder}/orders", "invoice_no string, customer_id long")
+        self.log, shard = MessageLog(spark, folder), self.customer_shard(buckets)
+        self.orders = UpsertTable(
+            spark,
+            f"{folder}/orders",
+            "customer_id long, invoice_no string",
+            ["customer_id", "invoice_no"],
+            shard,
+        )
         self.totals = UpsertTable(
             spark,
             f"{folder}/customers",
             "customer_id long, last_purchase timestamp_ntz, frequency long, monetary decimal(38,4)",
             ["customer_id"],
+            shard,
         )
 
     def load_history(self, raw: DataFrame) -> None:
@@ -41,15 +48,12 @@ class CustomerTotals(StreamingJob):
             self._add(clean_lines(raw), HISTORY_BATCH)
             self.mark_history()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"customers": self.each_batch(stream, self.apply)}
-
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Update the known customers and insert the new ones."""
-        self._add(self.log.admit(messages, batch_id), batch_id)
+        self._add(self.log.admit(clean_lines(messages), batch_id), batch_id)
 
     def _add(self, lines: DataFrame, batch_id: int) -> None:
-        orders = self.orders.append_new(having(lines, "invoice_no"), self.orders.columns, batch_id)
+        orders = self.orders.insert_new(having(lines, "invoice_no"), batch_id)
         changed = (
             self.totals.read(before=batch_id, only=lines.select("customer_id"))
             .unionByName(rfm.customer_spend(lines), allowMissingColumns=True)

@@ -3,25 +3,17 @@
 A message may be delivered any number of times, and all of its deliveries are equal in every column.
 """
 
-from collections.abc import Iterator
-from itertools import batched
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import rules
-from tillbook.functions.dates import add_hours, epoch_seconds
+from tillbook.functions.dates import add_hours
 from tillbook.schema import LINE_FEED
-from tillbook.session import stream_session
-
-# A task holds this many Arrow batches at a time while it merges copies.
-MERGED_BATCHES = 16
 
 
 def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The messages in the Parquet files that arrive anywhere beneath ``inbox``, oldest first."""
-    reader = stream_session(spark).readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(LINE_FEED).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
@@ -30,45 +22,17 @@ def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None =
 def is_on_time(lateness_hours: int = rules.ALLOWED_LATENESS_HOURS) -> Column:
     """Whether a line was sent at or after its billing time, and within the allowance.
 
-    The test uses the message alone, so unlike a watermark it does not depend on batch boundaries.
-    As long as messages first arrive in the order they were sent, a watermark that trails by more
-    than the allowance never drops an on-time line and serves only to expire state.
+    The test uses the message alone, so unlike a watermark it depends neither on batch boundaries
+    nor on the order of arrival.
     """
     deadline = add_hours("invoice_date", lateness_hours)
     return F.col("sent_at").between(F.col("invoice_date"), deadline)
 
 
-def lateness_reason() -> Column:
-    """Why a line that is not on time is set aside."""
-    return F.expr(
-        """CASE WHEN invoice_date IS NULL THEN 'undated'
-                WHEN sent_at < invoice_date THEN 'future_dated'
-                ELSE 'late' END"""
+def lateness_reason(lateness_hours: int = rules.ALLOWED_LATENESS_HOURS) -> Column:
+    """Why a line is not on time, or null if it is."""
+    return (
+        F.when(F.isnull("invoice_date"), "undated")
+        .when(F.col("sent_at") < F.col("invoice_date"), "future_dated")
+        .when(~is_on_time(lateness_hours), "late")
     )
-
-
-def event_time(period_hours: int | None = None) -> Column:
-    """The billing time, or the start of its period, in the zoned type that watermarks need.
-
-    The zone-less clock is read as UTC whatever the session's zone; ``as_utc_clock`` undoes it.
-    """
-    seconds = epoch_seconds("invoice_date")
-    if period_hours:
-        seconds -= F.pmod(seconds, F.lit(3600 * period_hours))
-    return F.timestamp_seconds(seconds)
-
-
-def each_once(rows: DataFrame, time: str, remembered_hours: int, *keys: str) -> DataFrame:
-    """Drop the repeats from a stream whose rows are equal if their ``time`` and ``keys`` are.
-
-    Streaming de-duplication shuffles every row as it comes, so a message that is sent over and
-    over would flood one task. Copies that lie close together are therefore merged first.
-    """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for nearby in map(pa.Table.from_batches, batched(batches, MERGED_BATCHES)):
-            alike = nearby.group_by(nearby.column_names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
-
-    thinned = rows.mapInArrow(merge_copies, rows.schema)
-    return thinned.withWatermark(time, f"{remembered_hours} hours").dropDuplicates([time, *keys])

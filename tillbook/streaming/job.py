@@ -1,14 +1,14 @@
 """What all streaming jobs have in common: a folder, a checkpoint and two ways to run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources import files
 from tillbook.sources.scratch import scratch_scope
-from tillbook.sources.tables import read_if_present
+
+CUSTOMER_BUCKETS = 16
 
 
 class StreamingJob(ABC):
@@ -22,8 +22,8 @@ class StreamingJob(ABC):
         self.spark, self.folder = spark, folder
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries, by the name of their checkpoint."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch. Doing so twice must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -38,38 +38,31 @@ class StreamingJob(ABC):
         """Record that the history is loaded, so that no later run reads it again."""
         files.mark_complete(self.spark, f"{self.folder}/checkpoints/history")
 
-    def start(self, stream: DataFrame, **trigger) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start following ``stream``, for instance with ``processingTime="1 minute"``."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in self.writers(stream).items()
-        ]
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process whatever has arrived since the last run, then stop."""
-        queries = self.start(stream, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-    def each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> DataStreamWriter:
-        """A writer that calls ``apply(batch, batch_id)``, which must be safe to repeat."""
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
-                apply(batch, batch_id)
-
-        return stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
+                self.apply(batch, batch_id)
 
-    def append_to(self, stream: DataFrame, table: str) -> DataStreamWriter:
-        """A writer that appends each row exactly once to a Parquet table in the job's folder."""
-        return stream.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
+        writer = stream.writeStream.foreachBatch(apply_and_tidy).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoints/stream")
 
-    def stored(self, table: str, columns: str) -> DataFrame:
-        """What a Parquet table in the job's folder holds so far."""
-        return read_if_present(self.spark, f"{self.folder}/{table}", columns)
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process whatever has arrived since the last run, then stop."""
+        query = self.start(stream, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def customer_shard(self, buckets: int | None) -> str:
+        """SQL that deals customers into ``buckets``, by default as many as the job began with."""
+        settings = f"{self.folder}/settings"
+        recorded = list(map(int, files.partition_values(self.spark, settings, "buckets")))
+        if not recorded:
+            recorded = [buckets or CUSTOMER_BUCKETS]
+            files.mark_complete(self.spark, f"{settings}/buckets={recorded[0]:d}")
+        if buckets not in (None, *recorded):
+            raise ValueError(f"the tables in {self.folder} have {recorded[0]} buckets")
+        return f"pmod(xxhash64(customer_id), {recorded[0]})"

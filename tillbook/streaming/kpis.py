@@ -2,34 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook import rules
-from tillbook.functions.dates import as_utc_clock, day_of, month_number, month_of
-from tillbook.functions.measures import growth_pct, total
+from tillbook.functions.columns import named
+from tillbook.functions.dates import as_utc_clock, day_of, epoch_seconds, month_number, month_of
+from tillbook.functions.measures import growth_pct, line_sales, total
 from tillbook.operators import rfm
-from tillbook.operators.cleaning import clean_lines, having
+from tillbook.operators.cleaning import clean_lines, having, is_clean
 from tillbook.operators.ranking import top_k
-from tillbook.operators.sales import with_order_value
+from tillbook.operators.sales import sales_by, with_order_value
 from tillbook.schema import LINE_FEED
-from tillbook.sources.scratch import materialize
 from tillbook.streaming import feed
 from tillbook.streaming.job import StreamingJob
-from tillbook.streaming.lines import SalesLog
-from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable, UpsertTable
-
-
-def _on_time_sales(messages: DataFrame, period_hours: int, lateness_hours: int) -> DataFrame:
-    """Clean, on-time lines with the start of their ``period`` as event time."""
-    lines = clean_lines(messages.where(feed.is_on_time(lateness_hours)))
-    return lines.withColumn("period", feed.event_time(period_hours))
+from tillbook.streaming.lines import MessageLog
+from tillbook.streaming.sinks import HISTORY_BATCH, SHARD_DAYS, AppendTable, UpsertTable
 
 
 class PeriodKpis(StreamingJob):
     """Sales, orders and order value per day, or per shorter period, from on-time lines.
 
-    A period's figures are published at once and revised as its lines arrive; its state expires
-    when no more can. Late, future-dated and undated deliveries go to a table of their own.
+    A period's figures are published at once and revised as its lines arrive. Late, future-dated
+    and undated messages go to a table of their own, each once.
     """
 
     def __init__(
@@ -40,37 +33,57 @@ class PeriodKpis(StreamingJob):
         lateness_hours: int = rules.ALLOWED_LATENESS_HOURS,
     ):
         super().__init__(spark, folder)
-        self.period_hours, self.lateness_hours = period_hours, lateness_hours
+        self.period_seconds, self.lateness_hours = 3600 * period_hours, lateness_hours
+        untimely = f"{LINE_FEED.toDDL()}, reason string"
+        counted = f"period long, invoice_no string, sales decimal(33,4), aside struct<{untimely}>"
+        self.log = MessageLog(spark, folder, counted)
+        self.untimely = AppendTable(spark, f"{folder}/set_aside", untimely)
+        self.orders = UpsertTable(
+            spark,
+            f"{folder}/orders",
+            "period long, invoice_no string",
+            ["period", "invoice_no"],
+            shard=f"period * {period_hours:d} DIV {24 * SHARD_DAYS}",
+        )
         schema = "period_start timestamp_ntz, sales decimal(38,4), orders long"
         self.figures = UpsertTable(
             spark, f"{folder}/figures", f"{schema}, average_order_value double", ["period_start"]
         )
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = _on_time_sales(stream, self.period_hours, self.lateness_hours)
-        # Streams cannot count distinct values, so each line enters as a sale and as an order.
-        both = "stack(2, message_id, sales, NULL, NULL, NULL, invoice_no)"
-        facts = lines.selectExpr("period", f"{both} AS (message_id, sales, invoice_no)")
-        open_hours = self.period_hours + self.lateness_hours
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
+        """Add the new on-time sales and orders to their periods, and set the untimely aside."""
+        reason = feed.lateness_reason(self.lateness_hours)
+        whole = F.struct(*LINE_FEED.names, reason.alias("reason"))
+        noted = messages.withColumns(
+            {
+                "period": F.floor(F.floor(epoch_seconds("invoice_date")) / self.period_seconds),
+                "sales": line_sales(),
+                "aside": F.when(reason.isNotNull(), whole),
+            }
+        )
+        fresh = self.log.admit(noted.where(F.isnotnull("aside") | is_clean()), batch_id)
+        self.untimely.append(having(fresh, "aside").select("aside.*"), batch_id)
+
+        lines = fresh.where("aside IS NULL")
+        orders = self.orders.insert_new(having(lines, "invoice_no"), batch_id)
+        start = as_utc_clock(F.timestamp_seconds(F.col("period") * self.period_seconds))
+        added = lines.selectExpr("period", "sales", "0L AS orders").union(
+            orders.selectExpr("period", "NULL", "1L")
+        )
         figures = (
-            feed.each_once(facts, "period", open_hours, "message_id", "invoice_no")
-            .groupBy("period")
-            .agg(F.sum("sales").alias("sales"), F.count("invoice_no").alias("orders"))
-            .withColumn("period_start", as_utc_clock("period"))
+            added.withColumn("period_start", start)
+            .unionByName(self.figures.read(before=batch_id), allowMissingColumns=True)
+            .groupBy("period_start")
+            .agg(*named(sales=F.sum("sales"), orders=F.sum("orders"), news=F.count("period")))
         )
-        on_time = F.coalesce(feed.is_on_time(self.lateness_hours), F.lit(False))
-        untimely = stream.where(~on_time).withColumn("reason", feed.lateness_reason())
-        return {
-            "figures": self.each_batch(with_order_value(figures), self.figures.upsert, "update"),
-            "set_aside": self.append_to(untimely, "set_aside"),
-        }
+        self.figures.upsert(with_order_value(figures.where("news > 0")), batch_id)
 
     def result(self) -> DataFrame:
         return self.figures.read()
 
     def set_aside(self) -> DataFrame:
-        """The messages that were not on time, each once, with the ``reason``."""
-        return self.stored("set_aside", f"{LINE_FEED.toDDL()}, reason string").distinct()
+        """The messages that were not on time, with the ``reason``."""
+        return self.untimely.read().drop("batch")
 
 
 class RollingTopProducts(StreamingJob):
@@ -79,34 +92,37 @@ class RollingTopProducts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = 10):
         super().__init__(spark, folder)
         self.days, self.k = days, k
+        self.log = MessageLog(spark, folder, "day int, stock_code string, sales decimal(33,4)")
+        self.totals = UpsertTable(
+            spark,
+            f"{folder}/totals",
+            "end_day int, stock_code string, sales decimal(38,4)",
+            ["end_day", "stock_code"],
+            shard=f"end_day DIV {SHARD_DAYS}",
+        )
         schema = "last_day date, rank int, stock_code string, sales decimal(38,4)"
         self.lists = UpsertTable(spark, f"{folder}/lists", schema, ["last_day", "rank"])
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = _on_time_sales(having(stream, "stock_code"), 24, rules.ALLOWED_LATENESS_HOURS)
-        last_day = F.date_sub(day_of(as_utc_clock("window.end")), 1)
-        sales = lines.select("period", "message_id", "stock_code", "sales")
-        totals = (
-            feed.each_once(sales, "period", 24 + rules.ALLOWED_LATENESS_HOURS, "message_id")
-            .groupBy(F.window("period", f"{self.days} days", "1 day"), "stock_code")
-            .agg(F.sum("sales").alias("sales"))
-            .select(last_day.alias("last_day"), "stock_code", "sales")
-        )
-        return {"lists": self.each_batch(totals, self.apply, "update")}
-
-    def _best(self, totals: DataFrame) -> DataFrame:
-        return top_k(totals, self.k, [F.desc("sales"), "stock_code"], ["last_day"])
-
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
+    def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Totals only grow, so a new list is the best of the old list and the changed totals."""
-        risers = materialize(self._best(changed))
+        sold = clean_lines(having(messages, "stock_code").where(feed.is_on_time()))
+        dated = sold.withColumn("day", F.unix_date(day_of("invoice_date")))
+        lines = self.log.admit(dated, batch_id)
+        end_day = F.explode(F.sequence("day", F.col("day") + self.days - 1)).alias("end_day")
+        added = sales_by(lines, "day", "stock_code").select(end_day, "stock_code", "sales")
+        so_far = self.totals.read(before=batch_id, only=added.drop("sales"))
+        totals = sales_by(so_far.unionByName(added), *self.totals.keys)
+
+        last_day = F.date_from_unix_date("end_day").alias("last_day")
+        changed = self.totals.upsert(totals, batch_id).select(last_day, "stock_code", "sales")
         contenders = (
-            self.lists.read(before=batch_id, only=risers.select("last_day"))
-            .unionByName(risers)
+            self.lists.read(before=batch_id, only=changed.select("last_day"))
+            .unionByName(changed, allowMissingColumns=True)
             .groupBy("last_day", "stock_code")
             .agg(F.max("sales").alias("sales"))
         )
-        self.lists.upsert(self._best(contenders), batch_id)
+        best = top_k(contenders, self.k, [F.desc("sales"), "stock_code"], ["last_day"])
+        self.lists.upsert(best, batch_id)
 
     def result(self) -> DataFrame:
         return self.lists.read()
@@ -117,9 +133,13 @@ class MonthlyCards(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.log = SalesLog(spark, folder)
-        self.orders = AppendTable(
-            spark, f"{folder}/orders", "invoice_no string, month date", ["month"]
+        self.log = MessageLog(spark, folder)
+        self.orders = UpsertTable(
+            spark,
+            f"{folder}/orders",
+            "month_number int, invoice_no string, month date",
+            ["month_number", "invoice_no"],
+            shard="month_number",
         )
         self.cards = UpsertTable(
             spark,
@@ -129,14 +149,12 @@ class MonthlyCards(StreamingJob):
             ["month"],
         )
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"cards": self.each_batch(stream, self.apply)}
-
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Add the new lines and orders to their months, and upsert the cards that changed."""
-        lines = self.log.admit(having(messages, "invoice_date"), batch_id)
+        lines = self.log.admit(clean_lines(having(messages, "invoice_date")), batch_id)
         lines = lines.withColumn("month", month_of("invoice_date"))
-        orders = self.orders.append_new(having(lines, "invoice_no"), self.orders.columns, batch_id)
+        numbered = having(lines, "invoice_no").withColumn("month_number", month_number("month"))
+        orders = self.orders.insert_new(numbered, batch_id)
         stored = self.cards.read(before=batch_id)
         months = (
             stored.unionByName(lines.select("month", "sales", "message_id"), True)
@@ -167,7 +185,7 @@ class LabelSales(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         labels = "is_top_20 string, status string"
-        self.log = SalesLog(spark, folder)
+        self.log = MessageLog(spark, folder)
         self.labels = AppendTable(spark, f"{folder}/labels", f"customer_id long, {labels}")
         schema = f"day date, {labels}, lines long, sales decimal(38,4)"
         self.figures = UpsertTable(spark, f"{folder}/figures", schema, self.KEYS)
@@ -178,12 +196,9 @@ class LabelSales(StreamingJob):
             self.labels.append(rfm.labelled_customers(clean_lines(raw)), HISTORY_BATCH)
             self.mark_history()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"figures": self.each_batch(stream, self.apply)}
-
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Add the new lines to the figures of their days."""
-        lines = self.log.admit(having(messages, "invoice_date"), batch_id)
+        lines = self.log.admit(clean_lines(having(messages, "invoice_date")), batch_id)
         lines = lines.withColumns({"day": day_of("invoice_date"), "lines": F.lit(1)})
         labelled = rfm.label_lines(lines, self.labels.read()).fillna(rules.NEW, list(rfm.LABELS))
         days = (

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.functions.columns import no_rows
 from tillbook.functions.measures import line_sales, total
@@ -18,13 +17,16 @@ from tillbook.sources.tables import replace_partitions, write_table
 from tillbook.streaming.job import StreamingJob
 from tillbook.streaming.sinks import UpsertTable
 
+FILES_PER_SHELF = 1_024
+_SHELF = f"file_id DIV {FILES_PER_SHELF} AS shelf"
+
 
 class LandingUpsert(StreamingJob):
     """Keep exactly the good records of each file name's current version in a Parquet table.
 
-    The job follows the stream of receipts. Its table is laid out in shelves like the landing
-    folder, and a batch rewrites only those that gain or lose a file, so its cost does not grow with
-    the table. ``versions`` records which version of each name is loaded.
+    The job follows the stream of receipts. Its table is laid out in shelves, which are runs of
+    consecutive receipt numbers. A batch rewrites only those that gain or lose a file, so its cost
+    does not grow with the table. ``versions`` records which version of each name is loaded.
     """
 
     SCHEMA = f"file_id long, {LINE_FIELDS}, shelf long"
@@ -34,9 +36,6 @@ class LandingUpsert(StreamingJob):
         self.landing_dir = landing_dir
         self.versions = UpsertTable(spark, f"{folder}/versions", RECEIPTS.toDDL(), ["file_name"])
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"lines": self.each_batch(stream, self.apply)}
-
     def apply(self, receipts: DataFrame, batch_id: int) -> None:
         """Load the files that are their name's newest usable version, and unload the outdated."""
         records = materialize(landing.read_records(receipts, self.landing_dir).drop("record"))
@@ -51,10 +50,10 @@ class LandingUpsert(StreamingJob):
         )
         affected = incoming.select(F.explode("affected").alias("file_id"))
 
-        shelves = [row.shelf for row in affected.select(landing.shelf_of()).distinct().collect()]
+        shelves = [row.shelf for row in affected.selectExpr(_SHELF).distinct().collect()]
         kept = lookup_join(self._on_shelves(shelves), affected, ["file_id"], "left_anti")
         added = lookup_join(landing.good_lines(records), incoming, ["file_id"], "left_semi")
-        content = kept.unionByName(added.select("*", landing.shelf_of()))
+        content = kept.unionByName(added.selectExpr("*", _SHELF))
         self._replace_shelves(shelves, content, batch_id)
         self.versions.upsert(incoming, batch_id)
 

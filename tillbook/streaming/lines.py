@@ -2,34 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillbook.functions.dates import month_of
+from tillbook.functions.dates import epoch_seconds, month_of
 from tillbook.functions.measures import line_sales
 from tillbook.operators import cleaning
 from tillbook.schema import LINE_COLUMNS, LINE_FIELDS
+from tillbook.sources.scratch import materialize
 from tillbook.streaming.job import StreamingJob
-from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable
+from tillbook.streaming.sinks import HISTORY_BATCH, SHARD_DAYS, AppendTable, UpsertTable
 
 _STORED_LINE = f"message_id long, {LINE_FIELDS}, sales decimal(33,4)"
+# What running totals need of a clean line.
+SALE = "invoice_no string, invoice_date timestamp_ntz, customer_id long, sales decimal(33,4)"
 
 
-class SalesLog:
-    """The clean lines that a job has counted, cut down to what running totals need."""
+class MessageLog:
+    """The messages that a job has counted, cut down to the ``columns`` that it needs.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = AppendTable(
+    All deliveries of a message have one ``sent_at``, so only that stretch of the log is searched.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: str = SALE):
+        self.table = UpsertTable(
             spark,
-            f"{folder}/counted_lines",
-            "message_id long, invoice_no string, invoice_date timestamp_ntz, customer_id long,"
-            " sales decimal(33,4), sent_month date",
-            ["sent_month"],
+            f"{folder}/counted_messages",
+            f"sent_second long, message_id long, {columns}",
+            ["sent_second", "message_id"],
+            shard=f"sent_second DIV {SHARD_DAYS * 86_400}",
         )
 
     def admit(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The clean lines of those messages that no earlier batch delivered."""
-        lines = cleaning.clean_lines(messages).withColumn("sent_month", month_of("sent_at"))
-        return self.table.append_new(lines, ["message_id"], batch_id)
+        """Those of the messages that no earlier batch delivered, each once.
+
+        This reads ``messages`` a single time. Copies are merged in every task before the shuffle,
+        so a message that is sent over and over floods no task.
+        """
+        timed = messages.withColumn("sent_second", F.floor(epoch_seconds("sent_at")).cast("long"))
+        return self.table.insert_new(materialize(timed[self.table.columns]), batch_id)
 
 
 class FeedLanding(StreamingJob):
@@ -43,9 +52,6 @@ class FeedLanding(StreamingJob):
         schema = f"{_STORED_LINE}, outcome string, sent_month date"
         self.table = AppendTable(spark, f"{folder}/lines", schema, ["outcome", "sent_month"])
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"lines": self.each_batch(stream, self.apply)}
-
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Store the messages that are new."""
         checked = messages.withColumns(
@@ -89,9 +95,6 @@ class MonthlyLines(StreamingJob):
             self.table.append(lines, HISTORY_BATCH)
             self.mark_history()
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"lines": self.each_batch(stream, self.apply)}
-
     def apply(self, messages: DataFrame, batch_id: int) -> None:
         """Merge the clean lines of the messages that are new."""
         self.table.append_new(self._by_month(messages), ["message_id"], batch_id)

@@ -7,6 +7,7 @@ the same place.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,12 @@ from tillbook.sources.tables import replace_partitions
 
 # The batch id under which a table's starting content is stored. Streams count from 0.
 HISTORY_BATCH = -1
+# A table that is sharded by time has a shard for so many days.
+SHARD_DAYS = 28
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Batch ids by the folder that their folders lie in.
+_Batches = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
@@ -46,10 +51,6 @@ class _BatchTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
-        self._conform(rows).write.mode("overwrite").parquet(self._folder(batch_id))
-        files.mark_complete(self.spark, self._folder(batch_id))
-
 
 @dataclass(frozen=True)
 class AppendTable(_BatchTable):
@@ -68,7 +69,9 @@ class AppendTable(_BatchTable):
             stamped = self._conform(rows).withColumn("batch", F.lit(batch_id))
             replace_partitions(stamped.sortWithinPartitions(*layout, *sort_by), self.path, *layout)
         else:
-            self._write(rows.sortWithinPartitions(*sort_by) if sort_by else rows, batch_id)
+            ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
+            self._conform(ordered).write.mode("overwrite").parquet(self._folder(batch_id))
+            files.mark_complete(self.spark, self._folder(batch_id))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Store one row for each key that no earlier batch stored, and return the rows stored.
@@ -110,53 +113,123 @@ class AppendTable(_BatchTable):
         return [folder for folder in folders if files.exists(self.spark, folder)]
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The part of a sharded table that matters: some shards, and a range of its first key."""
+
+    shards: Sequence[int]
+    lowest: int
+    highest: int
+
+
 @dataclass(frozen=True)
 class UpsertTable(_BatchTable):
     """A table with one row per key, to which each batch adds only the rows it changed.
 
-    Every ``full_every``-th batch writes all rows, so a reader merges a bounded number of folders.
-    Older folders are never read again and can be left to the storage's expiry rules.
+    ``shard`` is SQL for a whole number that a key determines, and needs a first key that is a whole
+    number too. Rows are then stored by shard and sorted, and a lookup reads only the shards of its
+    keys, and of those only the pages in the range of its first key.
+
+    Every ``fan_in`` batches are compacted into one folder beneath ``_compacted``, every ``fan_in``
+    of those into one again, and so on. Readers thus open few folders, no row is rewritten more than
+    a few times, and the starting content never is. Replaced folders are not read again.
     """
 
     keys: Sequence[str]
-    full_every: int = 16
-
-    def _live_folders(self, before: int | None) -> list[str]:
-        batch_ids = map(int, files.partition_values(self.spark, self.path, "batch"))
-        folders = []
-        for batch_id in sorted(batch_ids, reverse=True):
-            visible = before is None or batch_id < before
-            if visible and files.is_complete(self.spark, self._folder(batch_id)):
-                folders.append(self._folder(batch_id))
-                if self._is_full(batch_id):
-                    break
-        return folders
-
-    def _is_full(self, batch_id: int) -> bool:
-        return (batch_id - HISTORY_BATCH) % self.full_every == 0
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The current rows and some that they replaced. Unlike :meth:`read`, a plain scan."""
-        return self._scan(*self._live_folders(before))
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    shard: str | None = None
+    fan_in: int = 8
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches, up to this one, are compacted once it is stored."""
+        span = 1
+        while batch_id >= 0 and (batch_id + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
+
+    def _root(self, batch_id: int) -> str:
+        return f"{self.path}/_compacted" if self._span(batch_id) > 1 else self.path
+
+    def _live_batches(self, before: int | None, since: int) -> _Batches:
+        """The batches whose folders together hold all that a stretch of batches stored."""
+        if before is None:
+            stored = map(int, files.partition_values(self.spark, self.path, "batch"))
+            before = max(stored, default=HISTORY_BATCH) + 1
+        live, batch_id = {}, before - 1
+        while batch_id >= since:
+            if files.is_complete(self.spark, f"{self._root(batch_id)}/batch={batch_id}"):
+                live.setdefault(self._root(batch_id), []).append(batch_id)
+                batch_id -= self._span(batch_id)
+            else:
+                batch_id -= 1
+        return live
+
+    def _scan_batches(self, batches: _Batches, reach: Reach | None = None) -> DataFrame:
+        def any_of(numbers: Sequence[int]) -> str:
+            return "{" + ",".join(map(str, numbers)) + "}"
+
+        shards = f"/shard={any_of(reach.shards)}" if reach else ""
+        reader = self.spark.read.schema(f"{self.schema}, batch long")
+        scans = [
+            reader.option("basePath", root).parquet(pattern).drop("shard")
+            for root, batch_ids in batches.items()
+            if files.matches_any(self.spark, pattern := f"{root}/batch={any_of(batch_ids)}{shards}")
+        ]
+        rows = reduce(DataFrame.unionByName, scans) if scans else self._scan()
+        if reach:
+            rows = rows.where(F.col(self.keys[0]).between(reach.lowest, reach.highest))
+        return rows
+
+    def _reach_of(self, rows: DataFrame) -> Reach | None:
+        if not self.shard:
+            return None
+        shards, first = F.collect_set(F.expr(self.shard)), self.keys[0]
+        return Reach(*rows.agg(shards, F.min(first), F.max(first)).first())
+
+    def _versions_of(self, batches: _Batches, only: DataFrame | Reach | None) -> DataFrame:
+        if not batches:
+            return self._scan()
+        if not isinstance(only, DataFrame):
+            return self._scan_batches(batches, only)
+        near = self._scan_batches(batches, self._reach_of(only))
+        return near.join(only.distinct(), only.columns, "left_semi")
+
+    def read(self, before: int | None = None, only: DataFrame | Reach | None = None) -> DataFrame:
         """The current rows, or those as of just ``before`` a batch.
 
-        ``only`` holds values of some key columns, and restricts the result to those.
+        ``only`` holds values of some columns that never change for a key, and restricts the result
+        to those. In a sharded table they must include the first key and determine the shard.
+        A :class:`Reach` restricts the result to the rows within it.
         """
-        folders = self._live_folders(before)
-        rows = self._scan(*folders)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        if len(folders) > 1:
+        batches = self._live_batches(before, HISTORY_BATCH)
+        rows = self._versions_of(batches, only)
+        if sum(map(len, batches.values())) > 1:
             rows = first_of_each(rows, [F.desc("batch")], self.keys)
         return rows.select(*self.columns)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace the given rows, whose keys must not be null; return those written."""
-        if self._is_full(batch_id) and self._live_folders(batch_id):
-            earlier = self.versions(before=batch_id)
-            latest = self._conform(changed).withColumn("batch", F.lit(batch_id))
-            changed = first_of_each(earlier.unionByName(latest), [F.desc("batch")], self.keys)
-        self._write(changed, batch_id)
-        return self._scan(self._folder(batch_id)).drop("batch")
+        self._store(changed, self._folder(batch_id))
+        written = self._scan_batches({self.path: [batch_id]})
+        if (span := self._span(batch_id)) > 1:
+            earlier = self._scan_batches(self._live_batches(batch_id, batch_id - span + 1))
+            latest = first_of_each(earlier.unionByName(written), [F.desc("batch")], self.keys)
+            self._store(latest, f"{self._root(batch_id)}/batch={batch_id}")
+        return written.drop("batch")
+
+    def insert_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store once each row whose key no earlier batch stored, and return those.
+
+        ``rows`` are read several times, and those with one key must be equal.
+        """
+        rows = self._conform(rows)
+        seen = self._versions_of(self._live_batches(batch_id, HISTORY_BATCH), rows[list(self.keys)])
+        return self.upsert(rows.distinct().join(seen, list(self.keys), "left_anti"), batch_id)
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        rows, layout = self._conform(rows), []
+        if self.shard:
+            dealt = rows.withColumn("shard", F.expr(self.shard)).hint("rebalance", "shard")
+            rows, layout = dealt.sortWithinPartitions("shard", self.keys[0]), ["shard"]
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(folder, partitionBy=layout)
+        files.mark_complete(self.spark, folder)
