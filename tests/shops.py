@@ -89,6 +89,15 @@ def csv_bytes(records: Iterable[list], ending: str = "\n") -> bytes:
     return "".join(map(spell, records)).encode("ISO-8859-1")
 
 
+def large_file_with_an_inch_mark(records: int) -> bytes:
+    """A file of over 8 MiB whose eleventh record has a quote in the middle of a bare field."""
+    names = (b'FRAME 7" TALL' if number == 10 else b"MUG" for number in range(records))
+    lines = (b"%d,007,%s,1,1/2/2011 9:00,2.5,7,Peru\n" % entry for entry in enumerate(names))
+    content = csv_bytes([HEADER]) + b"".join(lines)
+    assert len(content) > 8 * 2**20
+    return content
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All five tables, dense with ties, repeats, nulls, extremes and values on a rule's edge."""
     chance = random.Random(seed)

@@ -18,6 +18,20 @@ def test_made_up_lines_feed_the_basic_job(spark, tmp_path):
     assert spark.read.csv(f"{tmp_path}/basic_customers", header=True).count() == 9
 
 
+def test_made_up_lines_can_be_profiled(tmp_path, capsys):
+    assert run("synthesize", tmp_path / "dump", "--rows", 2_000) == 0
+    assert run("profile-dump", tmp_path / "dump") == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|shape|table|rows|2000.0|" in printed and "|summary|quantity|min|-5.0|" in printed
+
+
+def test_the_profile_takes_a_date_format(tmp_path, capsys):
+    export = tmp_path / "export.csv"
+    export.write_bytes(csv_bytes([HEADER, ["1", "A", "", "2", " 31.01.2011 ", "1", "7", ""]]))
+    assert run("profile", export, "--date-format", "dd.MM.yyyy") == 0
+    assert "|missing|invoice_date|count|0.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_strict_run_fails_with_a_message(tmp_path, capsys):
     export = tmp_path / "export.csv"
     export.write_bytes(csv_bytes([HEADER, ["1", "A", "", "two", "", "1", "7", ""]]))

@@ -1,4 +1,6 @@
 import csv
+import gzip
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -6,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.shops import HEADER, csv_bytes, line, raw_lines, sold_lines
+from tests.shops import HEADER, csv_bytes, large_file_with_an_inch_mark, line, raw_lines, sold_lines
 from tillbook import rules
 from tillbook.jobs import basic, dashboard, scored
 from tillbook.jobs.profile import run_profile
@@ -107,24 +109,56 @@ def test_columns_are_found_by_name_and_extra_ones_pass_through(spark, export, tm
     assert kept == (" a\r\nb\\", "kept", "007", "3.0000")
 
 
+def test_a_folder_may_mix_line_endings_and_compression(spark, awkward_rows, tmp_path):
+    header, records = ["Line.No", *HEADER], [list(r.values()) for r in awkward_rows["csv_lines"]]
+    records += [[], [-1, "short"]]
+    (tmp_path / "plain.csv").write_bytes(csv_bytes([header, *records]))
+    mixed = tmp_path / "mixed"
+    mixed.mkdir()
+    (mixed / "a b.csv").write_bytes(csv_bytes([header, *records[:100]]))
+    (mixed / "c.csv.gz").write_bytes(gzip.compress(csv_bytes([header, *records[100:200]], "\r\n")))
+    (mixed / "d%.csv").write_bytes(csv_bytes([header, *records[200:]], "\r\n"))
+    rows = read_raw_csv(spark, str(mixed)).collect()
+    assert len(rows) == 401
+    assert_same_rows(rows, read_raw_csv(spark, str(tmp_path / "plain.csv")).collect())
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_bare_inch_mark_costs_a_large_file_no_record(spark, tmp_path, multi_line):
+    (tmp_path / "large.csv").write_bytes(large_file_with_an_inch_mark(230_000))
+    lines = read_raw_csv(spark, str(tmp_path), multi_line).where("customer_id = 7")
+    assert dict(lines.groupBy("description").count().collect()) == {
+        "MUG": 229_999,
+        'FRAME 7" TALL': 1,
+    }
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_large_file_is_read_in_blocks_to_the_same_rows(spark, awkward_rows, tmp_path, ending):
-    records = [list(row.values()) for row in awkward_rows["csv_lines"]]
-    for name, part in (("large", [*records[5:], [], [-1, "short"]]), ("small", records[:5])):
-        (tmp_path / name).write_bytes(csv_bytes([["Line.No", *HEADER], *part], ending))
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    in_blocks = read_raw_csv(small_blocks, str(tmp_path), whole_file_bytes=2_000).collect()
-    assert len(in_blocks) == len(records) + 1
-    assert_same_rows(in_blocks, read_raw_csv(spark, str(tmp_path)).collect())
-
-
-@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
-def test_files_with_differing_headers_are_refused(spark, tmp_path, whole_file_bytes):
-    for name, header in (("a", HEADER), ("b", HEADER[::-1])):
-        (tmp_path / name).write_bytes(csv_bytes([header, ["1"] * 8]))
+def test_files_with_differing_headers_are_refused(spark, tmp_path, ending):
+    (tmp_path / "a").write_bytes(csv_bytes([HEADER, ["1"] * 8]))
+    (tmp_path / "b").write_bytes(csv_bytes([HEADER[::-1], ["1"] * 8], ending))
     with pytest.raises(Exception, match="header"):
-        read_raw_csv(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).collect()
+        read_raw_csv(spark, str(tmp_path)).collect()
+
+
+def test_an_iso_dated_export_gives_the_same_files(unusual_spark, export, tmp_path):
+    def respell(match):
+        return str(datetime.strptime(match[0], "%m/%d/%Y %H:%M"))
+
+    # The added line's time does not exist in the session's zone.
+    original = EXPORT + "1015,A1,MUG,1,3/13/2011 2:30,5.00,6,Norway\n"
+    iso, options = re.sub(r"\d+/\d+/\d+ [\d:]+", respell, original), {"strict": True}
+    scored.run_scored(unusual_spark, export(original), f"{tmp_path}/original", **options)
+    with pytest.raises(DataQualityError, match="'invoice_date': 17"):
+        scored.run_scored(unusual_spark, export(iso), f"{tmp_path}/iso", **options)
+
+    options["date_format"] = "yyyy-MM-dd HH:mm:ss"
+    dates = dashboard.run_date_check(unusual_spark, export(iso), f"{tmp_path}/iso", **options)
+    first, last = datetime(2024, 4, 13, 2, 30), datetime(2024, 10, 15, 18)
+    assert dates.where("customer_id = 6").collect() == [(6, 2, 0, first, last, 86, "Active")]
+    for name in (scored.CUSTOMER_EXPORT, scored.LINE_EXPORT):
+        both = (exported_records(tmp_path / run / name) for run in ("iso", "original"))
+        assert_same_rows(*([record.values() for record in records] for records in both))
 
 
 def test_a_missing_column_is_named(spark, export, tmp_path):

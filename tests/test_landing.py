@@ -3,8 +3,8 @@ import random
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.shops import HEADER, as_arrow, at, csv_bytes
+from tests.compare import assert_matches_sql
+from tests.shops import HEADER, as_arrow, at, csv_bytes, large_file_with_an_inch_mark
 from tillbook import schema
 from tillbook.jobs import ingest
 from tillbook.plans.common import as_report
@@ -65,17 +65,14 @@ def test_bad_records_and_files_are_quarantined_and_a_rerun_doubles_nothing(spark
     ]
 
 
-def test_reading_in_blocks_equals_reading_whole_files(spark, awkward_rows, tmp_path):
-    long_note = file(7, "note", [HEADER, record("1", 'a "b"\n' * 3_000), record("2")])
-    folder = deliver(spark, tmp_path, [*awkward_rows["csv_files"], long_note])
-    whole = landing.read_records(landing.read_receipts(spark, folder), folder)
-
-    small_blocks = spark.newSession()
-    small_blocks.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    small_blocks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    receipts = landing.read_receipts(small_blocks, folder)
-    in_blocks = landing.read_records(receipts, folder, whole_file_bytes=200)
-    assert_same_rows(in_blocks.collect(), whole.collect())
+def test_a_bare_inch_mark_costs_a_large_file_no_record(spark, tmp_path):
+    long_note = [HEADER, record("1", 'a "b"\n' * 3_000), record("2")]
+    files = [file(1, "large", large_file_with_an_inch_mark(230_000)), file(2, "note", long_note)]
+    report = ingest.validate_landing(spark, deliver(spark, tmp_path, files), str(tmp_path))
+    assert sorted(report.select("file_id", "verdict", "records", "good").collect()) == [
+        (1, "accepted", 230_000, 230_000),
+        (2, "accepted", 2, 2),
+    ]
 
 
 def test_a_plain_folder_is_received_once_and_again_when_it_changes(spark, tmp_path):

@@ -14,7 +14,7 @@ from tillbook.jobs.basic import run_basic
 from tillbook.jobs.dashboard import run_cards
 from tillbook.jobs.ingest import ingest_landing, validate_landing
 from tillbook.jobs.predict import score_customers, train_models
-from tillbook.jobs.profile import run_profile
+from tillbook.jobs.profile import run_dump_profile, run_profile
 from tillbook.jobs.scored import run_scored
 from tillbook.operators.cleaning import clean_lines
 from tillbook.plans.catalog import reports
@@ -48,7 +48,7 @@ RULE_OPTIONS = {
     "churn_days": "the recency above which a customer has churned",
     "percentile": "the percentile of spend from which a customer is high-value",
 }
-SHOWN_ROWS = 50
+SHOWN_ROWS = 60
 
 
 def _show(rows: DataFrame) -> None:
@@ -70,9 +70,13 @@ def _preset(args: Namespace) -> rules.Preset:
     return replace(args.preset, **{name: getattr(args, name) for name in RULE_OPTIONS})
 
 
+def _csv_options(args: Namespace) -> dict:
+    return {"multi_line": args.multi_line, "date_format": args.date_format}
+
+
 def scored(args: Namespace) -> None:
     """Turn the raw CSV export into the scored customer and line files."""
-    options = dict(preset=_preset(args), strict=args.strict, multi_line=args.multi_line)
+    options = dict(preset=_preset(args), strict=args.strict, **_csv_options(args))
     run_scored(get_session(), args.input, args.output, **options)
 
 
@@ -83,12 +87,17 @@ def basic(args: Namespace) -> None:
 
 def profile(args: Namespace) -> None:
     """Print the data-quality report on a raw CSV export."""
-    _show(run_profile(get_session(), args.input, multi_line=args.multi_line).report)
+    _show(run_profile(get_session(), args.input, **_csv_options(args)).report)
+
+
+def profile_dump(args: Namespace) -> None:
+    """Print the data-quality report on a six-column Parquet dump."""
+    _show(run_dump_profile(get_session(), args.input).report)
 
 
 def cards(args: Namespace) -> None:
     """Write and reconcile both scored files, and print the dashboard's cards."""
-    _show(run_cards(get_session(), args.input, args.output))
+    _show(run_cards(get_session(), args.input, args.output, **_csv_options(args)))
 
 
 def synthesize(args: Namespace) -> None:
@@ -140,7 +149,8 @@ def follow_files(args: Namespace) -> None:
 def follow_feed(args: Namespace) -> None:
     """Keep a job's tables current from the feed's inbox."""
     spark = get_session()
-    job = FEED_JOBS[args.job](spark, args.output)
+    layout = {"buckets": args.buckets} if args.buckets else {}
+    job = FEED_JOBS[args.job](spark, args.output, **layout)
     if args.history:
         job.load_history(_history(args.history))
     _follow(job, read_feed(spark, args.inbox), args.every)
@@ -177,16 +187,19 @@ def build_parser() -> argparse.ArgumentParser:
     scoring.add_argument(
         "--strict", action="store_true", help="stop on unreadable values or coinciding score edges"
     )
-    for reading in (scoring, command(profile, "input")):
+    for reading in (scoring, command(profile, "input"), command(cards, "input", "output")):
         reading.add_argument(
             "--no-multi-line",
             dest="multi_line",
             action="store_false",
-            help="the input has no quoted line breaks, which saves a shuffle of large files",
+            help="the input has no quoted line breaks, so that many tasks can share a file",
+        )
+        reading.add_argument(
+            "--date-format", help='how the input spells dates, such as "yyyy-MM-dd HH:mm:ss"'
         )
     _add_rule_options(scoring, rules.SCORED)
     _add_rule_options(command(basic, "input", "output"), rules.BASIC)
-    command(cards, "input", "output")
+    command(profile_dump, "input")
 
     making = command(synthesize, "output")
     making.add_argument("--rows", type=int, default=10_500)
@@ -202,6 +215,9 @@ def build_parser() -> argparse.ArgumentParser:
     feed = command(follow_feed, "inbox", "output")
     feed.add_argument("--job", required=True, choices=FEED_JOBS)
     feed.add_argument("--history", help="Parquet invoice lines to start from, read only once")
+    feed.add_argument(
+        "--buckets", type=int, help="parts to store customers in; one per few million is enough"
+    )
     for following in (feed, command(follow_files, "landing", "output")):
         following.add_argument(
             "--every", help='keep running at an interval such as "1 minute" instead of catching up'
@@ -221,6 +237,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "history", None) and not hasattr(FEED_JOBS[args.job], "load_history"):
         parser.error(f"the job {args.job} does not start from a history")
+    if getattr(args, "buckets", None) and FEED_JOBS[args.job] not in (CustomerTotals, ChurnAlerts):
+        parser.error(f"the job {args.job} keeps no table of customers")
     if not 0 <= getattr(args, "percentile", 0) <= 100:
         parser.error("the percentile must lie between 0 and 100")
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -1,15 +1,17 @@
 """How the shop's CSV files spell their values.
 
 A field is *missing* if it is null or one of ``MISSING_TOKENS``. A number is an optional sign,
-digits and optionally a point with more digits; a date is ``M/d/yyyy H:mm`` with optional seconds.
-Spaces around numbers and dates do not count. Any other field is *unreadable*. The parsers return
-null for both kinds and never raise, whether or not the session is in ANSI mode.
+digits and optionally a point with more digits; a date is ``M/d/yyyy H:mm`` with optional seconds,
+unless the caller names another format. Spaces around numbers and dates do not count. Any other
+field is *unreadable*. The parsers return null for both kinds and never raise, whether or not the
+session is in ANSI mode.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column
+from tillbook.functions.dates import as_utc_clock
 from tillbook.schema import PRICE
 
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
@@ -41,9 +43,16 @@ def parse_price(text: Column | str) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(PRICE))
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """A zone-less timestamp; null for impossible times such as ``2/30/2012 9:15``."""
+def parse_timestamp(text: Column | str, date_format: str | None = None) -> Column:
+    """A zone-less timestamp; null for impossible times such as ``2/30/2012 9:15``.
+
+    ``date_format`` is a Spark datetime pattern without a zone, such as ``yyyy-MM-dd HH:mm:ss``.
+    """
     text = as_column(text)
+    if date_format:
+        # Read as UTC, no time falls into a gap that summer time leaves in the session's zone.
+        in_utc = F.concat(F.trim(text), F.lit("|Z"))
+        return as_utc_clock(F.try_to_timestamp(in_utc, F.lit(f"{date_format}|X")))
     iso = F.regexp_replace(text, _DATE, "$3-$1-$2 $4")
     return F.when(text.rlike(_DATE), iso.try_cast("timestamp_ntz"))
 
@@ -56,6 +65,8 @@ VALUE_PARSERS = {
 }
 
 
-def parse_field(column: str) -> Column:
+def parse_field(column: str, date_format: str | None = None) -> Column:
     """The typed value of the line column ``column``, which holds CSV text."""
+    if column == "invoice_date":
+        return parse_timestamp(column, date_format)
     return VALUE_PARSERS.get(column, parse_text)(column)

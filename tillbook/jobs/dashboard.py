@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import named
 from tillbook.functions.measures import total
 from tillbook.jobs import scored
 from tillbook.operators import rfm, sales, segments
@@ -17,11 +18,33 @@ AUDIENCE_EXPORT = "win_back_audience"
 SAMPLE_CUSTOMER_EXPORT, SAMPLE_LINE_EXPORT = "sample_customers", "sample_lines"
 
 
-def run_cards(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
-    """Run the scored job and take the cards from its exports, as the dashboard would see them."""
-    run = scored.run_scored(spark, input_path, output_dir)
-    customers = read_export(spark, output_dir, scored.CUSTOMER_EXPORT, run.customers.schema)
-    lines = read_export(spark, output_dir, scored.LINE_EXPORT, run.lines.schema)
+def _as_exported(
+    spark: SparkSession, input_path: str, output_dir: str, **options
+) -> tuple[DataFrame, DataFrame]:
+    """Run the scored job and read its customers and lines back, as the dashboard would see them."""
+    run = scored.run_scored(spark, input_path, output_dir, **options)
+    return read_export(spark, output_dir, scored.CUSTOMER_EXPORT, run.customers.schema), run.lines
+
+
+def run_date_check(spark: SparkSession, input_path: str, output_dir: str, **options) -> DataFrame:
+    """Run the scored job and show, for each exported customer, the dates behind their status.
+
+    Lines whose dates were lost to a wrong ``date_format`` show up as ``undated_lines``.
+    """
+    customers, lines = _as_exported(spark, input_path, output_dir, **options)
+    dates = named(
+        dated_lines=F.count("invoice_date"),
+        undated_lines=F.count_if(F.isnull("invoice_date")),
+        first_purchase=F.min("invoice_date"),
+        last_purchase=F.max("invoice_date"),
+    )
+    statuses = customers.select("customer_id", "recency", "status")
+    return lines.groupBy("customer_id").agg(*dates).join(statuses, "customer_id")
+
+
+def run_cards(spark: SparkSession, input_path: str, output_dir: str, **options) -> DataFrame:
+    """Run the scored job with the given options and take the cards from its exports."""
+    customers, lines = _as_exported(spark, input_path, output_dir, **options)
     # Every check and card needs only order totals, so the line export is parsed once.
     orders = materialize(sales.sales_by(lines, "customer_id", "invoice_no", "invoice_date"))
     reconcile(orders, customers)

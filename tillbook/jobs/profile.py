@@ -1,14 +1,14 @@
-"""The profile job: a first look at a raw CSV export, before deciding how to clean it."""
+"""The profile job: a first look at raw lines, before deciding how to clean it."""
 
 import logging
-import math
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.profiling import profile_report
-from tillbook.schema import LINE_COLUMNS
+from tillbook.operators.profiling import dump_report, profile_report
+from tillbook.schema import FRAME_LINES, LINE_COLUMNS
+from tillbook.sources.frame_dump import read_frame_dump
 from tillbook.sources.raw_csv import UNREADABLE_FIELDS, read_raw_csv
 
 PREVIEW_ROWS = 5
@@ -18,20 +18,35 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Profile:
-    """The export's column names, its first rows and the report on all of its rows."""
+    """The input's column names, its first rows and the report on all of its rows."""
 
     columns: list[str]
     first_rows: list[dict]
     report: DataFrame
 
 
-def run_profile(spark: SparkSession, input_path: str, *, multi_line: bool = True) -> Profile:
-    """Report the shape, missing values, statistics, outliers, returns and top spenders."""
-    typed = read_raw_csv(spark, input_path, multi_line).drop(UNREADABLE_FIELDS)
-    # Read from its top rather than in blocks, a file of any size gives its first rows at once.
-    first_file = read_raw_csv(spark, unquote(min(typed.inputFiles())), multi_line, math.inf)
-    first_rows = [row.asDict() for row in first_file.drop(UNREADABLE_FIELDS).head(PREVIEW_ROWS)]
-    log.info("columns: %s", typed.columns)
+def _first_rows(lines: DataFrame) -> list[dict]:
+    first_rows = [row.asDict() for row in lines.head(PREVIEW_ROWS)]
+    log.info("columns: %s", lines.columns)
     log.info("first rows:\n%s", "\n".join(map(str, first_rows)))
+    return first_rows
+
+
+def run_profile(
+    spark: SparkSession, input_path: str, *, multi_line: bool = True, date_format: str | None = None
+) -> Profile:
+    """Report a CSV export's shape, missing values, statistics, outliers, returns and spenders."""
+
+    def read(path: str) -> DataFrame:
+        return read_raw_csv(spark, path, multi_line, date_format).drop(UNREADABLE_FIELDS)
+
+    typed = read(input_path)
+    first_rows = _first_rows(read(unquote(min(typed.inputFiles()))))
     raw = typed.select(*[name for name in typed.columns if name in LINE_COLUMNS])
     return Profile(typed.columns, first_rows, profile_report(raw))
+
+
+def run_dump_profile(spark: SparkSession, input_path: str) -> Profile:
+    """The same report on a Parquet dump, after checking its six columns. Others are ignored."""
+    typed = read_frame_dump(spark, input_path)
+    return Profile(typed.columns, _first_rows(typed), dump_report(typed.select(FRAME_LINES.names)))

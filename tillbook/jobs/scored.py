@@ -11,8 +11,8 @@ from tillbook.functions.columns import named
 from tillbook.functions.measures import total
 from tillbook.functions.spelling import VALUE_PARSERS
 from tillbook.operators import cleaning, rfm
-from tillbook.schema import DataQualityError
-from tillbook.sources.exports import write_export
+from tillbook.schema import DataQualityError, quoted
+from tillbook.sources.exports import read_export, write_export
 from tillbook.sources.raw_csv import UNREADABLE_FIELDS, read_raw_csv
 from tillbook.sources.scratch import materialize
 
@@ -49,16 +49,18 @@ def run_scored(
     strict: bool = False,
     export_lines: bool = True,
     multi_line: bool = True,
+    date_format: str | None = None,
 ) -> ScoredRun:
     """Clean the export, move its dates, score and label its customers, and write the exports.
 
     Unreadable values count as missing, and coinciding score edges leave a score unused. Both are
     reported; a ``strict`` run raises :class:`DataQualityError` instead, before it writes anything.
     The CSV is parsed once. Rerunning replaces the exports, whatever state they were left in.
+    ``date_format`` is a Spark datetime pattern, for an export that spells its dates differently.
     """
-    raw = read_raw_csv(spark, input_path, multi_line)
+    raw = read_raw_csv(spark, input_path, multi_line, date_format)
     if export_lines:
-        raw = materialize(raw)
+        raw = materialize(_blank_dropped_lines(raw, preset))
     tally = materialize(_tally(raw, preset))
     raw_lines, clean_lines, *failures = tally.agg(
         total("lines"),
@@ -80,10 +82,18 @@ def run_scored(
     labelled = rfm.label_lines(lines, customers)
     if export_lines:
         write_export(labelled, output_dir, LINE_EXPORT)
+        labelled = read_export(spark, output_dir, LINE_EXPORT, labelled.schema)
     report = ScoredReport(raw_lines, clean_lines, unreadable, coinciding)
     return ScoredRun(customers, labelled, report)
 
 
+def _blank_dropped_lines(raw: DataFrame, preset: rules.Preset) -> DataFrame:
+    """Leave of a line that cleaning drops only what the run's report counts."""
+    fields = [name for name in raw.columns if name != UNREADABLE_FIELDS]
+    kept = cleaning.is_clean(preset)
+    return raw.withColumns({name: F.when(kept, F.col(quoted(name))) for name in fields})
+
+
 def _tally(raw: DataFrame, preset: rules.Preset) -> DataFrame:
     """Customer totals that also count ``lines`` and ``unreadable`` values.
 

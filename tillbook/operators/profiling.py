@@ -169,25 +169,26 @@ def box_plot(rows: DataFrame, column: str = "quantity", by: Sequence[str] = ())
     return summarise_histogram(histogram, by).select(*by, "lines", *BOX_FIGURES)
 
 
+def _null_pattern(raw: DataFrame) -> Column:
+    """A number with one bit for each column, which is set where the value is missing."""
+    return sum(_is_missing(field).cast("long") * 2**bit for bit, field in enumerate(raw.schema))
+
+
 def _tally(raw: DataFrame) -> DataFrame:
     """The ``count`` of raw lines per ``column_name`` in ``PROFILED`` and its ``value``.
 
-    Each row also counts the nulls in every column, and sums the ``sales`` of the ``purchases``.
+    Quantities are also told apart by their lines' ``nulls``. ``sales`` is the sum over the lines
+    with a positive quantity, and null if there is none.
     """
-    purchase = F.expr("quantity > 0")
+    sales = F.when(F.col("quantity") > 0, F.zeroifnull(line_sales()))
+    facts = raw.select(*PROFILED, *named(sales=sales, nulls=_null_pattern(raw)))
     figures = named(
         column_name=F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in PROFILED]),
         count=F.count("*"),
-        purchases=F.count_if("_purchase"),
-        sales=F.sum("_sales"),
-        **{f"{name}_nulls": F.count_if(f"_{name}_null") for name in raw.columns},
+        sales=F.sum("sales"),
     )
-    facts = raw.select(
-        *PROFILED,
-        *named(_purchase=purchase, _sales=F.when(purchase, line_sales())),
-        *[_is_missing(field).alias(f"_{field.name}_null") for field in raw.schema],
-    )
-    tally = facts.groupingSets([[name] for name in PROFILED], *PROFILED).agg(*figures)
+    sets = [[name, "nulls"] if name == "quantity" else [name] for name in PROFILED]
+    tally = facts.groupingSets(sets, *PROFILED, "nulls").agg(*figures)
     return tally.withColumn("value", F.coalesce(*PROFILED))
 
 
@@ -206,42 +207,72 @@ def _entries(rows: DataFrame, entries: list[tuple[str, Column, str, Column | str
     )
 
 
+def _counted(quantities: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shape, missing values and returns, from a ``count`` per ``quantity`` and ``nulls``."""
+    missing = {
+        name: total("count", where=F.getbit("nulls", F.lit(bit)) == 1)
+        for bit, name in enumerate(columns)
+    }
+    returns = total("count", where=cleaning.is_return())
+    totals = quantities.agg(*named(lines=total("count"), returns=returns, **missing))
+    entries = [
+        ("shape", F.lit("table"), "rows", "lines"),
+        ("shape", F.lit("table"), "columns", F.lit(len(columns))),
+        *[("missing", F.lit(name), "count", name) for name in columns],
+        ("missing", F.lit("customer_id"), "percent", _rounded_percent("customer_id", "lines")),
+        ("returns", F.lit("quantity"), "lines", "returns"),
+    ]
+    return _entries(totals, entries)
+
+
+def _summary_entries(count: Column | str, quartiles: Sequence[str]) -> list[tuple]:
+    metrics = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    values = (count, "mean", "std", "minimum", *quartiles, "maximum")
+    return [("summary", F.col("column_name"), *entry) for entry in zip(metrics, values)]
+
+
+def _box_entries(item: Column) -> list[tuple]:
+    whiskers = [("box", item, name, name) for name in ("low_whisker", "high_whisker")]
+    return [*whiskers, ("box", item, "outliers", F.zeroifnull("outliers"))]
+
+
+def _spenders(purchases: DataFrame) -> DataFrame:
+    best = top_customers(cleaning.having(purchases, "customer_id"))
+    return _entries(best, [("top_customers", F.expr("string(customer_id)"), "sales", "sales")])
+
+
 def profile_report(raw: DataFrame) -> DataFrame:
     """The data-quality report on raw lines, as ``section, item, metric, value`` rows.
 
-    The lines are read once and not copied. Every figure comes from a tally of their values.
+    The lines are read once and not copied, which suits text that is costly to parse. Every figure
+    comes from a tally of their values.
     """
     tally = materialize(_tally(raw))
-    table, column = F.lit("table"), F.col("column_name")
-
-    totals = tally.where("column_name = 'quantity'").agg(
-        *named(lines=total("count"), returns=total("count", where=cleaning.is_return())),
-        *[total(f"{name}_nulls").alias(name) for name in raw.columns],
-    )
-    counted = [
-        ("shape", table, "rows", "lines"),
-        ("shape", table, "columns", F.lit(len(raw.columns))),
-        *[("missing", F.lit(name), "count", name) for name in raw.columns],
-        ("missing", F.lit("customer_id"), "percent", _rounded_percent("customer_id", "lines")),
-        ("returns", F.lit("quantity"), "lines", "returns"),
-    ]
-
     histograms = cleaning.having(tally, "value").select("column_name", "value", "count")
     summaries = one_row(raw.sparkSession, column_name=F.explode(F.lit(list(PROFILED)))).join(
         summarise_histogram(histograms, ["column_name"]), "column_name", "left"
     )
-    statistics = {"count": F.zeroifnull("lines"), "mean": "mean", "std": "std", "min": "minimum"}
-    statistics |= {"p25": "q1", "p50": "median", "p75": "q3", "max": "maximum"}
-    described = [
-        *[("summary", column, metric, value) for metric, value in statistics.items()],
-        *[("box", column, name, name) for name in ("low_whisker", "high_whisker")],
-        ("box", column, "outliers", F.zeroifnull("outliers")),
+    described = _summary_entries(F.zeroifnull("lines"), ("q1", "median", "q3"))
+    described += _box_entries(F.col("column_name"))
+    sections = [
+        _counted(tally.where("column_name = 'quantity'"), raw.columns),
+        _entries(summaries, described).where("section = 'summary' OR item = 'quantity'"),
+        _spenders(cleaning.having(tally, "sales")),
     ]
+    return reduce(DataFrame.unionByName, sections)
+
 
-    spenders = top_customers(tally.where("customer_id IS NOT NULL AND purchases > 0"))
+def dump_report(raw: DataFrame) -> DataFrame:
+    """The same report on a stored, typed table, with statistics of every number and time in it.
+
+    Times and invoice numbers hardly repeat, so they are scanned where they lie and not tallied.
+    """
+    quantities = materialize(raw.groupBy("quantity", _null_pattern(raw).alias("nulls")).count())
+    histogram = cleaning.having(quantities, "quantity").selectExpr("quantity AS value", "count")
     sections = [
-        _entries(totals, counted),
-        _entries(summaries, described).where("section = 'summary' OR item = 'quantity'"),
-        _entries(spenders, [("top_customers", F.expr("string(customer_id)"), "sales", "sales")]),
+        _counted(quantities, raw.columns),
+        _entries(describe(raw), _summary_entries("value_count", ("p25", "p50", "p75"))),
+        _entries(summarise_histogram(histogram), _box_entries(F.lit("quantity"))),
+        _spenders(cleaning.with_sales(cleaning.keep_positive_quantity(raw))),
     ]
     return reduce(DataFrame.unionByName, sections)

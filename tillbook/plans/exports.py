@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs.basic import run_basic
 from tillbook.jobs.dashboard import run_cards
-from tillbook.jobs.profile import run_profile
+from tillbook.jobs.profile import run_dump_profile, run_profile
 from tillbook.jobs.scored import run_scored
 from tillbook.operators import rfm
 from tillbook.plans import sql
@@ -35,12 +35,7 @@ WITH sold AS (
 customers AS ({sql.customers("sold")})"""
 
 _WITH_BASIC = f"""
-WITH typed AS (
-    SELECT * REPLACE (
-        IF(isfinite(unit_price), TRY_CAST(unit_price::VARCHAR AS DECIMAL(12, 4)), NULL)
-            AS unit_price,
-        IF(customer_id = floor(customer_id), TRY_CAST(customer_id AS BIGINT), NULL) AS customer_id)
-    FROM frame_lines),
+WITH typed AS ({sql.TYPED_FRAME}),
 sold AS (
     SELECT *, {sql.SALES} AS sales FROM typed WHERE customer_id IS NOT NULL AND quantity > 0),
 customers AS ({sql.customers("sold")})"""
@@ -125,20 +120,17 @@ SELECT total_sales, total_orders, total_sales / nullif(total_orders, 0) AS avera
 FROM cards"""
 
 
-def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data-quality report on the raw CSV export."""
-    return run_profile(spark, _raw_export(spark, data_dir)).report
-
-
-RAW_PROFILE_REPORT_SQL = f"""
-WITH raw AS (SELECT * EXCLUDE (line_no) FROM ({sql.TYPED_CSV})),
+def _profile_sql(raw: str, columns: int, **numbers: str) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {number}::DOUBLE" for name, number in numbers.items())
+    return f"""
+WITH raw AS ({raw}),
 nulls AS (SELECT count(*) - count(COLUMNS(*)) AS "\\0" FROM raw),
 numbers AS (
-    SELECT item, CASE item WHEN 'quantity' THEN quantity::DOUBLE
-        WHEN 'unit_price' THEN unit_price::DOUBLE ELSE customer_id::DOUBLE END AS x
-    FROM unnest(['quantity', 'unit_price', 'customer_id']) AS items(item) LEFT JOIN raw ON true),
+    SELECT item, CASE item {cases} END AS x
+    FROM unnest({list(numbers)}) AS items(item) LEFT JOIN raw ON true),
 summary AS (
-    SELECT item, count(x)::DOUBLE AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+    SELECT item, count(x)::DOUBLE AS count, avg(x) AS mean, min(x) AS min,
+        IF(item = 'invoice_date', NULL, stddev_samp(x)) AS std,
         quantile_cont(x, 0.25) AS p25, median(x) AS p50, quantile_cont(x, 0.75) AS p75,
         max(x) AS max
     FROM numbers GROUP BY item),
@@ -154,7 +146,7 @@ spenders AS (
     SELECT customer_id, coalesce(sum({sql.SALES}), 0) AS sales FROM raw
     WHERE customer_id IS NOT NULL AND quantity > 0 GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5)
 SELECT 'shape' AS section, 'table' AS item, 'rows' AS metric, count(*)::DOUBLE AS value FROM raw
-UNION ALL SELECT 'shape', 'table', 'columns', 8
+UNION ALL SELECT 'shape', 'table', 'columns', {columns}
 UNION ALL SELECT 'missing', item, 'count', n FROM nulls UNPIVOT (n FOR item IN (COLUMNS(*)))
 UNION ALL SELECT 'missing', 'customer_id', 'percent',
     round(10000 * (count(*) - count(customer_id)) / nullif(count(*), 0)) / 100 FROM raw
@@ -166,6 +158,29 @@ UNION ALL SELECT 'returns', 'quantity', 'lines', count(*) FILTER (quantity <= 0)
 UNION ALL SELECT 'top_customers', customer_id::VARCHAR, 'sales', sales::DOUBLE FROM spenders"""
 
 
+_PROFILED = {name: name for name in ("quantity", "unit_price", "customer_id")}
+
+
+def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-quality report on the raw CSV export."""
+    return run_profile(spark, _raw_export(spark, data_dir)).report
+
+
+RAW_PROFILE_REPORT_SQL = _profile_sql(
+    f"SELECT * EXCLUDE (line_no) FROM ({sql.TYPED_CSV})", 8, **_PROFILED
+)
+
+
+def typed_dump_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-quality report on the other storefront's typed dump."""
+    return run_dump_profile(spark, tables.table_path(data_dir, "frame_lines")).report
+
+
+TYPED_DUMP_PROFILE_SQL = _profile_sql(
+    sql.TYPED_FRAME, 6, invoice_no="invoice_no", invoice_date="epoch(invoice_date)", **_PROFILED
+)
+
+
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw CSV export, typed but not cleaned."""
     return _numbered(read_raw_csv(spark, _raw_export(spark, data_dir)).drop(UNREADABLE_FIELDS))

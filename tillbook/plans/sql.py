@@ -96,6 +96,12 @@ TYPED_FIELDS = rf"""
     {_csv_whole("customer_id")} AS customer_id,
     {csv_text("country")} AS country"""
 TYPED_CSV = f"SELECT line_no, {TYPED_FIELDS} FROM csv_lines"
+TYPED_FRAME = """
+    SELECT * REPLACE (
+        IF(isfinite(unit_price), TRY_CAST(unit_price::VARCHAR AS DECIMAL(12, 4)), NULL)
+            AS unit_price,
+        IF(customer_id = floor(customer_id), TRY_CAST(customer_id AS BIGINT), NULL) AS customer_id)
+    FROM frame_lines"""
 
 
 def box_plot(group: str | None = None) -> str:

@@ -34,7 +34,9 @@ REQUIRED_COLUMNS = ("invoice_no", "quantity", "invoice_date", "unit_price", "cus
 INVOICE_LINES = struct(**_LINE_TYPES)
 LINE_FEED = struct(message_id=T.LongType(), sent_at=T.TimestampNTZType(), **_LINE_TYPES)
 CSV_LINES = struct(line_no=T.LongType(), **dict.fromkeys(LINE_COLUMNS, T.StringType()))
-RECEIPTS = struct(**_RECEIPT_TYPES, size=T.LongType())
+RECEIPTS = struct(
+    **_RECEIPT_TYPES, size=T.LongType(), delivery=T.StringType(), digest=T.StringType()
+)
 CSV_FILES = struct(**_RECEIPT_TYPES, content=T.BinaryType())
 FRAME_LINES = struct(
     invoice_no=T.LongType(),

@@ -1,10 +1,7 @@
 """Putting received files into a landing folder; see :mod:`tillbook.sources.landing`."""
 
 import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,34 +9,23 @@ from tillbook.functions.dates import as_utc_clock
 from tillbook.operators.joins import constant
 from tillbook.operators.ranking import with_rank
 from tillbook.schema import RECEIPTS
-from tillbook.sources import files
-from tillbook.sources.landing import read_receipts, shelf_of
+from tillbook.sources.landing import content_digest, read_receipts
 
 
 def deliver_files(archive: DataFrame, landing_dir: str) -> None:
     """Add files, then their receipts, to a landing folder. The executors write the files.
 
     ``archive`` has one row per file: ``file_id``, ``file_name``, ``received_at`` and ``content``.
+    Every call writes a folder of its own, so one that is cut short harms no other.
     """
-    system, folder = files.resolve(archive.sparkSession, f"{landing_dir}/files")
-    # Arrow knows Hadoop's S3 connector under the plain name.
-    uri = system.makeQualified(folder).toUri().toString().replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for shelf in batch["shelf"].unique():
-                storage.create_dir(f"{root}/{shelf}")
-            for shelf, file_id, content in zip(batch["shelf"], batch["file_id"], batch["content"]):
-                # Under a name of its own, a lost or duplicate task cannot damage a finished file.
-                unfinished = f"{root}/{shelf}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(unfinished) as target:
-                    target.write(content.as_buffer())
-                storage.move(unfinished, f"{root}/{shelf}/{file_id}.csv")
-            yield batch.drop_columns(["shelf", "content"])
-
-    sized = archive.withColumn("size", F.octet_length("content").cast("long"))
-    receipts = sized.select(*RECEIPTS.names, shelf_of(), "content").mapInArrow(write, RECEIPTS)
+    delivery = uuid.uuid4().hex
+    contents = archive.select(F.col("content").cast("string")).distinct()
+    writer = contents.write.option("maxRecordsPerFile", 1)
+    writer.text(f"{landing_dir}/files/{delivery}", compression="none", lineSep="\n")
+
+    size = F.octet_length("content").cast("long")
+    described = {"size": size, "delivery": F.lit(delivery), "digest": content_digest()}
+    receipts = archive.withColumns(described).select(*RECEIPTS.names)
     receipts.write.mode("append").parquet(f"{landing_dir}/receipts")
 
 

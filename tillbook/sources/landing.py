@@ -1,8 +1,9 @@
 """The landing folder in which the branches' CSV exports arrive.
 
-``files/<shelf>/<file_id>.csv`` holds each file as it was received; a shelf is a run of consecutive
-receipt numbers. The Parquet table ``receipts`` gives its original name, time of arrival and size.
-A receipt is written after its file, and a file without one is not read.
+Each delivery is a folder beneath ``files`` that holds its files as they were received, each
+followed by one line feed. The Parquet table ``receipts`` gives a file's number, original name, time
+of arrival and size, and finds it by its delivery and the digest of its bytes. A receipt is written
+after its file, and a file without one is not read.
 Every file has a header of its own; see :mod:`tillbook.sources.records` for how they are cut up.
 """
 
@@ -10,16 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import no_rows
-from tillbook.operators.joins import with_summary
 from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, RECEIPTS, REQUIRED_COLUMNS
 from tillbook.sources.raw_csv import UNREADABLE_FIELDS, type_fields
-from tillbook.sources.records import records_in_blocks, split_fields, split_records, unquote
-from tillbook.sources.scratch import materialize
+from tillbook.sources.records import split_fields, split_records, unquote
 from tillbook.sources.tables import read_if_present
 
-FILES_PER_SHELF = 1_024
-# A file up to this size is read whole by one task. A larger one is read in blocks by many.
-WHOLE_FILE_BYTES = 8 * 2**20
 # Left alone, Spark gives a task only 32 files however small, and each task writes its own output.
 FILES_PER_TASK, BYTES_PER_TASK = 4_096, 64 * 2**20
 
@@ -29,9 +25,9 @@ ACCEPTED, MISSING_COLUMNS, EMPTY = "accepted", "missing_columns", "empty"
 GOOD, WRONG_WIDTH, UNREADABLE = "good", "wrong_width", "unreadable"
 
 
-def shelf_of(file_id: str = "file_id") -> Column:
-    """The number of the shelf that a file belongs on."""
-    return F.expr(f"{file_id} DIV {FILES_PER_SHELF}").alias("shelf")
+def content_digest() -> Column:
+    """The name under which a receipt knows the bytes in ``content``."""
+    return F.sha2("content", 256)
 
 
 def read_receipts(spark: SparkSession, landing_dir: str, stream: bool = False) -> DataFrame:
@@ -42,51 +38,43 @@ def read_receipts(spark: SparkSession, landing_dir: str, stream: bool = False) -
     return read_if_present(spark, path, RECEIPTS.toDDL())
 
 
-def read_records(
-    receipts: DataFrame,
-    landing_dir: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    accepted_headers: bool = True,
-) -> DataFrame:
+def read_records(receipts: DataFrame, landing_dir: str, accepted_headers: bool = True) -> DataFrame:
     """The records of the given files: ``file_id``, raw text, ``outcome`` and typed line columns.
 
     The header of each file that has any bytes is a row too, whose outcome is the verdict on the
     file; without ``accepted_headers``, only those of rejected files are. A file that lacks a
-    required column has no other rows. Bad content never raises.
+    required column has no other rows. Bad content never raises. A file is read whole by one task.
     """
-    spark, is_large = receipts.sparkSession, F.col("size") > whole_file_bytes
-    shelves = (
-        receipts.groupBy(shelf_of())
-        .agg(
-            F.sum(F.col("size") / BYTES_PER_TASK + 1 / FILES_PER_TASK).alias("tasks"),
-            F.min("file_id").alias("first"),
-            F.max("file_id").alias("last"),
-            F.collect_list(F.when(is_large, F.col("file_id"))).alias("large"),
-        )
-        .collect()
+    cut = _contents(receipts, landing_dir).withColumn("records", split_records("content"))
+    records = (
+        _with_layout(cut.select("file_id", "records", F.get("records", 0).alias("header")))
+        .select("*", F.posexplode_outer("records").alias("place", "record"))
+        .withColumn("is_header", F.expr("nvl(place, 0) = 0"))
+        .drop("records", "place")
     )
-    files = no_rows(spark, "file_id long, content binary")
-    if shelves:
-        listed = _file_id().between(min(s.first for s in shelves), max(s.last for s in shelves))
-        tasks = max(round(sum(s.tasks for s in shelves)), spark.sparkContext.defaultParallelism)
-        files = (
-            spark.read.format("binaryFile")
-            .load([f"{landing_dir}/files/{s.shelf}" for s in shelves])
-            .where(listed & (F.col("_metadata.file_size") <= whole_file_bytes))
-            .select(_file_id().alias("file_id"), "content")
-            .coalesce(tasks)
-            .join(receipts, "file_id", "left_semi")
-        )
-    records = _cut_whole_files(files)
-    if large := [f"{landing_dir}/files/{s.shelf}/{i}.csv" for s in shelves for i in s.large]:
-        records = records.unionByName(_cut_in_blocks(spark.read.text(large, lineSep="\n")))
     is_accepted, is_header = F.col("verdict") == ACCEPTED, F.col("is_header")
     wanted = is_header | is_accepted if accepted_headers else is_header != is_accepted
     return _type_and_check(records.where(wanted))
 
 
-def _file_id() -> Column:
-    return F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
+def _contents(receipts: DataFrame, landing_dir: str) -> DataFrame:
+    """The ``file_id`` and ``content`` of those of the given files that have any bytes."""
+    spark, receipts = receipts.sparkSession, receipts.where("size > 0")
+    work = F.sum(F.col("size") / BYTES_PER_TASK + 1 / FILES_PER_TASK)
+    deliveries = dict(receipts.groupBy("delivery").agg(work).collect())
+    if not deliveries:
+        return no_rows(spark, "file_id long, content binary")
+    stored = (
+        spark.read.format("binaryFile")
+        .load([f"{landing_dir}/files/{delivery}" for delivery in deliveries])
+        .selectExpr(
+            "element_at(split(_metadata.file_path, '/'), -2) AS delivery",
+            "substring(content, 1, length(content) - 1) AS content",
+        )
+        .coalesce(max(round(sum(deliveries.values())), spark.sparkContext.defaultParallelism))
+        .withColumn("digest", content_digest())
+    )
+    return stored.join(receipts, ["delivery", "digest"]).select("file_id", "content")
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
@@ -105,24 +93,6 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _cut_whole_files(files: DataFrame) -> DataFrame:
-    """Each ``record`` of small files with its file's layout, without a shuffle."""
-    cut = files.select("file_id", split_records("content").alias("records"))
-    return (
-        _with_layout(cut.withColumn("header", F.get("records", 0)))
-        .select("*", F.posexplode_outer("records").alias("place", "record"))
-        .withColumn("is_header", F.expr("nvl(place, 0) = 0"))
-        .drop("records", "place")
-    )
-
-
-def _cut_in_blocks(text: DataFrame) -> DataFrame:
-    """Each ``record`` of large files with its file's layout, from their lines of text."""
-    records = materialize(records_in_blocks(text, _file_id()))
-    headers = records.where("is_header").selectExpr("file_id", "record AS header")
-    return with_summary(records, _with_layout(headers), ["file_id"])
-
-
 def _type_and_check(records: DataFrame) -> DataFrame:
     fields = records.withColumn("fields", split_fields("record")).withColumns(
         {name: F.expr(unquote(f"get(fields, {name}_at)")) for name in LINE_COLUMNS}

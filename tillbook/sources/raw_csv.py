@@ -1,73 +1,71 @@
 """The shop system's CSV export: ISO-8859-1 with a header, typed by column name."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.spelling import VALUE_PARSERS, is_present, parse_field
-from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, REQUIRED_COLUMNS, quoted, require_columns
-from tillbook.sources.records import ENCODING, records_in_blocks, split_fields, unquote
-from tillbook.sources.scratch import stored_bytes
+from tillbook.schema import (
+    CSV_HEADERS,
+    LINE_COLUMNS,
+    REQUIRED_COLUMNS,
+    SchemaError,
+    quoted,
+    require_columns,
+)
+from tillbook.sources import files
+from tillbook.sources.records import ENCODING
 
-# A file up to this size is read whole by one task. A larger one is read in blocks by many.
-WHOLE_FILE_BYTES = 256 * 2**20
 # An added column that lists a record's unreadable fields, separated by commas; null if none is.
 UNREADABLE_FIELDS = "_unreadable_fields"
+HEADERS_AT_ONCE = 32
 
 _DIALECT = dict(header=True, encoding=ENCODING, escape='"', enforceSchema=False)
-_FILE_SIZE = "_metadata.file_size"
 
 
 def read_raw_csv(
-    spark: SparkSession,
-    path: str,
-    multi_line: bool = True,
-    whole_file_bytes: float = WHOLE_FILE_BYTES,
+    spark: SparkSession, path: str, multi_line: bool = True, date_format: str | None = None
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, as typed but uncleaned lines.
 
     Columns keep their order and unknown ones pass through as text; ``UNREADABLE_FIELDS`` is added.
-    Quoted line breaks need ``multi_line``, under which large files cost a shuffle to piece such
-    records together. Turn it off for an export that has none.
+    Quoted line breaks need ``multi_line``, under which each file is read by one task. Turn it off
+    to spread a huge file that has none over many. Dates follow ``date_format`` if one is given.
     """
-    if multi_line:
-        text = _read_whole_files(spark, path, whole_file_bytes)
-        lines = spark.read.text(path, lineSep="\n")
-        if stored_bytes(lines) > whole_file_bytes:
-            large = lines.where(F.col(_FILE_SIZE) > whole_file_bytes)
-            text = text.union(_read_in_blocks(large, text.columns))
-    else:
-        text = spark.read.csv(path, **_DIALECT)
+    text = _read_multi_line(spark, path) if multi_line else spark.read.csv(path, **_DIALECT)
     require_columns(text, tuple(CSV_HEADERS[column] for column in REQUIRED_COLUMNS))
     columns = {CSV_HEADERS[column]: column for column in LINE_COLUMNS}
-    return type_fields(text.toDF(*[columns.get(header, header) for header in text.columns]))
-
-
-def _read_in_blocks(lines: DataFrame, headers: list[str]) -> DataFrame:
-    """Every field of large files as text. Like Spark's reader, this fails on a differing header."""
-    records = records_in_blocks(lines, F.col("_metadata.file_path"))
-    names = F.expr(f"transform(fields, name -> {unquote('name')})")
-    complaint = F.concat(F.lit("the header differs from the other files' in "), "file_id")
-    is_data = (
-        F.when(~F.col("is_header"), True)
-        .when(names == F.lit(headers), False)
-        .otherwise(F.raise_error(complaint))
-    )
-    fields = [F.expr(unquote(f"get(fields, {place})")) for place in range(len(headers))]
-    data = records.withColumn("fields", split_fields("record")).where(is_data)
-    return data.select(*[F.nullif(field, F.lit("")) for field in fields]).toDF(*headers)
+    renamed = text.toDF(*[columns.get(header, header) for header in text.columns])
+    return type_fields(renamed, date_format)
+
+
+def _read_multi_line(spark: SparkSession, path: str) -> DataFrame:
+    """Every field as text under its header, from files whose records end in LF or in CRLF."""
+    names = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda name: files.first_line(spark, name), names))
+    with_cr = [name for name, header in zip(names, headers) if header.endswith(b"\r")]
+    if not with_cr:
+        return spark.read.csv(path, multiLine=True, **_DIALECT)
+
+    parts = [_read_crlf(spark, with_cr)]
+    if others := sorted(set(names) - set(with_cr)):
+        parts.append(spark.read.csv(others, multiLine=True, **_DIALECT))
+    if parts[0].columns != parts[-1].columns:
+        raise SchemaError(f"the headers differ: {parts[0].columns} and {parts[-1].columns}")
+    return reduce(DataFrame.union, parts)
 
 
-def _read_whole_files(spark: SparkSession, path: str, max_bytes: float) -> DataFrame:
-    """Every field of the files up to a size as text, under its header.
+def _read_crlf(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Once Spark has detected CRLF record ends, it turns quoted CRLFs into LFs.
 
-    Once Spark has detected CRLF record ends, it turns quoted CRLFs into LFs. Such files are
-    therefore cut at the LF, and the CR is taken off the last field.
+    Such files are therefore cut at the LF, and the CR is taken off the last field.
     """
-    is_small = F.col(_FILE_SIZE) <= max_bytes
-    text = spark.read.csv(path, multiLine=True, lineSep="\n", **_DIALECT).where(is_small)
+    text = spark.read.csv(names, multiLine=True, lineSep="\n", **_DIALECT)
     first, last = text.columns[0], text.columns[-1]
-    if not last.endswith("\r"):
-        return spark.read.csv(path, text.schema, multiLine=True, **_DIALECT).where(is_small)
     is_blank = F.col(quoted(first)).eqNullSafe("\r") & F.isnull(quoted(last))
     fields = [F.col(quoted(name)) for name in text.columns]
     trimmed = [_without_record_end(*fields[place:]) for place in range(len(fields))]
@@ -81,14 +79,14 @@ def _without_record_end(field: Column, *later_fields: Column) -> Column:
     return F.when(ends_record, shortened).otherwise(field)
 
 
-def type_fields(records: DataFrame) -> DataFrame:
+def type_fields(records: DataFrame, date_format: str | None = None) -> DataFrame:
     """Type the line columns that ``records`` holds as CSV text.
 
     Missing and unreadable fields become null. The added ``UNREADABLE_FIELDS`` tells them apart.
     """
     given = records.withColumns({f"_has_{name}": is_present(name) for name in VALUE_PARSERS})
     typed = given.withColumns(
-        {name: parse_field(name) for name in LINE_COLUMNS if name in records.columns}
+        {name: parse_field(name, date_format) for name in LINE_COLUMNS if name in records.columns}
     )
     failures = [F.when(F.expr(f"_has_{name} AND {name} IS NULL"), name) for name in VALUE_PARSERS]
     unreadable = F.nullif(F.concat_ws(",", *failures), F.lit(""))

@@ -1,10 +1,10 @@
 """Cutting the shop's CSV text into records and fields, for files that Spark's reader cannot serve.
 
-That reader applies one header to all files, cannot tell a short record from one that ends in empty
-fields, and reads a file with quoted line breaks in a single task however large it is.
+That reader applies one header to all files, and cannot tell a short record from one that ends in
+empty fields.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ENCODING = "ISO-8859-1"
@@ -30,44 +30,3 @@ def unquote(field: str) -> str:
     """SQL for the text of a field, without its outer quotes and with inner ones made single."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""IF({field} LIKE '"%"', {inner}, {field})"""
-
-
-def records_in_blocks(text: DataFrame, file_id: Column) -> DataFrame:
-    """``file_id``, ``record`` and ``is_header`` from a text scan that cuts files at line feeds.
-
-    A record with quoted line breaks begins and ends with a line that has an odd number of quotes.
-    A running count of such lines therefore tells which lines belong together. It is taken within
-    each block of a file, starting from the total of the blocks before.
-    """
-    lines = text.select(
-        file_id.alias("file_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("number"),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
-    ).withColumn("odd", F.regexp_count("line", F.lit('"')) % 2)
-
-    blocks = lines.groupBy("file_id", "block").agg(F.sum("odd").alias("odd"))
-    earlier = F.sum("odd").over(Window.partitionBy("file_id").orderBy("block")) - F.col("odd")
-    starts = blocks.select("file_id", "block", earlier.alias("odd_lines"))
-    so_far = Window.partitionBy("file_id", "block").orderBy("number")
-    is_first = F.count_if(~F.col("line").isin("", "\r")).over(so_far) == 1
-    counted = lines.join(starts, ["file_id", "block"]).withColumns(
-        {
-            "odd_lines": F.col("odd_lines") + F.sum("odd").over(so_far),
-            "is_header": (F.col("block") == 0) & is_first,
-        }
-    )
-
-    is_piece = F.expr("odd = 1 OR odd_lines % 2 = 1")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "number", "line")))["line"]
-    joined = (
-        counted.where(is_piece)
-        .groupBy("file_id", F.expr("(odd_lines + 1) DIV 2"))
-        .agg(F.max("is_header").alias("is_header"), F.array_join(pieces, "\n").alias("line"))
-    )
-    return (
-        counted.where(~is_piece)
-        .unionByName(joined, allowMissingColumns=True)
-        .select("file_id", F.regexp_replace("line", r"\r\z", "").alias("record"), "is_header")
-        .where("record != ''")
-    )
