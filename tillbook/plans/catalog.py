@@ -19,11 +19,13 @@ from tillbook.plans import (
     retention,
     sales,
     segments,
+    warehouse,
 )
 
 MODULES = (
     exports,
     landing,
+    warehouse,
     lines,
     quality,
     customers,
