@@ -4,60 +4,123 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
-from tillbook.functions.dates import month_number, month_of
+from tillbook.functions.dates import day_of, month_number, month_of
 from tillbook.functions.measures import growth_pct, heaviest, ratio, total
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import lookup_join
-from tillbook.operators.periods import over_time
+from tillbook.operators.periods import fill_gaps, over_time
 from tillbook.sources.scratch import materialize
 
+# A product is on offer when it goes for this share of its usual price or less. That is the
+# highest of its commonest prices in its last three months with sales.
+OFFER_PRICE = 0.9
+# On a campaign day, this share of the products sold is on offer, and two at least.
+CAMPAIGN_SHARE = 0.25
 
-def monthly_list_prices(lines: DataFrame) -> DataFrame:
-    """Per product and ``month`` with sales: its ``lines`` and their most common ``list_price``.
 
-    Unlike the average, the most common price is not moved by bulk discounts or typing errors.
-    """
-    return (
-        having(lines, "stock_code", "invoice_date")
-        .groupBy("stock_code", month_of("invoice_date").alias("month"), "unit_price")
+def _charges(lines: DataFrame) -> DataFrame:
+    """Stored: on how many ``invoices`` each product went for each price on each ``day``."""
+    invoices = F.greatest(F.count_distinct("invoice_no"), F.lit(1)).alias("invoices")
+    dated = having(lines, "stock_code", "invoice_date").withColumn("day", day_of("invoice_date"))
+    return materialize(dated.groupBy("stock_code", "day", "unit_price").agg(invoices))
+
+
+def _campaigns(charges: DataFrame) -> DataFrame:
+    """Stored: the campaign days, with the ``offer``, the usual share of a price that is asked."""
+    monthly = charges.withColumn("month", month_of("day"))
+    recent = over_time("month", ["stock_code"]).rowsBetween(-3, -1)
+    usual = (
+        monthly.groupBy("stock_code", "month", "unit_price")
         .count()
         .groupBy("stock_code", "month")
-        .agg(F.sum("count").alias("lines"), heaviest("unit_price", "count").alias("list_price"))
+        .agg(heaviest("unit_price", "count").alias("usual"))
+        .withColumn("usual", F.max("usual").over(recent))
+    )
+    lowest = monthly.groupBy("stock_code", "month", "day").agg(F.min("unit_price").alias("lowest"))
+    # Whole percentages keep the median's tally small.
+    percent = f"IF(lowest <= {OFFER_PRICE} * usual, 100 * lowest DIV usual, NULL)"
+    is_campaign = f"count({percent}) >= greatest({CAMPAIGN_SHARE} * count(*), 2)"
+    median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {percent} DESC)"
+    compared = lookup_join(lowest, materialize(usual), ["stock_code", "month"], skewed_like=monthly)
+    offer = F.expr(f"IF({is_campaign}, {median} / 100, NULL) AS offer")
+    return materialize(having(compared.groupBy("day").agg(offer), "offer"))
+
+
+def _price_periods(charges: DataFrame, campaigns: DataFrame) -> DataFrame:
+    # Invoices outside campaigns decide; the others only where a product has nothing else.
+    weights = named(regular=total("invoices", F.isnull("offer")), invoices=F.sum("invoices"))
+    standing = F.struct(*named(a=-F.col("regular"), b=-F.col("invoices"), price="unit_price"))
+    leaders = (
+        lookup_join(charges, campaigns, ["day"], "left")
+        .groupBy("stock_code", month_of("day").alias("month"), "unit_price")
+        .agg(*weights)
+        .groupBy("stock_code", "month")
+        .agg(F.min(standing).alias("leader"), F.max("regular").alias("regular"))
     )
 
-
-def price_history(lines: DataFrame) -> DataFrame:
-    """One row per product and period of one list price, with the change from the period before.
-
-    A price holds through months without sales. ``valid_to`` is exclusive, and null for the price
-    in force.
-    """
-    months = over_time("month", ["stock_code"])
+    months, product = over_time("month", ["stock_code"]), Window.partitionBy("stock_code")
+    price = F.when(F.col("regular") > 0, F.col("leader.price"))
+    neighbours = [
+        F.last(price, True).over(months.rowsBetween(Window.unboundedPreceding, -1)),
+        F.first(price, True).over(months.rowsBetween(1, Window.unboundedFollowing)),
+    ]
+    confirmed = F.when((F.col("regular") > 1) | price.isin(*neighbours), price)
+    best_guess = F.when(F.count("confirmed").over(product) == 0, F.min("leader").over(product))
+    previous = F.col("previous")
     return (
-        monthly_list_prices(lines)
+        leaders.withColumns({"confirmed": confirmed, "first": F.min("month").over(product)})
+        .withColumn("list_price", F.coalesce("confirmed", best_guess["price"]))
+        .where("list_price IS NOT NULL")
         .withColumn("previous", F.lag("list_price").over(months))
         .where("list_price IS DISTINCT FROM previous")
         .select(
             "stock_code",
-            F.col("month").alias("valid_from"),
+            F.when(previous.isNull(), F.col("first")).otherwise(F.col("month")).alias("valid_from"),
             F.lead("month").over(months).alias("valid_to"),
             "list_price",
-            growth_pct("list_price", "previous").alias("change_pct"),
+            growth_pct("list_price", previous).alias("change_pct"),
         )
     )
 
 
-def mispriced_lines(lines: DataFrame, tolerance_pct: int = 25, min_lines: int = 5) -> DataFrame:
-    """The lines more than ``tolerance_pct`` off the month's list price, with the ``excess`` paid.
+def price_history(lines: DataFrame) -> DataFrame:
+    """One row per product and period of one list price, with the change from the period before.
 
-    A product's list price is trusted only in months in which it has ``min_lines`` lines.
+    A month's commonest price outside campaigns starts a period once it is confirmed: by a second
+    invoice, or by leading in the month with sales before or after too. Until then the old price
+    holds. A product without any confirmed price gets its best attested one. ``valid_to`` is
+    exclusive, and null for the price in force.
     """
-    trusted = monthly_list_prices(lines).where(F.col("lines") >= min_lines)
+    charges = _charges(lines)
+    return _price_periods(charges, _campaigns(charges))
+
+
+def mispriced_lines(lines: DataFrame, tolerance_pct: int = 25) -> DataFrame:
+    """The lines more than ``tolerance_pct`` off every price in force, with the ``excess`` paid.
+
+    In force is the list price of :func:`price_history`, and on a campaign day also that price with
+    the day's discount. Prices change within a month, so around a change both are. Every dated line
+    of a product is checked, however rarely the product sells.
+    """
+    charges = _charges(lines)
+    campaigns = _campaigns(charges)
+    period = F.struct("valid_from", "valid_to", "list_price")
+    periods = _price_periods(charges, campaigns).groupBy("stock_code")
+    periods = materialize(periods.agg(F.collect_list(period).alias("periods")))
+
+    def is_near(price: str) -> str:
+        return f"100 * abs(unit_price - {price}) <= {tolerance_pct:d} * {price}"
+
+    in_force = "month BETWEEN add_months(p.valid_from, -1) AND nvl(p.valid_to, month)"
+    fits = f"{is_near('p.list_price')} OR nvl({is_near('p.list_price * offer')}, false)"
+    listed = "array_max(filter(periods, p -> p.valid_from <= month)).list_price"
     shown = ("invoice_no", "customer_id", "stock_code", "invoice_date", "quantity", "unit_price")
-    charged = lines.select(*shown, month_of("invoice_date").alias("month"))
+    dates = named(day=day_of("invoice_date"), month=month_of("invoice_date"))
+    charged = having(lines, "invoice_date").select(*shown, *dates)
     return (
-        lookup_join(charged, materialize(trusted), ["stock_code", "month"])
-        .where(f"100 * abs(unit_price - list_price) > {tolerance_pct:d} * list_price")
+        lookup_join(lookup_join(charged, campaigns, ["day"], "left"), periods, ["stock_code"])
+        .where(f"NOT exists(periods, p -> {in_force} AND ({fits}))")
+        .withColumn("list_price", F.expr(listed))
         .selectExpr(*shown, "list_price", "quantity * (unit_price - list_price) AS excess")
     )
 
@@ -68,17 +131,20 @@ def _a_year_ago(column: str, *by: str) -> Column:
 
 
 def price_volume_mix(lines: DataFrame) -> DataFrame:
-    """Split each month's change in sales on the year before into five parts.
+    """Split each month's change in sales on the year before into six parts.
 
     Products sold in both months give the effects of their prices, of their total volume, and of
     the mix shifting between cheap and dear ones. The others give ``new_sales`` and, to be
-    subtracted, ``dropped_sales``.
+    subtracted, ``dropped_sales``. ``uncoded_change`` is that of the lines without a stock code.
+    Every month from the shop's thirteenth to its last has a row, even one without sales.
     """
+    coded = F.isnotnull("stock_code")
+    old = {f"old_{n}": F.when(coded, _a_year_ago(n, "stock_code")) for n in ("sales", "units")}
     products = (
-        having(lines, "stock_code", "invoice_date")
+        having(lines, "invoice_date")
         .groupBy("stock_code", month_of("invoice_date").alias("month"))
         .agg(F.sum("sales").alias("sales"), F.expr("sum(double(quantity)) AS units"))
-        .withColumns({f"old_{n}": _a_year_ago(n, "stock_code") for n in ("sales", "units")})
+        .withColumns(old)
     )
     continued, old_price = F.isnotnull("old_sales"), ratio("old_sales", "old_units")
     at_old_mix = total("units", continued) * ratio(F.sum("old_sales"), F.sum("old_units"))
@@ -87,12 +153,15 @@ def price_volume_mix(lines: DataFrame) -> DataFrame:
         price_effect=total(F.col("units") * (ratio("sales", "units") - old_price)),
         volume_effect=F.zeroifnull(at_old_mix - F.sum("old_sales")),
         mix_effect=F.zeroifnull(F.sum(F.col("units") * old_price) - at_old_mix),
-        new_sales=total("sales", ~continued),
+        new_sales=total("sales", coded & ~continued),
+        uncoded_sales=total("sales", ~coded),
         continued_sales=total("old_sales"),
     )
-    months = products.groupBy("month").agg(*figures)
-    return (
-        having(months.withColumn("sales_year_ago", _a_year_ago("sales")), "sales_year_ago")
-        .withColumn("dropped_sales", F.expr("sales_year_ago - continued_sales"))
-        .drop("continued_sales")
-    )
+    coded_year_ago = _a_year_ago("sales") - _a_year_ago("uncoded_sales")
+    changes = {
+        "sales_year_ago": _a_year_ago("sales"),
+        "dropped_sales": coded_year_ago - F.col("continued_sales"),
+        "uncoded_change": F.col("uncoded_sales") - _a_year_ago("uncoded_sales"),
+    }
+    months = fill_gaps(products.groupBy("month").agg(*figures), "month").withColumns(changes)
+    return having(months, "sales_year_ago").drop("continued_sales", "uncoded_sales")

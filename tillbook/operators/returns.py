@@ -33,10 +33,10 @@ def return_rates(raw: DataFrame) -> DataFrame:
 
 
 def _dealings_with_returns(raw: DataFrame) -> DataFrame:
-    """The dated purchases and returns of each customer and product that has any return."""
-    traceable = having(raw, *MOMENT).select(*MOMENT, "quantity", "unit_price")
+    """The dated lines of each customer and product that has any return."""
+    traceable = having(raw, *MOMENT, "quantity").select(*MOMENT, "quantity", "unit_price")
     returned_pairs = materialize(cleaning.returned_lines(traceable).select(*PAIR).distinct())
-    return lookup_join(traceable.where(is_paid() | is_return()), returned_pairs, PAIR, "left_semi")
+    return lookup_join(traceable, returned_pairs, PAIR, "left_semi")
 
 
 def match_returns(raw: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def match_returns(raw: DataFrame) -> DataFrame:
     """
     returns = cleaning.returned_lines(raw).select("invoice_no", *MOMENT, "quantity", "unit_price")
     moments = (
-        _dealings_with_returns(raw)
+        _dealings_with_returns(raw.where(is_paid() | is_return()))
         .groupBy(*MOMENT)
         .agg(
             F.max(F.when(is_paid(), F.col("invoice_date"))).alias("purchased_at"),
@@ -92,10 +92,11 @@ def restated_sales(raw: DataFrame) -> DataFrame:
 
 
 def unbacked_returns(raw: DataFrame) -> DataFrame:
-    """The customers who sent back more of a product than they had bought and still held.
+    """The customers who sent back more of a product than they had received and still held.
 
     The excess is the depth of the lowest point in the running balance of units. The balance is
-    struck once a day, which allows for entries out of order and bounds each window.
+    struck once a day, which allows for entries out of order and bounds each window. Gifts and
+    lines without a price count as received.
     """
     balance = F.sum("units").over(over_time("day", PAIR))
     return (

@@ -17,11 +17,43 @@ grid AS (
     FROM sold GROUP BY stock_code)"""
 
 _WITH_LIST_PRICES = f"""
-WITH commonest AS (
-    SELECT stock_code, {sql.MONTH} AS valid_from, unit_price AS list_price,
-        sum(count(*)) OVER (PARTITION BY stock_code, valid_from) AS lines
-    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY 1, 2, 3
-    QUALIFY 1 = rank() OVER (PARTITION BY stock_code, valid_from ORDER BY -count(*), list_price))"""
+WITH charges AS (
+    SELECT stock_code, {sql.DAY} AS day, {sql.MONTH} AS month, unit_price AS price,
+        greatest(count(DISTINCT invoice_no), 1) AS invoices
+    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY ALL),
+commonest AS (
+    SELECT stock_code, month, price FROM charges GROUP BY 1, 2, 3
+    QUALIFY 1 = rank() OVER (PARTITION BY stock_code, month ORDER BY -count(*), price)),
+usual AS (
+    SELECT stock_code, month, max(price) OVER (
+        PARTITION BY stock_code ORDER BY month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS usual
+    FROM commonest),
+discounts AS (
+    SELECT day, IF(min(price) <= 0.9 * usual,
+        (1000000 * min(price)::DECIMAL(38, 4))::BIGINT // (10000 * usual)::BIGINT, NULL) AS percent
+    FROM charges JOIN usual USING (stock_code, month) GROUP BY stock_code, day, usual),
+campaigns AS (
+    SELECT day, -quantile_disc(-percent, 0.5) / 100 AS offer FROM discounts
+    GROUP BY day HAVING count(percent) >= greatest(0.25 * count(*), 2)),
+leaders AS (
+    SELECT stock_code, month, price, sum(IF(offer IS NULL, invoices, 0)) AS regular,
+        sum(invoices) AS seen, min(month) OVER (PARTITION BY stock_code) AS launched
+    FROM charges LEFT JOIN campaigns USING (day) GROUP BY 1, 2, 3
+    QUALIFY 1 = rank() OVER (PARTITION BY stock_code, month ORDER BY -regular, -seen, price)),
+confirmed AS (
+    SELECT * FROM leaders WHERE regular > 0 WINDOW w AS (PARTITION BY stock_code ORDER BY month)
+    QUALIFY regular > 1 OR price = lag(price) OVER w OR price = lead(price) OVER w),
+guessed AS (
+    SELECT * FROM leaders ANTI JOIN confirmed USING (stock_code)
+    QUALIFY 1 = row_number() OVER (PARTITION BY stock_code ORDER BY -regular, -seen, price)),
+changes AS (
+    SELECT *, lag(price) OVER (PARTITION BY stock_code ORDER BY month) AS previous
+    FROM (FROM confirmed UNION ALL FROM guessed) QUALIFY previous IS DISTINCT FROM price),
+periods AS (
+    SELECT stock_code, IF(previous IS NULL, launched, month) AS valid_from,
+        lead(month) OVER (PARTITION BY stock_code ORDER BY month) AS valid_to,
+        price AS list_price, (price / previous - 1) * 100 AS change_pct
+    FROM changes)"""
 
 _WITH_PAIRS = f"""
 WITH RECURSIVE items AS (
@@ -108,27 +140,25 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history(sold_lines(spark, data_dir))
 
 
-PRODUCT_PRICE_HISTORY_SQL = f"""{_WITH_LIST_PRICES},
-changes AS (
-    SELECT *, lag(list_price) OVER (PARTITION BY stock_code ORDER BY valid_from) AS previous
-    FROM commonest QUALIFY previous IS NULL OR previous != list_price)
-SELECT stock_code, valid_from,
-    lead(valid_from) OVER (PARTITION BY stock_code ORDER BY valid_from) AS valid_to,
-    list_price, (list_price / previous - 1) * 100 AS change_pct
-FROM changes"""
+PRODUCT_PRICE_HISTORY_SQL = f"{_WITH_LIST_PRICES} SELECT * FROM periods"
 
 
 def mispriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines charged far off the product's list price: typing errors and stray discounts."""
+    """The lines charged far off every price in force: typing errors and stray discounts."""
     return as_report(prices.mispriced_lines(sold_lines(spark, data_dir)))
 
 
-MISPRICED_LINES_SQL = f"""{_WITH_LIST_PRICES}
-SELECT invoice_no, customer_id, stock_code, invoice_date, quantity, unit_price, list_price,
-    (sales - quantity * list_price::DECIMAL(38, 4))::DOUBLE AS excess
-FROM ({sql.DATED}) JOIN commonest USING (stock_code)
-WHERE valid_from = {sql.MONTH} AND lines >= 5
-    AND unit_price NOT BETWEEN 0.75 * list_price AND 1.25 * list_price"""
+MISPRICED_LINES_SQL = f"""{_WITH_LIST_PRICES},
+sold AS (SELECT *, {sql.MONTH} AS month FROM ({sql.DATED}) LEFT JOIN campaigns ON day = {sql.DAY})
+SELECT invoice_no, customer_id, s.stock_code, invoice_date, quantity, unit_price, own.list_price,
+    (sales - quantity * own.list_price::DECIMAL(38, 4))::DOUBLE AS excess
+FROM sold s ASOF JOIN periods own ON s.stock_code = own.stock_code AND month >= own.valid_from
+WHERE NOT EXISTS (
+    FROM periods p
+    WHERE p.stock_code = s.stock_code
+        AND month BETWEEN p.valid_from - INTERVAL 1 MONTH AND coalesce(p.valid_to, month)
+        AND (4 * abs(unit_price - p.list_price) <= p.list_price
+            OR 4 * abs(unit_price - p.list_price * offer) <= p.list_price * offer))"""
 
 
 def product_name_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +229,7 @@ WITH moves AS (
     SELECT *, sum(quantity) OVER (PARTITION BY customer_id, stock_code ORDER BY {sql.DAY}) AS held
     FROM invoice_lines
     WHERE customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL
-        AND (quantity <= 0 OR (quantity > 0 AND unit_price > 0))),
+        AND quantity IS NOT NULL),
 products AS (
     SELECT customer_id, stock_code, sum(greatest(-quantity, 0)) AS back,
         max(greatest(-held, 0)) AS excess

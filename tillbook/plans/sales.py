@@ -114,22 +114,27 @@ PRICE_VOLUME_MIX_SQL = f"""
 WITH sold AS (
     SELECT stock_code, {sql.MONTH} AS month, sum(sales) AS amount, sum(quantity)::DOUBLE AS units,
         amount::DOUBLE / units AS price
-    FROM ({sql.DATED}) WHERE stock_code IS NOT NULL GROUP BY 1, 2),
+    FROM ({sql.DATED}) GROUP BY 1, 2),
+months AS (
+    SELECT {sql.calendar("min(month) + INTERVAL 1 YEAR", "max(month)", "MONTH")} AS month
+    FROM sold),
 paired AS (
     SELECT month, now.amount, now.units, now.price, old.amount AS old_amount,
-        old.units AS old_units, old.price AS old_price, now.units + old.units IS NOT NULL AS kept
+        old.units AS old_units, old.price AS old_price, now.units + old.units IS NOT NULL AS kept,
+        stock_code IS NOT NULL AS coded
     FROM sold now
     FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 YEAR)::DATE AS month) FROM sold) old
         USING (stock_code, month))
-SELECT month, sum(amount)::DOUBLE AS sales,
+SELECT month, coalesce(sum(amount), 0)::DOUBLE AS sales,
     coalesce(sum(units * (price - old_price)), 0) AS price_effect,
     coalesce(sum(units - old_units) / sum(old_units) FILTER (kept)
         * sum(old_amount) FILTER (kept), 0) AS volume_effect,
     coalesce(sum((units - old_units) * old_price), 0) - volume_effect AS mix_effect,
-    coalesce(sum(amount) FILTER (NOT kept), 0)::DOUBLE AS new_sales,
-    sum(old_amount)::DOUBLE AS sales_year_ago,
-    coalesce(sum(old_amount) FILTER (NOT kept), 0)::DOUBLE AS dropped_sales
-FROM paired GROUP BY month HAVING sales > 0 AND sales_year_ago > 0"""
+    coalesce(sum(amount) FILTER (coded AND NOT kept), 0)::DOUBLE AS new_sales,
+    coalesce(sum(old_amount), 0)::DOUBLE AS sales_year_ago,
+    coalesce(sum(old_amount) FILTER (coded AND NOT kept), 0)::DOUBLE AS dropped_sales,
+    sum(IF(coded, 0, coalesce(amount, 0) - coalesce(old_amount, 0)))::DOUBLE AS uncoded_change
+FROM months LEFT JOIN paired USING (month) GROUP BY month"""
 
 
 def restated_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
