@@ -1,8 +1,11 @@
 import random
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow.dataset import dataset
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -74,6 +77,23 @@ def test_baskets_of_the_whole_catalogue_are_never_paired_up(spark):
     assert families.collect() == [("00000", products)]
 
 
+def test_many_differing_bulk_baskets_store_few_rows(spark, tmp_path, monkeypatch):
+    chance, products, stored = random.Random(3), 600, []
+    rows = lines_of(chance.sample(range(products), products // 2) for _ in range(16))
+    shop, write = write_shop(tmp_path, invoice_lines=rows), DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(dataset(urlparse(path).path).count_rows())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    bulk = Baskets.of(sold_lines(spark, rows), ordinary_size=100)
+    assert_matches_sql(baskets.top_partners(bulk), PRODUCT_PAIR_AFFINITY_SQL, shop)
+    assert_matches_sql(baskets.product_families(bulk), PRODUCT_FAMILIES_SQL, shop)
+    assert bulk.cohorts.select("cohort").distinct().count() > 0.9 * products
+    assert max(stored) <= 11 * products
+
+
 @pytest.mark.parametrize("ordinary_size", [4, cooccurrence.ORDINARY_BASKET])
 def test_frequent_sets_equal_counting_every_subset(spark, ordinary_size):
     chance = random.Random(4)

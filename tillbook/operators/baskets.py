@@ -2,17 +2,16 @@
 
 import math
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import ratio
-from tillbook.operators.components import component_roots
+from tillbook.operators.components import component_roots, thinned
 from tillbook.operators.cooccurrence import Baskets, as_partner, count_partners, gather
 from tillbook.operators.joins import lookup_join, with_summary
 from tillbook.operators.ranking import top_k
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import loop_scope, materialize
 
 
 def _with_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
@@ -20,9 +19,12 @@ def _with_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     return lookup_join(own, as_partner(baskets.supports), ["partner"])
 
 
-def closest_partners(baskets: Baskets, k: int) -> DataFrame:
-    """For every product, the ``k`` others that share most ``baskets`` with it, exactly; stored."""
-    pairs = baskets.partners(F.lit(1), k)
+def closest_partners(baskets: Baskets, k: int, at_least: Column | int = 1) -> DataFrame:
+    """For every product, the ``k`` others that share most ``baskets`` with it, exactly; stored.
+
+    Partners below ``at_least`` baskets, an expression over ``support``, may be left out.
+    """
+    pairs = baskets.partners(F.lit(at_least), k)
     if baskets.has_bulk:
         pairs = baskets.add_bulk(
             pairs.unionByName(_bulk_contenders(baskets, k).withColumn("baskets", F.lit(0)))
@@ -51,8 +53,12 @@ def _bulk_contenders(baskets: Baskets, k: int) -> DataFrame:
     Such a partner is outranked by every one that comes before it by shared bulk baskets and then
     by code, so the first ``k`` suffice, plus one in case the product itself is among them.
     """
-    firsts = as_partner(top_k(baskets.cohorts, k + 1, ["stock_code"], ["cohort"]).drop("rank"))
-    offers = lookup_join(baskets.overlaps, materialize(firsts), ["partner_cohort"])
+    firsts = top_k(baskets.cohorts, k + 1, ["stock_code"], ["cohort"])
+    leaders = firsts.where("rank = 1").select("cohort", "stock_code")
+    # Every cohort that comes before another has a member that outranks all of that one's.
+    nearest = top_k(baskets.overlaps(leaders), k + 1, [F.desc("shared"), "partner"], ["cohort"])
+    nearest = materialize(nearest.select("cohort", "partner_cohort", "shared"))
+    offers = lookup_join(nearest, materialize(as_partner(firsts.drop("rank"))), ["partner_cohort"])
     best = materialize(top_k(offers, k + 1, [F.desc("shared"), "partner"], ["cohort"]))
     contenders = lookup_join(baskets.cohorts, best, ["cohort"])
     return contenders.where("stock_code != partner").select("stock_code", "partner")
@@ -69,15 +75,14 @@ def product_families(
     # The baskets that hold either product are at least those that hold the first.
     own_share = F.expr(f"support * {min_overlap.numerator} DIV {min_overlap.denominator}")
     candidates = baskets.partners(F.greatest(own_share, F.lit(min_baskets)))
-    pairs = baskets.add_bulk(candidates.where("stock_code < partner"))
-    if baskets.has_bulk:
-        pairs = pairs.unionByName(_bulk_bridges(baskets))
-    pairs = materialize(pairs.where(F.col("baskets") >= min_baskets))
+    pairs = materialize(baskets.add_bulk(candidates.where("stock_code < partner")))
     shared, either = F.col("baskets"), F.expr("support + partner_support - baskets")
-    links = _with_supports(pairs, baskets).where(
-        shared * min_overlap.denominator >= either * min_overlap.numerator
-    )
-    roots = component_roots(links.select("stock_code", "partner").distinct())
+    is_close = shared * min_overlap.denominator >= either * min_overlap.numerator
+    is_link = is_close & (shared >= min_baskets)
+    links = _with_supports(pairs, baskets).where(is_link).select("stock_code", "partner")
+    if baskets.has_bulk:
+        links = links.union(thinned(_bulk_bridges(baskets, is_link)))
+    roots = component_roots(links)
     members = lookup_join(
         baskets.supports, roots.withColumnRenamed("node", "stock_code"), ["stock_code"], "left"
     ).select("stock_code", F.coalesce("root", "stock_code").alias("family"))
@@ -85,17 +90,17 @@ def product_families(
     return with_summary(members, sizes, ["family"]).select("stock_code", "family", "family_size")
 
 
-def _bulk_bridges(baskets: Baskets) -> DataFrame:
-    """Pairs that connect whatever the bulk baskets alone would link.
+def _bulk_bridges(baskets: Baskets, is_link: Column) -> DataFrame:
+    """Links that connect whatever the bulk baskets alone would link.
 
     Between two cohorts the shared count is fixed, so a link only gets easier with a rarer partner.
     Whatever links to some member of a cohort therefore links to its rarest member too.
     """
-    members = baskets.cohorts.join(baskets.supports, "stock_code")
-    rarest = top_k(members, 1, ["support", "stock_code"], ["cohort"]).select("stock_code", "cohort")
-    hubs = lookup_join(baskets.overlaps, materialize(as_partner(rarest)), ["partner_cohort"])
-    bridges = lookup_join(baskets.cohorts, materialize(hubs), ["cohort"])
-    return bridges.selectExpr("stock_code", "partner", "shared AS baskets")
+    members = materialize(baskets.cohorts.join(baskets.supports.drop("in_bulk"), "stock_code"))
+    rarest = top_k(members, 1, ["support", "stock_code"], ["cohort"]).drop("rank")
+    hubs = baskets.overlaps(rarest).withColumnRenamed("shared", "baskets").where(is_link)
+    bridges = hubs.drop("stock_code", "support").join(members, "cohort")
+    return bridges.where(is_link).select("stock_code", "partner")
 
 
 def frequent_sets(
@@ -103,43 +108,46 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of two or more products that are in ``min_baskets`` and ``min_share`` of baskets.
 
+    Products that are not frequent themselves are dropped first.
     Sets grow by one product per pass, in code order. Each row holds a frequent ``prefix`` and the
     later ``products`` of one basket that keep it frequent, so a set is only counted where two of
     its subsets are known to be frequent. Equal rows are merged, and every count is combined
     before it is shuffled, so a product that is in most baskets burdens no single task.
     """
     needed = max(min_baskets, math.ceil(min_share * baskets.count))
-    rows = baskets.ordinary
+    # There are at most (mean basket size / min_share) of these, which bounds the arrays.
+    frequent = materialize(baskets.supports.where(F.col("support") >= needed))
+    items = baskets.ordinary.select("invoice_no", F.explode("products").alias("stock_code"))
     if baskets.has_bulk:
-        # There are at most (mean basket size / min_share) of these, which bounds the arrays.
-        frequent = baskets.supports.where(F.col("support") >= needed)
-        trimmed = lookup_join(baskets.bulk_items, frequent, ["stock_code"], "left_semi")
-        rows = rows.union(materialize(gather(trimmed)))
-    catalogue = baskets.supports.withColumns({"needed": F.lit(needed), "slack": F.lit(0)})
+        items = items.unionByName(baskets.bulk_items)
+    rows = gather(lookup_join(items, frequent, ["stock_code"], "left_semi"))
+    rows = materialize(rows.where("size(products) > 1"))
+    catalogue = frequent.withColumns({"needed": F.lit(needed), "slack": F.lit(0)})
     pairs = count_partners(rows, catalogue).where("stock_code < partner")
     counts = pairs.selectExpr("array(stock_code) AS prefix", "partner AS product", "baskets")
     rows = rows.selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "products", "1L AS baskets")
 
-    levels = []
-    while not levels or not rows.isEmpty():
-        extensions = F.collect_list(F.struct("product", "baskets")).alias("extensions")
-        frequent = counts.where(F.col("baskets") >= needed)
-        levels.append(materialize(frequent.groupBy("prefix").agg(extensions)))
-        rows = materialize(
-            lookup_join(_lengthen(rows), levels[-1], ["prefix"])
-            .withColumn("products", F.array_intersect("products", "extensions.product"))
-            .groupBy("prefix", "products")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where("size(products) > 1")
-        )
-        counts = (
-            _lengthen(rows)
-            .withColumn("product", F.expr("explode(slice(products, pos + 2, size(products)))"))
-            .groupBy("prefix", "product")
-            .agg(F.sum("baskets").alias("baskets"))
-        )
-    found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("extensions"))
-    return found.select(
+    found = None
+    with loop_scope(rows.sparkSession) as next_pass:
+        while found is None or not rows.isEmpty():
+            next_pass()
+            extensions = F.collect_list(F.struct("product", "baskets")).alias("extensions")
+            level = counts.where(F.col("baskets") >= needed).groupBy("prefix").agg(extensions)
+            found = materialize(level if found is None else level.union(found))
+            rows = materialize(
+                lookup_join(_lengthen(rows), found, ["prefix"])
+                .withColumn("products", F.array_intersect("products", "extensions.product"))
+                .groupBy("prefix", "products")
+                .agg(F.sum("baskets").alias("baskets"))
+                .where("size(products) > 1")
+            )
+            counts = (
+                _lengthen(rows)
+                .withColumn("product", F.expr("explode(slice(products, pos + 2, size(products)))"))
+                .groupBy("prefix", "product")
+                .agg(F.sum("baskets").alias("baskets"))
+            )
+    return found.select("prefix", F.inline("extensions")).select(
         F.concat_ws("|", "prefix", "product").alias("products"),
         (F.size("prefix") + 1).alias("size"),
         "baskets",

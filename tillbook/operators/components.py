@@ -26,6 +26,20 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
+def thinned(edges: DataFrame) -> DataFrame:
+    """Far fewer edges that connect the same nodes, for a graph too dense to store.
+
+    ``edges`` is computed twice. First every node is tied to its lowest neighbour; then only those
+    edges are kept that join two of the groups which these ties make.
+    """
+    edges = edges.toDF("node", "root")
+    groups = component_roots(edges.groupBy("node").agg(F.min("root")))
+    for end in edges.columns:
+        named = lookup_join(edges, groups.toDF(end, "group"), [end], "left", skewed_like=groups)
+        edges = named.withColumn(end, F.coalesce("group", end)).select("node", "root")
+    return groups.unionByName(edges.where("node != root").distinct())
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
 

@@ -6,7 +6,8 @@ out of adding them up. A product that is in most baskets still sends one stripe
 
 A placeholder invoice number can cover the whole catalogue. Such *bulk* baskets are never gathered.
 Products that occur in exactly the same bulk baskets form a *cohort*, and overlaps are counted once
-per two cohorts. One basket of a million products is one cohort and one overlap.
+per two cohorts. One basket of a million products is one cohort and one overlap. Overlaps are never
+stored as a whole: each report keeps only those that it can use.
 """
 
 from dataclasses import dataclass
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import stripes
 from tillbook.operators.cleaning import having
-from tillbook.operators.joins import lookup_join, shuffle_partitions
+from tillbook.operators.joins import lookup_join, shuffle_partitions, with_summary
 from tillbook.sources.scratch import materialize
 
 # A basket of more products than this is a bulk basket.
 ORDINARY_BASKET = 2_000
 # A task adds up one product's counts for about this many partners at most.
 TILE_PRODUCTS = 2_000_000
-# The cohorts of one bulk basket are matched in this many tasks.
-OVERLAP_TILES = 32
+# A task matches about this many cohorts of a bulk basket with all its others.
+TILE_COHORTS = 256
 
 
 def as_partner(products: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def as_partner(products: DataFrame) -> DataFrame:
 def gather(items: DataFrame) -> DataFrame:
     """The sorted, distinct ``products`` of each basket. Baskets must be bounded."""
     products = F.sort_array(F.collect_set("stock_code")).alias("products")
-    return items.groupBy("invoice_no").agg(products).select("products")
+    return items.groupBy("invoice_no").agg(products)
 
 
 def _invoices_beyond(items: DataFrame, size: int) -> DataFrame:
@@ -58,7 +59,7 @@ def count_partners(baskets: DataFrame, catalogue: DataFrame, k: int | None = Non
     that select its partners; see :func:`tillbook.operators.stripes.merge_stripes`.
     """
     tiles = catalogue.count() // TILE_PRODUCTS + 1
-    counted = baskets.where("size(products) > 1").mapInArrow(
+    counted = baskets.select("products").where("size(products) > 1").mapInArrow(
         partial(stripes.count_stripes, tiles=tiles), stripes.STRIPES
     )
     reachable = catalogue.where("needed <= support").select("stock_code", "needed", "slack")
@@ -122,18 +123,29 @@ class Baskets:
         return materialize(self.bulk_items.groupBy("stock_code").agg(digest))
 
     @cached_property
-    def overlaps(self) -> DataFrame:
-        """``shared``: the bulk baskets common to ``cohort`` and ``partner_cohort``, itself too."""
+    def _cohort_items(self) -> DataFrame:
+        """Stored: one row per bulk basket and cohort in it."""
         members = lookup_join(self.bulk_items, self.cohorts, ["stock_code"])
-        members = materialize(members.select("invoice_no", "cohort").distinct())
-        own_tile = members.withColumn("tile", F.pmod(F.hash("cohort"), F.lit(OVERLAP_TILES)))
-        every_tile = members.withColumnRenamed("cohort", "partner_cohort").withColumn(
-            "tile", F.explode(F.sequence(F.lit(0), F.lit(OVERLAP_TILES - 1)))
+        return materialize(members.select("invoice_no", "cohort").distinct())
+
+    def overlaps(self, traits: DataFrame) -> DataFrame:
+        """``shared``: the bulk baskets common to ``cohort`` and ``partner_cohort``, itself too.
+
+        ``traits`` has one row per cohort, whose columns come along for both. The result can grow
+        with the square of a basket's cohorts, so it must be cut down before it is stored.
+        """
+        members = lookup_join(self._cohort_items, materialize(traits), ["cohort"])
+        tiles = F.expr(f"count(*) DIV {TILE_COHORTS} + 1 AS tiles")
+        sizes = self._cohort_items.groupBy("invoice_no").agg(tiles)
+        members = with_summary(members, sizes, ["invoice_no"])
+        own_tile = members.withColumn("tile", F.pmod(F.xxhash64("cohort"), "tiles")).drop("tiles")
+        renames = dict(zip(traits.columns, as_partner(traits).columns))
+        every_tile = members.withColumnsRenamed(renames).withColumn(
+            "tile", F.expr("explode(sequence(0L, tiles - 1))")
         )
         keys = ["invoice_no", "tile"]
         met = own_tile.repartition(shuffle_partitions(members), *keys).join(every_tile, keys)
-        shared = F.count("*").alias("shared")
-        return materialize(met.groupBy("cohort", "partner_cohort").agg(shared))
+        return met.groupBy(*renames, *renames.values()).agg(F.count("*").alias("shared"))
 
     def partners(self, at_least: Column, k: int | None = None) -> DataFrame:
         """``baskets``: the ordinary baskets that ``stock_code`` shares with ``partner``.
@@ -150,6 +162,12 @@ class Baskets:
         if not self.has_bulk:
             return pairs
         known = lookup_join(materialize(pairs), self.cohorts, ["stock_code"], "left")
-        known = lookup_join(known, as_partner(self.cohorts), ["partner"], "left")
-        known = lookup_join(known, self.overlaps, ["cohort", "partner_cohort"], "left")
+        known = materialize(lookup_join(known, as_partner(self.cohorts), ["partner"], "left"))
+        both, items = ["cohort", "partner_cohort"], self._cohort_items
+        asked = materialize(having(known, *both).select(*both).distinct())
+        partner_items = items.withColumnRenamed("cohort", "partner_cohort")
+        common = lookup_join(
+            lookup_join(asked, items, ["cohort"]), partner_items, partner_items.columns, "left_semi"
+        )
+        known = with_summary(known, common.groupBy(*both).agg(F.count("*").alias("shared")), both)
         return known.selectExpr("stock_code", "partner", "baskets + nvl(shared, 0) AS baskets")
