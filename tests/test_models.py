@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 from tests import shops
 from tests.compare import assert_same_rows, run_sql
 from tests.shops import line
-from tillbook.models import clusters, forecast, lifetime, outlook, promotions, recommendations
+from tillbook.models import (
+    clusters,
+    forecast,
+    lifetime,
+    likelihood,
+    outlook,
+    promotions,
+    recommendations,
+)
 from tillbook.operators import rfm
 from tillbook.operators.joins import constant
 from tillbook.plans import sql
@@ -78,7 +86,9 @@ def test_spend_model(spark, medium, tmp_path):
     assert_same_rows(test.rows.drop("predicted_sales").collect(), outcomes)
     errors = test.quality
     assert errors["model_error"] < 0.85 * min(errors["constant_error"], errors["repeat_error"])
-    assert spark.read.parquet(f"{tmp_path}/spend_predictions").count() > len(outcomes)
+    assert 2 / 3 < errors["expected_total"] / errors["actual_total"] < 3 / 2
+    stored = spark.read.parquet(f"{tmp_path}/spend_predictions")
+    assert stored.where("expected_sales >= 0").count() > len(outcomes)
 
     blind = outlook.predict_spend(with_another_future(lines, 180), f"{tmp_path}/blind")
     assert_same_rows(*[t.rows.drop("actual_sales").collect() for t in (blind, test)])
@@ -189,6 +199,23 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark, tmp_path):
     assert test.quality == pytest.approx(errors)
 
 
+def test_markets_that_seldom_sell_get_their_share(spark, tmp_path):
+    rows = [line(n, day) for day in range(600) for n in range(3)] + [line(8, 3, country="Chad")]
+    rows += [line(9, day, 14, country="Peru") for day in range(0, 600, 7)]
+    frame = forecast.backtest_forecast(shops.sold_lines(spark, rows), str(tmp_path)).rows.toPandas()
+    totals = frame.groupby("country")["forecast"].sum()
+    assert totals["Peru"] == pytest.approx(4 * 14, rel=0.1) and 0 < totals["Chad"] < 0.1
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, monkeypatch, caplog):
+    customers = rfm.customer_rfm(shops.sold_lines(spark, [line(n, n, n * n) for n in range(1, 40)]))
+    for module in (likelihood, clusters):
+        monkeypatch.setattr(module, "MAX_PASSES", 1)
+    likelihood.maximise(customers, "ln(rate) - rate * recency", {"rate": 5.0})
+    clusters.fit_clusters(customers)
+    assert caplog.text.count("not converged") == 2
+
+
 def simulated_customers(count):
     """Made-up customers who behave as the lifetime model assumes, with what they do next year."""
     chance = np.random.default_rng(1)

@@ -121,6 +121,16 @@ def test_order_value_intervals_cover_the_true_mean_as_often_as_stated(spark):
     assert (frame["high"] - frame["low"]).mean() == pytest.approx(normal_width, rel=0.05)
 
 
+def test_a_thin_month_gets_an_interval_if_its_orders_differ(spark):
+    lines = spark.range(6).selectExpr(
+        "string(id) AS invoice_no",
+        "TIMESTAMP_NTZ '2000-01-15' + make_ym_interval(0, int(id DIV 5)) AS invoice_date",
+        "CAST(10 + id AS DECIMAL(12, 4)) AS sales",
+    )
+    five, one = sorted(orders.value_confidence(lines).collect())
+    assert five.low < 12 < five.high and (one.low, one.high) == (None, None)
+
+
 def test_order_value_intervals_rest_on_all_orders_in_any_row_order(spark, awkward_shop):
     lines = sold_lines(spark, awkward_shop)
     found = orders.value_confidence(lines).collect()

@@ -1,5 +1,3 @@
-import pytest
-
 from tests.compare import assert_matches_sql
 from tests.shops import line, sold_lines, write_shop
 from tillbook.operators.trimming import trimmed_order_value
@@ -14,14 +12,13 @@ ORDER_VALUES = {
 }
 
 
-@pytest.mark.parametrize("task_limit", [0, 4, 1_000])
-def test_tasks_and_passes_trim_alike(spread_spark, tmp_path, task_limit):
+def test_outliers_are_removed_until_none_remain(spread_spark, tmp_path):
     rows = [
         line(price=value, country=country, invoice_no=str(number))
         for country, values in ORDER_VALUES.items()
         for number, value in enumerate(values)
     ]
-    found = trimmed_order_value(sold_lines(spread_spark, rows), task_limit)
+    found = trimmed_order_value(sold_lines(spread_spark, rows))
     assert_matches_sql(found, TRIMMED_ORDER_VALUE_SQL, write_shop(tmp_path, invoice_lines=rows))
     removals = dict(found.select("country", "rounds").collect())
     assert (removals["on the fence"], removals["just over it"]) == (0, 1)

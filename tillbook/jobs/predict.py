@@ -30,7 +30,7 @@ def score_customers(lines: DataFrame, model_dir: str, output_dir: str) -> DataFr
     scored = clustered.join(outlook.apply_saved_models(lines, model_dir), "customer_id").select(
         "customer_id",
         "cluster",
-        "predicted_sales",
+        *outlook.AMOUNTS,
         "churn_probability",
         F.expr("churn_probability * recent_sales AS sales_at_risk"),
     )

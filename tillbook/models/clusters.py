@@ -1,5 +1,6 @@
 """Customer segments learned by k-means on recency, frequency and spend."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,9 @@ from tillbook.operators.rfm import MEASURES
 from tillbook.sources.tables import write_table
 
 MODEL_TABLE = "cluster_model"
+MAX_PASSES = 100
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,9 @@ def fit_clusters(customers: DataFrame, k: int = 5, seed: int = 42) -> Clusters:
         return scaling
 
     points = customers.select(array_to_vector(F.array(*scaling.point())).alias("features"))
-    fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.005).fit(points)
+    fitted = KMeans(k=k, seed=seed, maxIter=MAX_PASSES, tol=0.005).fit(points)
+    if fitted.summary.numIter >= MAX_PASSES:
+        log.warning("the clusters have not converged in %d passes", MAX_PASSES)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     spend = (
         Clusters(means, deviations, centres)

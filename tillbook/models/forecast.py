@@ -1,13 +1,15 @@
 """Four weeks of daily sales for every market.
 
 Most markets are too small to show a seasonal pattern of their own, so all share that of the whole
-shop. A forecast is the shop's expected number of lines on that day, times the market's median sales
-per shop-wide line in recent weeks. Counting lines and taking a median keep bulk orders and typing
-errors out of it. Only the shop's last ``HISTORY_DAYS`` daily counts leave the cluster.
+shop. A forecast is the shop's expected number of lines on that day, times the market's share of the
+lines, times its median sales per line. Counting lines and taking a median keep bulk orders and
+typing errors out of it. The whole history counts, with a weight that fades slowly, so a market that
+seldom sells falls back on its long-run share. Only the shop's daily counts leave the cluster.
 """
 
 from collections.abc import Sequence
 from itertools import starmap
+from math import exp
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named, one_row
 from tillbook.functions.dates import day_of
-from tillbook.functions.measures import total
+from tillbook.functions.measures import ratio, total
 from tillbook.models.evaluation import Backtest
 from tillbook.operators.cleaning import having
 from tillbook.operators.joins import constant
@@ -24,19 +26,20 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import write_table
 
 HORIZON_DAYS = 28
-# The shop's level is measured over this many days, and a market's rate over this many.
-LEVEL_DAYS, RATE_DAYS = 28, 91
-HISTORY_DAYS = YEAR_OF_WEEKS + RATE_DAYS
-# A day without lines was a holiday if at least this many were to be expected.
-BUSY_DAY_LINES = 50
+# The shop's level is measured over this many days. A day so old weighs an eighth of today.
+LEVEL_DAYS, FADING_DAYS = 28, 91
+# Last year's counts are taken as if so many lines were added to each, which mutes thin ones.
+STEADYING_LINES = 10
+# The odds that the shop is closed on a day, before its number of lines is known.
+HOLIDAY_ODDS = 0.02
 
 
 def expected_lines(history: pd.Series, anniversaries: Sequence[int]) -> list[float]:
     """The shop's lines on days 1, 2 and so on, from its counts on the days up to 0.
 
     The recent level is carried forward along last year's course, if there is a last year, and
-    shaped by the weekday. ``anniversaries`` gives each day's date a year earlier; if the shop was
-    closed then on a weekday when it usually is busy, it is taken as closed again.
+    shaped by the weekday. ``anniversaries`` gives each day's date a year earlier; if the shop had
+    no lines then, it is the likelier to be closed again the busier such a day usually is.
     """
     weekday = history.groupby(history.index % 7).mean() / (history.mean() or 1)
     weekday = weekday.reindex(range(7), fill_value=1.0)
@@ -46,12 +49,14 @@ def expected_lines(history: pd.Series, anniversaries: Sequence[int]) -> list[flo
     level_last_year = adjusted.loc[1 - LEVEL_DAYS - YEAR_OF_WEEKS : -YEAR_OF_WEEKS].mean()
 
     def expected(day: int, anniversary: int) -> float:
+        open_chance, course = 1.0, 1.0
         if history.get(anniversary) == 0:
-            if usual[anniversary] * weekday[anniversary % 7] >= BUSY_DAY_LINES:
-                return 0.0
-        has_last_year = level_last_year >= BUSY_DAY_LINES
-        course = usual[day - YEAR_OF_WEEKS] / level_last_year if has_last_year else 1.0
-        return level * course * weekday[day % 7]
+            quiet_by_chance = exp(-usual[anniversary] * weekday[anniversary % 7] / STEADYING_LINES)
+            open_chance = quiet_by_chance / (quiet_by_chance + HOLIDAY_ODDS)
+        if pd.notna(level_last_year):
+            then = usual[day - YEAR_OF_WEEKS]
+            course = (then + STEADYING_LINES) / (level_last_year + STEADYING_LINES)
+        return open_chance * level * course * weekday[day % 7]
 
     return pd.Series(starmap(expected, enumerate(anniversaries, 1))).fillna(0.0).tolist()
 
@@ -65,19 +70,21 @@ def market_days(lines: DataFrame) -> DataFrame:
     )
 
 
+def _weight(offset: Column | int) -> Column | float:
+    return (1 - offset / FADING_DAYS) ** -3
+
+
 def forecast_after(days: DataFrame, origin: Column) -> DataFrame:
     """A ``forecast`` per country and day after ``origin``, from the days up to it only."""
     known = days.withColumn("offset", F.datediff("day", origin)).where("offset <= 0")
-    # Everything older than the history falls on one extra day, which shows that the shop existed.
-    offset = F.greatest("offset", F.lit(-HISTORY_DAYS))
-    counts = dict(known.groupBy(offset).agg(F.sum("lines")).collect())
-    span = range(max(min(counts, default=0), 1 - HISTORY_DAYS), 1)
+    counts = dict(known.groupBy("offset").agg(F.sum("lines")).collect())
+    span = range(min(counts, default=0), 1)
     history = pd.Series([counts.get(day, 0) for day in span], index=span, dtype=float)
 
-    open_days = [day for day in span[-RATE_DAYS:] if day in counts]
-    rates = ", ".join(f"nvl(recent[{day}], 0) / {counts[day]}" for day in open_days) or "0D"
-    median = "(rates[(size(rates) - 1) DIV 2] + rates[size(rates) DIV 2]) / 2"
-    recent = F.when(F.col("offset") > -RATE_DAYS, F.struct("offset", F.expr("double(sales)")))
+    lines = F.col("lines") * _weight(F.col("offset"))
+    share = F.sum(lines) / (sum(count * _weight(day) for day, count in counts.items()) or 1)
+    # The calendar bounds the values that this median holds for a market.
+    per_line = F.percentile(ratio("sales", "lines"), 0.5, F.ceil(lines * 1e4))
     anniversaries = F.transform(
         F.expr(f"sequence(1, {HORIZON_DAYS})"),
         lambda day: F.datediff(F.add_months(F.date_add(origin, day), -12), origin),
@@ -86,9 +93,8 @@ def forecast_after(days: DataFrame, origin: Column) -> DataFrame:
     shop_lines = ", ".join(f"{lines!r}D" for lines in expected_lines(history, anniversaries))
     return (
         known.groupBy("country")
-        .agg(F.map_from_entries(F.collect_list(recent)).alias("recent"))
-        .selectExpr("country", f"sort_array(array({rates})) AS rates")
-        .selectExpr("country", f"{median} AS rate", f"posexplode(array({shop_lines}))")
+        .agg((share * per_line).alias("rate"))
+        .selectExpr("country", "rate", f"posexplode(array({shop_lines}))")
         .select(
             "country",
             F.date_add(origin, F.col("pos") + 1).alias("day"),

@@ -1,5 +1,6 @@
 """Maximum-likelihood fits of a few positive parameters, with Spark summing over the rows."""
 
+import logging
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -14,6 +15,8 @@ PRIOR_DEVIATION = 3.0
 MAX_PASSES = 60
 TOLERANCE = 1e-3
 
+log = logging.getLogger(__name__)
+
 
 def log_gamma(x: str) -> str:
     """SQL for ln Γ(x), x > 0: Stirling's series at x + 6, good to about ten digits."""
@@ -28,6 +31,7 @@ def maximise(rows: DataFrame, log_likelihood: str, start: dict[str, float]) -> d
 
     The SQL expression names the parameters like columns. Each pass over the rows evaluates it at a
     few neighbouring points, which gives one Newton step; a step that loses ground is shortened.
+    A fit that is still moving after ``MAX_PASSES`` is returned with a warning.
     """
     centre = np.log(list(start.values()))
     best, best_value, step = centre, -np.inf, np.zeros(len(start))
@@ -41,6 +45,8 @@ def maximise(rows: DataFrame, log_likelihood: str, start: dict[str, float]) -> d
             step = step / 4
         if np.abs(step).max() < TOLERANCE:
             break
+    else:
+        log.warning("the fit of %s has not converged in %d passes", list(start), MAX_PASSES)
     return dict(zip(start, np.exp(best + step).tolist()))
 
 

@@ -4,10 +4,12 @@ Both models look at customers from three vantage points. They learn from the ear
 ends where the test begins, are tested from the middle one, and predict from the latest purchase.
 """
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +39,14 @@ FEATURES = {
     "missed_visits": "log1p(silent_days * visits / (tenure_days - silent_days + 60))",
     "log_visit_value": "log1p(double(past_sales) / visits)",
 }
+AMOUNTS = ("predicted_sales", "expected_sales")
 RIDGE_PENALTY = 0.003
 CHURN_MODEL, SPEND_MODEL = "churn_model", "spend_model"
 # The spend model's output. The upper bound exceeds any amount of money and keeps its power finite.
 _LOG_SALES = "least(greatest(prediction, 0), 80)"
 
+log = logging.getLogger(__name__)
+
 
 def visits(lines: DataFrame) -> DataFrame:
     """``sales`` per customer and ``days_ago``: whole 24-hour periods before the latest purchase."""
@@ -91,7 +96,28 @@ def _fit(examples: DataFrame, label: Column, family: str) -> PipelineModel:
         family=family, weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4
     )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    return Pipeline(stages=[assembler, regression]).fit(real.unionByName(prior))
+    model = Pipeline(stages=[assembler, regression]).fit(real.unionByName(prior))
+    if model.stages[-1].summary.numIterations >= regression.getMaxIter():
+        log.warning("the %s fit has not converged in %d passes", family, regression.getMaxIter())
+    return model
+
+
+def _with_amounts(model: PipelineModel, examples: DataFrame) -> PipelineModel:
+    """Extend a model of ln(1 + sales) by ``predicted_sales`` and ``expected_sales``.
+
+    The first undoes the logarithm, and is what a typical such customer spends. Summed up it falls
+    far short, because a few spend much more. The second is the mean spend of the examples with a
+    like prediction, smoothed so that it never falls as the prediction rises.
+    """
+    amounts = f"round({_LOG_SALES}, 1) AS level, expm1({_LOG_SALES}) AS predicted_sales"
+    typical = SQLTransformer(statement=f"SELECT *, {amounts} FROM __THIS__")
+    levels = typical.transform(model.transform(examples)).groupBy("level")
+    means = levels.agg(F.avg(F.col("actual_sales").cast("double")), F.count("*"))
+    prior = examples.sparkSession.sql("SELECT 0D AS level, 0D AS label, 0.01D AS weight")
+    curve = IsotonicRegression(
+        featuresCol="level", weightCol="weight", predictionCol="expected_sales"
+    )
+    return PipelineModel([*model.stages, typical, curve.fit(materialize(prior.union(means)))])
 
 
 def _area_under_roc(tested: DataFrame, score: str) -> float:
@@ -128,16 +154,18 @@ def predict_spend(lines: DataFrame, output_dir: str) -> Backtest:
     """Learn each customer's sales over the next half year, on the scale of ln(1 + sales).
 
     Saves the model as ``spend_model`` and the coming half year as ``spend_predictions``. The test
-    compares the squared error with those of the best constant and of repeating the last half year.
+    compares the squared error with those of the best constant and of repeating the last half year,
+    and the expected total with the actual one.
     """
     views = customer_views(lines)
     actual = F.log1p("actual_sales")
-    model = _fit(views.where(F.col("vantage") == TRAINING), actual, "gaussian")
+    examples = views.where(F.col("vantage") == TRAINING)
+    model = _with_amounts(_fit(examples, actual, "gaussian"), examples)
     model.write().overwrite().save(f"{output_dir}/{SPEND_MODEL}")
 
     predicted = F.expr(_LOG_SALES)
-    scored = model.transform(views).withColumn("predicted_sales", F.expm1(predicted))
-    current = scored.where(F.col("vantage") == NOW).select("customer_id", "predicted_sales")
+    scored = model.transform(views)
+    current = scored.where(F.col("vantage") == NOW).select("customer_id", *AMOUNTS)
     write_table(current, output_dir, "spend_predictions")
 
     tested = scored.where(F.col("vantage") == TEST)
@@ -145,19 +173,21 @@ def predict_spend(lines: DataFrame, output_dir: str) -> Backtest:
         model_error=F.avg((predicted - actual) ** 2),
         constant_error=F.var_pop(actual),
         repeat_error=F.avg((F.log1p("recent_sales") - actual) ** 2),
+        expected_total=F.sum("expected_sales"),
+        actual_total=F.sum("actual_sales").cast("double"),
     )
     rows = tested.select("customer_id", "past_sales", "actual_sales", "predicted_sales")
     return Backtest(rows, tested.agg(*errors).first().asDict()).report(output_dir, "spend")
 
 
 def apply_saved_models(lines: DataFrame, model_dir: str) -> DataFrame:
-    """Today's customers with ``predicted_sales`` and, if still active, ``churn_probability``."""
+    """Today's customers with both ``AMOUNTS`` and, if still active, ``churn_probability``."""
     churn, spend = (PipelineModel.load(f"{model_dir}/{n}") for n in (CHURN_MODEL, SPEND_MODEL))
     today = customer_views(lines).where(F.col("vantage") == NOW)
     judged = churn.transform(today).withColumnRenamed("prediction", "chance").drop("features")
     return spend.transform(judged).selectExpr(
         "customer_id",
         "recent_sales",
-        f"expm1({_LOG_SALES}) AS predicted_sales",
+        *AMOUNTS,
         f"IF(silent_days < {HORIZON}, chance, NULL) AS churn_probability",
     )

@@ -21,8 +21,6 @@ from tillbook.operators.ranking import top_k, with_rank
 from tillbook.sources.scratch import materialize
 
 OWNED = ("customer_id", "stock_code")
-# A product's neighbourhood in the model: at most this many partners, of at least this strength.
-NEIGHBOURS, MIN_STRENGTH = 8, 0.05
 # Strength is the partner's confidence, damped as if the product had this many more baskets alone.
 DAMPING_BASKETS = 10
 # The weight of a vote against a product's share of all buyers.
@@ -36,12 +34,17 @@ class Recommender:
 
     Products go by their ``place``, from 0, in the chart of distinct buyers. No step brings all
     products of a customer into one task, however much of the catalogue they own.
+
+    A product votes for its ``neighbours`` closest partners as far as they reach
+    ``min_strength``. The work grows with the number of votes.
     """
 
-    def __init__(self, lines: DataFrame, k: int = 10):
+    def __init__(
+        self, lines: DataFrame, k: int = 10, neighbours: int = 8, min_strength: float = 0.05
+    ):
         if not 0 < k <= PAGE:
             raise ValueError(f"a list holds from 1 to {PAGE} products, not {k}")
-        self.k = k
+        self.k, self.neighbours, self.min_strength = k, neighbours, min_strength
         self.lines = having(lines, "stock_code")
         bought = materialize(self.lines.groupBy(*OWNED).agg(F.count("*").alias("times")))
         self.customers = bought.select("customer_id").distinct().count()
@@ -76,11 +79,12 @@ class Recommender:
 
     def _votes(self) -> DataFrame:
         baskets = Baskets.of(self.lines)
+        needed = F.floor((F.col("support") + DAMPING_BASKETS) * self.min_strength)
         partners = (
-            closest_partners(baskets, NEIGHBOURS)
+            closest_partners(baskets, self.neighbours, F.greatest(needed, F.lit(1)))
             .join(baskets.supports, "stock_code")
             .withColumn("strength", F.expr(f"baskets / (support + {DAMPING_BASKETS})"))
-            .where(F.col("strength") >= MIN_STRENGTH)
+            .where(F.col("strength") >= self.min_strength)
             .join(self.chart, "stock_code")
         )
         partners = lookup_join(partners, as_partner(self.chart), ["partner"])
@@ -113,12 +117,12 @@ class Recommender:
         return named.select(*OWNED, "rank")
 
 
-def backtest_recommendations(lines: DataFrame, output_dir: str, k: int = 10) -> Backtest:
+def backtest_recommendations(lines: DataFrame, output_dir: str, **settings) -> Backtest:
     """Recommend as of half a year ago, and count the hits beside those of popularity alone."""
     lines = having(lines, "stock_code", "invoice_date")
     cutoff = constant(lines, add_days(F.max("invoice_date"), -rules.CHURN_DAYS))
     known = F.col("invoice_date") <= cutoff
-    model = Recommender(lines.where(known), k)
+    model = Recommender(lines.where(known), **settings)
     later = materialize(lines.where(~known).select(*OWNED, F.lit(True).alias("hit")).distinct())
 
     rows = materialize(

@@ -16,8 +16,6 @@ from tillbook.sources.scratch import materialize
 
 # The bootstrap deals each month's orders into this many lots, and draws the lots this many times.
 LOTS, DRAWS = 256, 400
-# Fewer orders than this say too little about their own spread to give an interval.
-MIN_ORDERS = 30
 # The chances that a lot is drawn at most 0, 1, 2 and so on times: Poisson with a mean of one.
 _AT_MOST = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(10)))
 
@@ -51,6 +49,7 @@ def value_confidence(lines: DataFrame, confidence: float = 0.95, seed: int = 42)
     Order values are heavily skewed, so the draws are studentised (Efron and Tibshirani, "An
     Introduction to the Bootstrap", 1993). Every order counts, but they are summed into random lots
     first, so the cost of the draws does not grow with the data. Lots and draws follow a hash.
+    The interval is null where the orders have no spread, and rough where they are few.
     """
     lot = F.pmod(F.xxhash64(F.lit(seed), "invoice_no"), F.lit(LOTS)).alias("lot")
     lots = _orders(lines).groupBy("month", lot)
@@ -74,7 +73,7 @@ def value_confidence(lines: DataFrame, confidence: float = 0.95, seed: int = 42)
 
     def bound(share: float) -> Column:
         reach = f"own.error * percentile((mean - own.mean) / error, {share!r}D)"
-        return F.expr(f"IF(own.orders >= {MIN_ORDERS}, own.mean - {reach}, NULL)")
+        return F.expr(f"own.mean - {reach}")
 
     return (
         draws.withColumn("own", own)

@@ -1,15 +1,10 @@
 """Mean order values with box-plot outliers removed again and again until none remain.
 
 Each country's orders are first reduced to distinct values with counts. In sorted order, what
-remains is always one unbroken stretch, so trimming only narrows two bounds. Countries with few
-distinct values do that within a task. The others stay spread over the cluster and take two passes
-over their values for each removal.
+remains is always one unbroken stretch, so trimming only narrows two bounds. The values stay spread
+over the cluster and are sorted once; each removal takes two passes over them.
 """
 
-from bisect import bisect_left, bisect_right
-from decimal import Decimal, localcontext
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,68 +15,23 @@ from tillbook.operators.profiling import quartile_fences, within_fences
 from tillbook.operators.quantiles import neighbours
 from tillbook.operators.ranking import running_totals
 from tillbook.operators.sales import sales_by
-from tillbook.sources.scratch import materialize
-
-# The most distinct order values of one country that a single task is given.
-MAX_VALUES_PER_TASK = 500_000
-
-_RESULT = (
-    "country string, orders long, mean_value double, kept_orders long, trimmed_value double,"
-    " rounds int"
-)
+from tillbook.sources.scratch import loop_scope, materialize
 
 
-def trimmed_order_value(lines: DataFrame, task_limit: int = MAX_VALUES_PER_TASK) -> DataFrame:
+def trimmed_order_value(lines: DataFrame) -> DataFrame:
     """Per country: orders and their mean before and after trimming, and the ``rounds`` it took."""
     orders = sales_by(having(lines, "invoice_no", "country"), "country", "invoice_no")
     histogram = materialize(orders.groupBy("country", F.col("sales").alias("value")).count())
-    large = materialize(histogram.groupBy("country").count().where(F.col("count") > task_limit))
-    trimmed = _trim_in_tasks(lookup_join(histogram, large, ["country"], "left_anti"))
-    if large.isEmpty():
-        return trimmed
-    return trimmed.union(_trim_in_passes(lookup_join(histogram, large, ["country"], "left_semi")))
-
-
-def _trim_in_tasks(histogram: DataFrame) -> DataFrame:
-    def trim(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values("value")
-        values, counts = cells["value"].to_numpy(), cells["count"].to_numpy()
-        through = counts.cumsum()
-
-        def quartile(number: int, start: int, stop: int) -> Decimal:
-            skipped = through[start] - counts[start]
-            below, quarters = divmod(int(through[stop - 1] - skipped - 1) * number, 4)
-            positions = [skipped + below, skipped + below + (quarters > 0)]
-            low, high = values[through.searchsorted(positions, side="right")]
-            return low + (high - low) * quarters / 4
-
-        def count_and_mean(start: int, stop: int) -> tuple[int, float]:
-            weights = counts[start:stop]
-            return weights.sum(), values[start:stop].astype(float) @ weights / weights.sum()
-
-        stretches = [(0, len(values))]
-        with localcontext(prec=50):
-            while len(stretches) < 2 or stretches[-1] != stretches[-2]:
-                start, stop = stretches[-1]
-                q1, q3 = quartile(1, start, stop), quartile(3, start, stop)
-                reach = (q3 - q1) * 3 / 2
-                first_inside = bisect_left(values, q1 - reach, start, stop)
-                stretches.append((first_inside, bisect_right(values, q3 + reach, start, stop)))
-        figures = (*count_and_mean(*stretches[0]), *count_and_mean(*stretches[-1]))
-        return pd.DataFrame([(cells["country"].iloc[0], *figures, len(stretches) - 2)])
-
-    return histogram.groupBy("country").applyInPandas(trim, _RESULT)
-
-
-def _trim_in_passes(histogram: DataFrame) -> DataFrame:
     placed = running_totals(histogram, ["value"], {"through": "count"}, ["country"])
     placed = materialize(placed.drop("through_total"))
 
-    shrinking = materialize(_stretches(placed))
-    stretches, rounds = shrinking.withColumn("rounds", F.lit(0)), 0
-    while not shrinking.isEmpty():
-        shrinking, rounds = materialize(_remove_outliers(placed, shrinking)), rounds + 1
-        stretches = stretches.unionByName(shrinking.withColumn("rounds", F.lit(rounds)))
+    with loop_scope(lines.sparkSession) as next_pass:
+        stretches, removals = materialize(_stretches(placed).withColumn("rounds", F.lit(0))), 0
+        while not (shrinking := stretches.where(F.col("rounds") == removals)).isEmpty():
+            next_pass()
+            removals += 1
+            shorter = _remove_outliers(placed, shrinking).withColumn("rounds", F.lit(removals))
+            stretches = materialize(stretches.unionByName(shorter))
 
     mean = ratio("sales", "orders")
     return stretches.groupBy("country").agg(
