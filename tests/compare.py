@@ -43,6 +43,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan pairs no table with all of another, and calls Python on no single row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan, f"the plan holds a {unscalable}"
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's columns and rows."""
     columns, expected = run_sql(statement, data_dir)

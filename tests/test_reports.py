@@ -3,14 +3,38 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, assert_scalable, run_sql
 from tests.shops import write_shop
 from tillbook.plans.catalog import reports
+from tillbook.sources.scratch import materialize
 
 REPORTS = reports()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Check the plan of every table that is written on the way, not only that of the result."""
+
+    def checking(write):
+        def check_and_write(writer, *args, **options):
+            assert_scalable(writer._df)
+            write(writer, *args, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text"):
+            patch.setattr(DataFrameWriter, name, checking(getattr(DataFrameWriter, name)))
+        yield
+
+
+def test_a_cross_join_is_noticed_even_if_its_result_is_stored(spark):
+    with pytest.raises(AssertionError, match="NestedLoop"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
 @pytest.fixture(scope="module")
 def shops(spark, unusual_spark, data_root, awkward_shop, tmp_path_factory):
     return {
@@ -26,8 +50,8 @@ def outcomes(request, shops):
 
     def run(name, shop):
         result = REPORTS[name].run(*shops[shop])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return result.columns, result.collect(), plan
+        assert_scalable(result)
+        return result.columns, result.collect()
 
     cases = [i.callspec.params for i in request.session.items if i.originalname == "test_report"]
     pool = ThreadPoolExecutor(8)
@@ -38,9 +62,7 @@ def outcomes(request, shops):
 @pytest.mark.parametrize("name", REPORTS)
 @pytest.mark.parametrize("shop", ["ordinary", "awkward", "empty"])
 def test_report(name, shop, shops, outcomes):
-    columns, rows, plan = outcomes[name, shop].result()
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    columns, rows = outcomes[name, shop].result()
     if REPORTS[name].sql:
         expected_columns, expected_rows = run_sql(REPORTS[name].sql, shops[shop][1])
         assert columns == expected_columns
