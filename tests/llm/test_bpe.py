@@ -1,4 +1,5 @@
 import random
+import struct
 
 import pyarrow as pa
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm import corpora
-from tillbook.llm import bpe
+from tillbook.llm import arrays, bpe
 from tillbook.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER, tokenizer_path
 
 
@@ -21,7 +22,7 @@ def library(path):
 
 
 def test_tricky_texts_encode_as_in_the_library(path, library, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_SNIPPETS", 1_000)
+    monkeypatch.setattr(arrays, "MEMO_BYTES", 1_500_000)
     chance = random.Random(12)
     parts = [*"aaeeln0019.=-_*'", "'s", "'ll", " ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x0b"]
     parts += [*"\x1c\x85\xa0   　é«“中😀\U00031350", "<|endoftext|>", "<|", "ing"]
@@ -48,12 +49,14 @@ def test_a_shared_prefix_is_worked_out_once(path):
 def test_odd_rows_make_the_round_trip(spark, path, library):
     rows = corpora.awkward_rows()
     encoded = bpe.encode(corpora.with_clashes(corpora.documents(spark, rows)), path)
-    result = encoded.withColumn("back", bpe.decoded(F.col("token_ids"), path)).collect()
+    back = encoded.withColumn("back", bpe.decoded(F.col("token_ids"), path))
+    result = bpe.round_trip(back, path).collect()
     assert len(result) == len(rows)
     corpora.assert_clashes_survive(result, ["token_ids"])
     for row in result:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
-        assert row.back == (row.text or "")
+        assert row.packed_ids == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids)
+        assert row.back == row.decoded_text == (row.text or "")
     assert bpe.encode(corpora.documents(spark, []), path).collect() == []
 
 
@@ -61,7 +64,8 @@ def test_any_ids_decode_as_in_the_library(spark, path, library):
     chance = random.Random(13)
     lists = [chance.choices([*range(300), 50_256, 60_000], k=n % 12) for n in range(400)]
     rows = [(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists]
-    table = spark.createDataFrame([*rows, (None, ""), ([None, -1, 64], "a")], "ids array<int>, t string")
+    rows += [(None, ""), ([None, -1, 64], "a")]
+    table = spark.createDataFrame(rows, "ids array<int>, t string")
     result = table.withColumn("back", bpe.decoded(F.col("ids"), path)).collect()
     assert [row.back for row in result] == [row.t for row in result]
 

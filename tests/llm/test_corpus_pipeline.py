@@ -53,7 +53,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, folder):
     assert words[1] == pytest.approx(1.5 * words[0], abs=3)
     assert all(row.n_chars == len(row.text) for row in mixed)
     corpora.assert_clashes_survive(mixed, [])
-    assert ids[5] == ids[4] and all(row.n_tokens == len(row.token_ids) > 0 for row in encoded)
+    assert ids[5] == ids[4] and all(4 * row.n_tokens == len(row.packed_ids) > 0 for row in encoded)
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):

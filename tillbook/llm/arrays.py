@@ -1,6 +1,6 @@
 """Array helpers for the work inside a task: texts in bounded chunks, their words and hashes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 CHUNK_BYTES = 1 << 20
+MEMO_BYTES, MEMO_BATCH = 32 << 20, 10_000
 WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _NOT_ALPHANUMERIC = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -74,6 +75,31 @@ def on_text_chunks(
     return F.arrow_udf(on_chunks, result_type)(text)
 
 
+class Memo:
+    """The results of a costly function of short strings, computed once for each that a task meets.
+
+    New strings reach ``compute`` in sorted batches. Results are held in Arrow arrays, which take a
+    fraction of a dictionary's memory, and are forgotten once they exceed ``MEMO_BYTES``.
+    """
+
+    def __init__(self, result_type: pa.DataType):
+        self.known, self.results = pa.array([], pa.large_binary()), pa.array([], result_type)
+
+    def map(self, compute: Callable[[list[str]], Sequence], strings: pa.Array) -> pa.Array:
+        """The result for each of the strings."""
+        if self.known.nbytes + self.results.nbytes > MEMO_BYTES:
+            self.known, self.results = self.known[:0], self.results[:0]
+        coded = pa.concat_arrays([self.known, strings]).dictionary_encode()
+        new, numbers = coded.dictionary[len(self.known) :], coded.indices[len(self.known) :]
+        order = pc.sort_indices(new)
+        batches = slices(new.take(order).cast(pa.large_string()), np.arange(len(new)), MEMO_BATCH)
+        lists = (batch.to_numpy(False).tolist() for batch in batches)
+        computed = [pa.array(compute(some), self.results.type) for some in lists]
+        in_order = pa.concat_arrays([self.results[:0], *computed]).take(pc.sort_indices(order))
+        self.known, self.results = coded.dictionary, pa.concat_arrays([self.results, in_order])
+        return self.results.take(numbers)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit numbers, one to one."""
     values = values * _ODD

@@ -11,7 +11,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.arrays import (
     WHITE_SPACE,
+    Memo,
     bounds_of,
     byte_strings,
     on_text_chunks,
@@ -30,18 +30,16 @@ from tillbook.llm.arrays import (
 )
 from tillbook.llm.documents import whole_text, with_fields
 
-CHUNK_BYTES = 4 << 20
-TOKENS_AT_ONCE = 1 << 20
-WORDS_PER_TRIE = 20_000
-REMEMBERED_SNIPPETS = 500_000
-REMEMBERED_STEPS = 500_000
+CHUNK_BYTES = 2 << 20
+TOKENS_AT_ONCE = 1 << 18
+REMEMBERED_STEPS = 300_000
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _NONE = -1
 
 
 def _byte_symbols() -> dict[str, int]:
-    """The byte that each character of a vocabulary stands for: itself if visible, else a stand-in."""
+    """The byte that each character of a vocabulary stands for; a visible one for itself."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
     hidden = [byte for byte in range(256) if byte not in visible]
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
@@ -91,7 +89,7 @@ class TrieEncoder:
         self.visited_nodes = 0
 
     def _merged(self, before: int, token: int) -> int:
-        """What ``token`` becomes by a merge with the end of a prefix whose last token is ``before``.
+        """What ``token`` becomes by a merge with the end of a prefix that ends in ``before``.
 
         While ``before`` was being built, its right half stood at that end, and that one's right
         half earlier still. The earliest of them to merge with ``token`` in its own time wins.
@@ -105,19 +103,16 @@ class TrieEncoder:
         return merged
 
     def encode(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The encoding of each word. Sorting keeps shared prefixes together in tries of even size."""
-        encodings = {}
-        for some in batched(sorted(words), WORDS_PER_TRIE):
-            trie: dict = {}
-            for word in some:
-                node = trie
-                for symbol in word:
-                    node = node.get(symbol) or node.setdefault(symbol, {})
-                node[None] = word
-            encodings.update(self._walk(trie))
-            if len(self.steps) > REMEMBERED_STEPS:
-                self.steps.clear()
-        return encodings
+        """The encoding of each word."""
+        if len(self.steps) > REMEMBERED_STEPS:
+            self.steps.clear()
+        trie: dict = {}
+        for word in words:
+            node = trie
+            for symbol in word:
+                node = node.get(symbol) or node.setdefault(symbol, {})
+            node[None] = word
+        return dict(self._walk(trie))
 
     def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
         ids, lengths, steps = self.ids, self.lengths, self.steps
@@ -162,7 +157,7 @@ class TextEncoder:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.opens_word = ~WHITE_SPACE
         self.opens_word[[*_WIDE_SPACE_LEADS, *(text.encode()[0] for text in self.special)]] = False
-        self.known: dict[str, bytes] = {}
+        self.snippets = Memo(pa.large_binary())
 
     def _pieces(self, snippet: str) -> list[str | int]:
         """The words of a snippet, and its special tokens as ids."""
@@ -171,11 +166,11 @@ class TextEncoder:
             pieces += [self.special[part]] if place % 2 else [word for word, _ in self.split(part)]
         return pieces
 
-    def _learn(self, snippets: list[str]) -> None:
+    def _encode_snippets(self, snippets: list[str]) -> list[bytes]:
         pieces = [self._pieces(snippet) for snippet in snippets]
         special = {token: array("i", [token]).tobytes() for token in self.special.values()}
         encodings = self.words.encode(set().union(*pieces) - special.keys()) | special
-        self.known.update(zip(snippets, (b"".join(map(encodings.get, own)) for own in pieces)))
+        return [b"".join(map(encodings.get, own)) for own in pieces]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -185,18 +180,35 @@ class TextEncoder:
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        coded = byte_strings(data, cuts).dictionary_encode()
-        snippets = coded.dictionary.cast(pa.large_string()).to_numpy(False).tolist()
-
-        if len(self.known) > REMEMBERED_SNIPPETS:
-            self.known.clear()
-        self._learn([snippet for snippet in snippets if snippet not in self.known])
-        encodings = pa.array(list(map(self.known.get, snippets)), pa.large_binary())
-        packed, bounds = raw_bytes(encodings.take(coded.indices))
+        snippets = byte_strings(data, cuts)
+        packed, bounds = raw_bytes(self.snippets.map(self._encode_snippets, snippets))
         offsets = bounds[np.searchsorted(cuts, text_bounds)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.view(np.int32))
 
 
+class TextDecoder:
+    """Spells lists of ids out as text."""
+
+    def __init__(self, vocabulary: dict):
+        symbols, ids = _byte_symbols(), vocabulary["ids"]
+        spelled = {token: bytes(map(symbols.get, text)) for text, token in ids.items()}
+        spelled |= {token: text.encode() for text, token in vocabulary["special"].items()}
+        self.unknown = max(spelled) + 1
+        self.table = pa.array([spelled.get(n, b"") for n in range(self.unknown + 1)], pa.binary())
+
+    def _decode_some(self, lists: pa.Array) -> pa.Array:
+        tokens = lists.flatten().fill_null(self.unknown).to_numpy()
+        tokens = np.where((tokens < 0) | (tokens > self.unknown), self.unknown, tokens)
+        data, bounds = raw_bytes(self.table.take(tokens))
+        texts = byte_strings(data, bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The text of each list."""
+        chunks = slices(lists, lists.offsets.to_numpy()[:-1], TOKENS_AT_ONCE)
+        return pa.concat_arrays([pa.array([], pa.string()), *map(self._decode_some, chunks)])
+
+
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` as the ``tokenizers`` library encodes it.
 
@@ -219,21 +231,29 @@ def decoded(ids: Column, tokenizer_path: str) -> Column:
     Null and unknown ids are skipped, a null array is the empty text, and bytes that are not UTF-8
     become U+FFFD.
     """
-    vocabulary, symbols = read_vocabulary(tokenizer_path), _byte_symbols()
-    spellings = {token: bytes(map(symbols.get, text)) for text, token in vocabulary["ids"].items()}
-    spellings |= {token: text.encode() for text, token in vocabulary["special"].items()}
-    unknown = max(spellings) + 1
-    table = pa.array([spellings.get(token, b"") for token in range(unknown + 1)], pa.large_binary())
-
-    def decode_chunk(lists: pa.Array) -> pa.Array:
-        tokens = lists.flatten().fill_null(unknown).to_numpy()
-        tokens = np.where((tokens < 0) | (tokens > unknown), unknown, tokens)
-        data, bounds = raw_bytes(table.take(tokens))
-        texts = byte_strings(data, bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+    decoder = TextDecoder(read_vocabulary(tokenizer_path))
 
     def decode(lists: pa.Array) -> pa.Array:
-        chunks = slices(lists, lists.offsets.to_numpy()[:-1], TOKENS_AT_ONCE)
-        return pa.concat_arrays([pa.array([], pa.string()), *map(decode_chunk, chunks)])
+        return decoder.decode(lists)
 
     return F.arrow_udf(decode, "string")(ids)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and :func:`decoded` in one Python worker, which needs half the memory of two.
+
+    Adds ``packed_ids``, the ids as little-endian 32-bit integers the way training files hold them,
+    and ``decoded_text``, what those ids spell.
+    """
+    vocabulary = read_vocabulary(tokenizer_path)
+    decoder = TextDecoder(vocabulary)
+
+    def there_and_back(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(TextEncoder(vocabulary).encode, chunks):
+            data = ids.values.to_numpy().astype("<i4", copy=False).view(np.uint8)
+            packed = byte_strings(data, 4 * ids.offsets.to_numpy()).cast(pa.binary())
+            columns = [packed, decoder.decode(ids)]
+            yield pa.StructArray.from_arrays(columns, ["packed_ids", "decoded_text"])
+
+    added = "packed_ids binary, decoded_text string"
+    return with_fields(docs, on_text_chunks(whole_text(), there_and_back, added, CHUNK_BYTES))

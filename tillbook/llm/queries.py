@@ -5,11 +5,8 @@ The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``
 for in ``tokenizer_dir``, by default the folder that the variable ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,22 +152,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_verdicts(TOXICITY_FOLD), "passages")
 
 
-def _ids_digest(lists: pa.Array) -> pa.Array:
-    ids = lists.values.to_numpy().astype("<i4", copy=False)
-    bounds = pairwise(lists.offsets.to_pylist())
-    return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
-
-
 def encoded_and_decoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Add ``token_ids``, their number, and digests of the ids and of the text they decode to."""
-    path, ids = tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir), F.col("token_ids")
-    return bpe.encode(docs, path).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "ids_sha256": F.arrow_udf(_ids_digest, "string")(ids),
-            "decoded_sha256": F.sha2(bpe.decoded(ids, path), 256),
-        }
-    )
+    """Add ``packed_ids``, their number, and digests of the ids and of the text they decode to."""
+    derived = {
+        "n_tokens": F.expr("length(packed_ids) DIV 4"),
+        "ids_sha256": F.sha2("packed_ids", 256),
+        "decoded_sha256": F.sha2("decoded_text", 256),
+    }
+    encoded = bpe.round_trip(docs, tokenizer_path(ENCODING_TOKENIZER, tokenizer_dir))
+    return encoded.withColumns(derived).drop("decoded_text")
 
 
 def token_round_trip(
