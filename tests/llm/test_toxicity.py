@@ -82,7 +82,7 @@ def test_odd_rows_and_labels_can_be_learned_from(spark):
     assert all(0 <= row.score <= 1 for row in model.score(docs).collect())
 
 
-def test_without_examples_every_score_is_one_half(corpus):
+def test_without_examples_nothing_counts_as_toxic(corpus):
     model = toxicity.fit_toxicity_model(corpus.limit(0), corpus)
-    assert {row.score for row in model.score(corpus).collect()} == {0.5}
+    assert {round(row.score, 9) for row in model.score(corpus).collect()} == {0.05}
     assert model.score(corpus.limit(0)).collect() == []

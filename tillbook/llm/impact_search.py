@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import bounds_of, ranges
 from tillbook.operators.ranking import top_k
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, new_folder
 
 SHARD_VALUES = 1 << 19
 BLOCK_VALUES = 1 << 18
+# A shard is one large row, and a reader takes in many rows of a file at once.
+SHARDS_PER_FILE = 4
 LEVELS = 63
 # The shares of a query's segments after which the proof is tried.
 PROOF_POINTS = (0.5, 0.7, 0.8, 0.87, 0.92, 0.96, 1.0)
@@ -185,4 +187,6 @@ def build_index(vectors: DataFrame, shard_values: int = SHARD_VALUES) -> ImpactI
     usable = _usable(vectors)
     count, shard = _parts(usable, shard_values)
     shards = usable.withColumn("shard", shard).groupBy("shard").applyInArrow(_index_shard, SHARD)
-    return ImpactIndex(materialize(shards), count)
+    path = new_folder(vectors.sparkSession, "index")
+    shards.write.option("maxRecordsPerFile", SHARDS_PER_FILE).parquet(path)
+    return ImpactIndex(vectors.sparkSession.read.schema(SHARD).parquet(path), count)

@@ -12,6 +12,7 @@
    examples turns the sum into a probability.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,6 +42,8 @@ BLAME_PER_TEXT = 10
 LEAST_PENALTY = 1e-3
 # True log-odds have a tail that decays at the rate 1. That counts as so many observed segments.
 PRIOR_SEGMENTS = 20
+# The slope and intercept that hold until examples say otherwise: a chance of 5% for any text.
+PRIOR_CURVE = (0.0, math.log(0.05 / 0.95))
 
 
 def maximal_segments(
@@ -261,10 +264,10 @@ def _fit_curve(evidence: DataFrame) -> tuple[float, float]:
     # Evidence is a logarithm, so this histogram has a few thousand rows at most.
     binned = evidence.groupBy(F.round("evidence", 2).alias("x"), "label").count()
     x, label, weight = np.array(sorted(binned.collect()), float).reshape(-1, 3).T
-    design, penalty, fit = np.column_stack([x, np.ones_like(x)]), 0.01, np.zeros(2)
+    design, penalty, fit = np.column_stack([x, np.ones_like(x)]), 0.01, np.array(PRIOR_CURVE)
     for _ in range(1000):
         chance = 0.5 + 0.5 * np.tanh(design @ fit / 2)
-        gradient = design.T @ (weight * (chance - label)) + penalty * fit
+        gradient = design.T @ (weight * (chance - label)) + penalty * (fit - PRIOR_CURVE)
         curvature = (design.T * (weight * chance * (1 - chance))) @ design + penalty * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         fit -= step / max(1, abs(step).max())
@@ -289,7 +292,7 @@ def fit_toxicity_model(
     each example is scanned as if it had been left out of the counts, so it behaves like new text.
 
     Null ids and labels are ignored, null texts are empty, and repeated documents count as often as
-    they occur. Without any example, the model scores everything 0.5.
+    they occur. Without any example, the model scores everything 0.05.
     """
     with scratch_scope(docs.sparkSession):
         examples = materialize(labelled_texts(docs, usable_labels(labels)).select("text", "label"))
