@@ -1,3 +1,5 @@
+"""The notices here are placed in made-up texts, and license nothing."""
+
 import random
 
 import pyarrow as pa
@@ -15,7 +17,7 @@ def index():
 
 
 def found_in(index, texts):
-    (matches,) = index.scan([pa.array(texts)])
+    matches = index.scan(pa.array(texts))
     return [[tuple(match.values()) for match in own] for own in matches.to_pylist()]
 
 
@@ -52,6 +54,11 @@ def test_shared_words_are_no_match(index):
     assert found_in(index, texts) == [[], [], [], []]
 
 
+def test_a_text_of_nothing_but_notices_has_them_all_found(index):
+    (matches,) = found_in(index, ["Released under the MIT License.\n" * 5_000])
+    assert matches == [("MIT", 1 + 5 * number, 4, 1.0) for number in range(5_000)]
+
+
 def test_odd_rows_and_notices_at_the_end_of_long_texts(spark):
     rows = corpora.awkward_rows()
     notices = "\n“Released under the MIT License.” Licensed under CC BY-NC-SA 4.0."

@@ -10,7 +10,7 @@ number of templates.
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,10 @@ def _shingles(tokens: Words) -> np.ndarray:
     return window_hashes(tokens.hashes()[0], SHINGLE_TOKENS)
 
 
+def _shingle_counts(tokens: Words) -> np.ndarray:
+    return np.maximum(tokens.counts - SHINGLE_TOKENS + 1, 0)
+
+
 class TemplateIndex:
     """The band keys of all pieces of the templates, and the templates' shingles for verifying."""
 
@@ -67,7 +71,7 @@ class TemplateIndex:
         tokens = split_tokens(pa.array(texts))
         if tokens.counts.min() <= SHINGLE_TOKENS:
             raise ValueError(f"a template needs more than {SHINGLE_TOKENS} words")
-        hashes, self.lengths = _shingles(tokens), tokens.counts - SHINGLE_TOKENS + 1
+        hashes, self.lengths = _shingles(tokens), _shingle_counts(tokens)
         in_order = [hashes[start : start + n] for start, n in zip(tokens.bounds, self.lengths)]
         self.shingles = [np.unique(own) for own in in_order]
         self.all_shingles = np.concatenate(self.shingles)
@@ -91,6 +95,11 @@ class TemplateIndex:
         owners = np.tile([template for template, _ in pieces], len(self.factors))
         self.keys, self.owners = np.unique(np.stack([keys, owners]), axis=1)
 
+    @cached_property
+    def in_use(self) -> np.ndarray:
+        """Which leading bits some band key has, which settles most windows without a search."""
+        return np.bincount(self.keys >> (32 - FILTER_BITS), minlength=1 << FILTER_BITS) > 0
+
     def _band_keys(self, strides: np.ndarray, overlap: bool) -> Iterator[np.ndarray]:
         """For each band, a key per column of shingles, or per two neighbouring columns."""
         for factors in self.factors:
@@ -100,16 +109,28 @@ class TemplateIndex:
                 key = (key ^ (np.minimum(least[:-1], least[1:]) if overlap else least)) * factor
             yield key
 
-    def _collisions(self, shingles: np.ndarray, in_use: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Where the windows start that share a band key with a template, and with which."""
-        strides, windows, keys = shingles.astype(np.uint32).reshape(-1, STRIDE).T.copy(), [], []
-        for band in self._band_keys(strides, overlap=True):
-            windows.append(np.flatnonzero(in_use.take(band >> np.uint32(32 - FILTER_BITS))))
-            keys.append(band[windows[-1]])
-        keys = np.concatenate(keys).astype(np.int64)
+    def propose(self, shingles: np.ndarray, tokens: Words) -> Iterator[tuple[int, np.ndarray]]:
+        """The texts with a window that shares a band key with templates, and which those are."""
+        # Each text starts a stride and is filled up with its last shingle to a stride beyond its
+        # end, so that its windows do not depend on the texts beside it.
+        sizes = _shingle_counts(tokens)
+        counts = np.where(sizes > 0, (sizes - 1) // STRIDE + 2, 0)
+        last = np.repeat(tokens.bounds[:-1] + sizes - 1, counts * STRIDE)
+        aligned = shingles[np.minimum(ranges(tokens.bounds[:-1], counts * STRIDE), last)]
+        strides = aligned.astype(np.uint32).reshape(-1, STRIDE).T.copy()
+        text_of = np.repeat(np.arange(len(counts)), counts)
+
+        hits = []
+        for keys in self._band_keys(strides, overlap=True):
+            windows = np.flatnonzero(self.in_use.take(keys >> np.uint32(32 - FILTER_BITS)))
+            windows = windows[text_of[windows] == text_of[windows + 1]]
+            hits.append(text_of[windows] << 32 | keys[windows])
+        texts, keys = np.divmod(np.unique(np.concatenate(hits)), 1 << 32)
         first = np.searchsorted(self.keys, keys)
-        sizes = np.searchsorted(self.keys, keys, "right") - first
-        return np.repeat(np.concatenate(windows) * STRIDE, sizes), self.owners[ranges(first, sizes)]
+        sharing = np.searchsorted(self.keys, keys, "right") - first
+        for text in np.unique(texts[sharing > 0]).tolist():
+            own = slice(*np.searchsorted(texts, [text, text + 1]))
+            yield text, np.unique(self.owners[ranges(first[own], sharing[own])])
 
     def verify(self, template: int, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Start, end and shared shingles of the stretches of a text that contain the template."""
@@ -139,31 +160,14 @@ class TemplateIndex:
                 kept.append((self.licenses[template], start, tokens, share))
         return sorted(kept, key=lambda match: match[1])
 
-    def scan(self, chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def scan(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
-        in_use = np.zeros(1 << FILTER_BITS, bool)
-        in_use[self.keys >> (32 - FILTER_BITS)] = True
-        for texts in chunks:
-            tokens = split_tokens(texts)
-            shingles = _shingles(tokens)
-            sizes = np.maximum(tokens.counts - SHINGLE_TOKENS + 1, 0)
-
-            # Each text starts a stride and is filled up with its last shingle to a stride beyond
-            # its end, so that its windows do not depend on the texts beside it.
-            slots = np.where(sizes > 0, (sizes + 2 * STRIDE - 1) // STRIDE * STRIDE, 0)
-            last = np.repeat(tokens.bounds[:-1] + sizes - 1, slots)
-            aligned = shingles[np.minimum(ranges(tokens.bounds[:-1], slots), last)]
-            starts, templates = self._collisions(aligned, in_use)
-            text_ends = np.cumsum(slots)
-            owners = np.searchsorted(text_ends, starts, "right")
-            inside = owners == np.searchsorted(text_ends, starts + STRIDE, "right")
-
-            found = [[] for _ in range(len(texts))]
-            proposed = sorted(set(zip(owners[inside].tolist(), templates[inside].tolist())))
-            for text, pairs in groupby(proposed, key=lambda pair: pair[0]):
-                own = shingles[tokens.bounds[text] :][: sizes[text]]
-                found[text] = self.matches(own, [template for _, template in pairs])
-            yield pa.array(found, pa.list_(_MATCH))
+        tokens = split_tokens(texts)
+        shingles, sizes = _shingles(tokens), _shingle_counts(tokens)
+        found = [[] for _ in range(len(texts))]
+        for text, templates in self.propose(shingles, tokens):
+            found[text] = self.matches(shingles[tokens.bounds[text] :][: sizes[text]], templates)
+        return pa.array(found, pa.list_(_MATCH))
 
 
 def scan_licenses(
@@ -186,6 +190,6 @@ def scan_licenses(
     alike. An empty table stays empty.
     """
     index = TemplateIndex(templates, threshold, rows_per_band, recall)
-    matches = on_text_chunks(whole_text(), index.scan, MATCHES, CHUNK_BYTES)
+    matches = on_text_chunks(whole_text(), partial(map, index.scan), MATCHES, CHUNK_BYTES)
     scanned = with_fields(docs, F.struct(matches.alias("matches")))
     return scanned.withColumn("licenses", F.array_sort(F.array_distinct("matches.license")))
