@@ -1,7 +1,7 @@
 """Products to offer each customer next, from what sells together and what sells widely.
 
 A product's score is its share of all buyers, plus a vote from every product the customer owns
-that counts it among its closest partners. Only two kinds of product can lead that ranking: those
+that often shares a basket with it. Only two kinds of product can lead that ranking: those
 with a vote, and the most popular ones the customer lacks. Scoring just these gives the same lists
 as scoring the whole catalogue, at a cost proportional to what customers have bought.
 """
@@ -13,7 +13,6 @@ from tillbook import rules
 from tillbook.functions.dates import add_days
 from tillbook.functions.measures import total
 from tillbook.models.evaluation import Backtest
-from tillbook.operators.baskets import closest_partners
 from tillbook.operators.cleaning import having
 from tillbook.operators.cooccurrence import Baskets, as_partner
 from tillbook.operators.joins import constant, lookup_join
@@ -35,16 +34,15 @@ class Recommender:
     Products go by their ``place``, from 0, in the chart of distinct buyers. No step brings all
     products of a customer into one task, however much of the catalogue they own.
 
-    A product votes for its ``neighbours`` closest partners as far as they reach
-    ``min_strength``. The work grows with the number of votes.
+    A product votes for every partner, less the first basket they share and less ``shrinkage``.
+    That fades chance meetings out smoothly; the lower it is, the more votes there are to add up.
+    Meeting on placeholder invoices alone, which can span the catalogue, makes no partner.
     """
 
-    def __init__(
-        self, lines: DataFrame, k: int = 10, neighbours: int = 8, min_strength: float = 0.05
-    ):
+    def __init__(self, lines: DataFrame, k: int = 10, shrinkage: float = 0.05):
         if not 0 < k <= PAGE:
             raise ValueError(f"a list holds from 1 to {PAGE} products, not {k}")
-        self.k, self.neighbours, self.min_strength = k, neighbours, min_strength
+        self.k, self.shrinkage = k, shrinkage
         self.lines = having(lines, "stock_code")
         bought = materialize(self.lines.groupBy(*OWNED).agg(F.count("*").alias("times")))
         self.customers = bought.select("customer_id").distinct().count()
@@ -79,15 +77,15 @@ class Recommender:
 
     def _votes(self) -> DataFrame:
         baskets = Baskets.of(self.lines)
-        needed = F.floor((F.col("support") + DAMPING_BASKETS) * self.min_strength)
+        damped = F.col("support") + DAMPING_BASKETS
         partners = (
-            closest_partners(baskets, self.neighbours, F.greatest(needed, F.lit(1)))
+            baskets.add_bulk(baskets.partners(F.floor(damped * self.shrinkage) + 2))
             .join(baskets.supports, "stock_code")
-            .withColumn("strength", F.expr(f"baskets / (support + {DAMPING_BASKETS})"))
-            .where(F.col("strength") >= self.min_strength)
+            .withColumn("strength", (F.col("baskets") - 1) / damped - self.shrinkage)
+            .where("strength > 0")
             .join(self.chart, "stock_code")
         )
-        partners = lookup_join(partners, as_partner(self.chart), ["partner"])
+        partners = lookup_join(materialize(partners), as_partner(self.chart), ["partner"])
         kept = "place", "partner_place", "partner_buyers", "strength"
         return lookup_join(self.owned, materialize(partners.select(*kept)), ["place"]).selectExpr(
             "customer_id",
