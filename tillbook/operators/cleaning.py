@@ -79,14 +79,12 @@ def with_sales(lines: DataFrame) -> DataFrame:
 def parse_invoice_date(lines: DataFrame, pattern: str | None = None) -> DataFrame:
     """Turn a text ``invoice_date`` into a timestamp; one that is typed already stays as it is.
 
-    By default the text follows the shop's CSV spelling and unreadable dates become null. With a
-    Spark datetime ``pattern``, the session's ANSI mode decides whether they raise instead.
+    The text follows the shop's CSV spelling or else a Spark datetime ``pattern``. Unreadable dates
+    become null.
     """
     if not isinstance(lines.schema["invoice_date"].dataType, T.StringType):
         return lines
-    if pattern is None:
-        return lines.withColumn("invoice_date", parse_timestamp("invoice_date"))
-    return lines.withColumn("invoice_date", F.to_timestamp_ntz("invoice_date", F.lit(pattern)))
+    return lines.withColumn("invoice_date", parse_timestamp("invoice_date", pattern))
 
 
 def shift_invoice_date(lines: DataFrame, months: int = rules.SCORED.shift_months) -> DataFrame:

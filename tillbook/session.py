@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    # Loops and live batches repeat their plans, and one job compiles over Spark's default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 SESSION_DEFAULTS = {
     # Sketch aggregates stay in a hash table for a thousand groups before Spark sorts instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
@@ -10,7 +14,8 @@ SESSION_DEFAULTS = {
 
 def get_session(app_name: str = "tillbook", settings: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session, with ``settings`` on top of the submitted configuration."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

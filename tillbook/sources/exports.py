@@ -6,13 +6,9 @@ from pyspark.sql.types import StructField, StructType
 from tillbook.schema import CSV_HEADERS, with_csv_headers
 from tillbook.sources import files
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+# Spark's built-in parser reads this back, and far faster than one that follows a pattern.
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # With a null marker other than the empty string, Spark reads a bare empty field as null and a
 # quoted one as empty text. This one is a Unicode non-character, which text does not contain.
 _NULL_MARKER = "\uffff"
@@ -27,7 +23,7 @@ def write_export(rows: DataFrame, output_dir: str, name: str, single_file: bool
     path = f"{output_dir}/{name}"
     headed = with_csv_headers(rows)
     writer = (headed.repartition(1) if single_file else headed).write.mode("overwrite")
-    writer.options(**_DIALECT).csv(
+    writer.options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT).csv(
         path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     files.mark_complete(rows.sparkSession, path)

@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on whatever storage Hadoop is configured for."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,11 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     system.createNewFile(location)
 
 
+def any_of(names: Iterable[object]) -> str:
+    """The part of a glob pattern that matches any one of the names."""
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     system, location = resolve(spark, pattern)

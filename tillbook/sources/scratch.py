@@ -27,7 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    temporary = f"file:{tempfile.mkdtemp(prefix='tillbook-')}"
+    system, location = files.resolve(spark, temporary)
+    system.deleteOnExit(location)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

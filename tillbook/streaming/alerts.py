@@ -18,6 +18,7 @@ from tillbook.streaming.sinks import HISTORY_BATCH, SHARD_DAYS, AppendTable, Rea
 
 # This long after a billing time, no on-time line for it can still be sent.
 SETTLED_AFTER_HOURS = rules.ALLOWED_LATENESS_HOURS + 1
+WEEK_SECONDS = 7 * 86_400
 
 
 class ChurnAlerts(StreamingJob):
@@ -58,7 +59,7 @@ class ChurnAlerts(StreamingJob):
             f"{folder}/calendar",
             f"due_second long, {alert}, stands boolean",
             ["due_second", "customer_id", "alert"],
-            shard=f"floor(due_second / {SHARD_DAYS * 86_400})",
+            shard=f"floor(due_second / {WEEK_SECONDS})",
         )
         schema = "batch_id long, alerted_until timestamp_ntz, latest_purchase timestamp_ntz"
         self.progress = UpsertTable(spark, f"{folder}/progress", schema, keys=())
@@ -82,7 +83,8 @@ class ChurnAlerts(StreamingJob):
         times = materialize(messages.select("sent_at", "customer_id", bought.alias("invoice_date")))
         since, until, latest = self._clock(times, batch_id)
         purchases = purchase_days(times).drop("day")
-        known = _spells_of(self.customers.read(batch_id, only=purchases.select("customer_id")))
+        buyers = having(times, "invoice_date").select("customer_id")
+        known = materialize(_spells_of(self.customers.read(before=batch_id, only=buyers)))
         settled = F.coalesce(F.col("next_at") <= since, F.lit(False))
         spans = known.where(~settled).drop("next_at").unionByName(purchases)
 
@@ -145,7 +147,7 @@ class ChurnAlerts(StreamingJob):
         low, high = one_row(self.spark, low=_second_of(since), high=_second_of(until)).first()
         reach = None
         if low is not None:
-            first, last = (second // (SHARD_DAYS * 86_400) for second in (low, high))
+            first, last = (second // WEEK_SECONDS for second in (low, high))
             reach = Reach(range(first, last + 1), low, high)
         standing = self.calendar.read(before=batch_id + 1, only=reach).where("stands")
         return standing.where(_between("alert_time", since, until))

@@ -73,9 +73,9 @@ class LandingUpsert(StreamingJob):
 
     def _on_shelves(self, shelves: Iterable[int | str]) -> DataFrame:
         table = f"{self.folder}/lines"
-        folders = [f"{table}/shelf={shelf}" for shelf in shelves]
-        if folders := [folder for folder in folders if files.exists(self.spark, folder)]:
-            return self.spark.read.schema(self.SCHEMA).option("basePath", table).parquet(*folders)
+        pattern = f"{table}/shelf={files.any_of(shelves)}"
+        if files.matches_any(self.spark, pattern):
+            return self.spark.read.schema(self.SCHEMA).option("basePath", table).parquet(pattern)
         return no_rows(self.spark, self.SCHEMA)
 
     def lines(self) -> DataFrame:

@@ -7,7 +7,6 @@ the same place.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,17 +163,12 @@ class UpsertTable(_BatchTable):
         return live
 
     def _scan_batches(self, batches: _Batches, reach: Reach | None = None) -> DataFrame:
-        def any_of(numbers: Sequence[int]) -> str:
-            return "{" + ",".join(map(str, numbers)) + "}"
-
-        shards = f"/shard={any_of(reach.shards)}" if reach else ""
-        reader = self.spark.read.schema(f"{self.schema}, batch long")
-        scans = [
-            reader.option("basePath", root).parquet(pattern).drop("shard")
-            for root, batch_ids in batches.items()
-            if files.matches_any(self.spark, pattern := f"{root}/batch={any_of(batch_ids)}{shards}")
-        ]
-        rows = reduce(DataFrame.unionByName, scans) if scans else self._scan()
+        reader, rows = self.spark.read.schema(f"{self.schema}, batch long"), self._scan()
+        shards = f"/shard={files.any_of(reach.shards)}" if reach else ""
+        for root, batch_ids in batches.items():
+            pattern = f"{root}/batch={files.any_of(batch_ids)}{shards}"
+            if files.matches_any(self.spark, pattern):
+                rows = rows.union(reader.option("basePath", root).parquet(pattern).drop("shard"))
         if reach:
             rows = rows.where(F.col(self.keys[0]).between(reach.lowest, reach.highest))
         return rows
