@@ -133,14 +133,27 @@ class CleanTail:
         return F.log1p(F.greatest(summed, F.array_max(F.transform(self.rated(scan), surprise))))
 
 
+@dataclass(frozen=True)
+class Curve:
+    """A logistic curve that starts from the share of ``unexplained`` toxic texts instead of 0."""
+
+    slope: float
+    intercept: float
+    unexplained: float
+
+    def chance(self, evidence: Column) -> Column:
+        """The probability that a text with so much evidence is toxic."""
+        explained = 1 / (1 + F.exp(-self.slope * evidence - self.intercept))
+        return 1 - (1 - self.unexplained) * (1 - explained)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A lexicon, the tail of its scores in clean text, and the curve from evidence to a chance."""
 
     lexicon: Lexicon
     tail: CleanTail
-    slope: float
-    intercept: float
+    curve: Curve
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the text is toxic, and its significant ``passages``.
@@ -152,8 +165,8 @@ class ToxicityModel:
         """
         name = spare_name(docs, "_scan")
         scanned = with_fields(docs, F.struct(_scanned(self.lexicon).alias(name)))
-        logit = self.slope * self.tail.evidence(F.col(name)) + self.intercept
-        added = {"score": 1 / (1 + F.exp(-logit)), "passages": self.tail.passages(F.col(name))}
+        score = self.curve.chance(self.tail.evidence(F.col(name)))
+        added = {"score": score, "passages": self.tail.passages(F.col(name))}
         return scanned.withColumns(added).drop(name)
 
 
@@ -181,20 +194,21 @@ def _token_counts(examples: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(*named(toxic=F.sum("toxic"), clean=F.sum("clean")))
 
 
-def _blame(toxic_examples: DataFrame, suspects: pa.ChunkedArray) -> DataFrame:
-    """Count each suspect ``token`` again, with ``BLAME_PER_TEXT`` at most to share out per example.
+def _blame(toxic_examples: DataFrame, suspects: pa.Table) -> DataFrame:
+    """Count each suspect ``token`` again, sharing ``BLAME_PER_TEXT`` per example by their ``odds``.
 
-    Copies of one toxic text make all its rare words lean to toxic. Having to share its blame with
-    hundreds of others clears them, while the few insults of an ordinary example keep theirs.
+    A rare word leans to toxic if chance, or the copies of one text, put it next to insults a few
+    times. It gets little of the blame there, while the insults of an ordinary example count fully.
     """
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, distinct, owners, tokens in _occurrences(batches):
-            suspected = pc.is_in(distinct, suspects).to_numpy(False)[tokens]
-            owners, tokens = owners[suspected], tokens[suspected]
+            entries = pc.index_in(distinct, suspects["token"])
+            odds = suspects["odds"].take(entries).fill_null(0).to_numpy()[tokens]
+            owners, tokens, odds = (values[odds > 0] for values in (owners, tokens, odds))
+            shares = np.minimum(1, BLAME_PER_TEXT * odds / np.bincount(owners, odds)[owners])
             # Whole millionths add up to the same in any order.
-            shares = np.minimum(10**6, 10**6 * BLAME_PER_TEXT // np.bincount(owners)[owners])
-            sums = np.bincount(tokens, shares, len(distinct)).astype(np.int64)
+            sums = np.bincount(tokens, np.rint(1e6 * shares), len(distinct)).astype(np.int64)
             yield pa.record_batch({"token": distinct, "blame": sums}).filter(sums > 0)
 
     shared = toxic_examples.mapInArrow(share_out, "token binary, blame long")
@@ -215,16 +229,20 @@ def _fit_lexicons(
         terms = [F.when(n > 0, n * F.log(F.try_divide(n, (toxic + clean) * p))) for n, p in parts]
         return 2 * sum(map(F.zeroifnull, terms))
 
+    def odds(toxic: Column, clean: Column) -> Column:
+        # The prior is split as the classes are, so that it pulls the odds towards 1.
+        return (toxic / share + prior) / (clean / (1 - share) + prior)
+
     def log_odds(toxic: Column, clean: Column) -> Column:
-        # The prior is split as the classes are, so that it pulls the log-odds towards zero.
-        lean = F.log((toxic / share + prior) / (clean / (1 - share) + prior))
+        lean = F.log(odds(toxic, clean))
         return F.when((lean > 0) & (deviance(toxic, clean) >= min_z**2), lean)
 
     toxic, clean, blame = F.col("toxic"), F.col("clean"), F.col("blame")
     other_clean = F.greatest(clean - 1, F.lit(0))
     leaning = counts.where(log_odds(toxic, other_clean).isNotNull())
     suspects = materialize(leaning.orderBy(-deviance(toxic, clean), "token").limit(max_tokens))
-    blamed = _blame(examples.where("label = 1"), suspects.select("token").toArrow()["token"])
+    first_odds = suspects.select("token", odds(toxic, clean).alias("odds")).toArrow()
+    blamed = _blame(examples.where("label = 1"), first_odds)
     variants = {
         "all": log_odds(blame, clean),
         "less_toxic": log_odds(blame * (1 - 1 / toxic), clean),
@@ -259,11 +277,15 @@ def _fit_tail(clean: DataFrame, significance: float) -> CleanTail:
     return CleanTail((segments + 1) / (tokens + 1), round(decay, 6), floor, significance)
 
 
-def _fit_curve(evidence: DataFrame) -> tuple[float, float]:
-    """The slope and intercept of a lightly penalised logistic curve, by damped Newton steps."""
+def _fit_curve(evidence: DataFrame) -> Curve:
+    """Fit the curve, lightly penalised, by damped Newton steps."""
     # Evidence is a logarithm, so this histogram has a few thousand rows at most.
     binned = evidence.groupBy(F.round("evidence", 2).alias("x"), "label").count()
     x, label, weight = np.array(sorted(binned.collect()), float).reshape(-1, 3).T
+    # Toxic texts without any evidence set the curve's floor and must not flatten it.
+    missed = (x == 0) & (label == 1)
+    unexplained = float(weight[missed].sum() / (weight[x == 0].sum() + 1))
+    weight[missed] = 0
     design, penalty, fit = np.column_stack([x, np.ones_like(x)]), 0.01, np.array(PRIOR_CURVE)
     for _ in range(1000):
         chance = 0.5 + 0.5 * np.tanh(design @ fit / 2)
@@ -272,7 +294,7 @@ def _fit_curve(evidence: DataFrame) -> tuple[float, float]:
         step = np.linalg.solve(curvature, gradient)
         fit -= step / max(1, abs(step).max())
         if abs(step).max() < 1e-8:
-            return max(float(fit[0]), 0.0), float(fit[1])
+            return Curve(max(float(fit[0]), 0.0), float(fit[1]), unexplained)
     raise ArithmeticError("the calibration curve did not converge")
 
 
@@ -304,4 +326,4 @@ def fit_toxicity_model(
         scans = materialize(clean.union(toxic).drop("text"))
         tail = _fit_tail(scans.where("label = 0"), significance)
         evidence = scans.select("label", tail.evidence(F.col("scan")).alias("evidence"))
-        return ToxicityModel(lexicons[None], tail, *_fit_curve(evidence))
+        return ToxicityModel(lexicons[None], tail, _fit_curve(evidence))
