@@ -15,11 +15,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import named
@@ -41,11 +41,13 @@ from tillbook.llm.documents import (
     whole_text,
     with_fields,
 )
+from tillbook.operators.joins import shuffle_partitions
 from tillbook.sources.scratch import loop_scope, materialize
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 3 << 20
 PASSAGES = "id long, text_hash long, start int, words int, removed boolean, passage string"
+MESSAGES = "sender int, bucket int, packed binary"
 
 # Below the window length a false alarm only lets a passage through to the next level, so 32 bits
 # beside those that chose the bucket are enough. What gets removed is decided on 128 bits.
@@ -114,7 +116,7 @@ class _Block:
     def buckets(self, buckets: int) -> np.ndarray:
         """The bucket of each group of equal windows; it rises with the group's number."""
         leading = self.windows["hash"][self.equal.earliest] >> np.uint64(32)
-        return (leading * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        return (leading * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
     def covered(self, marked: np.ndarray, removed: bool, text_from: float) -> pa.Table:
         """The passages that runs of marked windows cover, with text from ``text_from`` words on."""
@@ -157,11 +159,15 @@ def _repeated_passages(
     def answer(questions: pa.Table) -> pa.Table:
         data, bounds = raw_bytes(questions["packed"].combine_chunks())
         equal = _group_equal({name: data.view(record)[name] for name in record.names})
-        bits = np.column_stack([equal.repeated, equal.later])
-        replies = [bits[start:end] for start, end in pairwise(bounds // record.itemsize)]
-        packed = pa.array([np.packbits(reply).tobytes() for reply in replies], pa.binary())
+        sizes = np.diff(bounds) // record.itemsize
+        # Each reply starts on a byte of its own, which holds the bits of four records.
+        reply_bounds = bounds_of((sizes + 3) // 4)
+        bits = np.zeros((4 * reply_bounds[-1], 2), bool)
+        bits[ranges(4 * reply_bounds[:-1], sizes)] = np.column_stack([equal.repeated, equal.later])
+        replies = np.packbits(bits)
+        packed = byte_strings(replies, reply_bounds).cast(pa.binary())
         answers = questions.drop_columns("packed").append_column("packed", packed)
-        return answers.filter(sums_between(equal.repeated, bounds // record.itemsize) > 0)
+        return answers.filter(sums_between(replies, reply_bounds) > 0)
 
     def settle(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, length, record)
@@ -178,11 +184,14 @@ def _repeated_passages(
         later = block.covered(equal.later | elsewhere[equal.group, 1], True, math.inf)
         return pa.concat_tables([repeated, later])
 
-    block_number = F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(blocks)).alias("block")
-    by_block = passages.select("id", "text_hash", "start", "passage", block_number).groupBy("block")
-    messages = "sender long, bucket long, packed binary"
-    answers = by_block.applyInArrow(ask, messages).groupBy("bucket").applyInArrow(answer, messages)
-    return by_block.cogroup(answers.groupBy("sender")).applyInArrow(settle, PASSAGES)
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        """Groups dealt to the tasks in turn, since hashing so few would load them unevenly."""
+        return rows.repartitionById(min(blocks, shuffle_partitions(rows)), number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("id", "text_hash", "start"), F.lit(blocks)).cast("int").alias("block")
+    by_block = by("block", passages.select("id", "text_hash", "start", "passage", block))
+    answers = by("bucket", by_block.applyInArrow(ask, MESSAGES)).applyInArrow(answer, MESSAGES)
+    return by_block.cogroup(by("sender", answers)).applyInArrow(settle, PASSAGES)
 
 
 @contextmanager
@@ -204,13 +213,12 @@ def find_repeats(
 ) -> DataFrame:
     """The stretches of repeated windows at every ``length`` from ``window`` on.
 
-    Lengths start at a quarter of ``window`` and double until no candidate survives, or up to
+    Lengths start at half of ``window`` and double until no candidate survives, or up to
     ``longest``. A row names a document by ``id`` and ``text_hash``, and a stretch by its ``start``,
     from 0, and its number of ``words``. The ``removed`` ones are the stretches of windows of
     ``window`` words that also start earlier.
     """
-    shorter = sorted({math.ceil(window / 4), math.ceil(window / 2)} - {window})
-    lengths = (shorter[n] if n < 0 else window << n for n in count(-len(shorter)))
+    lengths = chain([math.ceil(window / 2)] if window > 1 else [], (window << n for n in count()))
     whole = named(start=F.lit(0), passage=whole_text(), **document_key())
     candidates, found = docs.select(*whole), None
 
