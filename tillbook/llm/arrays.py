@@ -9,13 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 CHUNK_BYTES = 1 << 20
 MEMO_BYTES, MEMO_BATCH = 32 << 20, 10_000
 WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _NOT_ALPHANUMERIC = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+# The increment and the two multipliers of the SplitMix64 generator.
+_GOLDEN, _MIX_1, _MIX_2 = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+_LOW_BYTES = np.uint64([256**count - 1 for count in range(9)])
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -102,10 +103,11 @@ class Memo:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the bits of unsigned 64-bit numbers, one to one."""
-    values = values * _ODD
-    values ^= values >> np.uint64(32)
-    values *= _ODD
-    values ^= values >> np.uint64(29)
+    values = values ^ (values >> np.uint64(30))
+    values *= _MIX_1
+    values ^= values >> np.uint64(27)
+    values *= _MIX_2
+    values ^= values >> np.uint64(31)
     return values
 
 
@@ -114,20 +116,29 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = scramble(scramble(hashes[:-step]) + hashes[step:])
+        hashes = scramble(hashes[:-step] * _GOLDEN + hashes[step:])
         covered += step
     return hashes
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts. Those of text ``i`` have the numbers from ``bounds[i]`` on."""
+    """The words of some texts. Those of text ``i`` have the numbers from ``bounds[i]`` on.
 
-    strings: pa.Array
+    ``data`` holds the bytes of the texts, and ``inside`` marks those that belong to a word.
+    """
+
+    data: np.ndarray
+    inside: np.ndarray
     bounds: np.ndarray
     byte_starts: np.ndarray
     byte_ends: np.ndarray
 
+    @property
+    def strings(self) -> pa.Array:
+        """The bytes of each word."""
+        return byte_strings(self.data[self.inside], bounds_of(self.byte_ends - self.byte_starts))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -143,23 +154,30 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
 
     def hashes(self, lanes: int = 1) -> list[np.ndarray]:
-        """One or two independent 64-bit hashes of every word. Equal words are hashed once."""
-        coded = self.strings.dictionary_encode()
-        digests = b"".join(map(xxh3_128_digest, coded.dictionary.to_numpy(False)))
-        halves = np.frombuffer(digests, "<u8").reshape(-1, 2)
-        return [halves[:, lane].take(coded.indices.to_numpy()) for lane in range(lanes)]
+        """Independent 64-bit hashes of every word, summed over its pieces of eight bytes."""
+        pieces = (self.byte_ends - self.byte_starts + 7) >> 3
+        bounds = bounds_of(pieces)
+        places = np.repeat(self.byte_starts - 8 * bounds[:-1], pieces) + 8 * np.arange(bounds[-1])
+        remaining = np.repeat(self.byte_ends, pieces) - places
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        values = eight_from[places] & _LOW_BYTES.take(remaining, mode="clip")
+        # A key for every distance from the word's end tells apart orders of pieces, and lengths.
+        distances = np.arange(1, lanes * (remaining.max(initial=0) + 1) + 1, dtype=np.uint64)
+        keys = scramble(distances * _GOLDEN).reshape(-1, lanes).T
+        running = (np.cumsum(scramble(values ^ lane.take(remaining))) for lane in keys)
+        return [np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0)) for sums in running]
 
 
 def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Find the runs of bytes between separators; byte positions refer to ``raw_bytes(texts)``."""
+    """Find the runs of bytes between separators."""
     data, text_bounds = raw_bytes(texts)
     inside = (~separators).take(data)
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[text_bounds] = True
     starts, ends = np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside) + 1
-    strings = byte_strings(data[inside], bounds_of(ends - starts))
-    return Words(strings, np.searchsorted(starts, text_bounds), starts, ends)
+    return Words(data, inside, np.searchsorted(starts, text_bounds), starts, ends)
 
 
 def split_tokens(texts: pa.Array) -> Words:

@@ -95,8 +95,7 @@ class _Block:
 
     def __init__(self, passages: pa.Table, length: int, record: np.dtype):
         self.passages, self.length = passages, length
-        self.texts = passages["passage"].combine_chunks()
-        self.words = split_words(self.texts)
+        self.words = split_words(passages["passage"].combine_chunks())
         self.owners = self.words.owners
         self.starts = self.words.window_starts(length)
         lanes = self.words.hashes(lanes=2 if record == _DECIDING else 1)
@@ -123,8 +122,9 @@ class _Block:
         first, last = _runs(self.starts[marked], self.owners)
         words = last - first + self.length
         begin = self.words.byte_starts[first]
-        sizes = (self.words.byte_ends[first + words - 1] - begin) * (words >= text_from)
-        texts = byte_strings(raw_bytes(self.texts)[0][ranges(begin, sizes)], bounds_of(sizes))
+        end = np.where(words >= text_from, self.words.byte_ends[first + words - 1], begin)
+        data = self.words.data.tobytes()
+        texts = pa.array([data[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary())
         return pa.table(
             {
                 "id": self._of_passage("id", first),
@@ -245,7 +245,7 @@ def _cut_chunk(texts: pa.Array, spans: pa.Array) -> pa.Array:
     words = split_words(texts)
     starts, sizes = (column.to_numpy() for column in spans.flatten().flatten())
     text_starts = np.repeat(words.bounds[:-1], spans.value_lengths().fill_null(0).to_numpy())
-    removed = np.zeros(len(words.strings), bool)
+    removed = np.zeros(words.bounds[-1], bool)
     removed[ranges(text_starts + starts, sizes)] = True
 
     following = np.append(words.byte_starts, len(data))[1:]
