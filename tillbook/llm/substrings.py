@@ -6,9 +6,9 @@ repeated windows of twice the length, until no passage is left. Only the first l
 corpus. The idea goes back to Karp, Miller and Rosenberg (1972).
 
 Within a level, passages are dealt into blocks. A block merges its equal windows and sends one
-packed record for each to the bucket of its hash, so a window is no hotter for being in a million
-documents. The bucket answers with two bits per record: whether another block has the window too,
-and whether one has it earlier.
+packed record for each to the bucket of its hash, so even a window that every document has costs one
+record per block. The bucket answers with two bits per record: whether another block has the window
+too, and whether one has it earlier.
 """
 
 import math
@@ -46,6 +46,7 @@ from tillbook.sources.scratch import loop_scope, materialize
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 3 << 20
+BYTES_PER_WORD = 6
 PASSAGES = "id long, text_hash long, start int, words int, removed boolean, passage string"
 MESSAGES = "sender int, bucket int, packed binary"
 
@@ -220,7 +221,7 @@ def find_repeats(
     """
     lengths = chain([math.ceil(window / 2)] if window > 1 else [], (window << n for n in count()))
     whole = named(start=F.lit(0), passage=whole_text(), **document_key())
-    candidates, found = docs.select(*whole), None
+    candidates, found = docs.where("text != ''").select(*whole), None
 
     with _freeing_shuffles(docs.sparkSession), loop_scope(docs.sparkSession) as next_pass:
         for length, next_length in pairwise(lengths):
@@ -230,7 +231,9 @@ def find_repeats(
             next_pass()
             record = _SIFTING if length < window else _DECIDING if length == window else _MEASURING
             reach = next_length if next_length <= max(longest, window) else math.inf
-            level = _repeated_passages(candidates, length, reach, record, size // block_bytes + 1)
+            # In a huge corpus blocks grow, so that one record from each is still a bucket's worth.
+            blocks = min(size // block_bytes, math.isqrt(size // BYTES_PER_WORD)) + 1
+            level = _repeated_passages(candidates, length, reach, record, blocks)
             level = level.withColumn("length", F.lit(length))
             level = level.where((F.col("length") >= window) | (F.col("passage") != ""))
             stored = materialize(level if found is None else level.unionByName(found, True))

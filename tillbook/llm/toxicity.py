@@ -2,7 +2,7 @@
 
 1. Each token's log-odds of toxic against clean text is estimated under a Dirichlet prior (Monroe,
    Colaresi and Quinn, 2008). Tokens without a significant lean to toxic text are pooled into one,
-   whose log-odds are slightly negative.
+   whose log-odds are slightly negative. So are those whose lean other tokens explain.
 2. A linear-time scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999), so a
    short insult is not diluted by a long document.
 3. In clean text such scores have an exponential tail, and their maximum an extreme-value law
