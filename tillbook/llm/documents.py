@@ -33,7 +33,8 @@ def word_count(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """The words of a text joined by one space."""
-    return F.trim(F.regexp_replace(text, rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))
+    # Any white space but a lone blank, which needs no replacing.
+    return F.trim(F.regexp_replace(text, f"{SPACE}(?:{SPACE}++|(?<! ))", " "))
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:

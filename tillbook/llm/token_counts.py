@@ -10,7 +10,6 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillbook.functions.columns import named
-from tillbook.llm.arrays import on_text_chunks, split_words, sums_between
+from tillbook.llm.arrays import Memo, on_text_chunks, split_words, sums_between
 from tillbook.llm.documents import document_key, join_findings, single_spaced, whole_text
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
@@ -29,8 +28,6 @@ from tillbook.sources.tables import read_if_present
 
 CACHE_COLUMNS = "digest binary, n_tokens bigint"
 CHUNK_BYTES = 4 << 20
-REMEMBERED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
 
 # Tokenizer steps that treat each word on its own, and splits that drop all white space.
 _WORDWISE_NORMALIZERS = [
@@ -100,20 +97,15 @@ class TokenizerFile:
 
 def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], np.ndarray]:
     """Count a text as the sum of its words, encoding only the words that the task has not met."""
-    known: dict[str, int] = {}
+    counts = Memo(pa.int64())
+
+    def encode(words: list[str]) -> np.ndarray:
+        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
 
     def count(texts: pa.Array) -> np.ndarray:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         words = split_words(texts)
-        coded = words.strings.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string()).to_numpy(False).tolist()
-        for new in batched([word for word in distinct if word not in known], WORDS_PER_CALL):
-            encoded = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            owners = np.array(encoded.word_ids, np.intp)
-            known.update(zip(new, np.bincount(owners, minlength=len(new)).tolist()))
-        tokens = np.fromiter(map(known.get, distinct), np.int64, len(distinct))
-        return sums_between(tokens.take(coded.indices.to_numpy()), words.bounds)
+        return sums_between(counts.map(encode, words.strings).to_numpy(), words.bounds)
 
     return count
 
@@ -142,21 +134,24 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     tokenizer = TokenizerFile.read(tokenizer_path)
     partition = f"{cache_dir}/tokenizer={tokenizer.digest}"
     normalised = single_spaced(whole_text()) if tokenizer.ignores_spacing else whole_text()
-    key = {"digest": F.unhex(F.sha2(normalised, 256)), "id": document_key()["id"]}
-    n_bytes = F.octet_length(whole_text()).cast("long")
-    keyed = materialize(docs.select("doc_id", *named(n_bytes=n_bytes, **key)))
+    described = named(
+        n_bytes=F.octet_length(whole_text()).cast("long"),
+        digest=F.unhex(F.sha2(normalised, 256)),
+        document=F.struct(*named(**document_key())),
+    )
+    keyed = materialize(docs.select("doc_id", *described))
 
     stored = read_if_present(docs.sparkSession, partition, CACHE_COLUMNS)
     entries = stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    distinct = keyed.groupBy("digest").agg(F.min("id").alias("id"))
+    distinct = keyed.groupBy("digest").agg(F.min("document").alias("document"))
     looked_up = materialize(distinct.join(entries, "digest", "left"))
     hits = looked_up.where("n_tokens IS NOT NULL")
     counts = hits.select("digest", "n_tokens", F.lit(True).alias("cached"))
 
-    misses = materialize(looked_up.where("n_tokens IS NULL").select(*key))
+    misses = materialize(looked_up.where("n_tokens IS NULL").select("digest", "document.*"))
     if not misses.isEmpty():
-        texts = join_findings(docs.select("doc_id", "text"), misses, key, "semi")
-        encoded = texts.select(*named(digest=key["digest"], n_tokens=_encoded_length(tokenizer)))
+        texts = join_findings(docs.select("doc_id", "text"), misses, document_key(), "inner")
+        encoded = texts.select("digest", _encoded_length(tokenizer).alias("n_tokens"))
         fresh = materialize(encoded.distinct())
         fresh.write.mode("append").parquet(partition)
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
