@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpora
@@ -62,8 +64,32 @@ def test_copies_of_a_toxic_text_do_not_taint_its_rare_words(spark, corpus):
     rare = [f"rare{number}" for number in range(400)]
     copies = [(1_000 + n, f"{' '.join(rare)} snarg zorch", 1) for n in range(12)]
     examples = corpus.union(spark.createDataFrame(copies, corpus.schema))
-    listed = toxicity.fit_toxicity_model(examples, examples).lexicon.tokens.to_pylist()
-    assert {token.decode() for token in listed} & {*rare, *INSULTS} == set(INSULTS)
+    lexicon = toxicity.fit_toxicity_model(examples, examples).lexicon
+    listed = {term.decode() for term in lexicon.terms.to_pylist()}
+    assert listed & {*rare, *INSULTS} == set(INSULTS)
+    assert lexicon.scan(pa.array([" ".join(rare)])).field("segments").to_pylist() == [[]]
+
+
+def test_unseen_forms_of_a_toxic_stem_are_found_and_its_neighbours_spared(spark):
+    chance, rows = random.Random(12), []
+    for doc_id in range(200):
+        # Made-up words of which none occurs twice; the clean ones share four letters with insults.
+        stem = "blörgat" if doc_id % 8 == 0 else "blörwen"
+        forms = " ".join(f"{stem}{ending}{doc_id}" for ending in chance.sample("abcdefghij", 3))
+        rows.append((doc_id, f"{corpora.prose(chance, 60)} {forms}", int(doc_id % 8 == 0)))
+    examples = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    endings = ["Blörgatum blörgat blörgatós", "Blörwenum blör blörwenós", "bl b"]
+    unseen = [(n, f"{corpora.prose(chance, 60)} {ending}") for n, ending in enumerate(endings)]
+    scored = toxicity.fit_toxicity_model(examples, examples).score(corpora.documents(spark, unseen))
+    assert [row.score >= 0.3 for row in sorted(scored.collect())] == [True, False, False]
+
+
+def test_a_token_scores_as_its_strongest_term():
+    terms = pa.array(["snä-", "snärg-", "snärgle", "ox"], pa.large_binary())
+    lexicon = toxicity.Lexicon(terms, np.array([1.0, 3.0, 2.0, 4.0]), -9.0)
+    scans = lexicon.scan(pa.array(["snä", "snäp", "snärgle", "ox", "sn oxen", ""])).to_pylist()
+    found = [[segment["log_odds"] for segment in scan["segments"]] for scan in scans]
+    assert found == [[1.0], [1.0], [3.0], [4.0], [], []]
 
 
 def test_odd_rows_are_scored_as_clean(spark, model):

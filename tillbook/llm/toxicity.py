@@ -1,8 +1,10 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
 1. Each token's log-odds of toxic against clean text is estimated under a Dirichlet prior (Monroe,
-   Colaresi and Quinn, 2008). Tokens without a significant lean to toxic text are pooled into one,
-   whose log-odds are slightly negative. So are those whose lean other tokens explain.
+   Colaresi and Quinn, 2008). A token's terms are itself and its stems, and the strongest one speaks
+   for it, so that rare and unseen inflections share what is known of their family. Tokens without a
+   significant lean to toxic text are pooled into one, whose log-odds are slightly negative. So are
+   those whose lean other tokens explain.
 2. A linear-time scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999), so a
    short insult is not diluted by a long document.
 3. In clean text such scores have an exponential tail, and their maximum an extreme-value law
@@ -12,6 +14,7 @@
    examples turns the sum into a probability.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,7 +40,11 @@ from tillbook.sources.scratch import materialize, scratch_scope
 SCAN = "n_tokens long, segments array<struct<start: int, tokens: int, log_odds: double>>"
 _SEGMENT = pa.struct([("start", pa.int32()), ("tokens", pa.int32()), ("log_odds", pa.float64())])
 CHUNK_BYTES = 4 << 20
+# A stem is so many first characters of a token, followed by a mark that no token holds.
+STEM_LENGTHS, STEM_MARK = range(3, 9), "-"
 BLAME_PER_TEXT = 10
+# One text vouches for a stem with so many of its forms at most.
+FORMS_PER_TEXT = 5
 # Ordinary tokens always cost something, or a segment could never end.
 LEAST_PENALTY = 1e-3
 # True log-odds have a tail that decays at the rate 1. That counts as so many observed segments.
@@ -45,6 +52,8 @@ PRIOR_SEGMENTS = 20
 # The slope and intercept that hold until examples say otherwise: a chance of 5% for any text.
 PRIOR_CURVE = (0.0, math.log(0.05 / 0.95))
 
+log = logging.getLogger(__name__)
+
 
 def maximal_segments(
     positions: list[int], scores: list[float], background: float
@@ -73,22 +82,40 @@ def maximal_segments(
     return [(start, end - start, high - low) for start, end, low, high, _ in stack]
 
 
+def _strongest_terms(
+    tokens: pa.Array, terms: pa.Array, strengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place and strength of each token's strongest listed term, or -1 and 0 if it has none.
+
+    Of equally strong terms the longest wins, which claims the least about unseen tokens.
+    """
+    whole = tokens.cast(pa.large_string())
+    stems = [pc.utf8_replace_slice(whole, n, whole.nbytes + n, STEM_MARK) for n in STEM_LENGTHS]
+    found = pc.index_in(pa.concat_arrays([whole, *reversed(stems)]).cast(terms.type), terms)
+    places = found.fill_null(-1).to_numpy().reshape(len(stems) + 1, len(tokens))
+    padded = np.append(strengths, 0.0)
+    best = places[padded[places].argmax(axis=0), np.arange(len(tokens))]
+    return best, padded[best]
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The positive log-odds of the tokens that lean to toxic text, and those of any other token."""
+    """The positive log-odds of the terms that lean to toxic text, and those of any other token."""
 
-    tokens: pa.Array
+    terms: pa.Array
     log_odds: np.ndarray
     background: float
 
     def scan(self, texts: pa.Array) -> pa.Array:
         """For each text, its number of tokens and its maximal-scoring segments."""
         words = split_tokens(texts)
-        entries = pc.index_in(words.strings, self.tokens).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(entries >= 0)
+        coded = words.strings.dictionary_encode()
+        _, log_odds = _strongest_terms(coded.dictionary, self.terms, self.log_odds)
+        tokens = coded.indices.to_numpy()
+        hits = np.flatnonzero((log_odds > 0).take(tokens))
         bounds = np.searchsorted(hits, words.bounds)
         positions = (hits - np.repeat(words.bounds[:-1], np.diff(bounds))).tolist()
-        scores = self.log_odds[entries[hits]].tolist()
+        scores = log_odds[tokens[hits]].tolist()
         segments = [
             maximal_segments(positions[start:end], scores[start:end], self.background)
             for start, end in pairwise(bounds.tolist())
@@ -194,29 +221,46 @@ def _token_counts(examples: DataFrame) -> DataFrame:
     return counted.groupBy("token").agg(*named(toxic=F.sum("toxic"), clean=F.sum("clean")))
 
 
+def _term_counts(tokens: DataFrame) -> DataFrame:
+    """The counts of each ``term``: a token's own, or for a stem those of its tokens together."""
+    token = F.col("token").cast("string")
+    stems = [F.concat(F.substring(token, 1, n), F.lit(STEM_MARK)) for n in STEM_LENGTHS]
+    stemmed = tokens.where(F.length(token) >= min(STEM_LENGTHS))
+    stemmed = stemmed.withColumn("stem", F.explode(F.array_distinct(F.array(*stems))))
+    families = stemmed.groupBy(F.col("stem").cast("binary").alias("term"))
+    summed = families.agg(*named(toxic=F.sum("toxic"), clean=F.sum("clean")))
+    return summed.unionByName(tokens.withColumnRenamed("token", "term"))
+
+
 def _blame(toxic_examples: DataFrame, suspects: pa.Table) -> DataFrame:
-    """Count each suspect ``token`` again, sharing ``BLAME_PER_TEXT`` per example by their ``odds``.
+    """Count each suspect ``term`` again, sharing ``BLAME_PER_TEXT`` per example by their ``odds``.
 
     A rare word leans to toxic if chance, or the copies of one text, put it next to insults a few
-    times. It gets little of the blame there, while the insults of an ordinary example count fully.
+    times. It gets little of the ``blame`` there, while the insults of an ordinary example count
+    fully. Only a token's strongest term is blamed, so a short stem gains nothing from an insult
+    that begins with it. Also gives the ``tokens`` and ``examples`` that a term was blamed for.
     """
+    terms, term_odds = suspects["term"].combine_chunks(), suspects["odds"].to_numpy()
 
     def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, distinct, owners, tokens in _occurrences(batches):
-            entries = pc.index_in(distinct, suspects["token"])
-            odds = suspects["odds"].take(entries).fill_null(0).to_numpy()[tokens]
-            owners, tokens, odds = (values[odds > 0] for values in (owners, tokens, odds))
+            places, odds = (of[tokens] for of in _strongest_terms(distinct, terms, term_odds))
+            owners, places, odds = (values[odds > 0] for values in (owners, places, odds))
             shares = np.minimum(1, BLAME_PER_TEXT * odds / np.bincount(owners, odds)[owners])
+            pairs = np.unique_all(owners * len(terms) + places)
+            blame = shares[pairs.indices] * np.minimum(pairs.counts, FORMS_PER_TEXT)
             # Whole millionths add up to the same in any order.
-            sums = np.bincount(tokens, np.rint(1e6 * shares), len(distinct)).astype(np.int64)
-            yield pa.record_batch({"token": distinct, "blame": sums}).filter(sums > 0)
+            millionths = np.rint(1e6 * blame).astype(np.int64)
+            blamed = terms.take(places[pairs.indices]).cast(pa.binary())
+            yield pa.record_batch({"term": blamed, "blame": millionths, "tokens": pairs.counts})
 
-    shared = toxic_examples.mapInArrow(share_out, "token binary, blame long")
-    return shared.groupBy("token").agg((F.sum("blame") / 1e6).alias("blame"))
+    shared = toxic_examples.mapInArrow(share_out, "term binary, blame long, tokens long")
+    sums = named(blame=F.sum("blame") / 1e6, tokens=F.sum("tokens"), examples=F.count("*"))
+    return shared.groupBy("term").agg(*sums)
 
 
 def _fit_lexicons(
-    examples: DataFrame, prior: float, min_z: float, max_tokens: int
+    examples: DataFrame, prior: float, min_z: float, max_terms: int
 ) -> dict[int | None, Lexicon]:
     """The lexicon under ``None``, and under each label what it is without one such example."""
     counts = materialize(_token_counts(examples))
@@ -239,26 +283,28 @@ def _fit_lexicons(
 
     toxic, clean, blame = F.col("toxic"), F.col("clean"), F.col("blame")
     other_clean = F.greatest(clean - 1, F.lit(0))
-    leaning = counts.where(log_odds(toxic, other_clean).isNotNull())
-    suspects = materialize(leaning.orderBy(-deviance(toxic, clean), "token").limit(max_tokens))
-    first_odds = suspects.select("token", odds(toxic, clean).alias("odds")).toArrow()
+    leaning = _term_counts(counts).where(log_odds(toxic, other_clean).isNotNull())
+    suspects = materialize(leaning.orderBy(-deviance(toxic, clean), "term").limit(max_terms))
+    first_odds = suspects.select("term", odds(toxic, clean).alias("odds")).toArrow()
+    if first_odds.num_rows == max_terms:
+        log.warning("the lexicon is full at %d terms; any less clear ones are pooled", max_terms)
     blamed = _blame(examples.where("label = 1"), first_odds)
     variants = {
         "all": log_odds(blame, clean),
-        "less_toxic": log_odds(blame * (1 - 1 / toxic), clean),
+        "less_toxic": log_odds(blame * (1 - 1 / F.col("examples")), clean),
         "less_clean": log_odds(blame, other_clean),
     }
-    table = suspects.join(blamed, "token").withColumns(variants).toArrow()
+    table = suspects.join(blamed, "term").withColumns(variants).toArrow()
 
     listed = table.filter(table["all"].is_valid())
-    pooled_toxic = 1 - listed["toxic"].to_numpy().sum() / all_toxic
-    pooled_clean = 1 - listed["clean"].to_numpy().sum() / all_clean
+    pooled_toxic = 1 - listed["tokens"].to_numpy().sum() / all_toxic
+    pooled_clean = max(1 - listed["clean"].to_numpy().sum() / all_clean, pooled_toxic)
     background = min(float(np.log(pooled_toxic / pooled_clean)), -LEAST_PENALTY)
 
     def lexicon(variant: str) -> Lexicon:
         rows = table.filter(table[variant].is_valid())
-        tokens = pa.array(rows["token"].to_pylist(), pa.large_binary())
-        return Lexicon(tokens, rows[variant].to_numpy(), background)
+        terms = pa.array(rows["term"].to_pylist(), pa.large_binary())
+        return Lexicon(terms, rows[variant].to_numpy(), background)
 
     return {None: lexicon("all"), 1: lexicon("less_toxic"), 0: lexicon("less_clean")}
 
@@ -304,21 +350,22 @@ def fit_toxicity_model(
     prior: float = 2.0,
     min_z: float = 3.0,
     significance: float = 0.05,
-    max_tokens: int = 200_000,
+    max_terms: int = 200_000,
 ) -> ToxicityModel:
     """Learn from all documents that ``labels`` gives a ``label`` of 0 or 1 by ``doc_id``.
 
-    ``prior`` is the Dirichlet prior's count per token. A token gets log-odds of its own if it leans
-    to toxic text by ``min_z`` standard deviations; the model holds the ``max_tokens`` clearest and
-    pools the rest. Passages are significant up to a p-value of ``significance``. For calibration
-    each example is scanned as if it had been left out of the counts, so it behaves like new text.
+    ``prior`` is the Dirichlet prior's count per term. A term gets log-odds of its own if it leans
+    to toxic text by ``min_z`` standard deviations. Every task holds the model, so it has room for
+    the ``max_terms`` clearest; any others are pooled, with a warning. Passages are significant up
+    to a p-value of ``significance``. For calibration each example is scanned as if it had been
+    left out of the counts, so it behaves like new text.
 
     Null ids and labels are ignored, null texts are empty, and repeated documents count as often as
     they occur. Without any example, the model scores everything 0.05.
     """
     with scratch_scope(docs.sparkSession):
         examples = materialize(labelled_texts(docs, usable_labels(labels)).select("text", "label"))
-        lexicons = _fit_lexicons(examples, prior, min_z, max_tokens)
+        lexicons = _fit_lexicons(examples, prior, min_z, max_terms)
         clean, toxic = (
             examples.where(F.col("label") == label).withColumn("scan", _scanned(lexicons[label]))
             for label in (0, 1)
