@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
@@ -73,5 +74,15 @@ def test_kept_words_keep_their_lines_when_doubling_stops_early(spark):
     assert sorted(cut.collect()) == expected
 
 
+def test_windows_that_collide_in_one_hash_are_told_apart_by_the_other():
+    windows = [(7, 1, 5, 0), (7, 2, 1, 0), (7, 1, 3, 9), (7, 2, 1, 0), (7, 1, 3, 4), (2, 1, 9, 9)]
+    columns = dict(zip(["hash", "second_hash", "id", "start"], np.array(windows).T))
+    equal = substrings._group_equal(columns)
+    assert equal.group.tolist() == [1, 2, 1, 2, 1, 0]
+    assert equal.later.tolist() == [True, False, True, False, False, False]
+    assert equal.repeated.tolist() == [True] * 5 + [False]
+    assert [windows[n] for n in equal.earliest] == [(2, 1, 9, 9), (7, 1, 3, 4), (7, 2, 1, 0)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert substrings.remove_repeats(corpora.documents(spark, [])).collect() == []

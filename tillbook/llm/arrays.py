@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+# Hashing makes many passes, and over so many values they stay in the processor's cache.
+HASHED_AT_ONCE = 1 << 14
 MEMO_BYTES, MEMO_BATCH = 32 << 20, 10_000
 WHITE_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 _NOT_ALPHANUMERIC = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
@@ -38,6 +40,11 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums
 
 
+def of_kind(kind: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``kind[data]`` for a flag per byte value, without widening every byte to an index first."""
+    return np.frombuffer(data.tobytes().translate(kind.tobytes()), bool)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after another, and the bounds of each text in them."""
     wide = texts.cast(pa.large_binary())
@@ -113,12 +120,31 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive hashes, by joining windows of up to half the size."""
-    covered = 1
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = scramble(hashes[:-step] * _GOLDEN + hashes[step:])
-        covered += step
-    return hashes
+    stride, parts = max(HASHED_AT_ONCE, 8 * length), [hashes[:0]]
+    for start in range(0, len(hashes), stride):
+        part, covered = hashes[start : start + stride + length - 1], 1
+        while covered < length:
+            step = min(covered, length - covered)
+            part = scramble(part[:-step] * _GOLDEN + part[step:])
+            covered += step
+        parts.append(part)
+    return np.concatenate(parts)
+
+
+def _hash_stretches(
+    eight_from: np.ndarray, starts: np.ndarray, ends: np.ndarray, lanes: int
+) -> list[np.ndarray]:
+    """The hashes of stretches of bytes, given the eight bytes that begin at every place."""
+    pieces = (ends - starts + 7) >> 3
+    bounds = bounds_of(pieces)
+    places = np.repeat(starts - 8 * bounds[:-1], pieces) + 8 * np.arange(bounds[-1])
+    remaining = np.repeat(ends, pieces) - places
+    values = eight_from[places] & _LOW_BYTES.take(remaining, mode="clip")
+    # A key for every distance from the end tells apart orders of pieces, and lengths.
+    distances = np.arange(1, lanes * (remaining.max() + 1) + 1, dtype=np.uint64)
+    keys = scramble(distances * _GOLDEN).reshape(-1, lanes).T
+    running = (np.cumsum(scramble(values ^ lane.take(remaining))) for lane in keys)
+    return [np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0)) for sums in running]
 
 
 @dataclass(frozen=True)
@@ -155,24 +181,20 @@ class Words:
 
     def hashes(self, lanes: int = 1) -> list[np.ndarray]:
         """Independent 64-bit hashes of every word, summed over its pieces of eight bytes."""
-        pieces = (self.byte_ends - self.byte_starts + 7) >> 3
-        bounds = bounds_of(pieces)
-        places = np.repeat(self.byte_starts - 8 * bounds[:-1], pieces) + 8 * np.arange(bounds[-1])
-        remaining = np.repeat(self.byte_ends, pieces) - places
         padded = np.append(self.data, np.zeros(8, np.uint8))
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        values = eight_from[places] & _LOW_BYTES.take(remaining, mode="clip")
-        # A key for every distance from the word's end tells apart orders of pieces, and lengths.
-        distances = np.arange(1, lanes * (remaining.max(initial=0) + 1) + 1, dtype=np.uint64)
-        keys = scramble(distances * _GOLDEN).reshape(-1, lanes).T
-        running = (np.cumsum(scramble(values ^ lane.take(remaining))) for lane in keys)
-        return [np.diff(sums[bounds[1:] - 1], prepend=np.uint64(0)) for sums in running]
+        hashes = np.empty((lanes, len(self.byte_starts)), np.uint64)
+        for first in range(0, len(self.byte_starts), HASHED_AT_ONCE):
+            some = slice(first, first + HASHED_AT_ONCE)
+            starts, ends = self.byte_starts[some], self.byte_ends[some]
+            hashes[:, some] = _hash_stretches(eight_from, starts, ends, lanes)
+        return list(hashes)
 
 
 def split_words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Find the runs of bytes between separators."""
     data, text_bounds = raw_bytes(texts)
-    inside = (~separators).take(data)
+    inside = of_kind(~separators, data)
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = inside[1:] != inside[:-1]
     edge[text_bounds] = True

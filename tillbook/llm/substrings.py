@@ -68,20 +68,35 @@ class _Equal:
     later: np.ndarray
 
 
+def _in_hash_order(hashes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order of windows by their hashes, and where in it a new content begins."""
+    order = np.argsort(hashes[0])
+    changes = [np.diff(lane[order]) != 0 for lane in hashes]
+    # Sorting by several keys is far slower, and only needed where the first hashes collide.
+    if (changes[-1] > changes[0]).any():
+        order = np.lexsort(hashes[::-1])
+        changes = [np.diff(lane[order]) != 0 for lane in hashes]
+    opens = np.ones(len(order), bool)
+    opens[1:] = changes[0] | changes[-1]
+    return order, opens
+
+
 def _group_equal(windows: dict[str, np.ndarray]) -> _Equal:
     """Group windows by their hashes. Without ``id`` and ``start``, none counts as later."""
     columns = list(windows.values())
-    hashes, places = columns[:2], columns[2:]
-    order = np.lexsort(columns[::-1]) if places else np.argsort(hashes[0])
-    opens = np.ones(len(order), bool)
-    opens[1:] = np.logical_or.reduce([np.diff(lane[order]) != 0 for lane in hashes])
+    order, opens = _in_hash_order(columns[:2])
     group = np.empty(len(order), np.intp)
     group[order] = np.cumsum(opens) - 1
     earliest = order[opens]
     later = np.zeros(len(order), bool)
-    for place in places:
-        later |= place != place[earliest][group]
-    return _Equal(group, earliest, (np.bincount(group) > 1)[group], later)
+    for place in columns[2:]:
+        least = place[earliest]
+        np.minimum.at(least, group[~later], place[~later])
+        later |= place != least[group]
+        earliest[group[~later]] = np.flatnonzero(~later)
+    repeated = np.zeros(len(order), bool)
+    repeated[order[~(opens & np.roll(opens, -1))]] = True
+    return _Equal(group, earliest, repeated, later)
 
 
 def _runs(marked: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
