@@ -32,6 +32,7 @@ def test_tricky_texts_encode_as_in_the_library(path, library, monkeypatch):
         ["".join(chance.choices(tokens, k=4)).replace(" ", "") for _ in range(10_000)],
         [part * n for part in parts for n in range(1, 70)],
         tokens,
+        [f"a{chr(point)}b {chr(point)}?! x{chr(point)}." for point in range(0x530)],
         [""],
     ]
     encoder = bpe.TextEncoder(bpe.read_vocabulary(path))
@@ -42,7 +43,7 @@ def test_tricky_texts_encode_as_in_the_library(path, library, monkeypatch):
 
 def test_a_shared_prefix_is_worked_out_once(path):
     encoder = bpe.TrieEncoder(bpe.read_vocabulary(path))
-    encoder.encode(["token", "tokens", "tokenizer", "tokenized"])
+    encoder.encode(pa.array(["token", "tokens", "tokenizer", "token", "tokenized"]))
     assert encoder.visited_nodes == len("token" + "s" + "izer" + "d")
 
 

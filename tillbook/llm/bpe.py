@@ -9,12 +9,13 @@ time. Texts are then put together from their words' encodings. Nothing is shuffl
 
 import json
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -24,7 +25,9 @@ from tillbook.llm.arrays import (
     Memo,
     bounds_of,
     byte_strings,
+    of_kind,
     on_text_chunks,
+    ranges,
     raw_bytes,
     slices,
 )
@@ -35,6 +38,9 @@ TOKENS_AT_ONCE = 1 << 18
 REMEMBERED_STEPS = 300_000
 # The first UTF-8 bytes of the white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# Latin, Greek or Cyrillic letters and then these marks are always split between the two.
+_MARKS = ".,;:!?"
+_PLAIN_SNIPPET = f"^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+[{_MARKS}]*$"
 _NONE = -1
 
 
@@ -76,12 +82,36 @@ def read_vocabulary(path: str) -> dict:
     return {"ids": ids, "merges": merges, "special": {t["content"]: t["id"] for t in added}}
 
 
+@dataclass(frozen=True)
+class Trie:
+    """A trie's nodes in depth-first order: the depth and byte of each, and if it ends a word."""
+
+    depths: np.ndarray
+    labels: np.ndarray
+    ends_word: np.ndarray
+
+    @classmethod
+    def of(cls, words: pa.Array) -> "Trie":
+        """Insert sorted, distinct words: each adds nodes from where it leaves the one before."""
+        data, bounds = raw_bytes(words)
+        places, sizes = np.arange(len(data)), np.diff(bounds)
+        word_starts = np.repeat(bounds[:-1], sizes)
+        depths = places - word_starts + 1
+        size_before = np.repeat(np.append(0, sizes)[:-1], sizes)
+        departs = (depths > size_before) | (data != data[places - size_before])
+        is_new = np.maximum.accumulate(places * departs) >= word_starts
+        return cls(depths[is_new], data[is_new], (depths == np.repeat(sizes, sizes))[is_new])
+
+
 class TrieEncoder:
-    """Encodes words, which are spelled in the vocabulary's characters, to packed 32-bit ids."""
+    """Encodes the bytes of words to packed 32-bit ids."""
 
     def __init__(self, vocabulary: dict):
-        self.ids = vocabulary["ids"]
-        self.lengths = {token: len(spelling) for spelling, token in self.ids.items()}
+        ids, symbols = vocabulary["ids"], _byte_symbols()
+        self.byte_tokens = np.array([ids[symbol] for symbol in sorted(symbols, key=symbols.get)])
+        self.lengths = [0] * (max(ids.values()) + 1)
+        for spelling, token in ids.items():
+            self.lengths[token] = len(spelling)
         merges = list(enumerate(vocabulary["merges"]))
         self.merges = {(left, right): (rank, token) for rank, (left, right, token) in merges}
         self.right_halves = {token: (rank, right) for rank, (_, right, token) in merges}
@@ -102,44 +132,37 @@ class TrieEncoder:
             gone_at, before = self.right_halves.get(before, (0, _NONE))
         return merged
 
-    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The encoding of each word."""
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The encoding of each word. None may be empty."""
         if len(self.steps) > REMEMBERED_STEPS:
             self.steps.clear()
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for symbol in word:
-                node = node.get(symbol) or node.setdefault(symbol, {})
-            node[None] = word
-        return dict(self._walk(trie))
-
-    def _walk(self, trie: dict) -> Iterator[tuple[str, bytes]]:
-        ids, lengths, steps = self.ids, self.lengths, self.steps
+        distinct = words.unique().sort()
+        backwards, bounds = map(np.array, self._walk(Trie.of(distinct)))
+        tokens = backwards[::-1].astype("<i4")
+        last_first = byte_strings(tokens.view(np.uint8), 4 * (len(tokens) - bounds[::-1]))
+        return last_first.take(len(distinct) - 1 - pc.index_in(words, distinct).to_numpy())
+
+    def _walk(self, trie: Trie) -> tuple[list[int], list[int]]:
+        """The tokens of all words, each from its last to its first, and the words' bounds."""
+        lengths, steps, kinds = self.lengths, self.steps, len(self.lengths)
+        self.visited_nodes += len(trie.depths)
         # The last token of each prefix of the current path, by the prefix's length.
-        last = {0: _NONE}
-        pending = [(1, symbol, child) for symbol, child in trie.items()]
-        while pending:
-            depth, symbol, node = pending.pop()
-            self.visited_nodes += 1
-            merged = ids[symbol]
+        last = [_NONE] * (trie.depths.max(initial=0) + 1)
+        nodes = (trie.depths, self.byte_tokens[trie.labels], trie.ends_word)
+        backwards, bounds = [], [0]
+        for depth, merged, ends_word in zip(*(column.tolist() for column in nodes)):
             while merged != _NONE:
                 token = merged
                 before = last[depth - lengths[token]]
-                if (merged := steps.get(step := before << 24 | token)) is None:
+                if (merged := steps.get(step := before * kinds + token)) is None:
                     merged = steps[step] = self._merged(before, token)
             last[depth] = token
-
-            for symbol, child in node.items():
-                if symbol is not None:
-                    pending.append((depth + 1, symbol, child))
-                    continue
-                tokens, end = array("i"), depth
-                while end:
-                    tokens.append(last[end])
-                    end -= lengths[last[end]]
-                tokens.reverse()
-                yield child, tokens.tobytes()
+            if ends_word:
+                while depth:
+                    backwards.append(last[depth])
+                    depth -= lengths[last[depth]]
+                bounds.append(len(backwards))
+        return backwards, bounds
 
 
 class TextEncoder:
@@ -153,30 +176,53 @@ class TextEncoder:
         self.words = TrieEncoder(vocabulary)
         self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self.special = vocabulary["special"]
+        packed = [token.to_bytes(4, "little") for token in self.special.values()]
+        self.special_ids = pa.array(packed, pa.large_binary())
+        self.special_texts = pa.array(list(self.special), pa.large_binary())
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.opens_word = ~WHITE_SPACE
         self.opens_word[[*_WIDE_SPACE_LEADS, *(text.encode()[0] for text in self.special)]] = False
         self.snippets = Memo(pa.large_binary())
 
-    def _pieces(self, snippet: str) -> list[str | int]:
-        """The words of a snippet, and its special tokens as ids."""
-        pieces = []
+    def _word_sizes(self, snippet: str) -> Iterator[int]:
+        """The number of bytes in each word and each special token of a snippet."""
         for place, part in enumerate(self.special_pattern.split(snippet)):
-            pieces += [self.special[part]] if place % 2 else [word for word, _ in self.split(part)]
-        return pieces
+            if place % 2:
+                yield len(part.encode())
+            else:
+                yield from (len(word) for word, _ in self.split(part))
+
+    def _word_bounds(self, snippets: pa.Array) -> np.ndarray:
+        """Where the snippets' bytes part into words. Plain ones need no call of the split."""
+        data, bounds = raw_bytes(snippets)
+        is_plain = pc.match_substring_regex(snippets, _PLAIN_SNIPPET).to_numpy(False)
+        for text in self.special:
+            is_plain &= ~pc.match_substring(snippets, text).to_numpy(False)
+        letters = pc.binary_length(pc.ascii_rtrim(snippets, _MARKS)).to_numpy()
+        others = snippets.filter(~is_plain).to_pylist()
+        sizes = [size for snippet in others for size in self._word_sizes(snippet)]
+        other_bytes = ranges(bounds[:-1][~is_plain], np.diff(bounds)[~is_plain])
 
-    def _encode_snippets(self, snippets: list[str]) -> list[bytes]:
-        pieces = [self._pieces(snippet) for snippet in snippets]
-        special = {token: array("i", [token]).tobytes() for token in self.special.values()}
-        encodings = self.words.encode(set().union(*pieces) - special.keys()) | special
-        return [b"".join(map(encodings.get, own)) for own in pieces]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        is_cut[(bounds[:-1] + letters)[is_plain]] = True
+        is_cut[other_bytes[bounds_of(sizes)[:-1]]] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_snippets(self, strings: list[str]) -> pa.Array:
+        snippets = pa.array(strings, pa.large_string())
+        (data, bounds), cuts = raw_bytes(snippets), self._word_bounds(snippets)
+        words = byte_strings(data, cuts)
+        special = self.special_ids.take(pc.index_in(words, self.special_texts))
+        packed, packed_bounds = raw_bytes(pc.coalesce(special, self.words.encode(words)))
+        return byte_strings(packed, packed_bounds[np.searchsorted(cuts, bounds)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = WHITE_SPACE.take(data[:-1]) & self.opens_word.take(data[1:])
+        is_cut[:-2] = of_kind(WHITE_SPACE, data[:-1]) & of_kind(self.opens_word, data[1:])
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
