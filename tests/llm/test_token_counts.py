@@ -35,6 +35,7 @@ def test_only_distinct_misses_are_appended(spark, tmp_path):
     assert run(["c", "d"]) == ([True, True], 3)
     # This tokenizer has entries of its own, and tells white space apart.
     assert run(["a b", "a  b"], ENCODING_TOKENIZER) == ([False, False], 5)
+    assert len(list(tmp_path.glob("tokenizer=*/run=*"))) == 3
 
 
 def test_a_stored_count_is_used_instead_of_encoding(spark, tmp_path):
@@ -42,8 +43,8 @@ def test_a_stored_count_is_used_instead_of_encoding(spark, tmp_path):
     count_tokens(docs, path, str(tmp_path))
     # A second entry for the same text, made up for the test, as a concurrent run would add one.
     entries = spark.read.parquet(str(tmp_path))
-    forged = entries.selectExpr("tokenizer", "digest", "-5L AS n_tokens")
-    forged.write.mode("append").partitionBy("tokenizer").parquet(str(tmp_path))
+    forged = entries.selectExpr("tokenizer", "'other' AS run", "digest", "-5L AS n_tokens")
+    forged.write.mode("append").partitionBy("tokenizer", "run").parquet(str(tmp_path))
     assert count_tokens(docs, path, str(tmp_path)).collect() == [(1, 10, -5, True)]
 
 

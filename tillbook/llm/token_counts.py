@@ -7,6 +7,7 @@ cache. Copies within a corpus and texts seen by earlier runs are therefore never
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
@@ -126,7 +127,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
     ``cache_dir`` is a Parquet table on shared storage with a partition per tokenizer; it is made
     if need be and only ever appended to. ``cached`` tells whether it held the count before this
     run. Texts are normalised only in ways that cannot change their count: white space is collapsed
-    if the tokenizer drops it. Entries that concurrent runs both append do no harm.
+    if the tokenizer drops it. Each run appends a folder of its own, so concurrent runs cannot
+    disturb each other's writes, and entries that two of them add do no harm.
 
     A null text is empty and has no tokens, and long texts are counted whole. Rows with a null or
     repeated id each get their own count. Other columns are ignored, and no rows give no rows.
@@ -153,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_dir: str) -> DataFr
         texts = join_findings(docs.select("doc_id", "text"), misses, document_key(), "inner")
         encoded = texts.select("digest", _encoded_length(tokenizer).alias("n_tokens"))
         fresh = materialize(encoded.distinct())
-        fresh.write.mode("append").parquet(partition)
+        fresh.write.parquet(f"{partition}/run={uuid.uuid4()}")
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
 
     counted = lookup_join(keyed, counts, ["digest"])
