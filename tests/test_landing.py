@@ -133,3 +133,9 @@ def test_a_stop_while_shelves_are_swapped_loses_nothing(spark, tmp_path, monkeyp
     assert stored_invoices(spark, tmp_path) == ["b", "new a"]
     loaded = [("a", 5_000, 1, 2.5), ("b", 2, 1, 2.5), ("c", 5_001, 0, 0)]
     assert sorted(job.result().collect()) == loaded
+
+
+def test_a_shelf_is_not_split_into_a_file_per_task(spark, tmp_path):
+    land(spark, tmp_path, [file(n, str(n), [HEADER, record(str(n))]) for n in range(40)])
+    assert stored_invoices(spark, tmp_path) == sorted(map(str, range(40)))
+    assert len(list(tmp_path.glob("job/lines/shelf=0/*.parquet"))) == 1

@@ -1,14 +1,17 @@
 """Putting received files into a landing folder; see :mod:`tillbook.sources.landing`."""
 
 import uuid
+from collections.abc import Iterator
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import as_utc_clock
 from tillbook.operators.joins import constant
 from tillbook.operators.ranking import with_rank
 from tillbook.schema import RECEIPTS
+from tillbook.sources import files
 from tillbook.sources.landing import content_digest, read_receipts
 
 
@@ -19,9 +22,7 @@ def deliver_files(archive: DataFrame, landing_dir: str) -> None:
     Every call writes a folder of its own, so one that is cut short harms no other.
     """
     delivery = uuid.uuid4().hex
-    contents = archive.select(F.col("content").cast("string")).distinct()
-    writer = contents.write.option("maxRecordsPerFile", 1)
-    writer.text(f"{landing_dir}/files/{delivery}", compression="none", lineSep="\n")
+    _write_contents(archive, f"{landing_dir}/files/{delivery}")
 
     size = F.octet_length("content").cast("long")
     described = {"size": size, "delivery": F.lit(delivery), "digest": content_digest()}
@@ -29,6 +30,29 @@ def deliver_files(archive: DataFrame, landing_dir: str) -> None:
     receipts.write.mode("append").parquet(f"{landing_dir}/receipts")
 
 
+def _write_contents(archive: DataFrame, folder: str) -> None:
+    """Write each distinct ``content``, and a line feed, as a file of its own in a new folder.
+
+    On a mounted disk the tasks write directly. Hadoop would add a checksum file to each, start a
+    process to set the permissions of both, and have the driver move them one by one.
+    """
+    mounted = files.mounted_path(archive.sparkSession, folder)
+    if mounted is None:
+        contents = archive.select(F.col("content").cast("string")).distinct()
+        contents.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+        return
+
+    def write(rows: Iterator[Row]) -> None:
+        Path(mounted).mkdir(parents=True, exist_ok=True)
+        # Readers skip names with an underscore in front, so none sees half a file of a lost task.
+        unfinished = Path(mounted, f"_{uuid.uuid4().hex}")
+        for digest, content in rows:
+            unfinished.write_bytes(content + b"\n")
+            unfinished.replace(f"{mounted}/{digest}.csv")
+
+    archive.where("content IS NOT NULL").select(content_digest(), "content").foreachPartition(write)
+
+
 def receive_folder(spark: SparkSession, drop_dir: str, landing_dir: str) -> None:
     """Copy the new and changed files of a plain folder into a landing folder, and number them.
 

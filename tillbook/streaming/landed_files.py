@@ -62,7 +62,9 @@ class LandingUpsert(StreamingJob):
         staging = f"{self.folder}/staged"
         staged = f"{staging}/batch={batch_id}"
         if not (files.is_complete(self.spark, staging) and files.exists(self.spark, staged)):
-            writer = content.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            # Otherwise every task would write a small file to every shelf.
+            gathered = content.hint("rebalance", "shelf")
+            writer = gathered.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
             writer.partitionBy("batch", "shelf").parquet(staging)
             files.mark_complete(self.spark, staging)
         content = self.spark.read.schema(self.SCHEMA).parquet(staging).drop("batch")
