@@ -7,9 +7,11 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tillbook.models import recommendations
-from tillbook.operators import tasks
+from tillbook.operators import audits, tasks
 from tillbook.sources.scratch import materialize
 
+LINES = 6_000
+
 
 @contextmanager
 def stages_run(spark):
@@ -26,6 +28,34 @@ def stages_run(spark):
     stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
 
 
+@pytest.fixture
+def needed_tasks(spark, monkeypatch):
+    """Shrink the tasks until ``LINES`` need more of them than the session would start by itself."""
+    rows = LINES // (spark.sparkContext.defaultParallelism + 16)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", rows)
+    return LINES // rows
+
+
+def weekly_lines(session):
+    """200 customers each buy 5 products in 3 weeks under one number. Every line comes twice."""
+    lines = session.range(0, LINES, numPartitions=2).selectExpr(
+        "string(id % 200) AS invoice_no",
+        "string(id DIV 200 % 5) AS stock_code",
+        "'MUG' AS description",
+        "1L AS quantity",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(7 * int(id DIV 2000)) AS invoice_date",
+        "CAST(2 AS DECIMAL(12, 4)) AS unit_price",
+        "id % 200 AS customer_id",
+        "'Peru' AS country",
+    )
+    return materialize(lines)
+
+
+def tasks_of_large_shuffles(stages, rows=LINES // 2):
+    """The fewest tasks that any shuffle of at least so many rows was read by."""
+    return min(stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= rows)
+
+
 def test_the_number_of_tasks_follows_the_rows(spark):
     assert tasks.task_count(spark, 0) == spark.sparkContext.defaultParallelism
     assert tasks.task_count(spark, 5_000 * tasks.ROWS_PER_TASK + 1) == 5_001
@@ -51,3 +81,11 @@ def test_single_votes_are_never_shuffled(spark, unusual_spark, monkeypatch):
             assert_same_rows(offers.collect(), expected)
         ballots_each = 50 if session is spark else 3 * 40 + 10
         assert max(stage.shuffleWriteRecords() for stage in stages) <= 82 * ballots_each
+
+
+def test_invoices_are_audited_in_tasks_of_bounded_size(spark, needed_tasks):
+    found = audits.inconsistent_invoices(weekly_lines(spark))
+    with stages_run(spark) as stages:
+        rows = [row[:5] for row in found.collect()]
+    assert_same_rows(rows, [(str(number), 30, 1, 1, 3) for number in range(200)])
+    assert tasks_of_large_shuffles(stages, 200) >= needed_tasks

@@ -9,6 +9,7 @@ from tillbook.functions.dates import day_of, elapsed_seconds, month_of
 from tillbook.functions.measures import line_sales, percent, total
 from tillbook.operators.cleaning import having, is_clean, is_paid, is_return
 from tillbook.operators.quantiles import percentile_table
+from tillbook.operators.tasks import group_in_tasks, tasks_for
 from tillbook.schema import LINE_COLUMNS
 from tillbook.sources.scratch import materialize
 
@@ -73,21 +74,31 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 def inconsistent_invoices(raw: DataFrame) -> DataFrame:
     """The invoice numbers that span several customers, countries or days."""
-    # Most invoices shrink to one row here, before the three distinct counts multiply the rows.
-    parts = (
-        having(raw, "invoice_no")
-        .groupBy("invoice_no", "customer_id", "country", day_of("invoice_date").alias("day"))
-        .agg(*named(lines=F.count("*"), first=F.min("invoice_date"), last=F.max("invoice_date")))
+    tasks, traits = tasks_for(raw), ("customer_id", "country", "day")
+    dated = having(raw, "invoice_no").withColumn("day", day_of("invoice_date"))
+    # Most invoices shrink to one row here, before each of the three traits gets a row of its own.
+    parts = group_in_tasks(dated, tasks, "invoice_no", *traits).agg(
+        *named(lines=F.count("*"), first=F.min("invoice_date"), last=F.max("invoice_date"))
+    )
+    mentions = parts.selectExpr(
+        "invoice_no",
+        """stack(3, customer_id, NULL, NULL, lines, first, last,
+                    NULL, country, NULL, NULL, NULL, NULL,
+                    NULL, NULL, day, NULL, NULL, NULL)
+           AS (customer_id, country, day, lines, first, last)""",
+    )
+    distinct = group_in_tasks(mentions, tasks, "invoice_no", *traits).agg(
+        *named(lines=F.sum("lines"), first=F.min("first"), last=F.max("last"))
     )
     figures = named(
         lines=F.sum("lines"),
-        customers=F.count_distinct("customer_id"),
-        countries=F.count_distinct("country"),
-        days=F.count_distinct("day"),
+        customers=F.count("customer_id"),
+        countries=F.count("country"),
+        days=F.count("day"),
         first_date=F.min("first"),
         last_date=F.max("last"),
     )
-    invoices = parts.groupBy("invoice_no").agg(*figures)
+    invoices = group_in_tasks(distinct, tasks, "invoice_no").agg(*figures)
     return invoices.where("greatest(customers, countries, days) > 1")
 
 
