@@ -139,3 +139,13 @@ def test_a_shelf_is_not_split_into_a_file_per_task(spark, tmp_path):
     land(spark, tmp_path, [file(n, str(n), [HEADER, record(str(n))]) for n in range(40)])
     assert stored_invoices(spark, tmp_path) == sorted(map(str, range(40)))
     assert len(list(tmp_path.glob("job/lines/shelf=0/*.parquet"))) == 1
+
+
+def test_a_delivery_costs_one_file_for_each_distinct_content(spark, tmp_path):
+    files = [file(n, str(n), [HEADER, record(str(n % 3), "CAFÉ")]) for n in range(6)]
+    folder = deliver(spark, tmp_path / "the landing", files)
+    stored = [path.read_bytes() for path in tmp_path.glob("the landing/files/*/*")]
+    assert sorted(stored) == [sent["content"] + b"\n" for sent in files[:3]]
+    lines = ingest.ingest_landing(spark, folder, str(tmp_path))
+    found = lines.select("file_id", "invoice_no", "description").collect()
+    assert sorted(found) == [(n, str(n % 3), "CAFÉ") for n in range(6)]
