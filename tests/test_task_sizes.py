@@ -7,10 +7,13 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tillbook.models import recommendations
-from tillbook.operators import audits, tasks
+from tillbook.operators import audits, markets, tasks
+from tillbook.operators.cleaning import clean_lines
 from tillbook.sources.scratch import materialize
 
 LINES = 6_000
+# A join takes its size from a sample, which holds only about 60 of these lines.
+SAMPLING_ERROR = 0.35
 
 
 @contextmanager
@@ -89,3 +92,11 @@ def test_invoices_are_audited_in_tasks_of_bounded_size(spark, needed_tasks):
         rows = [row[:5] for row in found.collect()]
     assert_same_rows(rows, [(str(number), 30, 1, 1, 3) for number in range(200)])
     assert tasks_of_large_shuffles(stages, 200) >= needed_tasks
+
+
+def test_best_sellers_are_counted_in_tasks_of_bounded_size(unusual_spark, needed_tasks):
+    found = markets.top_products(clean_lines(weekly_lines(unusual_spark)))
+    with stages_run(unusual_spark) as stages:
+        rows = found.collect()
+    assert_same_rows(rows, [("Peru", "High-Value", n + 1, str(n), 2_400, 200) for n in range(5)])
+    assert tasks_of_large_shuffles(stages) == pytest.approx(needed_tasks, rel=SAMPLING_ERROR)

@@ -12,12 +12,15 @@ from tillbook.operators.joins import constant
 from tillbook.operators.periods import fill_gaps, over_time
 from tillbook.operators.ranking import top_k
 from tillbook.operators.sales import monthly_sales, sales_by
+from tillbook.operators.tasks import group_in_tasks, tasks_for
 from tillbook.sources.scratch import materialize
 
 # A day is judged against the same weekday of this many weeks before it.
 BASELINE_WEEKS = 7
 # For normally distributed values, the standard deviation over the median absolute deviation.
 _DEVIATIONS_PER_MAD = 1.4826
+# The buyers of a product are counted in this many lots, so that a best seller fills no task.
+BUYER_LOTS = 32
 
 
 def top_countries(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -47,11 +50,15 @@ def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     sold = having(lines, "country", "stock_code").select(
         "customer_id", "country", "stock_code", "sales"
     )
-    lists = ["country", "is_top_20"]
-    products = (
-        rfm.label_lines(sold, customers, ["is_top_20"])
-        .groupBy(*lists, "stock_code")
-        .agg(F.sum("sales").alias("sales"), F.count_distinct("customer_id").alias("buyers"))
+    lists, tasks = ["country", "is_top_20"], tasks_for(lines)
+    labelled = rfm.label_lines(sold, customers, ["is_top_20"]).withColumn(
+        "lot", F.pmod(F.xxhash64("customer_id"), F.lit(BUYER_LOTS))
+    )
+    lots = group_in_tasks(labelled, tasks, *lists, "stock_code", "lot").agg(
+        F.sum("sales").alias("sales"), F.count_distinct("customer_id").alias("buyers")
+    )
+    products = group_in_tasks(lots, tasks, *lists, "stock_code").agg(
+        F.sum("sales").alias("sales"), total("buyers").alias("buyers")
     )
     best = top_k(products, k, [F.desc("sales"), "stock_code"], lists)
     return best.select(*lists, "rank", "stock_code", "sales", "buyers")
