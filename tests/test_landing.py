@@ -149,3 +149,16 @@ def test_a_delivery_costs_one_file_for_each_distinct_content(spark, tmp_path):
     lines = ingest.ingest_landing(spark, folder, str(tmp_path))
     found = lines.select("file_id", "invoice_no", "description").collect()
     assert sorted(found) == [(n, str(n % 3), "CAFÉ") for n in range(6)]
+
+
+def test_files_written_directly_and_through_hadoop_are_judged_alike(spark, tmp_path, monkeypatch):
+    # Deliberately damaged, made-up files.
+    contents = [[HEADER, record("1", "É"), record("2", quantity="two")], bytes(range(256)), b""]
+    deliver(spark, tmp_path, [file(n, str(n), sent) for n, sent in enumerate(contents)])
+    assert not list(tmp_path.glob("files/*/.*.crc"))
+    monkeypatch.setattr(intake.files, "mounted_path", lambda spark, path: None)
+    deliver(spark, tmp_path, [file(n, str(n), sent) for n, sent in enumerate(contents, 3)])
+
+    report = ingest.validate_landing(spark, str(tmp_path), str(tmp_path)).orderBy("file_id")
+    expected = [("accepted", 2, 1), ("missing_columns", 0, 0), ("empty", 0, 0)]
+    assert report.select("verdict", "records", "good").collect() == expected * 2
