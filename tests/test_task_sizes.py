@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests.compare import assert_same_rows
+from tillbook.jobs.star_schema import StarSchema
 from tillbook.models import recommendations
 from tillbook.operators import audits, markets, tasks
 from tillbook.operators.cleaning import clean_lines
@@ -100,3 +101,11 @@ def test_best_sellers_are_counted_in_tasks_of_bounded_size(unusual_spark, needed
         rows = found.collect()
     assert_same_rows(rows, [("Peru", "High-Value", n + 1, str(n), 2_400, 200) for n in range(5)])
     assert tasks_of_large_shuffles(stages) == pytest.approx(needed_tasks, rel=SAMPLING_ERROR)
+
+
+def test_a_load_writes_its_facts_only_once(spark, tmp_path):
+    model, history = StarSchema(spark, str(tmp_path)), weekly_lines(spark)
+    with stages_run(spark) as stages:
+        model.load_history(history)
+    assert model.sales().groupBy("units", "sales").count().collect() == [(2, 4, LINES // 2)]
+    assert sum(stage.outputRecords() >= LINES // 2 for stage in stages) == 1

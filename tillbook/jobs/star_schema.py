@@ -14,6 +14,7 @@ from tillbook.operators import rfm
 from tillbook.operators.cleaning import clean_lines, having
 from tillbook.operators.joins import constant, lookup_join
 from tillbook.operators.ranking import with_rank
+from tillbook.operators.tasks import tasks_for
 from tillbook.schema import DataQualityError
 from tillbook.sources import files
 from tillbook.sources.scratch import materialize, scratch_scope
@@ -23,7 +24,9 @@ from tillbook.streaming.sinks import HISTORY_BATCH, AppendTable
 
 # The key of the member that stands for a missing product, market or day.
 UNKNOWN = 0
-GRAIN = ("invoice_no", "day_key", "customer_id", "product_key", "market_key")
+# The facts of one purchase stay together, which lets shuffles and files compress what they share.
+PURCHASE = ("day_key", "invoice_no", "customer_id")
+GRAIN = (*PURCHASE, "product_key", "market_key")
 
 
 def _day_key(time: str) -> Column:
@@ -80,19 +83,18 @@ class StarSchema:
 
     def _load(self, lines: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
-            day = _day_key("invoice_date").alias("day_key")
-            measures = named(
-                last_sold_at=F.max("invoice_date"), units=F.sum("quantity"), sales=F.sum("sales")
-            )
-            grouped = lines.groupBy("invoice_no", day, "customer_id", "stock_code", "country")
-            keyed = sold = materialize(grouped.agg(*measures))
+            keyed = lines.withColumn("day_key", _day_key("invoice_date"))
             for dimension in (self.products, self.markets):
                 key, value = dimension.columns
-                self._add_members(dimension, sold, number)
+                self._add_members(dimension, lines, number)
                 members = dimension.read().drop("batch")
-                keyed = lookup_join(keyed, members, [value], "left", skewed_like=sold)
+                keyed = lookup_join(keyed, members, [value], "left", skewed_like=lines)
                 keyed = keyed.withColumn(key, F.nvl2(value, key, F.lit(UNKNOWN)))
-            self.facts.append(keyed, number, sort_by=["day_key"])
+            measures = named(
+                last_sold_at=F.max("invoice_date"), units=F.sum("quantity"), sales=F.sum("sales")
+            )
+            grouped = keyed.repartition(tasks_for(lines), *PURCHASE).groupBy(*GRAIN)
+            self.facts.append(grouped.agg(*measures), number, sort_by=PURCHASE)
 
             everything = self.facts.read().withColumnRenamed("last_sold_at", "invoice_date")
             write_table(rfm.scored_customers(everything), self.folder, "customers")
@@ -135,7 +137,8 @@ class StarSchema:
     def sales(self) -> DataFrame:
         """The facts of all loads together, with the values that their keys stand for."""
         facts, dimensions = self.facts.read(), self.dimensions()
-        rows = facts.groupBy(*GRAIN).agg(*named(units=F.sum("units"), sales=F.sum("sales")))
+        grouped = facts.repartition(tasks_for(facts), *PURCHASE).groupBy(*GRAIN)
+        rows = grouped.agg(*named(units=F.sum("units"), sales=F.sum("sales")))
         for key in ("product_key", "market_key", "day_key"):
             rows = lookup_join(rows, dimensions[key], [key], skewed_like=facts)
         values = ("invoice_no", "day", "customer_id", "stock_code", "country")
