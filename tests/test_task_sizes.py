@@ -11,6 +11,7 @@ from tillbook.models import recommendations
 from tillbook.operators import audits, markets, tasks
 from tillbook.operators.cleaning import clean_lines
 from tillbook.sources.scratch import materialize
+from tillbook.streaming.lines import MonthlyLines
 
 LINES = 6_000
 # A join takes its size from a sample, which holds only about 60 of these lines.
@@ -109,3 +110,11 @@ def test_a_load_writes_its_facts_only_once(spark, tmp_path):
         model.load_history(history)
     assert model.sales().groupBy("units", "sales").count().collect() == [(2, 4, LINES // 2)]
     assert sum(stage.outputRecords() >= LINES // 2 for stage in stages) == 1
+
+
+def test_the_history_is_sorted_into_months_in_tasks_of_bounded_size(spark, needed_tasks, tmp_path):
+    job, history = MonthlyLines(spark, str(tmp_path)), weekly_lines(spark)
+    with stages_run(spark) as stages:
+        job.load_history(history)
+    assert job.result().drop("month").collect() == [(LINES, 0, 200, 2 * LINES)]
+    assert min(stage.numTasks() for stage in stages if stage.outputRecords()) >= needed_tasks

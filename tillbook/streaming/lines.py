@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import epoch_seconds, month_of
 from tillbook.functions.measures import line_sales
 from tillbook.operators import cleaning
+from tillbook.operators.tasks import tasks_for
 from tillbook.schema import LINE_COLUMNS, LINE_FIELDS
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.job import StreamingJob
@@ -92,7 +93,9 @@ class MonthlyLines(StreamingJob):
         """Store the clean lines of the history, unless an earlier run has."""
         if not self.has_history:
             lines = self._by_month(raw).withColumn("message_id", F.lit(None).cast("long"))
-            self.table.append(lines, HISTORY_BATCH)
+            # A task sorts all that it writes, so each gets a bounded stretch of the history.
+            order = "invoice_date", "invoice_no", "stock_code"
+            self.table.append(lines.repartitionByRange(tasks_for(raw), *order), HISTORY_BATCH)
             self.mark_history()
 
     def apply(self, messages: DataFrame, batch_id: int) -> None:
