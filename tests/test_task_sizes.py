@@ -118,3 +118,10 @@ def test_the_history_is_sorted_into_months_in_tasks_of_bounded_size(spark, neede
         job.load_history(history)
     assert job.result().drop("month").collect() == [(LINES, 0, 200, 2 * LINES)]
     assert min(stage.numTasks() for stage in stages if stage.outputRecords()) >= needed_tasks
+
+
+def test_copies_are_counted_in_tasks_of_bounded_size(spark, needed_tasks):
+    found = audits.duplicate_lines(weekly_lines(spark))
+    with stages_run(spark) as stages:
+        assert [row[-2:] for row in found.collect()] == [(2, 2)] * (LINES // 2)
+    assert tasks_of_large_shuffles(stages) >= needed_tasks

@@ -68,7 +68,8 @@ def monthly_quality(raw: DataFrame) -> DataFrame:
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """The lines that occur more than once, and the sales that their extra copies add."""
     extra = F.when(is_clean(), F.expr("copies - 1") * line_sales()).otherwise(0)
-    repeated = raw.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = group_in_tasks(raw, tasks_for(raw), *LINE_COLUMNS)
+    repeated = copies.agg(F.count("*").alias("copies")).where("copies > 1")
     return repeated.withColumn("extra_sales", extra)
 
 
