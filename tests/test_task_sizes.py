@@ -8,8 +8,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tillbook.jobs.star_schema import StarSchema
 from tillbook.models import recommendations
-from tillbook.operators import audits, markets, tasks
+from tillbook.operators import audits, markets, rfm, tasks
 from tillbook.operators.cleaning import clean_lines
+from tillbook.sources.exports import read_export, write_export
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.lines import MonthlyLines
 
@@ -125,3 +126,15 @@ def test_copies_are_counted_in_tasks_of_bounded_size(spark, needed_tasks):
     with stages_run(spark) as stages:
         assert [row[-2:] for row in found.collect()] == [(2, 2)] * (LINES // 2)
     assert tasks_of_large_shuffles(stages) >= needed_tasks
+
+
+def test_lines_are_labelled_for_export_in_tasks_of_bounded_size(
+    unusual_spark, needed_tasks, tmp_path
+):
+    lines = clean_lines(weekly_lines(unusual_spark))
+    labelled = rfm.label_lines(lines, rfm.labelled_customers(lines))
+    with stages_run(unusual_spark) as stages:
+        write_export(labelled, str(tmp_path), "lines")
+    exported = read_export(unusual_spark, str(tmp_path), "lines", labelled.schema)
+    assert [row[-2:] for row in exported.collect()] == [("High-Value", "Active")] * LINES
+    assert tasks_of_large_shuffles(stages) == pytest.approx(needed_tasks, rel=SAMPLING_ERROR)
