@@ -8,7 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tillbook.jobs.star_schema import StarSchema
 from tillbook.models import recommendations
-from tillbook.operators import audits, markets, rfm, tasks
+from tillbook.operators import audits, markets, retention, rfm, tasks
 from tillbook.operators.cleaning import clean_lines
 from tillbook.sources.exports import read_export, write_export
 from tillbook.sources.scratch import materialize
@@ -138,3 +138,11 @@ def test_lines_are_labelled_for_export_in_tasks_of_bounded_size(
     exported = read_export(unusual_spark, str(tmp_path), "lines", labelled.schema)
     assert [row[-2:] for row in exported.collect()] == [("High-Value", "Active")] * LINES
     assert tasks_of_large_shuffles(stages) == pytest.approx(needed_tasks, rel=SAMPLING_ERROR)
+
+
+def test_reminders_take_one_shuffle_into_tasks_of_bounded_size(spark, needed_tasks):
+    found = retention.reorder_reminders(clean_lines(weekly_lines(spark)))
+    with stages_run(spark) as stages:
+        assert [(row.purchases, row.usual_gap) for row in found.collect()] == [(3, 7)] * 1_000
+    assert sum(stage.shuffleReadRecords() >= 1_000 for stage in stages) == 1
+    assert tasks_of_large_shuffles(stages) >= needed_tasks

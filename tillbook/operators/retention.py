@@ -19,6 +19,7 @@ from tillbook.operators.cleaning import having
 from tillbook.operators.joins import constant, lookup_join
 from tillbook.operators.periods import fill_gaps, over_time
 from tillbook.operators.sales import monthly_sales
+from tillbook.operators.tasks import tasks_for
 from tillbook.sources.scratch import materialize
 
 CUSTOMER = ("customer_id",)
@@ -188,8 +189,10 @@ def reorder_reminders(lines: DataFrame, min_purchases: int = 3, days_ahead: int
     """
     today = day_of(latest_purchase(lines))
     gap = ratio(F.datediff("last_bought", "first_bought"), F.col("purchases") - 1)
+    # Few lines merge in either grouping, so one shuffle ahead of them serves both.
+    bought = having(lines, "stock_code").repartition(tasks_for(lines), "customer_id", "stock_code")
     return (
-        purchase_days(having(lines, "stock_code"), ["stock_code"])
+        purchase_days(bought, ["stock_code"])
         .groupBy("customer_id", "stock_code")
         .agg(*named(purchases=F.count("*"), first_bought=F.min("day"), last_bought=F.max("day")))
         .where(F.col("purchases") >= min_purchases)
