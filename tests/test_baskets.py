@@ -1,8 +1,10 @@
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyarrow.dataset import dataset
 from pyspark.sql import DataFrameWriter
@@ -58,6 +60,21 @@ def test_small_batches_blocks_and_tiles_change_no_partner(
     assert_matches_sql(found, PRODUCT_PAIR_AFFINITY_SQL, write_shop(tmp_path, invoice_lines=rows))
 
 
+def test_long_stripes_are_added_up_a_slice_at_a_time(monkeypatch):
+    monkeypatch.setattr(stripes, "SLICE_CELLS", 5_000)
+    partners = [f"P{number:04}" for number in range(1_000)]
+    stripe = {"tile": 0, "partners": partners, "counts": [1] * 1_000, "needed": 1, "slack": 0}
+    batch = pa.RecordBatch.from_pylist([{"stock_code": c} | stripe for c in "A" * 333 + "B" * 167])
+    tracemalloc.start()
+    try:
+        merged = pa.Table.from_batches(stripes.merge_stripes(iter([batch]), k=1))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(zip(*merged.to_pydict().values())) == [("A", "P0000", 333), ("B", "P0000", 167)]
+    assert peak_bytes < batch.nbytes / 4
+
+
 def test_only_the_listed_partners_become_rows(spark):
     everything = Baskets.of(sold_lines(spark, lines_of([range(300)] * 2)))
     assert everything.partners(F.lit(1), k=10).count() == 300 * 10
