@@ -31,7 +31,10 @@ def stages_run(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    planned = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    # A long session forgets its skipped stages first.
+    ran = [stage.stageId for stage in planned if stage and stage.numCompletedTasks]
+    stages += map(store.lastStageAttempt, ran)
 
 
 @pytest.fixture
