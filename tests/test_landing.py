@@ -162,3 +162,28 @@ def test_files_written_directly_and_through_hadoop_are_judged_alike(spark, tmp_p
     report = ingest.validate_landing(spark, str(tmp_path), str(tmp_path)).orderBy("file_id")
     expected = [("accepted", 2, 1), ("missing_columns", 0, 0), ("empty", 0, 0)]
     assert report.select("verdict", "records", "good").collect() == expected * 2
+
+
+def test_landed_files_are_loaded_without_being_listed(spark, tmp_path, monkeypatch):
+    count = 2 * spark.sparkContext.defaultParallelism + 10
+    monkeypatch.setattr(landing, "FILES_PER_TASK", 2)
+    monkeypatch.setattr(landing, "BYTES_PER_BATCH", 1)
+    files = [file(n, str(n), [HEADER, record(str(n))]) for n in range(count)]
+    for start in range(2):
+        folder = deliver(spark, tmp_path / "landing", files[start::2])
+
+    records = landing.read_records(landing.read_receipts(spark, folder), folder)
+    assert not [name for name in records.inputFiles() if "/landing/files/" in name]
+    assert records.rdd.getNumPartitions() == count // 2
+    lines = ingest.ingest_landing(spark, folder, str(tmp_path)).select("file_id", "invoice_no")
+    assert sorted(lines.collect()) == [(n, str(n)) for n in range(count)]
+
+
+def test_a_lost_or_altered_file_is_not_loaded_and_stops_no_other(spark, tmp_path):
+    files = [file(n, str(n), [HEADER, record(str(n))]) for n in range(3)]
+    folder = deliver(spark, tmp_path / "landing", files)
+    lost, altered, intact = sorted(tmp_path.glob("landing/files/*/*"))
+    lost.unlink()
+    altered.write_bytes(altered.read_bytes().replace(b"MUG", b"JUG"))
+    (line,) = ingest.ingest_landing(spark, folder, str(tmp_path)).collect()
+    assert files[line.file_id]["content"] + b"\n" == intact.read_bytes()

@@ -12,7 +12,7 @@ from tillbook.operators.joins import constant
 from tillbook.operators.ranking import with_rank
 from tillbook.schema import RECEIPTS
 from tillbook.sources import files
-from tillbook.sources.landing import content_digest, read_receipts
+from tillbook.sources.landing import STORED_NAME, content_digest, read_receipts
 
 
 def deliver_files(archive: DataFrame, landing_dir: str) -> None:
@@ -48,7 +48,7 @@ def _write_contents(archive: DataFrame, folder: str) -> None:
         unfinished = Path(mounted, f"_{uuid.uuid4().hex}")
         for digest, content in rows:
             unfinished.write_bytes(content + b"\n")
-            unfinished.replace(f"{mounted}/{digest}.csv")
+            unfinished.replace(f"{mounted}/{STORED_NAME.format(digest=digest)}")
 
     archive.where("content IS NOT NULL").select(content_digest(), "content").foreachPartition(write)
 

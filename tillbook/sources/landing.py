@@ -7,17 +7,29 @@ after its file, and a file without one is not read.
 Every file has a header of its own; see :mod:`tillbook.sources.records` for how they are cut up.
 """
 
+import hashlib
+from collections.abc import Iterator
+from functools import reduce
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import no_rows
 from tillbook.schema import CSV_HEADERS, LINE_COLUMNS, RECEIPTS, REQUIRED_COLUMNS
+from tillbook.sources.files import exists, mounted_path
 from tillbook.sources.raw_csv import UNREADABLE_FIELDS, type_fields
 from tillbook.sources.records import split_fields, split_records, unquote
 from tillbook.sources.tables import read_if_present
 
 # Left alone, Spark gives a task only 32 files however small, and each task writes its own output.
 FILES_PER_TASK, BYTES_PER_TASK = 4_096, 64 * 2**20
+BYTES_PER_BATCH = 2**20
+
+# The name of a file that was written straight to a mounted disk. Hadoop's writer picks its own.
+STORED_NAME = "{digest}.csv"
+_CONTENTS = "file_id long, content binary"
 
 # What can become of a file.
 ACCEPTED, MISSING_COLUMNS, EMPTY = "accepted", "missing_columns", "empty"
@@ -60,18 +72,69 @@ def read_records(receipts: DataFrame, landing_dir: str, accepted_headers: bool =
 def _contents(receipts: DataFrame, landing_dir: str) -> DataFrame:
     """The ``file_id`` and ``content`` of those of the given files that have any bytes."""
     spark, receipts = receipts.sparkSession, receipts.where("size > 0")
+    folder = f"{landing_dir}/files"
+    is_mounted = mounted_path(spark, folder) is not None
     work = F.sum(F.col("size") / BYTES_PER_TASK + 1 / FILES_PER_TASK)
-    deliveries = dict(receipts.groupBy("delivery").agg(work).collect())
-    if not deliveries:
-        return no_rows(spark, "file_id long, content binary")
+    deliveries = receipts.groupBy("delivery").agg(F.max("digest"), work).collect()
+    by_reader = {}
+    for delivery, digest, tasks in deliveries:
+        example = f"{folder}/{delivery}/{STORED_NAME.format(digest=digest)}"
+        reader = _open_by_name if is_mounted and exists(spark, example) else _find_by_digest
+        by_reader.setdefault(reader, {})[delivery] = tasks
+
+    cores = spark.sparkContext.defaultParallelism
+    parts = [
+        read(receipts, folder, list(tasks), max(round(sum(tasks.values())), cores))
+        for read, tasks in by_reader.items()
+    ]
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, _CONTENTS)
+
+
+def _open_by_name(receipts: DataFrame, folder: str, deliveries: list[str], tasks: int) -> DataFrame:
+    """Deal out the receipts, and let each task open its own files. No folder is listed."""
+    mounted = mounted_path(receipts.sparkSession, folder)
+
+    def content_of(delivery: str, digest: str) -> bytes | None:
+        """The received bytes, or None if this one file is gone or was altered."""
+        path = Path(mounted, delivery, STORED_NAME.format(digest=digest))
+        try:
+            content = path.read_bytes()[:-1]
+        except FileNotFoundError:
+            if not path.parent.is_dir():
+                raise
+            return None
+        return content if hashlib.sha256(content).hexdigest() == digest else None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = pa.schema({"file_id": pa.int64(), "content": pa.binary()})
+        opened, size = [], 0
+        for receipt in (row for batch in batches for row in batch.to_pylist()):
+            if content := content_of(receipt["delivery"], receipt["digest"]):
+                opened.append({"file_id": receipt["file_id"], "content": content})
+                size += len(content)
+            if size >= BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(opened, columns)
+                opened, size = [], 0
+        if opened:
+            yield pa.RecordBatch.from_pylist(opened, columns)
+
+    wanted = receipts.where(F.col("delivery").isin(deliveries))
+    dealt = wanted.select("file_id", "delivery", "digest").repartition(tasks)
+    return dealt.mapInArrow(read, _CONTENTS)
+
+
+def _find_by_digest(
+    receipts: DataFrame, folder: str, deliveries: list[str], tasks: int
+) -> DataFrame:
+    """List and read whole deliveries through Hadoop, and match their files with the receipts."""
     stored = (
-        spark.read.format("binaryFile")
-        .load([f"{landing_dir}/files/{delivery}" for delivery in deliveries])
+        receipts.sparkSession.read.format("binaryFile")
+        .load([f"{folder}/{delivery}" for delivery in deliveries])
         .selectExpr(
             "element_at(split(_metadata.file_path, '/'), -2) AS delivery",
             "substring(content, 1, length(content) - 1) AS content",
         )
-        .coalesce(max(round(sum(deliveries.values())), spark.sparkContext.defaultParallelism))
+        .coalesce(tasks)
         .withColumn("digest", content_digest())
     )
     return stored.join(receipts, ["delivery", "digest"]).select("file_id", "content")
