@@ -187,3 +187,21 @@ def test_a_lost_or_altered_file_is_not_loaded_and_stops_no_other(spark, tmp_path
     altered.write_bytes(altered.read_bytes().replace(b"MUG", b"JUG"))
     (line,) = ingest.ingest_landing(spark, folder, str(tmp_path)).collect()
     assert files[line.file_id]["content"] + b"\n" == intact.read_bytes()
+
+
+def test_validation_lists_only_the_files_that_hadoop_named(spark, tmp_path, monkeypatch):
+    # Deliberately damaged, made-up files.
+    mixed = [HEADER, record("1", "É"), record("2", quantity="two"), record("3")[:-1]]
+    contents = [mixed, mixed, bytes(range(256)), b""]
+    deliver(spark, tmp_path, [file(n, str(n), sent) for n, sent in enumerate(contents)])
+    with monkeypatch.context() as patch:
+        patch.setattr(intake.files, "mounted_path", lambda spark, path: None)
+        deliver(spark, tmp_path, [file(4 + n, str(n), sent) for n, sent in enumerate(contents)])
+
+    records = landing.read_records(landing.read_receipts(spark, str(tmp_path)), str(tmp_path))
+    listed = [os.path.basename(name) for name in records.inputFiles() if "/receipts/" not in name]
+    assert sorted(listed) == sorted(path.name for path in tmp_path.glob("files/*/part-*"))
+    report = ingest.validate_landing(spark, str(tmp_path), str(tmp_path))
+    verdicts = [("accepted", 3, 1, 1, 1)] * 2
+    verdicts += [("missing_columns", 0, 0, 0, 0), ("empty", 0, 0, 0, 0)]
+    assert sorted(report.collect()) == [(n, str(n % 4), *verdicts[n % 4], n < 4) for n in range(8)]
