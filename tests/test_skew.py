@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillbook.operators.joins import constants, lookup_join
+from tillbook.operators.joins import constants, fits_broadcast, label_join, lookup_join
 from tillbook.operators.ranking import carry_forward, running_totals, top_k
 from tillbook.sources.scratch import materialize
 
@@ -84,6 +84,32 @@ def test_only_a_lookup_within_the_threshold_is_broadcast(spark):
     assert "Broadcast" not in plan_of(lookup_join(skewed(tight), lookup(tight), ["key"]))
 
 
+@pytest.mark.parametrize(
+    ("size", "key", "grade", "is_packed"),
+    [
+        (900, "nullif(id, 3)", "nullif(int(id % 5), 1)", True),
+        (900, "id % 899", "int(id % 5)", False),
+        (900, "id", "int(id)", False),
+        (900, "id", "double(id % 5)", False),
+        (2_000, "id", "int(id % 5)", False),
+    ],
+    ids=["nulls", "repeated key", "varied labels", "other type", "too many keys"],
+)
+def test_the_label_join_equals_a_plain_join(spark, size, key, grade, is_packed):
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    scattered = F.expr("nvl2(key, xxhash64(key), NULL)")
+    rows = skewed(tight, 6_000).selectExpr("nullif(key, 6) AS key", "id")
+    labels = tight.range(size).selectExpr(
+        f"{key} AS key", "array('a', '', NULL, 'A')[int(id % 4)] AS name", f"{grade} AS grade"
+    )
+    rows, labels = (materialize(side.withColumn("key", scattered)) for side in (rows, labels))
+    assert not fits_broadcast(labels)
+    found = label_join(rows, labels, "key")
+    assert ("Exchange hashpartitioning" not in plan_of(found)) == is_packed
+    assert_same_rows(found.collect(), rows.join(labels, "key", "left").collect())
+
+
 def test_constants_keep_type_and_value(unusual_spark):
     summary = unusual_spark.sql(
         """SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS in_gap,

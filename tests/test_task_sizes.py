@@ -10,6 +10,7 @@ from tillbook.jobs.star_schema import StarSchema
 from tillbook.models import recommendations
 from tillbook.operators import audits, markets, retention, rfm, tasks
 from tillbook.operators.cleaning import clean_lines
+from tillbook.operators.joins import fits_broadcast
 from tillbook.sources.exports import read_export, write_export
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.lines import MonthlyLines
@@ -143,6 +144,20 @@ def test_lines_are_labelled_for_export_in_tasks_of_bounded_size(
     assert tasks_of_large_shuffles(stages) == pytest.approx(needed_tasks, rel=SAMPLING_ERROR)
 
 
+def test_lines_are_exported_unshuffled_while_their_packed_labels_fit(spark, tmp_path):
+    tight = spark.newSession()
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "500")
+    lines = clean_lines(weekly_lines(tight))
+    customers = rfm.labelled_customers(lines)
+    assert not fits_broadcast(customers.select("customer_id", *rfm.LABELS))
+    with stages_run(tight) as stages:
+        labelled = rfm.label_lines(lines, customers)
+        write_export(labelled, str(tmp_path), "lines")
+    exported = read_export(tight, str(tmp_path), "lines", labelled.schema)
+    assert [row[-2:] for row in exported.collect()] == [("High-Value", "Active")] * LINES
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 200
+
+
 def test_reminders_take_one_shuffle_into_tasks_of_bounded_size(spark, needed_tasks):
     found = retention.reorder_reminders(clean_lines(weekly_lines(spark)))
     with stages_run(spark) as stages:

@@ -15,7 +15,7 @@ from tillbook.functions import labels
 from tillbook.functions.columns import one_row
 from tillbook.functions.dates import add_days
 from tillbook.functions.measures import ratio, total
-from tillbook.operators.joins import lookup_join, with_summary
+from tillbook.operators.joins import label_join, with_summary
 from tillbook.operators.quantiles import (
     Measure,
     coincide,
@@ -220,7 +220,7 @@ def label_lines(
 ) -> DataFrame:
     """Append ``columns`` of a stored customer table to each of the customer's lines."""
     lines = lines.drop(*columns)
-    joined = lookup_join(lines, customers.select("customer_id", *columns), ["customer_id"], "left")
+    joined = label_join(lines, customers.select("customer_id", *columns), "customer_id")
     return joined.select(*map(quoted, lines.columns), *columns)
 
 
