@@ -205,3 +205,17 @@ def test_validation_lists_only_the_files_that_hadoop_named(spark, tmp_path, monk
     verdicts = [("accepted", 3, 1, 1, 1)] * 2
     verdicts += [("missing_columns", 0, 0, 0, 0), ("empty", 0, 0, 0, 0)]
     assert sorted(report.collect()) == [(n, str(n % 4), *verdicts[n % 4], n < 4) for n in range(8)]
+
+
+def test_a_large_hadoop_delivery_is_loaded_from_folders_of_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake.files, "mounted_path", lambda spark, path: None)
+    files = [file(n, str(n), [HEADER, record(str(n % 200), "CAFÉ")]) for n in range(300)]
+    folder = deliver(spark, tmp_path / "the landing", files)
+
+    shards = [list(path.glob("part-*")) for path in tmp_path.glob("the landing/files/*/shard=*")]
+    assert [len({path.name.split("-")[1] for path in shard}) for shard in shards] == [1, 1, 1]
+    stored = [path.read_bytes() for shard in shards for path in shard]
+    assert sorted(stored) == sorted(sent["content"] + b"\n" for sent in files[:200])
+    lines = ingest.ingest_landing(spark, folder, str(tmp_path))
+    found = lines.select("file_id", "invoice_no", "description").collect()
+    assert sorted(found) == [(n, str(n % 200), "CAFÉ") for n in range(300)]

@@ -1,5 +1,6 @@
 """Putting received files into a landing folder; see :mod:`tillbook.sources.landing`."""
 
+import math
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
@@ -12,7 +13,9 @@ from tillbook.operators.joins import constant
 from tillbook.operators.ranking import with_rank
 from tillbook.schema import RECEIPTS
 from tillbook.sources import files
-from tillbook.sources.landing import STORED_NAME, content_digest, read_receipts
+from tillbook.sources.landing import SHARD, STORED_NAME, content_digest, read_receipts, task_share
+
+FILES_PER_SHARD = 128
 
 
 def deliver_files(archive: DataFrame, landing_dir: str) -> None:
@@ -38,8 +41,7 @@ def _write_contents(archive: DataFrame, folder: str) -> None:
     """
     mounted = files.mounted_path(archive.sparkSession, folder)
     if mounted is None:
-        contents = archive.select(F.col("content").cast("string")).distinct()
-        contents.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+        _write_through_hadoop(archive, folder)
         return
 
     def write(rows: Iterator[Row]) -> None:
@@ -53,6 +55,25 @@ def _write_contents(archive: DataFrame, folder: str) -> None:
     archive.where("content IS NOT NULL").select(content_digest(), "content").foreachPartition(write)
 
 
+def _write_through_hadoop(archive: DataFrame, folder: str) -> None:
+    """Write the files on any storage, in shards if there are many.
+
+    A shard is a folder that one task writes. Hadoop commits it with a single rename instead of one
+    for every file, and Spark hands the listing of many folders to the executors.
+    """
+    work = F.sum(task_share(F.octet_length("content")))
+    count, tasks = archive.agg(F.count("content"), F.zeroifnull(work)).first()
+    tasks = max(round(tasks), archive.sparkSession.sparkContext.defaultParallelism)
+    shards = math.ceil(count / FILES_PER_SHARD)
+    contents = archive.select(F.col("content").cast("string"))
+    if shards > 1:
+        dealt = contents.withColumn(SHARD, F.pmod(F.xxhash64("content"), F.lit(shards)))
+        writer = dealt.repartition(tasks, SHARD).distinct().write.partitionBy(SHARD)
+    else:
+        writer = contents.distinct().write
+    writer.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
+
+
 def receive_folder(spark: SparkSession, drop_dir: str, landing_dir: str) -> None:
     """Copy the new and changed files of a plain folder into a landing folder, and number them.
 

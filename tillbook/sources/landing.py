@@ -3,7 +3,8 @@
 Each delivery is a folder beneath ``files`` that holds its files as they were received, each
 followed by one line feed. The Parquet table ``receipts`` gives a file's number, original name, time
 of arrival and size, and finds it by its delivery and the digest of its bytes. A receipt is written
-after its file, and a file without one is not read.
+after its file, and a file without one is not read. A large delivery that was written through
+Hadoop is divided into ``shard=N`` folders.
 Every file has a header of its own; see :mod:`tillbook.sources.records` for how they are cut up.
 """
 
@@ -29,6 +30,8 @@ BYTES_PER_BATCH = 2**20
 
 # The name of a file that was written straight to a mounted disk. Hadoop's writer picks its own.
 STORED_NAME = "{digest}.csv"
+SHARD = "shard"
+_DELIVERY_IN_PATH = rf"/([^/]+)/(?:{SHARD}=[0-9]+/)?[^/]+\z"
 _CONTENTS = "file_id long, content binary"
 
 # What can become of a file.
@@ -42,6 +45,11 @@ def content_digest() -> Column:
     return F.sha2("content", 256)
 
 
+def task_share(size: Column) -> Column:
+    """The part of one task's work that a file of ``size`` bytes makes up."""
+    return size / BYTES_PER_TASK + 1 / FILES_PER_TASK
+
+
 def read_receipts(spark: SparkSession, landing_dir: str, stream: bool = False) -> DataFrame:
     """One row per received file, at rest or as a stream of the files that land."""
     path = f"{landing_dir}/receipts"
@@ -74,7 +82,7 @@ def _contents(receipts: DataFrame, landing_dir: str) -> DataFrame:
     spark, receipts = receipts.sparkSession, receipts.where("size > 0")
     folder = f"{landing_dir}/files"
     is_mounted = mounted_path(spark, folder) is not None
-    work = F.sum(F.col("size") / BYTES_PER_TASK + 1 / FILES_PER_TASK)
+    work = F.sum(task_share(F.col("size")))
     deliveries = receipts.groupBy("delivery").agg(F.max("digest"), work).collect()
     by_reader = {}
     for delivery, digest, tasks in deliveries:
@@ -129,10 +137,10 @@ def _find_by_digest(
     """List and read whole deliveries through Hadoop, and match their files with the receipts."""
     stored = (
         receipts.sparkSession.read.format("binaryFile")
-        .load([f"{folder}/{delivery}" for delivery in deliveries])
-        .selectExpr(
-            "element_at(split(_metadata.file_path, '/'), -2) AS delivery",
-            "substring(content, 1, length(content) - 1) AS content",
+        .load([f"{folder}/{delivery}" for delivery in deliveries], recursiveFileLookup=True)
+        .select(
+            F.regexp_extract("_metadata.file_path", _DELIVERY_IN_PATH, 1).alias("delivery"),
+            F.expr("substring(content, 1, length(content) - 1) AS content"),
         )
         .coalesce(tasks)
         .withColumn("digest", content_digest())
