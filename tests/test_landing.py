@@ -219,3 +219,18 @@ def test_a_large_hadoop_delivery_is_loaded_from_folders_of_one_task(spark, tmp_p
     lines = ingest.ingest_landing(spark, folder, str(tmp_path))
     found = lines.select("file_id", "invoice_no", "description").collect()
     assert sorted(found) == [(n, str(n % 200), "CAFÉ") for n in range(300)]
+
+
+def test_validation_tells_divided_and_small_hadoop_deliveries_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake.files, "mounted_path", lambda spark, path: None)
+    # Deliberately damaged, made-up files.
+    mixed = [HEADER, record("1", "É"), record("2", quantity="two"), record("3")[:-1]]
+    contents = [mixed, bytes(range(256)), b""]
+    files = [file(n, str(n), contents[n % 3]) for n in range(303)]
+    for delivery in (files[:150], files[150:300], files[300:], []):
+        deliver(spark, tmp_path, delivery)
+    assert len({shard.parent for shard in tmp_path.glob("files/*/shard=*")}) == 2
+
+    report = ingest.validate_landing(spark, str(tmp_path), str(tmp_path))
+    verdicts = [("accepted", 3, 1, 1, 1), ("missing_columns", 0, 0, 0, 0), ("empty", 0, 0, 0, 0)]
+    assert sorted(report.collect()) == [(n, str(n), *verdicts[n % 3], False) for n in range(303)]
