@@ -1,15 +1,18 @@
 import os
 import random
+from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.shops import HEADER, as_arrow, at, csv_bytes, large_file_with_an_inch_mark
+from tests.shops import HEADER, as_arrow, at, csv_bytes, large_file_with_an_inch_mark, write_shop
 from tillbook import schema
 from tillbook.jobs import ingest
 from tillbook.plans.common import as_report
-from tillbook.plans.landing import CSV_LANDING_UPSERT_SQL
-from tillbook.sources import intake, landing
+from tillbook.plans.landing import CSV_LANDING_UPSERT_SQL, csv_file_validation
+from tillbook.sources import intake, landing, scratch
 from tillbook.streaming import landed_files
 from tillbook.streaming.landed_files import LandingUpsert
 
@@ -234,3 +237,72 @@ def test_validation_tells_divided_and_small_hadoop_deliveries_apart(spark, tmp_p
     report = ingest.validate_landing(spark, str(tmp_path), str(tmp_path))
     verdicts = [("accepted", 3, 1, 1, 1), ("missing_columns", 0, 0, 0, 0), ("empty", 0, 0, 0, 0)]
     assert sorted(report.collect()) == [(n, str(n), *verdicts[n % 3], False) for n in range(303)]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_validating_an_archive_stores_no_file_per_row(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(intake.files, "mounted_path", lambda spark, path: None)
+        monkeypatch.setattr(landing, "mounted_path", lambda spark, path: None)
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    # Deliberately damaged, made-up files.
+    damaged = [record("x", quantity="two"), record("y")[:-1]]
+    files = [file(n, str(n % 200), [HEADER, record(str(n), "É"), *damaged]) for n in range(300)]
+
+    report = csv_file_validation(spark, write_shop(tmp_path, csv_files=files))
+    expected = [(n, str(n % 200), "accepted", 3, 1, 1, 1, n < 100) for n in range(300)]
+    assert sorted(report.collect()) == expected
+    assert 0 < sum(path.is_file() for path in tmp_path.glob("shared/**/*")) < 30
+
+
+def deliver_packed(spark, folder, files):
+    archive = spark.createDataFrame(as_arrow(files, schema.CSV_FILES), schema.CSV_FILES)
+    intake.deliver_files(archive.coalesce(1), str(folder), packed=True)
+    return str(folder)
+
+
+def landed_records(spark, folder, condition="true"):
+    return landing.read_records(landing.read_receipts(spark, folder).where(condition), folder)
+
+
+def test_packed_and_loose_deliveries_give_the_same_records(spark, tmp_path):
+    # Deliberately damaged, made-up files.
+    mixed = [HEADER, record("1", 'É, 7"\r\n'), record("2", quantity="two"), record("3")[:-1]]
+    contents = [mixed, mixed, [HEADER], bytes(range(256)), b"\n", b""]
+    files = [file(n, str(n), sent) for n, sent in enumerate(contents)]
+    files += [files[0], file(None, "unnumbered", mixed), {**files[0], "content": None}]
+    loose = deliver(spark, tmp_path / "loose", files * 2)
+    deliver(spark, tmp_path / "both kinds", files)
+    for delivery in (files[1:3], files[:1] + files[3:], []):
+        both = deliver_packed(spark, tmp_path / "both kinds", delivery)
+
+    for condition, count in (("true", 38), ("file_id = 1", 8)):
+        found = Counter(landed_records(spark, both, condition).collect())
+        assert found == Counter(landed_records(spark, loose, condition).collect())
+        assert found.total() == count
+
+
+def test_a_packed_file_that_was_altered_or_has_no_receipt_is_not_read(spark, tmp_path):
+    files = [file(n, str(n), [HEADER, record(str(n))]) for n in range(3)]
+    folder = deliver_packed(spark, tmp_path / "landing", files)
+    (part,) = tmp_path.glob("landing/files/*/pack/part-*")
+    altered, unknown, intact = pq.read_table(part).to_pylist()
+    altered["content"] = altered["content"].replace(b"MUG", b"JUG")
+    unknown["file_id"] = 9
+    part.unlink()
+    pq.write_table(pa.Table.from_pylist([altered, unknown, intact]), part.with_name("new.parquet"))
+    lines = landing.good_lines(landed_records(spark, folder))
+    assert lines.select("file_id", "invoice_no").collect() == [(2, "2")]
+
+
+def test_packed_copies_are_spread_by_one_unsorted_shuffle(unusual_spark, tmp_path, monkeypatch):
+    tasks = unusual_spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(landing, "FILES_PER_TASK", 50)
+    files = [file(n, str(n), [HEADER]) for n in range(50 * tasks)]
+    records = landed_records(unusual_spark, deliver_packed(unusual_spark, tmp_path, files))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    # One for the bytes and one for the receipts.
+    assert plan.count("Exchange") == 2 and "Sort" not in plan
+    sizes = records.rdd.glom().map(len).collect()
+    assert (len(sizes), sum(sizes)) == (tasks, len(files))
+    assert max(sizes) < 100

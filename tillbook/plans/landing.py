@@ -42,9 +42,9 @@ typed AS (SELECT file_id, misfit, {_GIVEN} AS given, {sql.TYPED_FIELDS} FROM unt
 checked AS (SELECT *, NOT misfit AND given = {_READ} AS is_good FROM typed)"""
 
 
-def _landing_folder(spark: SparkSession, data_dir: str) -> str:
+def _landing_folder(spark: SparkSession, data_dir: str, packed: bool = False) -> str:
     folder = new_folder(spark, "landing")
-    intake.deliver_files(tables.csv_files(spark, data_dir), folder)
+    intake.deliver_files(tables.csv_files(spark, data_dir), folder, packed)
     return folder
 
 
@@ -63,7 +63,8 @@ def csv_file_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A verdict on every received file, with its damaged and good records counted."""
-    return validate_landing(spark, _landing_folder(spark, data_dir), destination(spark, output_dir))
+    landing_dir = _landing_folder(spark, data_dir, packed=True)
+    return validate_landing(spark, landing_dir, destination(spark, output_dir))
 
 
 CSV_FILE_VALIDATION_SQL = f"""{_WITH_RECORDS}

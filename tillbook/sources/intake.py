@@ -13,19 +13,36 @@ from tillbook.operators.joins import constant
 from tillbook.operators.ranking import with_rank
 from tillbook.schema import RECEIPTS
 from tillbook.sources import files
-from tillbook.sources.landing import SHARD, STORED_NAME, content_digest, read_receipts, task_share
+from tillbook.sources.landing import (
+    PACK,
+    SHARD,
+    STORED_NAME,
+    content_digest,
+    read_receipts,
+    task_share,
+)
 
 FILES_PER_SHARD = 128
+# A row is a whole file, so row groups are kept small and their size is checked after every row.
+_PACK_OPTIONS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
-def deliver_files(archive: DataFrame, landing_dir: str) -> None:
+def deliver_files(archive: DataFrame, landing_dir: str, packed: bool = False) -> None:
     """Add files, then their receipts, to a landing folder. The executors write the files.
 
     ``archive`` has one row per file: ``file_id``, ``file_name``, ``received_at`` and ``content``.
     Every call writes a folder of its own, so one that is cut short harms no other.
+    A ``packed`` delivery holds the same bytes as rows of a Parquet table. Its files cannot be
+    opened one by one, but the storage is spared creating, moving and opening each of them.
     """
     delivery = uuid.uuid4().hex
-    _write_contents(archive, f"{landing_dir}/files/{delivery}")
+    write = _write_pack if packed else _write_contents
+    write(archive, f"{landing_dir}/files/{delivery}")
 
     size = F.octet_length("content").cast("long")
     described = {"size": size, "delivery": F.lit(delivery), "digest": content_digest()}
@@ -33,6 +50,11 @@ def deliver_files(archive: DataFrame, landing_dir: str) -> None:
     receipts.write.mode("append").parquet(f"{landing_dir}/receipts")
 
 
+def _write_pack(archive: DataFrame, folder: str) -> None:
+    """Write every ``content`` unchanged, with its ``file_id``, as a table in a new folder."""
+    archive.select("file_id", "content").write.options(**_PACK_OPTIONS).parquet(f"{folder}/{PACK}")
+
+
 def _write_contents(archive: DataFrame, folder: str) -> None:
     """Write each distinct ``content``, and a line feed, as a file of its own in a new folder.
 

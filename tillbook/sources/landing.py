@@ -4,7 +4,8 @@ Each delivery is a folder beneath ``files`` that holds its files as they were re
 followed by one line feed. The Parquet table ``receipts`` gives a file's number, original name, time
 of arrival and size, and finds it by its delivery and the digest of its bytes. A receipt is written
 after its file, and a file without one is not read. A large delivery that was written through
-Hadoop is divided into ``shard=N`` folders.
+Hadoop is divided into ``shard=N`` folders. A packed delivery instead holds the Parquet table
+``pack``, with the number and the received bytes of one file in each row.
 Every file has a header of its own; see :mod:`tillbook.sources.records` for how they are cut up.
 """
 
@@ -30,8 +31,8 @@ BYTES_PER_BATCH = 2**20
 
 # The name of a file that was written straight to a mounted disk. Hadoop's writer picks its own.
 STORED_NAME = "{digest}.csv"
-SHARD = "shard"
-_DELIVERY_IN_PATH = rf"/([^/]+)/(?:{SHARD}=[0-9]+/)?[^/]+\z"
+SHARD, PACK = "shard", "pack"
+_DELIVERY_IN_PATH = rf"/([^/]+)/(?:{SHARD}=[0-9]+/|{PACK}/)?[^/]+\z"
 _CONTENTS = "file_id long, content binary"
 
 # What can become of a file.
@@ -87,7 +88,12 @@ def _contents(receipts: DataFrame, landing_dir: str) -> DataFrame:
     by_reader = {}
     for delivery, digest, tasks in deliveries:
         example = f"{folder}/{delivery}/{STORED_NAME.format(digest=digest)}"
-        reader = _open_by_name if is_mounted and exists(spark, example) else _find_by_digest
+        if is_mounted and exists(spark, example):
+            reader = _open_by_name
+        elif exists(spark, f"{folder}/{delivery}/{PACK}"):
+            reader = _unpack
+        else:
+            reader = _find_by_digest
         by_reader.setdefault(reader, {})[delivery] = tasks
 
     cores = spark.sparkContext.defaultParallelism
@@ -148,6 +154,24 @@ def _find_by_digest(
     return stored.join(receipts, ["delivery", "digest"]).select("file_id", "content")
 
 
+def _unpack(receipts: DataFrame, folder: str, deliveries: list[str], tasks: int) -> DataFrame:
+    """Deal out the files of packed deliveries, and keep those whose bytes match a receipt.
+
+    A task holds only its share of the receipts in memory; the bytes stream past them unsorted.
+    """
+    stored = (
+        receipts.sparkSession.read.schema(_CONTENTS)
+        .parquet(*[f"{folder}/{delivery}/{PACK}" for delivery in deliveries])
+        .withColumn("delivery", F.regexp_extract("_metadata.file_path", _DELIVERY_IN_PATH, 1))
+        .withColumn("digest", content_digest())
+    )
+    key = F.concat_ws("/", "delivery", "file_id", "digest").alias("key")
+    dealt = stored.select(key, "file_id", "content").repartition(tasks, "key")
+    wanted = receipts.where(F.col("delivery").isin(deliveries))
+    keys = wanted.select(key).repartition(tasks, "key").hint("shuffle_hash")
+    return dealt.join(keys, "key", "left_semi").drop("key")
+
+
 def _with_layout(files: DataFrame) -> DataFrame:
     """Replace ``header`` by its ``width``, the place of each line column and the ``verdict``."""
     places = {
